@@ -69,8 +69,10 @@ def baseline_activity(summaries: DataFrame, days: int = 3) -> DataFrame:
 
 
 def _merged_activity() -> list[Column]:
-    estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_LOG_ENTRIES)).alias(name) for name in _DISTINCT)
-    return [F.sum("reading_count").alias("reading_count"), *estimates]
+    return [
+        F.sum("reading_count").alias("reading_count"),
+        *(F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_LOG_ENTRIES)).alias(name) for name in _DISTINCT),
+    ]
 
 
 def audit_sample(readings: DataFrame, picks: int = 3, seed: int = 0, chart: Chart = PRODUCT_CHART) -> DataFrame:

@@ -83,9 +83,8 @@ def bootstrap_limits(
     neighbouring readings. A replicate gives each subgroup an independent Poisson(1) weight, drawn from a
     hash of its name. No baseline is ever gathered in one place, and the same input gives the same result.
     """
-    served = days_served(chart)
-    subgroup = subgroup_number(chart.subgroup_size).alias("subgroup_no")
-    parts = checkpoint(summarise(number_readings(readings, chart).rows, [*chart.series_keys, served, subgroup], chart.value))
+    subgroup = [*chart.series_keys, days_served(chart), subgroup_number(chart.subgroup_size).alias("subgroup_no")]
+    parts = checkpoint(summarise(number_readings(readings, chart).rows, subgroup, chart.value))
     # Sums are taken around a typical value of the process, which keeps their squares small.
     pivots = parts.groupBy(*chart.keys).agg(F.avg("mu").alias("pivot"))
 

@@ -72,7 +72,7 @@ def deliver_records(
     policy: RetryPolicy = DEFAULT_RETRIES,
     fields: Sequence[str] = ("routing_key", "payload"),
 ) -> DataFrame:
-    """Send the `fields` of every row, and add its `chunk_id` and the columns of `Outcome`."""
+    """Send the `fields` of every row, and add or replace its `chunk_id` and the columns of `Outcome`."""
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
@@ -85,7 +85,8 @@ def deliver_records(
                 chunk = chunk.append_column(field, pa.array(values, field.type))
             yield chunk
 
-    return records.mapInArrow(send_partition, StructType([*records.schema, *from_arrow_schema(_STATUS)]))
+    unsent = records.drop(*_STATUS.names)
+    return unsent.mapInArrow(send_partition, StructType([*unsent.schema, *from_arrow_schema(_STATUS)]))
 
 
 def send_with_retry(chunk: list[dict[str, Any]], sender: Sender, policy: RetryPolicy) -> list[Outcome]:

@@ -49,7 +49,8 @@ TOP_ALERTING_MACHINES = f"""
                first(product_id ORDER BY alerts DESC, product_id) AS top_product
         FROM pairs GROUP BY 1, 2
     )
-    SELECT date_key, (row_number() OVER (PARTITION BY date_key ORDER BY alert_count DESC, machine_id))::INTEGER AS place,
+    SELECT date_key,
+           (row_number() OVER (PARTITION BY date_key ORDER BY alert_count DESC, machine_id))::INTEGER AS place,
            machine_id, alert_count, alert_count / sum(alert_count) OVER (PARTITION BY date_key) AS share, top_product
     FROM machines QUALIFY place <= 10"""
 

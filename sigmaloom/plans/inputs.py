@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sigmaloom import schemas
 from sigmaloom.operators.prepare import prepare_readings
-from sigmaloom.streaming.runner import stream_table
+from sigmaloom.sources.tables import stream_table
 
 TABLES = {
     "readings": schemas.READINGS,

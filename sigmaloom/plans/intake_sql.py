@@ -11,19 +11,23 @@ INFER_CSV_COLUMN_TYPES = f"""
         SELECT file_id, column_name, is_record, if(is_record, fields[list_position(names, column_name)], NULL) AS cell,
                regexp_full_match(cell, '{sql.NUMBER_PATTERN}') AS is_number,
                CASE WHEN cell IS NOT NULL
-                    THEN regexp_full_match(cell, '[+-]?[0-9]+') AND try_cast(cell AS BIGINT) IS NOT NULL END AS is_integer
+                    THEN regexp_full_match(cell, '[+-]?[0-9]+') AND try_cast(cell AS BIGINT) IS NOT NULL
+               END AS is_integer
         FROM (SELECT *, unnest(list_distinct(names)) AS column_name FROM {sql.CSV_LINES})
     ), files AS (
-        SELECT file_id, column_name, count(cell) AS value_count, count(*) FILTER (is_record AND cell IS NULL) AS null_count,
+        SELECT file_id, column_name, count(cell) AS value_count,
+               count(*) FILTER (is_record AND cell IS NULL) AS null_count,
                count(*) FILTER (NOT is_number) AS text_count, {_COLUMN_TYPE} AS file_type
         FROM cells GROUP BY 1, 2
     )
-    SELECT * FROM files JOIN (SELECT column_name, {_COLUMN_TYPE} AS table_type FROM cells GROUP BY 1) USING (column_name)"""
+    SELECT * FROM files
+    JOIN (SELECT column_name, {_COLUMN_TYPE} AS table_type FROM cells GROUP BY 1) USING (column_name)"""
 
 DECODE_ALERT_ENVELOPES = f"SELECT envelope_id, record_no, error, {sql.ALERT_COLUMNS} FROM {sql.ALERT_RECORDS}"
 
 SQL_VIEWS_DAILY_OVERVIEW = f"""
-    SELECT date_key, product_id, count(*) FILTER (origin = 1) AS archive_rows, count(*) FILTER (origin = 2) AS stream_rows,
+    SELECT date_key, product_id,
+           count(*) FILTER (origin = 1) AS archive_rows, count(*) FILTER (origin = 2) AS stream_rows,
            count(*) FILTER (origin = 3) AS limit_rows, count(*) FILTER (origin = 4) AS alert_rows
     FROM (SELECT date_key, product_id, 1 AS origin FROM {sql.ARCHIVE_READINGS}
           UNION ALL SELECT date_key, product_id, 2 FROM {sql.TIMED_READINGS}
@@ -35,7 +39,8 @@ COMPACT_ARCHIVE = f"""
     SELECT date_key, count(*) FILTER (kept) AS kept_count, count(*) FILTER (NOT kept) AS copy_count,
            count(DISTINCT datehour) FILTER (kept) AS folder_count, count(thickness) FILTER (kept) AS value_count,
            avg(thickness) FILTER (kept) AS mean_thickness
-    FROM (SELECT *, row_number() OVER (PARTITION BY line_text ORDER BY datehour) = 1 AS kept FROM {sql.ARCHIVE_READINGS})
+    FROM (SELECT *, row_number() OVER (PARTITION BY line_text ORDER BY datehour) = 1 AS kept
+          FROM {sql.ARCHIVE_READINGS})
     WHERE date_key IS NOT NULL GROUP BY 1"""
 
 _IDENTITY = "date_key, machine_id, time_text, product_id, thickness"

@@ -70,7 +70,8 @@ NOTIFICATION_TEXTS = f"""
                coalesce({sql.json_text("BaselineRef")}, '不明') AS baseline_ref,
                coalesce({sql.json_text("ProductId")}, '不明') AS product_id,
                CASE WHEN tested > high THEN 'above' WHEN tested < low THEN 'below' ELSE 'within' END AS breach,
-               printf('%.2f', tested) AS value_text, printf('%.2f', high) AS upper_text, printf('%.2f', low) AS lower_text,
+               printf('%.2f', tested) AS value_text, printf('%.2f', high) AS upper_text,
+               printf('%.2f', low) AS lower_text,
                strftime(received_utc + INTERVAL 9 HOUR, '%Y-%m-%d %H:%M:%S') AS sent_text
         FROM (SELECT *, coalesce(measured_value, 0) AS tested, coalesce(upper_limit, 0) AS high,
                      coalesce(lower_limit, 0) AS low

@@ -52,7 +52,8 @@ OUT_OF_LIMIT_STRETCHES = f"""
 MACHINE_VARIANCE_SPLIT = f"""
     WITH sums AS (
         SELECT product_id, count(DISTINCT machine_id) AS machine_count, count(*) AS value_count,
-               sum((machine_mean - product_mean) ** 2) AS raw_between, sum((thickness - machine_mean) ** 2) AS raw_within
+               sum((machine_mean - product_mean) ** 2) AS raw_between,
+               sum((thickness - machine_mean) ** 2) AS raw_within
         FROM (SELECT *, avg(thickness) OVER (PARTITION BY product_id, machine_id) AS machine_mean,
                      avg(thickness) OVER (PARTITION BY product_id) AS product_mean
               FROM {_MEASURED})

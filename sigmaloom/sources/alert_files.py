@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sigmaloom.functions.times import clock_text, from_epoch_millis, parse_clock
 from sigmaloom.schemas import ALERT_FIELDS, ALERT_NUMBERS
 from sigmaloom.sources.folder import Folder
-from sigmaloom.sources.tables import no_rows, replace_partitions
+from sigmaloom.sources.tables import file_stream, no_rows, replace_partitions
 
 
 def to_alert_fields(alerts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -37,10 +37,10 @@ def read_alerts(spark: SparkSession, path: str, kept: Sequence[str] = ()) -> Dat
     return alerts.withColumn("target_time", parse_clock(F.col("target_time")))
 
 
-def stream_alert_envelopes(spark: SparkSession, path: str) -> DataFrame:
+def stream_alert_envelopes(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the live detector's alert folder as envelopes of one alert each, ready for the notifier."""
     data = F.translate(F.base64(F.col("value").cast("binary")), "\r\n", "")
-    return spark.readStream.text(path, recursiveFileLookup=True).select(
+    return file_stream(spark, files_per_batch).text(path, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path", "value").alias("envelope_id"),
         from_epoch_millis(F.unix_millis("_metadata.file_modification_time")).alias("received_utc"),
         F.array(F.struct(F.struct(data.alias("data")).alias("kinesis"))).alias("records"),

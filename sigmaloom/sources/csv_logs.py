@@ -15,6 +15,7 @@ from sigmaloom.functions.csv_text import named_field, split_fields
 from sigmaloom.functions.numbers import parse_decimal
 from sigmaloom.schemas import DECIMAL_COLUMNS, WHOLE_COLUMNS, WIRE_NAMES
 from sigmaloom.sources.measurements import measurement_columns
+from sigmaloom.sources.tables import file_stream
 
 RECORD = "record"
 HEADER = "header"
@@ -37,11 +38,7 @@ def stream_csv_text(spark: SparkSession, path: str, files_per_batch: int | None
 
     A file is read once, so loggers must move it into the folder only when it is finished.
     """
-    reader = spark.readStream.options(**_READ_OPTIONS)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark would ignore a log that turns up over a week late with its old modification time.
-    return _with_origin(reader.option("maxFileAge", "3650d").text(path))
+    return _with_origin(file_stream(spark, files_per_batch).options(**_READ_OPTIONS).text(path))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from sigmaloom.sources.folder import Folder
@@ -29,6 +29,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(path) if Folder(spark, path).exists() else no_rows(spark, schema)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that follows a folder, oldest file first. Writers must move only finished files into it."""
+    # By default Spark would ignore a file that turns up over a week late with its old modification time.
+    reader = spark.readStream.option("maxFileAge", "3650d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
+def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a Parquet table. The streaming jobs take any other source with the same columns too."""
+    return file_stream(spark, files_per_batch).schema(schema).parquet(path)
+
+
 def replace_partitions(
     rows: DataFrame, path: str, *partition_by: str, file_format: str = "parquet", rebalance: bool = True
 ) -> None:

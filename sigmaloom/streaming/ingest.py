@@ -17,15 +17,23 @@ from sigmaloom.streaming.runner import CONTINUOUS, Run, start, start_batches
 BAD_TIME = "bad_time"
 PARSED_READINGS = f"{READINGS}, event_time timestamp_ntz, date_key string"
 
+_DELIVERIES_FOLDER = "deliveries"
+_DELIVERIES = (
+    "folder string, file_name string, routing_key string, payload binary, "
+    "chunk_id string, attempts int, delivered boolean, waited_seconds double, send_error string"
+)
+_QUARANTINE_FOLDER = "quarantine"
+_QUARANTINE = "folder string, file_name string, line string, reason string"
 
-def deliveries(spark: SparkSession, progress_dir: str) -> BatchTable:
+
+def read_deliveries(spark: SparkSession, progress_dir: str) -> DataFrame:
     """Every record the producer sent, with its fate. Pass the undelivered ones to `deliver_records` again."""
-    return BatchTable(spark, f"{progress_dir}/deliveries")
+    return read_table(spark, f"{progress_dir}/{_DELIVERIES_FOLDER}", _DELIVERIES)
 
 
-def quarantine(spark: SparkSession, progress_dir: str) -> BatchTable:
+def read_quarantine(spark: SparkSession, progress_dir: str) -> DataFrame:
     """The CSV lines that a job set aside, with their file and the `reason`."""
-    return BatchTable(spark, f"{progress_dir}/quarantine")
+    return read_table(spark, f"{progress_dir}/{_QUARANTINE_FOLDER}", _QUARANTINE)
 
 
 def start_producer(
@@ -38,8 +46,9 @@ def start_producer(
     files_per_batch: int | None = None,
     run: Run = CONTINUOUS,
 ) -> StreamingQuery:
-    """Send each record of every new CSV log as JSON. See `deliveries` and `quarantine` for what failed."""
-    sent, set_aside = deliveries(spark, progress_dir), quarantine(spark, progress_dir)
+    """Send each record of every new CSV log as JSON. See `read_deliveries` and `read_quarantine` for failures."""
+    sent = BatchTable(spark, f"{progress_dir}/{_DELIVERIES_FOLDER}")
+    set_aside = BatchTable(spark, f"{progress_dir}/{_QUARANTINE_FOLDER}")
 
     def send(text: DataFrame, batch_id: int) -> None:
         lines = csv_logs.lines_from_text(text)
@@ -59,7 +68,7 @@ def start_csv_archiver(
     run: Run = CONTINUOUS,
 ) -> StreamingQuery:
     """Append the records of every new CSV log to a typed Parquet archive with one folder per event hour."""
-    set_aside = quarantine(spark, progress_dir)
+    set_aside = BatchTable(spark, f"{progress_dir}/{_QUARANTINE_FOLDER}")
 
     def archive(text: DataFrame, batch_id: int) -> None:
         lines = csv_logs.lines_from_text(text)

@@ -1,7 +1,5 @@
 """Noticing machines that stop sending, since a silent gauge raises no alerts."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery

@@ -1,5 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
+import base64
+import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -73,6 +75,27 @@ def limits_row(**fields: Any) -> dict[str, Any]:
     }
 
 
+def stream_record(row: dict[str, Any]) -> dict[str, Any]:
+    """A `reading` as it travels on the raw stream."""
+    fields = {names[0]: row[column] for column, names in schemas.WIRE_NAMES.items()}
+    payload = json.dumps(fields, ensure_ascii=False).encode() + b"\n"
+    return {"seq_no": row["seq_no"], "arrived_utc": row["arrived_utc"], "routing_key": "key", "payload": payload}
+
+
+def encoded(content: dict[str, Any] | bytes) -> str:
+    """An alert, or raw bytes, as the `data` of an envelope's record."""
+    return base64.b64encode(content if isinstance(content, bytes) else json.dumps(content).encode()).decode()
+
+
+def envelope(envelope_id: int, second: float, *data: str | None) -> dict[str, Any]:
+    """An envelope received `second` seconds after noon, plant time."""
+    return {
+        "envelope_id": envelope_id,
+        "received_utc": NOON + timedelta(seconds=second, hours=-9),
+        "records": [{"kinesis": {"data": text}} for text in data],
+    }
+
+
 def arrow_table(rows: Sequence[dict[str, Any]], schema: str) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
 
@@ -84,7 +107,22 @@ def frame(spark: SparkSession, rows: Sequence[dict[str, Any]], schema: str = sch
 def add_file(folder: Path, rows: Sequence[dict[str, Any]], schema: str = schemas.READINGS) -> None:
     """Put one more Parquet file into the folder that a stream follows."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, schema), folder / f"{len(list(folder.iterdir())):04d}.parquet")
+    name = f"{len(list(folder.iterdir())):04d}.parquet"
+    pq.write_table(arrow_table(rows, schema), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
+
+
+def write_file(path: Path, text: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+
+
+def forget_last_commit(progress_dir: Path) -> None:
+    """Leave a stream's progress as a crash would between the sink's writes and the batch's commit."""
+    commits = progress_dir / "checkpoint" / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (f"{last}", f"{last}.crc", f".{last}.crc", f".{last}.crc.crc"):
+        (commits / name).unlink(missing_ok=True)
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
