@@ -12,6 +12,7 @@ from sigmaloom.operators.components import connected_components
 from sigmaloom.operators.detection import CONFIRMED, NORMAL, PROVISIONAL, alert_counts, closes_subgroup
 from sigmaloom.operators.prepare import where_present
 from sigmaloom.operators.series import Series, running_min
+from sigmaloom.operators.skew import lookup
 from sigmaloom.operators.spans import span_totals, with_bursts
 from sigmaloom.session import checkpoint
 from sigmaloom.settings import PRODUCT_CHART, Chart
@@ -117,11 +118,11 @@ def incidents(alerts: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         .groupBy("seq_no", "product_id")
         .agg(F.min("burst").alias("source"), F.max("burst").alias("target"))
     )
-    members = linked.join(connected_components(linked).toDF("source", "incident_id"), "source")
+    members = lookup(linked, connected_components(linked).toDF("source", "incident_id"), ["source"])
     sizes = members.groupBy("incident_id").agg(
         F.count("*").alias("alert_count"), F.count_distinct("product_id").alias("product_count")
     )
-    return members.join(sizes, "incident_id").select("seq_no", "incident_id", "alert_count", "product_count")
+    return lookup(members, sizes, ["incident_id"]).select("seq_no", "incident_id", "alert_count", "product_count")
 
 
 def inspection_outcomes(points: DataFrame, inspections: DataFrame) -> DataFrame:

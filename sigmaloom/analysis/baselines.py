@@ -7,6 +7,7 @@ from sigmaloom.analysis.charts import published_baselines
 from sigmaloom.functions.times import parse_day
 from sigmaloom.operators.limits import baseline_rows, guard_sigma, limit_columns
 from sigmaloom.operators.prepare import where_present
+from sigmaloom.operators.skew import lookup
 from sigmaloom.session import checkpoint
 from sigmaloom.settings import PRODUCT_CHART, Chart
 
@@ -45,7 +46,7 @@ def median_limits(readings: DataFrame, chart: Chart = PRODUCT_CHART) -> DataFram
     deviation = F.abs(F.col(chart.value) - F.col("centre"))
     sigma = guard_sigma(F.col("mad") * MAD_TO_SIGMA, chart.sigma_floor)
     return (
-        values.join(centres, chart.series_keys)
+        lookup(values, centres, chart.series_keys)
         .groupBy(*chart.series_keys)
         .agg(
             F.count("*").alias("value_count"),

@@ -14,6 +14,7 @@ from sigmaloom.operators.detection import number_readings, subgroups
 from sigmaloom.operators.limits import days_served, for_each_day_served
 from sigmaloom.operators.prepare import prepare_limits, where_present
 from sigmaloom.operators.series import Series, WindowFactory
+from sigmaloom.operators.skew import lookup
 from sigmaloom.session import checkpoint
 from sigmaloom.settings import PRODUCT_CHART, Chart
 
@@ -54,7 +55,7 @@ def range_chart(readings: DataFrame, chart: Chart = PRODUCT_CHART) -> DataFrame:
         .agg((F.sum("ranges") / F.sum("subgroups") * factor).alias("range_limit"))
     )
     too_wide = F.coalesce(above(F.col("subgroup_range"), F.col("range_limit")), F.lit(False))
-    return full.join(limits, chart.series_keys, "left").withColumn("too_wide", too_wide)
+    return lookup(full, checkpoint(limits), chart.series_keys, "left").withColumn("too_wide", too_wide)
 
 
 def run_rules(readings: DataFrame, limits: DataFrame, chart: Chart = PRODUCT_CHART) -> DataFrame:

@@ -12,10 +12,9 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from sigmaloom.analysis.charts import series_with_baseline
+from sigmaloom.operators.arrow import schema_with_fields, with_fields
 from sigmaloom.operators.series import Series
 from sigmaloom.operators.skew import join_bounded
 from sigmaloom.session import checkpoint
@@ -23,7 +22,7 @@ from sigmaloom.settings import PRODUCT_CHART, TOLERANCE, Chart
 
 # Both sums, and for how many readings each has been above zero.
 _STATE = ("high", "low", "high_run", "low_run")
-_MARK = pa.schema(
+_MARK = pa.struct(
     {
         "side": pa.string(),
         "high": pa.float64(),
@@ -92,14 +91,10 @@ def _walk_groups(
         group = group.sort_by("row_num")
         entry = group["entry"][0].as_py().values() if "entry" in group.column_names else ()
         marks = _walk(group["z"].to_numpy().tolist(), slack, threshold, *entry)
-        found = group.select(carried).take(list(marks))
-        for field, values in zip(_MARK, zip(*marks.values(), strict=True), strict=True):
-            found = found.append_column(field, pa.array(values, field.type))
-        return found
+        return with_fields(group.select(carried).take(list(marks)), list(marks.values()), _MARK)
 
     needed = rows.select(*carried, "z", *({"entry"} & set(rows.columns)))
-    schema = StructType([*rows.select(*carried).schema, *from_arrow_schema(_MARK)])
-    return needed.groupBy(*keys).applyInArrow(walk, schema)
+    return needed.groupBy(*keys).applyInArrow(walk, schema_with_fields(rows.select(*carried), _MARK))
 
 
 def _walk(

@@ -26,6 +26,9 @@ from sigmaloom.sources.envelopes import decode_alerts, envelope_records
 OK = "ok"
 ARCHIVE_START = datetime(2024, 1, 1)
 
+# What makes a logged and an archived measurement the same one.
+IDENTITY = ("time_text", "machine_id", "product_id", "thickness")
+
 
 def with_status(readings: DataFrame, archive_start: datetime = ARCHIVE_START) -> DataFrame:
     """Add to raw readings their plant `arrival_day` and a `status`: `ok`, or the first fault found."""
@@ -44,9 +47,8 @@ def with_status(readings: DataFrame, archive_start: datetime = ARCHIVE_START) ->
 
 def reconcile(logged: DataFrame, archived: DataFrame) -> DataFrame:
     """Per day and machine, how many measurements pair off, were `lost` on the way, or are `surplus`."""
-    identity = ["time_text", "machine_id", "product_id", "thickness"]
-    sides = logged.select(*identity, F.lit(True).alias("is_logged")).union(archived.select(*identity, F.lit(False)))
-    copies = sides.groupBy(*identity).agg(
+    sides = logged.select(*IDENTITY, F.lit(True).alias("is_logged")).union(archived.select(*IDENTITY, F.lit(False)))
+    copies = sides.groupBy(*IDENTITY).agg(
         F.count_if("is_logged").alias("logged"), F.count_if(~F.col("is_logged")).alias("archived")
     )
     matched = F.least("logged", "archived")

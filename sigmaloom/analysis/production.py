@@ -10,11 +10,14 @@ from sigmaloom.operators.medians import exact_medians, histogram
 from sigmaloom.operators.moments import merge_summaries, summarise, with_sigma
 from sigmaloom.operators.prepare import null_non_finite, prepare_limits, where_present
 from sigmaloom.operators.series import Series
+from sigmaloom.operators.skew import lookup
 from sigmaloom.session import checkpoint
 from sigmaloom.settings import PRODUCT_CHART
 
 MACHINE_PRODUCT = ["machine_id", "product_id"]
 
+_ITERATIONS_PER_CHECKPOINT = 4
+
 
 def capability(readings: DataFrame, specs: DataFrame) -> DataFrame:
     """Each product's daily `pp` (spread) and `ppk` (spread and centring) against its tolerances."""
@@ -23,7 +26,7 @@ def capability(readings: DataFrame, specs: DataFrame) -> DataFrame:
         F.coalesce(lower < upper, lower.isNotNull() | upper.isNotNull())
     )
     days = summarise(
-        readings.join(usable_specs, "product_id"),
+        lookup(readings, usable_specs, ["product_id"]),
         ["date_key", "product_id", "lower_spec", "upper_spec"],
         "thickness",
         F.count_if((thickness < lower) | (thickness > upper)).alias("out_of_spec_count"),
@@ -72,9 +75,10 @@ def web_profile(readings: DataFrame) -> DataFrame:
     )
 
 
-def _along_the_film(readings: DataFrame) -> Series:
-    placed = where_present(readings, *MACHINE_PRODUCT, "md_length")
-    return Series.of(placed, ["machine_id"], ["event_time", "md_length", "seq_no"])
+def _along_the_film(readings: DataFrame, *columns: str) -> Series:
+    order = ["event_time", "md_length", "seq_no"]
+    placed = where_present(readings, *MACHINE_PRODUCT, "md_length").select(*MACHINE_PRODUCT, *order, *columns)
+    return Series.of(placed, ["machine_id"], order)
 
 
 def _same_roll(previous: Callable[[str], Column]) -> Column:
@@ -84,7 +88,7 @@ def _same_roll(previous: Callable[[str], Column]) -> Column:
 def rolls(readings: DataFrame) -> DataFrame:
     """One row per roll of prepared readings. A roll ends where the length restarts or the product changes."""
     return (
-        _along_the_film(readings)
+        _along_the_film(readings, "thickness")
         .runs(_same_roll)
         .rows.groupBy("machine_id", F.col("run_no").alias("roll_no"), "product_id")
         .agg(
@@ -103,13 +107,9 @@ def defect_stretches(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """The metres and lanes of each roll over which consecutive readings were all too thick or all too thin."""
     thickness = F.col("thickness")
     side = F.when(thickness > F.col("ucl_i_d"), "above").when(thickness < F.col("lcl_i_d"), "below")
-    sided = (
-        where_present(readings, "thickness")
-        .join(prepare_limits(limits), PRODUCT_CHART.series_keys, "left")
-        .withColumn("side", side)
-    )
+    limited = lookup(where_present(readings, "thickness"), prepare_limits(limits), PRODUCT_CHART.series_keys, "left")
     return (
-        _along_the_film(sided)
+        _along_the_film(limited.withColumn("side", side), "side", "td_position")
         .runs(lambda previous: _same_roll(previous) & (F.col("side") == previous("side")))
         .rows.where(F.col("side").isNotNull())
         .groupBy(*MACHINE_PRODUCT, "side", "run_no")
@@ -157,13 +157,15 @@ def machine_gains(readings: DataFrame, iterations: int = 20) -> DataFrame:
 
     def refit(factors: DataFrame, given: str, wanted: str) -> DataFrame:
         factor = F.sum("total") / F.sum(F.col("readings") * F.col("factor"))
-        return pairs.join(factors, given).groupBy(wanted).agg(factor.alias("factor"))
+        return pairs.join(factors.hint("shuffle_hash"), given).groupBy(wanted).agg(factor.alias("factor"))
 
     machines = pairs.groupBy("machine_id").agg(
         F.sum("readings").alias("reading_count"), F.count("*").alias("product_count")
     )
     gains = machines.select("machine_id", F.lit(1.0).alias("factor"))
-    for _ in range(iterations):
+    for iteration in range(1, iterations + 1):
         levels = refit(gains, given="machine_id", wanted="product_id")
-        gains = checkpoint(refit(levels, given="product_id", wanted="machine_id"))
+        gains = refit(levels, given="product_id", wanted="machine_id")
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            gains = checkpoint(gains)
     return gains.withColumnRenamed("factor", "gain").join(machines, "machine_id")

@@ -10,10 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from sigmaloom.functions.numbers import outside
+from sigmaloom.operators.arrow import schema_with_fields, with_fields
 from sigmaloom.operators.limits import baseline_rows, days_served, for_each_day_served, with_limits
 from sigmaloom.operators.moments import summarise, with_sigma
 from sigmaloom.operators.prepare import where_present
@@ -22,7 +21,7 @@ from sigmaloom.schemas import LIMIT_NUMBERS
 from sigmaloom.session import checkpoint
 from sigmaloom.settings import PRODUCT_CHART, TOLERANCE, Chart
 
-_TRIMMED = pa.schema(
+_TRIMMED = pa.struct(
     {
         "mu": pa.float64(),
         "sigma": pa.float64(),
@@ -66,12 +65,10 @@ def _trim_in_tasks(frequencies: DataFrame, max_trims: int, chart: Chart) -> Data
             if stays.all() or not stays.any():
                 break
             values, weights = values[stays], weights[stays]
-        result = group.select(chart.series_keys).slice(0, 1)
-        for field, value in zip(_TRIMMED, (mu, sigma, trims, total - count, count), strict=True):
-            result = result.append_column(field, pa.array([value], field.type))
-        return result
+        baseline = group.select(chart.series_keys).slice(0, 1)
+        return with_fields(baseline, [(mu, sigma, trims, total - count, count)], _TRIMMED)
 
-    schema = StructType([*frequencies.select(*chart.series_keys).schema, *from_arrow_schema(_TRIMMED)])
+    schema = schema_with_fields(frequencies.select(*chart.series_keys), _TRIMMED)
     return frequencies.groupBy(*chart.series_keys).applyInArrow(trim, schema)
 
 

@@ -26,5 +26,5 @@ def null_if_missing(field: Column) -> Column:
 
 
 def named_field(names: Column, fields: Column, name: Column | str) -> Column:
-    """The value under the first header called `name`; null if missing from the header or the line."""
-    return null_if_missing(F.get(fields, F.array_position(names, name).cast("int") - 1))
+    """The field under the first header called `name`; null if the header or the line lacks it."""
+    return F.get(fields, F.array_position(names, name).cast("int") - 1)

@@ -39,8 +39,10 @@ def fixed_text(number: Column, decimals: int) -> Column:
 
 
 def rounded(number: Column, decimals: int) -> Column:
-    """The number that `fixed_text` shows."""
-    return fixed_text(number, decimals).try_cast("double")
+    """The number that `fixed_text` shows. Only apparent ties and huge numbers need the slow detour."""
+    scaled = number * 10.0**decimals
+    clear = (F.abs(scaled - F.rint(scaled)) < 0.5) & (F.abs(scaled) < 2.0**52)
+    return F.when(clear, F.rint(scaled) / 10.0**decimals).otherwise(fixed_text(number, decimals).try_cast("double"))
 
 
 def above(value: Column, threshold: Column | float) -> Column:

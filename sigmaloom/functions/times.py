@@ -5,12 +5,14 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sigmaloom.functions.numbers import whole_quotient
 from sigmaloom.settings import CLOCK_LEAD_SECONDS, PLANT_UTC_OFFSET_HOURS
 
 HOUR_SECONDS = 3600
 
 _DAY_PATTERN = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _EPOCH = datetime(1970, 1, 1)
+_FIRST_MOMENT = datetime.min
 
 
 def utc_now() -> datetime:
@@ -77,12 +79,12 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def slot_number(time: Column, width_seconds: int) -> Column:
     """The number of the fixed-width slot of the clock that holds `time`."""
-    return F.floor(seconds_between(moment(_EPOCH), time) / width_seconds)
+    return whole_quotient((time - moment(_FIRST_MOMENT)).cast("long"), width_seconds)
 
 
 def slot_start(number: Column, width_seconds: int) -> Column:
     """The first instant of a slot."""
-    return moment(_EPOCH) + seconds(width_seconds) * number
+    return moment(_FIRST_MOMENT) + seconds(width_seconds) * number
 
 
 def from_epoch_millis(millis: Column) -> Column:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from sigmaloom.operators.limits import baseline_rows
 from sigmaloom.operators.prepare import where_present
+from sigmaloom.operators.skew import lookup
+from sigmaloom.session import checkpoint
 from sigmaloom.settings import PRODUCT_CHART, Chart
 
 # The chi-squared quantile, for two degrees of freedom, that is as rare as three sigma.
@@ -41,7 +43,7 @@ def unusual_combinations(
     r = F.col("correlation")
     t_squared = F.try_divide(a * a - 2 * r * a * b + b * b, 1 - r * r)
     return (
-        paired.join(baselines, chart.series_keys)
+        lookup(paired, checkpoint(baselines), chart.series_keys)
         .select(*readings.columns, t_squared.alias("t_squared"), "baseline_count")
         .where(F.col("t_squared") > threshold)
     )

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from sigmaloom.functions.numbers import above, zero_if_tiny
 from sigmaloom.operators.prepare import where_present
+from sigmaloom.operators.skew import lookup
+from sigmaloom.session import checkpoint
 
 _FEATURES = ("speed", "position", "position_squared")
 
@@ -61,8 +63,7 @@ def explain_thickness(readings: DataFrame, models: DataFrame, sigmas: float = 3.
     effects = (F.col(f"slope_{name}") * (F.col(name) - F.col(f"mean_{name}")) for name in _FEATURES)
     error = F.abs(F.col("thickness") - F.col("predicted"))
     return (
-        _with_features(readings)
-        .join(models, "product_id")
+        lookup(_with_features(readings), checkpoint(models), ["product_id"])
         .select(*readings.columns, sum(effects, F.col("mean_thickness")).alias("predicted"), "train_rmse")
         .withColumn("unexplained", above(error, sigmas * F.col("train_rmse")))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sigmaloom.analysis.charts import published_baselines
 from sigmaloom.models.classifier import train_classifier, with_probability
 from sigmaloom.operators.prepare import where_present
+from sigmaloom.operators.skew import lookup
 from sigmaloom.operators.spans import span_totals
 from sigmaloom.settings import PRODUCT_CHART
 
@@ -21,7 +22,8 @@ def roll_features(
     readings: DataFrame, inspections: DataFrame, limits: DataFrame, min_readings: int = 5
 ) -> DataFrame:
     """Add `reading_count` and the `FEATURES` to the inspections whose roll has enough prepared readings."""
-    measured = where_present(readings, "thickness").join(published_baselines(limits), PRODUCT_CHART.series_keys, "left")
+    baselines = published_baselines(limits)
+    measured = lookup(where_present(readings, "thickness"), baselines, PRODUCT_CHART.series_keys, "left")
     thickness = _clamped(F.col("thickness"), _MAX_THICKNESS)
     z = (F.col("thickness") - F.col("mean")) / F.col("std_dev")
     rolls = span_totals(

@@ -7,20 +7,21 @@ plan whose every evaluation sends, so write it out once and read that copy.
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, count
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+
+from sigmaloom.operators.arrow import schema_with_fields, with_fields
 
 # Takes records as dictionaries and returns the positions of those it rejected; None accepts them all.
 Sender = Callable[[list[dict[str, Any]]], Iterable[int] | None]
 
 REJECTED = "rejected"
 
-_STATUS = pa.schema(
+_STATUS = pa.struct(
     {
         "chunk_id": pa.string(),
         "attempts": pa.int32(),
@@ -75,21 +76,19 @@ def deliver_records(
     """Send the `fields` of every row, and add or replace its `chunk_id` and the columns of `Outcome`."""
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition = TaskContext.get().partitionId()
-        size = policy.chunk_size
-        chunks = (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
-        for number, chunk in enumerate(chunks):
-            outcomes = send_with_retry(chunk.select(fields).to_pylist(), sender, policy)
-            status = [[f"{partition}-{number}"] * len(chunk), *zip(*outcomes, strict=True)]
-            for field, values in zip(_STATUS, status, strict=True):
-                chunk = chunk.append_column(field, pa.array(values, field.type))
-            yield chunk
+        chunk_ids = (f"{TaskContext.get().partitionId()}-{number}" for number in count())
+        for batch in batches:
+            statuses = []
+            for chunk in batched(batch.select(fields).to_pylist(), policy.chunk_size):
+                chunk_id = next(chunk_ids)
+                statuses += [(chunk_id, *outcome) for outcome in send_with_retry(chunk, sender, policy)]
+            yield with_fields(batch, statuses, _STATUS)
 
     unsent = records.drop(*_STATUS.names)
-    return unsent.mapInArrow(send_partition, StructType([*unsent.schema, *from_arrow_schema(_STATUS)]))
+    return unsent.mapInArrow(send_partition, schema_with_fields(unsent, _STATUS))
 
 
-def send_with_retry(chunk: list[dict[str, Any]], sender: Sender, policy: RetryPolicy) -> list[Outcome]:
+def send_with_retry(chunk: Sequence[dict[str, Any]], sender: Sender, policy: RetryPolicy) -> list[Outcome]:
     """Offer one chunk until all of it is accepted or the tries run out. Accepted records are not resent."""
     outcomes: dict[int, Outcome] = {}
     pending, waited = list(range(len(chunk))), 0.0

@@ -10,6 +10,7 @@ from sigmaloom.functions.times import HOUR_SECONDS, seconds, slot_number, slot_s
 from sigmaloom.operators.moments import merge_summaries, summarise, with_sigma
 from sigmaloom.operators.prepare import trailing_window, where_present
 from sigmaloom.schemas import LIMIT_NUMBERS
+from sigmaloom.session import shuffle_partitions
 from sigmaloom.settings import PRODUCT_CHART, Chart
 
 
@@ -49,8 +50,8 @@ def with_limits(stats: DataFrame, chart: Chart = PRODUCT_CHART) -> DataFrame:
     mu, sigma = F.col("mu"), F.col("sigma")
     numbers = {
         # These two often fall on a half. Without their last digits, the order of summation cannot tip them.
-        "mean": F.round(mu, 12),
-        "std_dev": F.round(F.coalesce(finite(sigma), F.lit(0.0)), 12),
+        "mean": F.rint(mu * 1e12) / 1e12,
+        "std_dev": F.rint(F.coalesce(finite(sigma), F.lit(0.0)) * 1e12) / 1e12,
         **limit_columns(mu, guard_sigma(sigma, chart.sigma_floor), chart.sigmas, chart.subgroup_size),
     }
     return stats.withColumns({name: rounded(number, chart.decimals) for name, number in numbers.items()})
@@ -79,7 +80,9 @@ def hourly_limits(readings: DataFrame, chart: Chart = PRODUCT_CHART) -> DataFram
     """The limits and `value_count` at every whole hour `as_of` that has a baseline."""
     hour = slot_number(F.col(chart.time), HOUR_SECONDS).alias("hour")
     # Shuffling before the fan-out moves each hourly summary once instead of once per hour it serves.
-    parts = summarise(readings, [*chart.keys, hour], chart.value).repartition(*chart.keys)
+    # The partition count is fixed because Spark would size partitions for the rows before the fan-out.
+    parts = summarise(readings, [*chart.keys, hour], chart.value)
+    parts = parts.repartition(shuffle_partitions(readings.sparkSession), *chart.keys)
     hours_served = F.sequence(F.col("hour") + 1, F.col("hour") + chart.lookback_hours)
     baselines = merge_summaries(parts.withColumn("hour", F.explode(hours_served)), [*chart.keys, "hour"])
     return with_limits(with_sigma(baselines), chart).select(

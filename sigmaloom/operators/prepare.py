@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigmaloom.functions.numbers import finite
-from sigmaloom.functions.times import day_key, moment, parse_clock
+from sigmaloom.functions.times import day_key, moment, parse_clock, slot_number, slot_start
 from sigmaloom.schemas import DECIMAL_COLUMNS, LIMIT_NUMBERS
 from sigmaloom.settings import PRODUCT_CHART, Chart
 
@@ -37,16 +37,16 @@ def prepare_readings(readings: DataFrame, require: Sequence[str] = ("product_id"
     Non-finite numbers count as null. A null thickness is kept unless required, because it still takes a
     place in its subgroup.
     """
-    cleaned = with_event_time(null_non_finite(readings, DECIMAL_COLUMNS))
-    return where_present(cleaned, *require, "event_time")
+    text = F.col("time_text")
+    valid = where_present(null_non_finite(readings, DECIMAL_COLUMNS), *require).where(parse_clock(text).isNotNull())
+    return valid.withColumns({"event_time": text.try_cast("timestamp_ntz"), "date_key": F.substring(text, 1, 10)})
 
 
 def prepare_series(rows: DataFrame, chart: Chart) -> DataFrame:
     """Make any keyed time series chartable: cut times to whole seconds and add `date_key`."""
     time = F.col(chart.time).cast("timestamp_ntz")
-    fraction = F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), time) % 1)
     columns = {
-        chart.time: time - fraction,
+        chart.time: slot_start(slot_number(time, 1), 1),
         chart.value: finite(F.col(chart.value).cast("double")),
         "date_key": day_key(time),
     }

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sigmaloom.functions.numbers import whole_quotient
-from sigmaloom.operators.skew import HotGroups, broadcast_if_small, find_hot_groups, join_bounded
+from sigmaloom.operators.skew import HotGroups, find_hot_groups, join_bounded
 from sigmaloom.session import checkpoint
 
 # Gives the ordered window of a series, optionally cut up further by the columns passed to it.
@@ -66,12 +66,18 @@ class Series:
 
         Rows that tie in `order` stay in one task; end it with a unique column where ties can pile up.
         """
-        row_num = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
         hot = find_hot_groups(rows, keys)
         if hot is None:
-            return cls(keys, order, rows.withColumn("row_num", row_num))
-        whole = hot.outside(rows).withColumn("row_num", row_num)
-        return cls(keys, order, whole, _number_by_range(hot.inside(rows), keys, order, hot.block_count), hot)
+            return cls(keys, order, rows).renumbered(order)
+        return cls(keys, order, hot.outside(rows), hot.inside(rows), hot).renumbered(order)
+
+    def renumbered(self, order: Sequence[Column | str], keep: Column | str = "true") -> Self:
+        """Number the rows to `keep` in a new order. Ordinary series are sorted again but not shuffled."""
+        row_num = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order)).cast("long")
+        return replace(self, order=order)._derive(
+            self.whole.where(keep).withColumn("row_num", row_num),
+            lambda split: _number_by_range(split.where(keep), self.keys, order, self.hot.block_count),
+        )
 
     @property
     def rows(self) -> DataFrame:
@@ -89,10 +95,7 @@ class Series:
     def lookup(self, table: DataFrame, on: Sequence[str] | None = None, how: str = "inner") -> Self:
         """Join a table on the series keys, or some of them, without gathering a hot series in one task."""
         on = list(on or self.keys)
-        return self._derive(
-            self.whole.join(table, on, how),
-            lambda split: split.join(broadcast_if_small(self.hot.inside(table, on)), on, how),
-        )
+        return self._derive(self.whole.join(table, on, how), lambda split: self.hot.join(split, table, on, how))
 
     def trailing(self, reach: int, columns: Callable[[WindowFactory], Mapping[str, Column]]) -> Self:
         """Add window expressions that look back at most `reach` rows."""

@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task."""
+"""Finding the groups that are too large for one task, and joining without gathering them."""
 
 import math
 from collections.abc import Sequence
@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sigmaloom.session import shuffle_partitions
+
 # Session setting for the smallest block worth a task of its own.
 MIN_BLOCK_ROWS_SETTING = "spark.sigmaloom.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 50_000
@@ -36,6 +38,11 @@ class HotGroups:
         """The rows of all other groups."""
         return join_bounded(rows, self.keys, self.keys.columns, "left_anti")
 
+    def join(self, hot_rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+        """Join rows of the hot groups where they lie, unless even their part of `table` is too large to send."""
+        matching = self.inside(table, on)
+        return hot_rows.join(F.broadcast(matching) if _is_small(matching) else matching, on, how)
+
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """Count the groups now and return those that exceed twice a task's share, if there are any.
@@ -45,7 +52,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     fetched.
     """
     spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     largest = sizes.orderBy(F.desc("_size")).limit(tasks).collect()
     share = math.ceil(sum(group["_size"] for group in largest) / tasks)
@@ -64,6 +71,20 @@ def join_bounded(rows: DataFrame, bounded: DataFrame, on: Sequence[str], how: st
     return rows.join(F.broadcast(bounded.withColumnsRenamed(aliases)), matches, how).drop(*aliases.values())
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark `table` for broadcast if a count shows that it is small; otherwise leave the join to Spark."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left join of `rows`, whose keys may be hot, with a `table` that has few rows per key.
+
+    The table is counted now, so checkpoint it if it is costly to compute twice. A small one is broadcast.
+    Of a large one only the rows of the hot keys are, and all other keys meet in a shuffle.
+    """
+    on = list(on)
+    if _is_small(table):
+        return rows.join(F.broadcast(table), on, how)
+    hot = find_hot_groups(rows, on)
+    if hot is None:
+        return rows.join(table, on, how)
+    return hot.outside(rows).join(table, on, how).union(hot.join(hot.inside(rows), table, on, how))
+
+
+def _is_small(table: DataFrame) -> bool:
+    return table.count() <= MAX_BROADCAST_ROWS

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from sigmaloom.functions.times import seconds, slot_number
 from sigmaloom.operators.prepare import where_present
 from sigmaloom.operators.series import Series, running_sum
+from sigmaloom.operators.skew import lookup
 from sigmaloom.session import checkpoint
 
 
-def with_bursts(
-    rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, label: str
-) -> DataFrame:
+def with_bursts(rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, label: str) -> DataFrame:
     """Add `burst`: the least `label` among the rows of a key that follow each other within `gap_seconds`.
 
     Rows in one clock slot of that width always share a burst. So only one summary per slot is put in order,
@@ -31,7 +30,7 @@ def with_bursts(
         .withColumn("pauses", F.count_if("after_pause").over(in_order))
         .select(*keys, "_slot", F.min("label").over(Window.partitionBy(*keys, "pauses")).alias("burst"))
     )
-    return slotted.join(bursts, [*keys, "_slot"]).drop("_slot")
+    return lookup(slotted, checkpoint(bursts), [*keys, "_slot"]).drop("_slot")
 
 
 def span_totals(

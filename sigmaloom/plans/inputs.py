@@ -19,15 +19,30 @@ TABLES = {
     "events": schemas.EVENTS,
 }
 
+# Text compresses so well that a file too small to be split can still hold seconds of parsing.
+_COSTLY_TO_PARSE = ("gauge_files", "alert_envelopes")
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as it is stored."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table with its declared schema."""
+    rows = _stored(spark, data_dir, name)
+    return _spread(rows, rows) if name in _COSTLY_TO_PARSE else rows
 
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream. The braces make the path a pattern, which may match a single file too."""
-    return stream_table(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])
+    rows = stream_table(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])
+    return _spread(rows, _stored(spark, data_dir, name)) if name in _COSTLY_TO_PARSE else rows
+
+
+def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _spread(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Share the rows among all cores, but only if the scan alone would leave some of them idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if stored.rdd.getNumPartitions() < cores else rows
 
 
 def product_readings(spark: SparkSession, data_dir: str) -> DataFrame:

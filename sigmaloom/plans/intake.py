@@ -29,7 +29,7 @@ def decode_alert_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_views_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the archive, stream, limits and alerts for SQL, and compare their daily volumes."""
     register_views(
-        archive=parse_lines(table(spark, data_dir, "archive_lines")),
+        archive=parse_lines(table(spark, data_dir, "archive_lines"), ["time_text", "product_id", "thickness"]),
         stream=table(spark, data_dir, "readings"),
         limits=table(spark, data_dir, "day_limits"),
         alerts=decode_alerts(envelope_records(table(spark, data_dir, "alert_envelopes"))).where("error IS NULL"),
@@ -46,7 +46,8 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_files_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings lost or duplicated between the CSV logs and the archive, per day and machine."""
     logged = csv_measurements(lines_from_files(table(spark, data_dir, "gauge_files")))
-    return data_quality.reconcile(logged, parse_lines(table(spark, data_dir, "archive_lines")))
+    archived = parse_lines(table(spark, data_dir, "archive_lines"), data_quality.IDENTITY)
+    return data_quality.reconcile(logged, archived)
 
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:

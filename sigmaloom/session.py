@@ -48,3 +48,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

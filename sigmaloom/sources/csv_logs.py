@@ -1,17 +1,20 @@
 """Daily CSV logs, each with its own header.
 
-Spark's CSV reader matches columns by position across files, so logs are read as lines of text instead,
-which also lets a large file be split over many tasks. A *line table* has one row per non-blank line: its
-file's columns and header `names`, the `line`, its `fields`, and its `kind`.
+Spark's CSV reader matches columns by position across files, so logs are read as text instead. An ordinary
+log is read whole, which needs no shuffle. A very large one is split over many tasks, and its header joined
+to its lines. Both give a *line table* with one row per non-blank line: its file's columns and header
+`names`, the `line`, its `fields`, and its `kind`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from sigmaloom.functions.csv_text import named_field, split_fields
+from sigmaloom.functions.csv_text import named_field, null_if_missing, split_fields
 from sigmaloom.functions.numbers import parse_decimal
 from sigmaloom.schemas import DECIMAL_COLUMNS, WHOLE_COLUMNS, WIRE_NAMES
 from sigmaloom.sources.measurements import measurement_columns
@@ -21,16 +24,15 @@ RECORD = "record"
 HEADER = "header"
 SURPLUS_FIELDS = "surplus_fields"
 
+WHOLE_FILE_BYTES = 8 * 2**20
+
 _BYTE_ORDER_MARK = "\ufeff"
-_READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", "lineSep": "\n"}
+_LINE_COLUMNS = ("names", "line", "fields", "kind")
 
 
 def read_csv_lines(spark: SparkSession, path: str, day: date | None = None) -> DataFrame:
     """The line table of the logs under `path`, or only of those whose name ends in `day` as yyyyMMdd."""
-    reader = spark.read.options(**_READ_OPTIONS)
-    if day is not None:
-        reader = reader.option("pathGlobFilter", f"*{day:%Y%m%d}.csv")
-    return lines_from_text(_with_origin(reader.text(path)))
+    return lines_from_text(_scan(spark.read, path, f"*{day:%Y%m%d}.csv" if day else "*.csv"))
 
 
 def stream_csv_text(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,30 +40,34 @@ def stream_csv_text(spark: SparkSession, path: str, files_per_batch: int | None
 
     A file is read once, so loggers must move it into the folder only when it is finished.
     """
-    return _with_origin(file_stream(spark, files_per_batch).options(**_READ_OPTIONS).text(path))
+    return _scan(file_stream(spark, files_per_batch), path, "*.csv")
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select("value", "_metadata.file_path", "_metadata.file_block_start")
+def _scan(reader: DataFrameReader | DataStreamReader, path: str, names: str) -> DataFrame:
+    """Whole texts of the ordinary files, and lines of the large ones with the `block_start` they came from."""
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=names, lineSep="\n")
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    origin = [F.col("value").alias("csv_text"), F.col("_metadata.file_path")]
+    whole = reader.text(path, wholetext=True).where(~is_large).select(*origin, F.lit(None).alias("block_start"))
+    return whole.union(reader.text(path, wholetext=False).where(is_large).select(*origin, "_metadata.file_block_start"))
 
 
 def lines_from_text(text: DataFrame) -> DataFrame:
     """The line table of freshly scanned files, with each file's `folder` and `file_name`."""
-    lines = text.withColumn("line", _cleaned(F.col("value"))).where(_has_content(F.col("line")))
     path_parts = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
+    origin = [F.element_at(path_parts, -2).alias("folder"), F.element_at(path_parts, -1).alias("file_name")]
+    ordinary = lines_from_files(text.where(F.col("block_start").isNull()).select(*origin, "csv_text"))
+
+    lines = text.where(F.col("block_start").isNotNull()).withColumn("line", _cleaned(F.col("csv_text")))
+    lines = lines.where(_has_content(F.col("line")))
     headers = (
-        lines.where(F.col("file_block_start") == 0)
+        lines.where(F.col("block_start") == 0)
         .withColumn("place", F.monotonically_increasing_id())
         .groupBy("file_path")
         .agg(F.min_by("line", "place").alias("header"))
-        .select(
-            "file_path",
-            F.element_at(path_parts, -2).alias("folder"),
-            F.element_at(path_parts, -1).alias("file_name"),
-            split_fields(F.col("header")).alias("names"),
-        )
+        .select("file_path", *origin, split_fields(F.col("header")).alias("names"))
     )
-    return _split(lines.join(headers, "file_path").select("folder", "file_name", "names", "line"))
+    return ordinary.union(_split(lines.join(headers, "file_path").select("folder", "file_name", "names", "line")))
 
 
 def lines_from_files(files: DataFrame) -> DataFrame:
@@ -95,10 +101,19 @@ def _split(lines: DataFrame) -> DataFrame:
 
 
 def field(name: Column | str) -> Column:
-    """The value that a row of a line table has under a header name, or null."""
+    """The text that a row of a line table has under a header name, or null."""
     return named_field(F.col("names"), F.col("fields"), name)
 
 
+def with_values(lines: DataFrame, names: Mapping[str, Column | str]) -> DataFrame:
+    """Add a column for each header name, with missing values as null.
+
+    Use these columns, not `field`, in expressions that refer to a value several times.
+    """
+    found = lines.withColumns({column: field(name) for column, name in names.items()})
+    return found.withColumns({column: null_if_missing(F.col(column)) for column in names})
+
+
 def record_lines(lines: DataFrame) -> DataFrame:
     """The lines that hold data."""
     return lines.where(F.col("kind") == RECORD)
@@ -106,8 +121,10 @@ def record_lines(lines: DataFrame) -> DataFrame:
 
 def csv_measurements(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One typed measurement per record, with its file's columns and the `extra` headers as text."""
-    typed = {**measurement_columns(field), **{name: field(name) for name in extra}}
-    return record_lines(lines).withColumns(typed).drop("names", "line", "fields", "kind")
+    texts = {name: f"_text_{number}" for number, name in enumerate(chain(*WIRE_NAMES.values(), extra))}
+    found = with_values(record_lines(lines), {column: name for name, column in texts.items()})
+    typed = measurement_columns(lambda name: F.col(texts[name])) | {name: F.col(texts[name]) for name in extra}
+    return found.withColumns(typed).drop(*_LINE_COLUMNS, *texts.values())
 
 
 def encode_records(lines: DataFrame) -> DataFrame:
@@ -116,14 +133,16 @@ def encode_records(lines: DataFrame) -> DataFrame:
     The payload has a key for every header, nulls included. Only the measured quantities become numbers,
     so ids keep their leading zeros.
     """
-    numeric_names = [name for column in (*DECIMAL_COLUMNS, *WHOLE_COLUMNS) for name in WIRE_NAMES[column]]
-
-    def json_value(name: Column) -> Column:
-        text = field(name)
-        number = parse_decimal(text).cast("variant")
-        return F.when(name.isin(numeric_names), number).otherwise(text.cast("variant"))
-
-    keys = F.array_distinct("names")
-    document = F.to_json(F.map_from_arrays(keys, F.transform(keys, json_value)))
-    encoded = {"routing_key": F.uuid(), "payload": F.concat(document, F.lit("\n")).cast("binary")}
-    return record_lines(lines).withColumns(encoded).drop("names", "line", "fields", "kind")
+    quantities = F.lit([name for column in (*DECIMAL_COLUMNS, *WHOLE_COLUMNS) for name in WIRE_NAMES[column]])
+
+    # A map holds one type of value, so texts and numbers are written apart and joined inside one brace.
+    def members(keys: Column, convert: Callable[[Column], Column]) -> Column:
+        document = F.to_json(F.map_from_arrays(keys, F.transform(F.transform(keys, field), convert)))
+        return F.when(F.size(keys) > 0, F.btrim(document, F.lit("{}")))
+
+    texts = members(F.col("_text_keys"), null_if_missing)
+    numbers = members(F.col("_number_keys"), parse_decimal)
+    payload = F.concat(F.lit("{"), F.concat_ws(",", texts, numbers), F.lit("}\n")).cast("binary")
+    keys = {"_text_keys": F.array_except("names", quantities), "_number_keys": F.array_intersect("names", quantities)}
+    encoded = record_lines(lines).withColumns(keys).withColumns({"routing_key": F.uuid(), "payload": payload})
+    return encoded.drop(*_LINE_COLUMNS, *keys)

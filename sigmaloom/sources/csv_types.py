@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sigmaloom.functions.csv_text import null_if_missing
 from sigmaloom.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from sigmaloom.schemas import ID_COLUMNS
 from sigmaloom.session import checkpoint
-from sigmaloom.sources.csv_logs import RECORD, field, record_lines
+from sigmaloom.sources.csv_logs import RECORD, field, record_lines, with_values
 
 
 def infer_column_types(
@@ -21,9 +22,9 @@ def infer_column_types(
     """
     is_record, value = F.col("kind") == RECORD, F.col("value")
     is_integer = value.rlike(INTEGER_PATTERN) & value.try_cast("bigint").isNotNull()
+    cells = lines.withColumn("column_name", F.explode(F.array_distinct("names")))
     per_file = checkpoint(
-        lines.withColumn("column_name", F.explode(F.array_distinct("names")))
-        .withColumn("value", F.when(is_record, field(F.col("column_name"))))
+        with_values(cells, {"value": F.when(is_record, F.col("column_name"))})
         .groupBy(*file_keys, "column_name")
         .agg(
             F.count(value).alias("value_count"),
@@ -58,4 +59,5 @@ def typed_records(
 ) -> DataFrame:
     """The records with one column per header name, each converted to its `table_type`."""
     schema = sorted(column_types.select("column_name", "table_type").distinct().collect())
-    return record_lines(lines).select(*file_keys, *(field(name).cast(kind).alias(name) for name, kind in schema))
+    columns = (null_if_missing(field(name)).cast(kind).alias(name) for name, kind in schema)
+    return record_lines(lines).select(*file_keys, *columns)

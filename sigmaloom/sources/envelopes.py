@@ -12,7 +12,7 @@ from sigmaloom.functions.times import parse_clock
 from sigmaloom.schemas import ALERT_FIELDS, ALERT_NUMBERS
 
 # Spark's decoder also accepts white space and missing padding.
-_BASE64_PATTERN = r"\A[A-Za-z0-9+/]*+={0,2}\z"
+_BASE64_PATTERN = r"\A[\p{Alnum}+/]*+={0,2}\z"
 
 _TEXT_COLUMNS = ("anomaly_type", "baseline_ref", "product_id")
 

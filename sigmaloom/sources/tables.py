@@ -75,6 +75,7 @@ class BatchTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.file_format = file_format
+        self._schema: StructType | None = None
 
     def write(
         self,
@@ -84,6 +85,7 @@ class BatchTable:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Publish a batch unless it is there. `notes` are a few values kept with it."""
+        self._schema = rows.schema
         if self.has(batch_id):
             return
         staged = self.folder / f"_staged-{uuid.uuid4().hex}"
@@ -103,6 +105,7 @@ class BatchTable:
 
     def read(self, batch_id: int | None = None, schema: StructType | str | None = None) -> DataFrame:
         """The rows of one batch, or of all with their `batch_id`."""
+        schema = schema or self._schema
         reader = self.spark.read.format(self.file_format)
         source = self.folder if batch_id is None else self._batch_folder(batch_id)
         return (reader.schema(schema) if schema else reader).load(source.path)

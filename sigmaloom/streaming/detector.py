@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigmaloom.operators.detection import alerts_only, classify
 from sigmaloom.operators.prepare import prepare_readings
+from sigmaloom.operators.skew import lookup
 from sigmaloom.settings import PRODUCT_CHART, Chart
 from sigmaloom.sources.alert_files import to_alert_fields
 from sigmaloom.sources.limit_files import file_day, parse_limit_lines, read_limit_lines
@@ -112,8 +113,7 @@ def attach_limit_versions(points: DataFrame, lines: DataFrame, chart: Chart = PR
     versions = lines.groupBy(file_day().alias("date_key")).agg(F.collect_set("written_utc").alias("versions"))
     written_by_arrival = F.filter("versions", lambda written: written <= F.col("arrived_utc"))
     limits = parse_limit_lines(lines, chart).where(F.col("date_key") == file_day())
-    return (
-        points.join(versions, "date_key")
-        .withColumn("written_utc", F.coalesce(F.array_max(written_by_arrival), F.array_min("versions")))
-        .join(limits, [*chart.series_keys, "written_utc"])
-    )
+    version = F.coalesce(F.array_max(written_by_arrival), F.array_min("versions"))
+    # There is one row of versions per day, however large the files are.
+    dated = points.join(F.broadcast(versions), "date_key").withColumn("written_utc", version)
+    return lookup(dated, limits, [*chart.series_keys, "written_utc"])

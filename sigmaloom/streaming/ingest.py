@@ -11,8 +11,8 @@ from sigmaloom.schemas import MEASUREMENT_COLUMNS, READINGS
 from sigmaloom.sources import csv_logs
 from sigmaloom.sources.archive import archive_lines
 from sigmaloom.sources.measurements import parse_records
-from sigmaloom.sources.tables import BatchTable, replace_partitions
-from sigmaloom.streaming.runner import CONTINUOUS, Run, start, start_batches
+from sigmaloom.sources.tables import BatchTable, read_table, replace_partitions
+from sigmaloom.streaming.runner import CONTINUOUS, Run, cached, start, start_batches
 
 BAD_TIME = "bad_time"
 PARSED_READINGS = f"{READINGS}, event_time timestamp_ntz, date_key string"
@@ -51,9 +51,10 @@ def start_producer(
     set_aside = BatchTable(spark, f"{progress_dir}/{_QUARANTINE_FOLDER}")
 
     def send(text: DataFrame, batch_id: int) -> None:
-        lines = csv_logs.lines_from_text(text)
-        set_aside.write(batch_id, _with_reason(lines, _surplus_fields()))
-        sent.write(batch_id, deliver_records(csv_logs.encode_records(lines), sender, policy))
+        with cached(text):
+            lines = csv_logs.lines_from_text(text)
+            set_aside.write(batch_id, _with_reason(lines, _surplus_fields()))
+            sent.write(batch_id, deliver_records(csv_logs.encode_records(lines), sender, policy))
 
     return start_batches(csv_logs.stream_csv_text(spark, csv_dir, files_per_batch), send, progress_dir, run)
 
@@ -73,14 +74,15 @@ def start_csv_archiver(
     def archive(text: DataFrame, batch_id: int) -> None:
         lines = csv_logs.lines_from_text(text)
         untimed = (F.col("kind") == csv_logs.RECORD) & parse_clock(csv_logs.field("timestamp")).isNull()
-        set_aside.write(batch_id, _with_reason(lines, _surplus_fields().when(untimed, BAD_TIME)))
         rows = prepare_readings(csv_logs.csv_measurements(lines), require=()).select(
             *MEASUREMENT_COLUMNS,
             hour_key(F.col("event_time")).alias("event_hour"),
             F.lit(batch_id).alias("batch_id"),
         )
-        # Each batch has its own part of an hour's folder, so a replay replaces only what it wrote before.
-        replace_partitions(rows, archive_dir, "event_hour", "batch_id")
+        with cached(text):
+            set_aside.write(batch_id, _with_reason(lines, _surplus_fields().when(untimed, BAD_TIME)))
+            # Each batch has its own part of an hour's folder, so a replay replaces only what it wrote before.
+            replace_partitions(rows, archive_dir, "event_hour", "batch_id")
 
     return start_batches(csv_logs.stream_csv_text(spark, csv_dir, files_per_batch), archive, progress_dir, run)
 

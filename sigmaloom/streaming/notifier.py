@@ -14,7 +14,7 @@ from sigmaloom.operators.notifications import (
 )
 from sigmaloom.sources.envelopes import decode_for_messages, envelope_records
 from sigmaloom.sources.tables import BatchTable
-from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
+from sigmaloom.streaming.runner import CONTINUOUS, Run, cached, start_batches
 
 
 class Outbox:
@@ -68,11 +68,10 @@ def start_notifier(
         outbox.receipts.write(batch_id, batch.select("envelope_id", "received_utc", record_count))
 
         encoded = envelope_records(batch)
-        records = decode_for_messages(encoded)
-        outbox.skipped.write(batch_id, records.where("error IS NOT NULL").select(*encoded.columns, "error"))
-
-        alerts = records.where("error IS NULL").drop("data", "error")
-        messages = render_messages(alerts, moment(utc_now()) if sent_utc is None else sent_utc, wording)
-        outbox.messages.write(batch_id, send_messages(messages, sender))
+        with cached(decode_for_messages(encoded)) as records:
+            outbox.skipped.write(batch_id, records.where("error IS NOT NULL").select(*encoded.columns, "error"))
+            alerts = records.where("error IS NULL").drop("data", "error")
+            messages = render_messages(alerts, moment(utc_now()) if sent_utc is None else sent_utc, wording)
+            outbox.messages.write(batch_id, send_messages(messages, sender))
 
     return start_batches(envelopes, notify, progress_dir, run)

@@ -1,6 +1,7 @@
 """Starting micro-batch jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,15 @@ CONTINUOUS = Run()
 ONCE = Run(once=True)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a micro-batch writes to several places. What a lost executor held is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

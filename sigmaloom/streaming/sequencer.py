@@ -6,6 +6,7 @@ that the batch before it left behind: those still waiting, and the last numbered
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -18,7 +19,7 @@ from sigmaloom.operators.detection import with_moving_average
 from sigmaloom.operators.series import Series, running_max
 from sigmaloom.settings import PRODUCT_CHART, Chart
 from sigmaloom.sources.tables import Snapshots
-from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
+from sigmaloom.streaming.runner import CONTINUOUS, Run, cached, start_batches
 
 # Receives the readings that a step numbered, and the step's id. After a failure it gets them again.
 PointSink = Callable[[DataFrame, int], None]
@@ -73,15 +74,8 @@ class Sequencer:
         """Take one micro-batch. Batches get the even step ids, which leaves the odd ones to `drain`."""
         step = 2 * batch_id
         if not self._snapshots.has(step):
-            previous = self._snapshots.latest(before=step)
-            old_watermark = self._watermark_after(previous)
-            watermark = self._advanced(old_watermark, readings)
-            rows = readings.withColumns({"_stage": F.lit(_NEW), "_number": F.lit(None).cast("long")})
-            if old_watermark is not None:
-                rows = rows.where(F.col(self.chart.time) >= moment(old_watermark))
-            if previous is not None:
-                rows = rows.unionByName(self.carried_rows(previous))
-            self._save(step, self._number_settled(self._drop_late(rows), watermark), watermark)
+            with nullcontext() if self.lateness == NEVER_LATE else cached(readings):
+                self._advance(readings, step)
         self._emit(step)
 
     def drain(self) -> None:
@@ -90,8 +84,8 @@ class Sequencer:
         if latest is None:
             return
         if latest % 2 == 0:
-            rows = self._number(self._in_order(self.carried_rows(latest)), settled=F.lit(True))
-            self._save(latest + 1, rows, self._watermark_after(latest))
+            series = Series.of(self.carried_rows(latest), self.chart.series_keys, self._chart_order)
+            self._save(latest + 1, self._number(series, settled=F.lit(True)), self._watermark_after(latest))
             latest += 1
         self._emit(latest)
 
@@ -110,31 +104,37 @@ class Sequencer:
         waiting = rows.where(F.col("_number").isNull()).withColumn("_stage", F.lit(_WAITING))
         return waiting.unionByName(tails.withColumn("_stage", F.lit(_NUMBERED)))
 
-    def _drop_late(self, rows: DataFrame) -> DataFrame:
-        if self.lateness.within_series is None:
-            return rows
-        time = F.col(self.chart.time)
-        on_time = time >= F.col("_newest") - seconds(self.lateness.within_series)
-        return (
-            Series.of(rows, self.chart.series_keys, ["_stage", "arrived_utc", *self.chart.tiebreak])
-            .running(_newest=running_max(time))
-            .rows.where((F.col("_stage") != _NEW) | on_time)
-            .drop("row_num", "_newest")
-        )
+    def _advance(self, readings: DataFrame, step: int) -> None:
+        previous = self._snapshots.latest(before=step)
+        old_watermark = self._watermark_after(previous)
+        rows = readings.withColumns({"_stage": F.lit(_NEW), "_number": F.lit(None).cast("long")})
+        if old_watermark is not None:
+            rows = rows.where(F.col(self.chart.time) >= moment(old_watermark))
+        if previous is not None:
+            rows = rows.unionByName(self.carried_rows(previous))
+        watermark = self._raised(old_watermark, readings)
+        self._save(step, self._number_settled(rows, watermark), watermark)
 
     def _number_settled(self, rows: DataFrame, watermark: datetime | None) -> DataFrame:
-        """Number the rows that no reading still on time could precede."""
-        time, settled = F.col(self.chart.time), F.col("_stage") == _NUMBERED
-        if self.lateness.within_series is None and watermark is None:
+        """Drop the rows that are late in their series, and number those that nothing on time can precede."""
+        if self.lateness == NEVER_LATE:
             return rows.withColumn("moving_avg", F.lit(None).cast("double"))
-        if self.lateness.within_series is not None:
-            settled |= time < F.col("_newest") - seconds(self.lateness.within_series)
+        keys, time = self.chart.series_keys, F.col(self.chart.time)
+        settled = F.col("_stage") == _NUMBERED
         if watermark is not None:
             settled |= time < moment(watermark)
-        return self._number(self._in_order(rows), settled)
+        if self.lateness.within_series is None:
+            return self._number(Series.of(rows, keys, self._chart_order), settled)
+
+        bound = seconds(self.lateness.within_series)
+        arrivals = Series.of(rows, keys, ["_stage", "arrived_utc", *self.chart.tiebreak])
+        on_time = (F.col("_stage") != _NEW) | (time >= F.col("_newest") - bound)
+        series = arrivals.running(_newest=running_max(time)).renumbered(self._chart_order, keep=on_time)
+        return self._number(series, settled | (time < F.col("_newest") - bound))
 
-    def _in_order(self, rows: DataFrame) -> Series:
-        return Series.of(rows, self.chart.series_keys, [F.asc_nulls_last("_number"), *self.chart.order])
+    @property
+    def _chart_order(self) -> list[Column | str]:
+        return [F.asc_nulls_last("_number"), *self.chart.order]
 
     def _number(self, series: Series, settled: Column) -> DataFrame:
         first_number = F.coalesce("_first", F.lit(1))
@@ -144,7 +144,7 @@ class Sequencer:
             .drop("row_num", "_first", "_newest")
         )
 
-    def _advanced(self, watermark: datetime | None, readings: DataFrame) -> datetime | None:
+    def _raised(self, watermark: datetime | None, readings: DataFrame) -> datetime | None:
         if self.lateness.across_series is None:
             return None
         (newest,) = readings.agg(F.max(F.least(self.chart.time, plant_time(F.col("arrived_utc"))))).first()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigmaloom.functions.times import moment, seconds, seconds_between, slot_number
 from sigmaloom.sources.tables import BatchTable, Snapshots, no_rows
-from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
+from sigmaloom.streaming.runner import CONTINUOUS, Run, cached, start_batches
 
 _SILENCES = "machine_id string, last_seen_utc timestamp_ntz, resumed_utc timestamp_ntz, silent_seconds double"
 
@@ -38,15 +38,12 @@ class SilenceMonitor:
         previous = self._last_seen.latest(before=batch_id)
         if previous is not None:
             spans = spans.union(self._last_seen.read(previous).select("machine_id", "last_utc", "last_utc"))
-        spans.persist()
-        try:
+        with cached(spans):
             earlier = Window.partitionBy("machine_id").orderBy("first_utc")
             last_seen = F.max("last_utc").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
             returns = spans.select("machine_id", last_seen.alias("last_utc"), "first_utc")
             self._ended.write(batch_id, self._gaps(returns, until=F.col("first_utc"), resumed=True))
             self._last_seen.save(batch_id, spans.groupBy("machine_id").agg(F.max("last_utc").alias("last_utc")))
-        finally:
-            spans.unpersist()
 
     def silences(self) -> DataFrame:
         """Every silence as of the latest batch. One that still lasts has a null `resumed_utc`."""

@@ -43,9 +43,11 @@ def csv_dir(tmp_path):
     return str(tmp_path / "logs")
 
 
-@pytest.fixture(params=["files", "table"])
-def lines(request, spark, csv_dir):
-    if request.param == "files":
+@pytest.fixture(params=["files", "large and small files", "table"])
+def lines(request, spark, csv_dir, monkeypatch):
+    if request.param == "large and small files":
+        monkeypatch.setattr("sigmaloom.sources.csv_logs.WHOLE_FILE_BYTES", 200)
+    if request.param != "table":
         return read_csv_lines(spark, csv_dir)
     rows = [{"folder": folder, "file_name": name, "csv_text": text} for (folder, name), text in LOGS.items()]
     return lines_from_files(frame(spark, rows, "folder string, file_name string, csv_text string"))
@@ -65,7 +67,8 @@ def test_one_day_can_be_chosen(spark, csv_dir):
         assert tuples(csv_measurements(chosen, extra=["lot", "note"]), *COLUMNS) == expected
 
 
-def test_a_large_log_is_split_over_tasks_and_keeps_its_header(spark, tmp_path):
+def test_a_large_log_is_split_over_tasks_and_keeps_its_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sigmaloom.sources.csv_logs.WHOLE_FILE_BYTES", 4096)
     write_file(tmp_path / "a" / "big.csv", "thickness,product_id\n" + "".join(f"{n},P\n" for n in range(5000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         measurements = csv_measurements(read_csv_lines(spark, str(tmp_path)))
