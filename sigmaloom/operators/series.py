@@ -144,7 +144,7 @@ class Series:
 
         def in_blocks(split: DataFrame) -> DataFrame:
             totals = split.groupBy(*self.keys).agg(*(total.alias(name) for name, total in aggregates.items()))
-            return join_bounded(split, totals, self.keys)
+            return join_bounded(split.drop(*aggregates), totals, self.keys)
 
         whole = self.whole.withColumns({name: total.over(frame) for name, total in aggregates.items()})
         return self._derive(whole, in_blocks)

@@ -75,6 +75,12 @@ def test_running_aggregates_and_totals_match_a_plain_loop(spark, rows, either_pa
     assert_same_rows(tuples(result, "id", "total", "most", "least", "size"), expected)
 
 
+def test_totals_replace_a_column_of_the_same_name(spark, rows, either_path):
+    result = Series.of(frame(spark, rows, SCHEMA), ["key"], ["time", "id"]).totals(value=F.count("*")).rows
+    expected = [(row["id"], len(members)) for members in series_of(rows) for row in members]
+    assert_same_rows(tuples(result, "id", "value"), expected)
+
+
 def test_runs_match_a_plain_loop(spark, rows, either_path):
     series = Series.of(frame(spark, rows, SCHEMA), ["key"], ["time", "id"])
     result = series.runs(lambda previous: F.col("value") == previous("value")).rows
