@@ -6,15 +6,17 @@ before it turns out to end elsewhere. Sums forget their start as soon as they to
 walk nearly always ends where the first did. The result is exact however many walks it takes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigmaloom.analysis.charts import series_with_baseline
-from sigmaloom.operators.arrow import schema_with_fields, with_fields
+from sigmaloom.operators.arrow import map_groups, schema_with_fields, with_fields
 from sigmaloom.operators.series import Series
 from sigmaloom.operators.skew import join_bounded
 from sigmaloom.session import checkpoint
@@ -47,7 +49,7 @@ def cusum(
     series = series_with_baseline(readings, limits, chart).with_columns(
         {"z": (F.col(chart.value) - F.col("mean")) / F.col("std_dev")}
     )
-    walk = partial(_walk_groups, columns=chart.order, slack=slack, threshold=threshold)
+    walk = partial(_walk_groups, order=chart.order, slack=slack, threshold=threshold)
     marks = walk(series.whole, series.keys)
     if series.split is not None:
         marks = marks.unionByName(_walk_blocks(series, walk))
@@ -82,23 +84,27 @@ def _walk_blocks(series: Series, walk: partial[DataFrame]) -> DataFrame:
 
 
 def _walk_groups(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], slack: float, threshold: float
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slack: float, threshold: float
 ) -> DataFrame:
-    """Each group's signals and its last row, with the sums as they stand there before any restart."""
-    carried = [*keys, *columns, "row_num"]
+    """Each group's signals and its last row, with the sums as they stand there before any restart.
 
-    def walk(group: pa.Table) -> pa.Table:
-        group = group.sort_by("row_num")
-        entry = group["entry"][0].as_py().values() if "entry" in group.column_names else ()
-        marks = _walk(group["z"].to_numpy().tolist(), slack, threshold, *entry)
-        return with_fields(group.select(carried).take(list(marks)), list(marks.values()), _MARK)
+    A group starts from zero, or from its `entry` if the rows have that column.
+    """
+    carried, has_entry = [*keys, *order, "row_num"], "entry" in rows.columns
+
+    def walk(groups: pa.Table, starts: np.ndarray) -> pa.Table:
+        scores, marks = groups["z"].to_numpy().tolist(), {}
+        for start, end in pairwise([*starts.tolist(), len(scores)]):
+            entry = groups["entry"][start].as_py() if has_entry else {}
+            marks |= _walk(enumerate(scores[start:end], start), slack, threshold, **entry)
+        return with_fields(groups.select(carried).take(list(marks)), list(marks.values()), _MARK)
 
-    needed = rows.select(*carried, "z", *({"entry"} & set(rows.columns)))
-    return needed.groupBy(*keys).applyInArrow(walk, schema_with_fields(rows.select(*carried), _MARK))
+    needed = rows.select(*carried, "z", *(["entry"] if has_entry else []))
+    return map_groups(needed, keys, order, walk, schema_with_fields(rows.select(*carried), _MARK))
 
 
 def _walk(
-    scores: list[float],
+    scores: Iterable[tuple[int, float]],
     slack: float,
     threshold: float,
     high: float = 0.0,
@@ -106,13 +112,14 @@ def _walk(
     high_run: int = 0,
     low_run: int = 0,
 ) -> dict[int, tuple]:
+    """The `_MARK` at each place that signals and at the last, from one or more places with their score."""
     marks, limit = {}, threshold + TOLERANCE
-    for place, z in enumerate(scores):
+    for place, z in scores:
         high, low = max(0.0, high + z - slack), max(0.0, low - z - slack)
         high_run = high_run + 1 if high >= TOLERANCE else 0
         low_run = low_run + 1 if low >= TOLERANCE else 0
         if high > limit or low > limit:
             marks[place] = ("high" if high > limit else "low", high, low, high_run, low_run)
             high, low, high_run, low_run = 0.0, 0.0, 0, 0
-    marks.setdefault(len(scores) - 1, (None, high, low, high_run, low_run))
+    marks.setdefault(place, (None, high, low, high_run, low_run))
     return marks

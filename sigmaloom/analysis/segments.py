@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigmaloom.analysis.charts import published_baselines
+from sigmaloom.operators.arrow import group_numbers, map_groups, schema_with_fields, with_arrays
 from sigmaloom.operators.detection import number_readings
 from sigmaloom.operators.prepare import where_present
 from sigmaloom.operators.series import Series, running_sum
@@ -24,6 +25,7 @@ from sigmaloom.settings import MACHINE_CHART, PRODUCT_CHART, TOLERANCE
 _KEYS = MACHINE_CHART.series_keys
 _PIECE = [*_KEYS, "piece"]
 _FIRST_READING = ["row_num", "seq_no", "event_time"]
+_SEGMENT = pa.struct({"segment_no": pa.int64(), "value_count": pa.int64(), "mean_thickness": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -64,43 +66,49 @@ def steady_segments(readings: DataFrame, limits: DataFrame, rule: CutRule = DEFA
     )
 
 
-def _segment_groups(rows: DataFrame, groups: Sequence[str], rule: CutRule) -> DataFrame:
+def _segment_groups(rows: DataFrame, keys: Sequence[str], rule: CutRule) -> DataFrame:
     """Cut up groups that each fit a task: one row per segment, described by its first reading."""
     carried = [*_KEYS, *_FIRST_READING]
 
-    def segment(group: pa.Table) -> pa.Table:
-        group = group.sort_by("row_num")
-        values = group["thickness"].to_numpy()
-        starts = _segment_starts((values - values[0]) / group["std_dev"][0].as_py(), rule)
+    def segment(groups: pa.Table, group_starts: np.ndarray) -> pa.Table:
+        values, group = groups["thickness"].to_numpy(), group_numbers(group_starts, groups.num_rows)
+        scores = (values - values[group_starts][group]) / groups["std_dev"].to_numpy()
+        starts = _segment_starts(scores, group_starts, rule)
+        numbers = np.arange(1, len(starts) + 1) - np.searchsorted(starts, group_starts)[group[starts]]
         counts = np.diff(starts, append=len(values))
-        return (
-            group.select(carried)
-            .take(starts)
-            .append_column("segment_no", [np.arange(1, len(starts) + 1)])
-            .append_column("value_count", [counts])
-            .append_column("mean_thickness", [np.add.reduceat(values, starts) / counts])
-        )
-
-    schema = f"{rows.select(*carried).schema.toDDL()}, segment_no long, value_count long, mean_thickness double"
-    return rows.select(*groups, *_FIRST_READING, "thickness", "std_dev").groupBy(*groups).applyInArrow(segment, schema)
-
-
-def _segment_starts(scores: np.ndarray, rule: CutRule) -> list[int]:
-    totals = np.concatenate(([0.0], np.cumsum(scores)))
-    starts, undecided = [], [(0, len(scores))]
-    while undecided:
-        start, end = undecided.pop()
-        cuts = np.arange(start + rule.min_readings, end - rule.min_readings + 1)
-        before, after = cuts - start, end - cuts
-        shift = (totals[cuts] - totals[start]) / before - (totals[end] - totals[cuts]) / after
-        cut_scores = np.abs(shift) * np.sqrt(before * after / (end - start))
-        best = cut_scores.max(initial=0.0)
-        if best > rule.threshold + TOLERANCE:
-            cut = int(cuts[np.argmax(cut_scores >= best - TOLERANCE)])
-            undecided += [(cut, end), (start, cut)]
-        else:
-            starts.append(start)
-    return starts
+        described = [numbers, counts, np.add.reduceat(values, starts) / counts]
+        return with_arrays(groups.select(carried).take(starts), described, _SEGMENT)
+
+    needed = rows.select(*keys, *_FIRST_READING, "thickness", "std_dev")
+    return map_groups(needed, keys, MACHINE_CHART.order, segment, schema_with_fields(rows.select(*carried), _SEGMENT))
+
+
+def _segment_starts(scores: np.ndarray, group_starts: np.ndarray, rule: CutRule) -> np.ndarray:
+    """Where the final segments start. Each pass tries every cut of every piece that the last one made."""
+    # Totals restart with each group, so that one group's glitches cost no other any precision.
+    totals = np.concatenate([np.cumsum(part) for part in np.split(scores, group_starts[1:])])
+    found = [group_starts]
+    starts, ends = group_starts, np.append(group_starts[1:], len(scores))
+    while (long_enough := ends - starts >= 2 * rule.min_readings).any():
+        starts, ends = starts[long_enough], ends[long_enough]
+        choices = ends - starts - 2 * rule.min_readings + 1
+        first_choices = np.cumsum(choices) - choices
+        piece = group_numbers(first_choices, choices.sum())
+
+        before = np.arange(len(piece)) - first_choices[piece] + rule.min_readings
+        after = (ends - starts)[piece] - before
+        cuts = starts[piece] + before
+        opening, closing = (totals[starts] - scores[starts])[piece], totals[ends - 1][piece]
+        shift = (totals[cuts - 1] - opening) / before - (closing - totals[cuts - 1]) / after
+        cut_scores = np.abs(shift) * np.sqrt(before * after / (before + after))
+
+        best = np.maximum.reduceat(cut_scores, first_choices)
+        good_cuts = np.where(cut_scores >= best[piece] - TOLERANCE, cuts, len(scores))
+        is_cut = best > rule.threshold + TOLERANCE
+        made = np.minimum.reduceat(good_cuts, first_choices)[is_cut]
+        found.append(made)
+        starts, ends = np.append(starts[is_cut], made), np.append(made, ends[is_cut])
+    return np.sort(np.concatenate(found))
 
 
 def _segment_hot(series: Series, rule: CutRule) -> DataFrame:

@@ -4,7 +4,7 @@ Readings are first reduced to the frequency of each value. A baseline whose freq
 trimmed there; a hot one by one distributed aggregation per trim.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigmaloom.functions.numbers import outside
-from sigmaloom.operators.arrow import schema_with_fields, with_fields
+from sigmaloom.operators.arrow import group_numbers, map_groups, schema_with_fields, with_arrays
 from sigmaloom.operators.limits import baseline_rows, days_served, for_each_day_served, with_limits
 from sigmaloom.operators.moments import summarise, with_sigma
 from sigmaloom.operators.prepare import where_present
@@ -54,22 +54,29 @@ def in_control_limits(readings: DataFrame, max_trims: int = 20, chart: Chart = P
 
 
 def _trim_in_tasks(frequencies: DataFrame, max_trims: int, chart: Chart) -> DataFrame:
-    def trim(group: pa.Table) -> pa.Table:
-        values, weights = group[chart.value].to_numpy(), group["frequency"].to_numpy()
-        total = weights.sum()
-        for trims in range(max_trims + 1):
-            count = weights.sum()
-            mu = values[0] + (values - values[0]) @ weights / count
-            sigma = np.sqrt((values - mu) ** 2 @ weights / max(count - 1, 1))
-            stays = np.abs(values - mu) <= chart.sigmas * sigma + TOLERANCE
-            if stays.all() or not stays.any():
+    """Trim many baselines side by side. A dropped value stays in place with a weight of zero."""
+
+    def trim(baselines: pa.Table, starts: np.ndarray) -> pa.Table:
+        values, weights = baselines[chart.value].to_numpy(), baselines["frequency"].to_numpy()
+        baseline, total = group_numbers(starts, len(values)), partial(np.add.reduceat, indices=starts)
+        full_count, trims = total(weights), np.zeros(len(starts), np.int32)
+        for trims_left in range(max_trims, -1, -1):
+            count = total(weights)
+            mu = total(values * weights) / count
+            # Averaging the residue again makes the mean of equal values exactly that value.
+            mu += total((values - mu[baseline]) * weights) / count
+            offsets = np.where(weights > 0, values - mu[baseline], 0.0)
+            sigma = np.sqrt(total(offsets**2 * weights) / np.maximum(count - 1, 1))
+            staying = np.where(np.abs(offsets) > chart.sigmas * sigma[baseline] + TOLERANCE, 0, weights)
+            shrinks = (total(staying) > 0) & (total(staying) < count)
+            if not trims_left or not shrinks.any():
                 break
-            values, weights = values[stays], weights[stays]
-        baseline = group.select(chart.series_keys).slice(0, 1)
-        return with_fields(baseline, [(mu, sigma, trims, total - count, count)], _TRIMMED)
+            weights, trims = np.where(shrinks[baseline], staying, weights), trims + shrinks
+        trimmed = [mu, sigma, trims, full_count - count, count]
+        return with_arrays(baselines.select(chart.series_keys).take(starts), trimmed, _TRIMMED)
 
     schema = schema_with_fields(frequencies.select(*chart.series_keys), _TRIMMED)
-    return frequencies.groupBy(*chart.series_keys).applyInArrow(trim, schema)
+    return map_groups(frequencies, chart.series_keys, [chart.value], trim, schema)
 
 
 def _trim_distributed(values: DataFrame, max_trims: int, chart: Chart) -> DataFrame:

@@ -1,24 +1,15 @@
-"""Judging the chart's own parameters: what others would have flagged, and how sure its limits are."""
+"""Judging the chart's own parameters by what others would have flagged."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigmaloom.functions.numbers import rounded
-from sigmaloom.operators.detection import (
-    alert_counts,
-    apply_tests,
-    closes_subgroup,
-    number_readings,
-    subgroup_number,
-)
+from sigmaloom.operators.detection import alert_counts, apply_tests, closes_subgroup, number_readings
 from sigmaloom.operators.limits import days_served, for_each_day_served, guard_sigma, limit_columns
 from sigmaloom.operators.moments import merge_summaries, summarise, with_sigma
-from sigmaloom.session import checkpoint
 from sigmaloom.settings import PRODUCT_CHART, Chart
 
 _PARAMETERS = ["lookback_hours", "sigmas", "subgroup_size"]
@@ -68,77 +59,3 @@ def parameter_sweep(
         readings.sparkSession.range(1).select(F.explode(F.lit(list(lookback_hours))).alias("lookback_hours"))
     )
     return grid.join(counts, _PARAMETERS, "left").fillna(0)
-
-
-def bootstrap_limits(
-    readings: DataFrame,
-    replicates: int = 200,
-    confidence: float = 0.95,
-    seed: int = 0,
-    chart: Chart = PRODUCT_CHART,
-) -> DataFrame:
-    """Each day's six limit numbers with `_low` and `_high` ends of a percentile bootstrap interval.
-
-    Whole subgroups are resampled, an unfinished last one too, which keeps the correlation between
-    neighbouring readings. A replicate gives each subgroup an independent Poisson(1) weight, drawn from a
-    hash of its name. No baseline is ever gathered in one place, and the same input gives the same result.
-    """
-    subgroup = [*chart.series_keys, days_served(chart), subgroup_number(chart.subgroup_size).alias("subgroup_no")]
-    parts = checkpoint(summarise(number_readings(readings, chart).rows, subgroup, chart.value))
-    # Sums are taken around a typical value of the process, which keeps their squares small.
-    pivots = parts.groupBy(*chart.keys).agg(F.avg("mu").alias("pivot"))
-
-    # Replicate 0 weighs everything once and so gives the limits themselves.
-    replicate = F.col("replicate")
-    weight = F.when(replicate == 0, 1).otherwise(_poisson_one(F.xxhash64("name", "replicate")))
-    count, offset = F.col("value_count"), F.col("mu") - F.col("pivot")
-    terms = {
-        "subgroups": F.lit(1),
-        "values": count,
-        "offsets": count * offset,
-        "squares": F.col("squares") + count * offset * offset,
-    }
-    sums = (
-        parts.join(pivots, list(chart.keys))
-        .withColumns({**terms, "name": F.xxhash64(F.lit(seed), *chart.series_keys, "subgroup_no")})
-        .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
-        .withColumn("weight", weight)
-        .groupBy(*chart.keys, "pivot", "served", "replicate")
-        .agg(*(F.sum(F.col("weight") * F.col(name)).alias(name) for name in terms))
-    )
-    resampled = (
-        for_each_day_served(sums)
-        .groupBy(*chart.series_keys, "pivot", "replicate")
-        .agg(*(F.sum(name).alias(name) for name in terms))
-        .where(F.col("values") > 0)
-    )
-
-    shift = F.col("offsets") / F.col("values")
-    squares = F.greatest(F.col("squares") - shift * F.col("offsets"), F.lit(0.0))
-    mu, sigma = F.col("pivot") + shift, F.sqrt(squares / F.greatest(F.col("values") - 1, F.lit(1)))
-    numbers = {
-        "mean": mu,
-        "std_dev": sigma,
-        **limit_columns(mu, guard_sigma(sigma, chart.sigma_floor), chart.sigmas, chart.subgroup_size),
-    }
-    results = {
-        "subgroup_count": F.max(F.when(replicate == 0, F.col("subgroups"))),
-        "value_count": F.max(F.when(replicate == 0, F.col("values"))),
-        "replicate_count": F.count_if(replicate > 0),
-    }
-    for name, number in numbers.items():
-        ends = F.percentile(F.when(replicate > 0, number), [(1 - confidence) / 2, (1 + confidence) / 2])
-        results[name] = rounded(F.max(F.when(replicate == 0, number)), chart.decimals)
-        results[f"{name}_low"] = rounded(ends[0], chart.decimals)
-        results[f"{name}_high"] = rounded(ends[1], chart.decimals)
-    return resampled.groupBy(*chart.series_keys).agg(*(result.alias(name) for name, result in results.items()))
-
-
-def _poisson_one(hashed: Column) -> Column:
-    """A Poisson draw with mean 1 from a 64-bit hash. Draws above 12, one in ten billion, count as 12."""
-    uniform = hashed.cast("double") / 2.0**64 + 0.5
-    shares = list(accumulate(math.exp(-1) / math.factorial(draw) for draw in range(12)))
-    drawn = F.when(uniform < shares[0], 0)
-    for draw, share in enumerate(shares[1:], start=1):
-        drawn = drawn.when(uniform < share, draw)
-    return drawn.otherwise(len(shares))

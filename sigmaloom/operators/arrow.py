@@ -1,20 +1,70 @@
-"""Results of the few steps that run in Python: rows of an Arrow table, extended by computed fields."""
+"""Helpers for the few steps that run in Python, on Arrow tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
+# Takes the sorted rows of several whole groups, and the position at which each group starts.
+GroupsFunction = Callable[[pa.Table, np.ndarray], pa.Table]
+
+
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    function: GroupsFunction,
+    schema: StructType,
+) -> DataFrame:
+    """Apply `function` to groups that each fit a task's memory.
+
+    `applyInArrow` costs about a millisecond per group, which dwarfs the work on a day's series. Here a call
+    gets about one Arrow batch of groups. Rows already partitioned and sorted this way are not moved again.
+    """
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_groups(batches):
+            yield from function(groups, np.flatnonzero(groups["_opens"])).to_batches()
+
+    opens = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
+    return rows.withColumn("_opens", opens).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Hold back the last group of each batch, which may go on in the next."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        starts = np.flatnonzero(batch["_opens"])
+        if starts.size and (held or starts[-1]):
+            yield pa.Table.from_batches([*held, batch.slice(0, starts[-1])])
+            held = [batch.slice(starts[-1])]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def group_numbers(starts: np.ndarray, row_count: int) -> np.ndarray:
+    """For each row, the position of its group among `starts`."""
+    return np.repeat(np.arange(len(starts)), np.diff(starts, append=row_count))
+
+
+def with_arrays[Rows: (pa.Table, pa.RecordBatch)](rows: Rows, arrays: Sequence, fields: pa.StructType) -> Rows:
+    """Append one column per field."""
+    for field, values in zip(fields, arrays, strict=True):
+        rows = rows.append_column(field, pa.array(values, field.type))
+    return rows
+
 
 def with_fields[Rows: (pa.Table, pa.RecordBatch)](rows: Rows, values: Sequence[tuple], fields: pa.StructType) -> Rows:
     """Append one tuple of `values` to each row."""
-    for field, column in zip(fields, pa.array(values, fields).flatten(), strict=True):
-        rows = rows.append_column(field, column)
-    return rows
+    return with_arrays(rows, pa.array(values, fields).flatten(), fields)
 
 
 def schema_with_fields(rows: DataFrame, fields: pa.StructType) -> StructType:
-    """The Spark schema of what `with_fields` makes of these rows."""
+    """The Spark schema of what `with_arrays` or `with_fields` makes of these rows."""
     return StructType([*rows.schema, *from_arrow_type(fields)])

@@ -95,6 +95,8 @@ class Series:
     def lookup(self, table: DataFrame, on: Sequence[str] | None = None, how: str = "inner") -> Self:
         """Join a table on the series keys, or some of them, without gathering a hot series in one task."""
         on = list(on or self.keys)
+        if self.split is not None:
+            table = checkpoint(table)
         return self._derive(self.whole.join(table, on, how), lambda split: self.hot.join(split, table, on, how))
 
     def trailing(self, reach: int, columns: Callable[[WindowFactory], Mapping[str, Column]]) -> Self:

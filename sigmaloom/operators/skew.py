@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from sigmaloom.session import shuffle_partitions
 
@@ -13,7 +14,14 @@ from sigmaloom.session import shuffle_partitions
 MIN_BLOCK_ROWS_SETTING = "spark.sigmaloom.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 50_000
 
-MAX_BROADCAST_ROWS = 500_000
+# Two such blocks fit a task's memory, however few shuffle partitions the session has.
+MAX_BLOCK_ROWS = 2_500_000
+
+# Session setting for the largest lookup table, by measured size, that is sent to every executor.
+MAX_BROADCAST_BYTES_SETTING = "spark.sigmaloom.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
+
+_FIELD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -21,9 +29,9 @@ class HotGroups:
     """The oversized groups of a table.
 
     Attributes:
-        keys: One row per group. There are fewer of them than shuffle partitions, so they can be broadcast.
-        block_rows: How many of their rows one task should take. No other group has over twice as many.
-        block_count: How many such blocks they fill; at most the number of shuffle partitions.
+        keys: One row per group. Each fills more than a task, so there are fewer of them than tasks.
+        block_rows: How many of their rows one task should take.
+        block_count: How many such blocks they fill.
     """
 
     keys: DataFrame
@@ -39,33 +47,34 @@ class HotGroups:
         return join_bounded(rows, self.keys, self.keys.columns, "left_anti")
 
     def join(self, hot_rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-        """Join rows of the hot groups where they lie, unless even their part of `table` is too large to send."""
+        """Join rows of the hot groups where they lie, or by salting if their part of `table` is too large to send."""
         matching = self.inside(table, on)
-        return hot_rows.join(F.broadcast(matching) if _is_small(matching) else matching, on, how)
+        if fits_broadcast(matching):
+            return hot_rows.join(F.broadcast(matching), on, how)
+        salted = hot_rows.withColumn("_salt", F.pmod(F.hash(*hot_rows.columns), self.block_count))
+        copies = matching.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self.block_count - 1))))
+        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
-    """Count the groups now and return those that exceed twice a task's share, if there are any.
-
-    The share is the mean size of the largest groups, one per shuffle partition. It is never more than an
-    even split of the table, and no group outside that list can exceed it, so the list is all that is
-    fetched.
-    """
-    spark = rows.sparkSession
+    """Count the groups now and return those that exceed a task's share of the table, if there are any."""
+    spark, size = rows.sparkSession, F.col("_size")
     tasks = shuffle_partitions(spark)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    largest = sizes.orderBy(F.desc("_size")).limit(tasks).collect()
-    share = math.ceil(sum(group["_size"] for group in largest) / tasks)
-    block_rows = max(share, int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS))))
-    hot = [group for group in largest if group["_size"] > 2 * block_rows]
-    if not hot:
+    least_block = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
+    share = F.sum(size) / tasks
+    fits = sizes.agg(F.least(F.greatest(share, F.lit(2 * least_block)), F.lit(2 * MAX_BLOCK_ROWS))).scalar()
+    hot = sizes.where(size > fits).toArrow()
+    if not hot.num_rows:
         return None
-    block_count = math.ceil(sum(group["_size"] for group in hot) / block_rows)
-    return HotGroups(spark.createDataFrame(hot, sizes.schema).drop("_size"), block_rows, block_count)
+    hot_rows = sum(hot["_size"].to_pylist())
+    block_rows = min(max(math.ceil(hot_rows / tasks), least_block), MAX_BLOCK_ROWS)
+    block_count = math.ceil(hot_rows / block_rows)
+    return HotGroups(spark.createDataFrame(hot.select(keys), rows.select(*keys).schema), block_rows, block_count)
 
 
 def join_bounded(rows: DataFrame, bounded: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Broadcast join, with null equal to null, for a side whose size the number of partitions bounds."""
+    """Broadcast join, with null equal to null, for a side with at most a row per hot group or block."""
     aliases = {name: f"_bounded_{name}" for name in on}
     matches: list[Column] = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(F.broadcast(bounded.withColumnsRenamed(aliases)), matches, how).drop(*aliases.values())
@@ -74,17 +83,22 @@ def join_bounded(rows: DataFrame, bounded: DataFrame, on: Sequence[str], how: st
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join of `rows`, whose keys may be hot, with a `table` that has few rows per key.
 
-    The table is counted now, so checkpoint it if it is costly to compute twice. A small one is broadcast.
+    The table is measured now, so checkpoint it if it is costly to compute twice. A small one is broadcast.
     Of a large one only the rows of the hot keys are, and all other keys meet in a shuffle.
     """
     on = list(on)
-    if _is_small(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     hot = find_hot_groups(rows, on)
     if hot is None:
         return rows.join(table, on, how)
-    return hot.outside(rows).join(table, on, how).union(hot.join(hot.inside(rows), table, on, how))
+    return hot.outside(rows).join(table, on, how).unionByName(hot.join(hot.inside(rows), table, on, how))
 
 
-def _is_small(table: DataFrame) -> bool:
-    return table.count() <= MAX_BROADCAST_ROWS
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table now, texts at their full length, against `MAX_BROADCAST_BYTES_SETTING`."""
+    texts = (table[field.name].cast("string") for field in table.schema if not isinstance(field.dataType, NumericType))
+    row_bytes = F.octet_length(F.concat_ws("", F.lit(""), *texts)) + _FIELD_BYTES * len(table.columns)
+    (size,) = table.agg(F.sum(row_bytes)).first()
+    allowed = table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
+    return (size or 0) <= int(allowed)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmaloom.analysis.baselines import baseline_drift, median_limits, tail_limits
+from sigmaloom.analysis.bootstrap import bootstrap_limits
 from sigmaloom.analysis.coverage import unmonitored_days
 from sigmaloom.analysis.trimming import in_control_limits
-from sigmaloom.analysis.tuning import bootstrap_limits
 from sigmaloom.jobs.limits import Restatement, backfill_limits
 from sigmaloom.operators.limits import hourly_limits, process_stats
 from sigmaloom.operators.prepare import prepare_readings, trailing_window

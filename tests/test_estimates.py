@@ -9,8 +9,8 @@ from datetime import date
 import pytest
 
 from sigmaloom import daily_limits, prepare_readings
+from sigmaloom.analysis.bootstrap import bootstrap_limits
 from sigmaloom.analysis.coverage import activity_between, audit_sample, baseline_activity, daily_activity
-from sigmaloom.analysis.tuning import bootstrap_limits
 from sigmaloom.plans import common_sql as sql
 from sigmaloom.plans import intake, limits, production
 from sigmaloom.plans.inputs import product_readings
