@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigmaloom import schemas
 from sigmaloom.jobs import housekeeping
-from sigmaloom.jobs.alerts import replay, run_csv_to_outbox
+from sigmaloom.jobs.alerts import replay
+from sigmaloom.jobs.chain import run_csv_to_outbox
 from sigmaloom.jobs.limits import Restatement, backfill_limits, run_nightly_limits
 from sigmaloom.session import build_session
 from sigmaloom.sources.alert_files import stream_alert_envelopes
@@ -19,6 +20,7 @@ from sigmaloom.sources.limit_files import read_limits
 from sigmaloom.sources.tables import stream_table
 from sigmaloom.streaming import ingest
 from sigmaloom.streaming.detector import start_detector
+from sigmaloom.streaming.log_feeds import FinishedLogs, GrowingLogs, LogFeed
 from sigmaloom.streaming.notifier import start_notifier
 from sigmaloom.streaming.runner import Run
 
@@ -27,16 +29,12 @@ _SENDER_HELP = "the function that sends, as module:name"
 
 def _produce(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Follow CSV logs and send each row as a JSON record."""
-    return ingest.start_producer(
-        spark, args.csv, args.sender, args.progress, files_per_batch=args.files_per_batch, run=_run(args)
-    )
+    return ingest.start_producer(spark, args.csv, args.sender, args.progress, feed=_feed(args), run=_run(args))
 
 
 def _archive_csv(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Follow CSV logs into a typed archive by event hour."""
-    return ingest.start_csv_archiver(
-        spark, args.csv, args.archive, args.progress, files_per_batch=args.files_per_batch, run=_run(args)
-    )
+    return ingest.start_csv_archiver(spark, args.csv, args.archive, args.progress, feed=_feed(args), run=_run(args))
 
 
 def _archive(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -99,6 +97,10 @@ def _run(args: Namespace) -> Run:
     return Run(once=args.once, from_latest=args.from_latest)
 
 
+def _feed(args: Namespace) -> LogFeed:
+    return GrowingLogs() if args.growing else FinishedLogs(args.files_per_batch)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="sigmaloom", description="Statistical process control jobs.")
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -121,7 +123,8 @@ def build_parser() -> ArgumentParser:
 
     produce = streaming("produce", _produce, "csv")
     produce.add_argument("--sender", required=True, type=resolve_name, help=_SENDER_HELP)
-    streaming("archive-csv", _archive_csv, "csv", "archive")
+    for command in (produce, streaming("archive-csv", _archive_csv, "csv", "archive")):
+        command.add_argument("--growing", action="store_true", help="follow logs that are still being written")
     streaming("archive", _archive, "records", "archive", can_skip=False)
     streaming("detect", _detect, "records", "limits", "alerts")
     notify = streaming("notify", _notify, "outbox")

@@ -62,6 +62,11 @@ def hour_key(time: Column) -> Column:
     return F.translate(F.substring(time.cast("string"), 1, 13), "- ", "//")
 
 
+def hour_day(hour: Column) -> Column:
+    """The `yyyy-MM-dd` day of an `hour_key`."""
+    return F.translate(F.substring(hour, 1, 10), "/", "-")
+
+
 def plant_time(utc: Column) -> Column:
     """A UTC time on the plant's clock."""
     return utc + seconds(PLANT_UTC_OFFSET_HOURS * HOUR_SECONDS)

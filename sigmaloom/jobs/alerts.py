@@ -1,24 +1,13 @@
-"""Detection over stored readings, alone or as the whole chain from CSV logs to messages."""
+"""Detection over stored readings."""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from sigmaloom.functions.times import moment, utc_now
-from sigmaloom.jobs.limits import backfill_limits
 from sigmaloom.operators.detection import detect
-from sigmaloom.operators.notifications import render_messages
 from sigmaloom.operators.prepare import prepare_readings
 from sigmaloom.settings import PRODUCT_CHART, Chart
-from sigmaloom.sources.alert_files import read_alerts, write_alerts
-from sigmaloom.sources.archive import read_typed_archive
-from sigmaloom.sources.limit_files import read_limits
-from sigmaloom.sources.tables import read_table, replace_partitions
-from sigmaloom.streaming.ingest import start_csv_archiver
-from sigmaloom.streaming.runner import ONCE
+from sigmaloom.sources.alert_files import write_alerts
 
 
 def replay(
@@ -30,26 +19,3 @@ def replay(
 ) -> None:
     """Judge stored typed readings and write the alerts, with the columns in `keep`, as JSON lines."""
     write_alerts(detect(prepare_readings(readings, require=chart.keys), limits, chart), alerts_dir, keep)
-
-
-def run_csv_to_outbox(
-    spark: SparkSession, csv_dir: str, output_dir: str, sent_utc: datetime | None = None
-) -> DataFrame:
-    """Archive new CSV logs, learn limits, detect, and word the alerts. Returns the outbox.
-
-    Each stage writes its own folder under `output_dir`: `archive`, `limits`, `alerts` and `outbox`. After a
-    stop at any stage, run it again. CSV rows have no sequence number, so equal times are ordered by content.
-    """
-    chart = replace(PRODUCT_CHART, tiebreak=("machine_id", "thickness", "row_id"))
-    archive_dir, limits_dir, alerts_dir, outbox_dir, progress_dir = (
-        f"{output_dir}/{stage}" for stage in ("archive", "limits", "alerts", "outbox", "progress")
-    )
-    start_csv_archiver(spark, csv_dir, archive_dir, progress_dir, run=ONCE).awaitTermination()
-    readings = read_typed_archive(spark, archive_dir)
-    backfill_limits(readings, limits_dir, chart)
-    replay(readings, read_limits(spark, limits_dir), alerts_dir, chart, keep=["row_num"])
-
-    alerts = read_alerts(spark, alerts_dir, kept=["row_num bigint"])
-    messages = render_messages(alerts, moment(sent_utc or utc_now())).withColumn("day", F.col("baseline_ref"))
-    replace_partitions(messages, outbox_dir, "day", rebalance=False)
-    return read_table(spark, outbox_dir, messages.schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sigmaloom.analysis.coverage import daily_activity
 from sigmaloom.analysis.data_quality import OK, with_status
+from sigmaloom.functions.times import hour_day
 from sigmaloom.operators.prepare import prepare_readings, with_event_time
 from sigmaloom.sources.csv_types import infer_column_types, typed_records
 from sigmaloom.sources.measurements import parse_lines, with_measurement
@@ -29,7 +30,7 @@ def compact(lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
         "datehour",
         "line_text",
         F.when(F.col("readable"), "bad_time").otherwise("bad_json").alias("reason"),
-        F.translate(F.substring("datehour", 1, 10), "/", "-").alias("arrival_day"),
+        hour_day(F.col("datehour")).alias("arrival_day"),
     )
     replace_partitions(unusable, quarantine_dir, "arrival_day")
 

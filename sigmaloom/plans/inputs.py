@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sigmaloom import schemas
 from sigmaloom.operators.prepare import prepare_readings
+from sigmaloom.session import tuned
 from sigmaloom.sources.tables import stream_table
 
 TABLES = {
@@ -19,30 +20,38 @@ TABLES = {
     "events": schemas.EVENTS,
 }
 
-# Text compresses so well that a file too small to be split can still hold seconds of parsing.
-_COSTLY_TO_PARSE = ("gauge_files", "alert_envelopes")
+# Text compresses so well that a file too small to be split can still hold seconds of parsing. Such a file is
+# shared among the cores by these expressions, which keep together what a job writes to one folder.
+_SPREAD_BY = {
+    "gauge_files": "file_id",
+    "alert_envelopes": "envelope_id",
+    "stream_records": "hour(arrived_utc) + 24 * dayofyear(arrived_utc)",
+    "archive_lines": "datehour",
+}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
     rows = _stored(spark, data_dir, name)
-    return _spread(rows, rows) if name in _COSTLY_TO_PARSE else rows
+    return _spread(rows, rows, name)
 
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream. The braces make the path a pattern, which may match a single file too."""
-    rows = stream_table(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])
-    return _spread(rows, _stored(spark, data_dir, name)) if name in _COSTLY_TO_PARSE else rows
+    stored = _stored(spark, data_dir, name)
+    return _spread(stream_table(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name]), stored, name)
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return tuned(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def _spread(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Share the rows among all cores, but only if the scan alone would leave some of them idle."""
+def _spread(rows: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+    """Shuffle only if the scan alone would leave cores idle, which a large table never does."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if stored.rdd.getNumPartitions() < cores else rows
+    if name in _SPREAD_BY and stored.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores, F.expr(_SPREAD_BY[name]))
+    return rows
 
 
 def product_readings(spark: SparkSession, data_dir: str) -> DataFrame:

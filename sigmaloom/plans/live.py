@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from sigmaloom.operators.prepare import prepare_readings
 from sigmaloom.plans.inputs import stream, table
-from sigmaloom.schemas import ALERT_NUMBERS, LIMIT_NUMBERS, MEASUREMENT_COLUMNS, READINGS
+from sigmaloom.schemas import ALERT_NUMBERS, LIMIT_NUMBERS, MEASUREMENT_COLUMNS
 from sigmaloom.session import scratch_folder
 from sigmaloom.sources.alert_files import read_alerts
 from sigmaloom.sources.archive import read_archive
 from sigmaloom.sources.limit_files import file_day, read_limits
 from sigmaloom.sources.tables import BatchTable, read_table
-from sigmaloom.streaming import ingest, live_tables
+from sigmaloom.streaming import ingest, live_tables, resends
 from sigmaloom.streaming.context import AlertContexts
 from sigmaloom.streaming.cooldown import Cooldown
 from sigmaloom.streaming.detector import Detector
@@ -78,8 +78,8 @@ def stream_detect_limit_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream without the copies that producer retries put on it."""
     output, progress = job_folders(spark)
-    live_tables.start_resend_filter(stream(spark, data_dir, "readings"), output, progress, run=ONCE).awaitTermination()
-    return read_table(spark, output, READINGS).drop("batch_id")
+    resends.start_resend_filter(stream(spark, data_dir, "readings"), output, progress, run=ONCE).awaitTermination()
+    return resends.read_first_arrivals(spark, output)
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split the partitions of a hot join key even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running jobs would otherwise keep every checkpoint they ever took.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression slows down each micro-batch.
@@ -23,7 +21,23 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the library's defaults; `settings` override them."""
     builder = SparkSession.builder.appName("sigmaloom").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Fill in settings that affect only speed, unless the session has values of its own for them."""
+    preferred = {
+        # Split the partitions of a hot join key even where that costs the next step a shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Spark would start a task for each hour folder or log that it lists.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
+        # Readings compress so well that the default of a megabyte would leave a micro-batch to a single task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    }
+    for name, value in preferred.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,6 +1,6 @@
 """Alerts as JSON lines."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sigmaloom.functions.times import clock_text, from_epoch_millis, parse_clock
 from sigmaloom.schemas import ALERT_FIELDS, ALERT_NUMBERS
 from sigmaloom.sources.folder import Folder
-from sigmaloom.sources.tables import file_stream, no_rows, replace_partitions
+from sigmaloom.sources.tables import file_stream, no_rows, partition_folders, replace_partitions
 
 
 def to_alert_fields(alerts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -23,16 +23,22 @@ def write_alerts(alerts: DataFrame, path: str, keep: Sequence[str] = ()) -> None
     replace_partitions(fields, path, "day", file_format="json")
 
 
-def read_alerts(spark: SparkSession, path: str, kept: Sequence[str] = ()) -> DataFrame:
-    """The alerts that a batch run or the live detector wrote. `kept` declares extra fields as `name type`."""
+def read_alerts(
+    spark: SparkSession, path: str, kept: Sequence[str] = (), days: Collection[str] | None = None
+) -> DataFrame:
+    """The alerts that a batch run or the live detector wrote.
+
+    `kept` declares extra fields as `name type`. `days` picks some of the day folders of a batch run.
+    """
     declared = [
         f"{name} {'double' if column in ALERT_NUMBERS else 'string'}" for column, name in ALERT_FIELDS.items()
     ]
     schema = ", ".join([*kept, *declared])
-    if Folder(spark, path).exists():
-        fields = spark.read.schema(schema).json(path, recursiveFileLookup=True)
+    if days is None:
+        folders = [path] if Folder(spark, path).exists() else []
     else:
-        fields = no_rows(spark, schema)
+        folders = [folder for day, folder in partition_folders(spark, path, "day").items() if day in days]
+    fields = spark.read.schema(schema).json(folders, recursiveFileLookup=True) if folders else no_rows(spark, schema)
     alerts = fields.withColumnsRenamed({name: column for column, name in ALERT_FIELDS.items()})
     return alerts.withColumn("target_time", parse_clock(F.col("target_time")))
 

@@ -13,7 +13,7 @@ from sigmaloom.sources.tables import no_rows
 FIRST_HOUR = "0000/00/00/00"
 LAST_HOUR = "9999/99/99/99"
 
-TYPED_ARCHIVE = f"{schemas.MEASUREMENT}, event_hour string"
+TYPED_ARCHIVE = f"{schemas.MEASUREMENT}, event_hour string, batch_id bigint"
 
 # This charset maps bytes to characters one to one, so text functions can work on any payload unharmed.
 _BYTES = "ISO-8859-1"
@@ -45,7 +45,7 @@ def read_archive(
     """
     root = Folder(spark, path)
     lines = no_rows(spark, schemas.ARCHIVE_LINES)
-    if any(name.startswith("datehour=") for name in root.entries()):
+    if any(name.startswith("datehour=") for name in root.names()):
         partitioned = spark.read.schema("value string, datehour string").text(path, lineSep="\n")
         in_range = partitioned.where(F.col("datehour").between(first_hour, last_hour))
         lines = lines.union(in_range.select("datehour", "value"))
@@ -57,7 +57,7 @@ def read_archive(
 
 def _hour_folders(folder: Folder, prefix: str, first_hour: str, last_hour: str) -> Iterator[str]:
     """Descend through year, month and day, entering only folders that overlap the range."""
-    for name in filter(str.isdigit, folder.entries()):
+    for name in filter(str.isdigit, folder.names()):
         key = prefix + name
         if not first_hour[: len(key)] <= key <= last_hour[: len(key)]:
             continue
@@ -71,7 +71,7 @@ def read_typed_archive(spark: SparkSession, path: str) -> DataFrame:
     """The measurements that CSV ingestion archived, with `row_id`. Filters on `event_hour` prune folders."""
     if not Folder(spark, path).exists():
         return no_rows(spark, f"{TYPED_ARCHIVE}, row_id bigint")
-    return spark.read.schema(TYPED_ARCHIVE).parquet(path).withColumn("row_id", row_id()).drop("batch_id")
+    return spark.read.schema(TYPED_ARCHIVE).parquet(path).withColumn("row_id", row_id())
 
 
 def row_id() -> Column:

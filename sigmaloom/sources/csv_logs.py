@@ -36,10 +36,7 @@ def read_csv_lines(spark: SparkSession, path: str, day: date | None = None) -> D
 
 
 def stream_csv_text(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow the logs under `path`; pass each micro-batch to `lines_from_text`.
-
-    A file is read once, so loggers must move it into the folder only when it is finished.
-    """
+    """Follow the finished logs under `path`; pass each micro-batch to `lines_from_text`."""
     return _scan(file_stream(spark, files_per_batch), path, "*.csv")
 
 
@@ -52,10 +49,15 @@ def _scan(reader: DataFrameReader | DataStreamReader, path: str, names: str) ->
     return whole.union(reader.text(path, wholetext=False).where(is_large).select(*origin, "_metadata.file_block_start"))
 
 
+def file_origin() -> list[Column]:
+    """The `folder` and `file_name` that end the URI in `file_path`."""
+    path_parts = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
+    return [F.element_at(path_parts, -2).alias("folder"), F.element_at(path_parts, -1).alias("file_name")]
+
+
 def lines_from_text(text: DataFrame) -> DataFrame:
     """The line table of freshly scanned files, with each file's `folder` and `file_name`."""
-    path_parts = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
-    origin = [F.element_at(path_parts, -2).alias("folder"), F.element_at(path_parts, -1).alias("file_name")]
+    origin = file_origin()
     ordinary = lines_from_files(text.where(F.col("block_start").isNull()).select(*origin, "csv_text"))
 
     lines = text.where(F.col("block_start").isNotNull()).withColumn("line", _cleaned(F.col("csv_text")))

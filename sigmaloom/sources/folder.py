@@ -1,5 +1,6 @@
 """Listing and renaming on whichever file system a path names. PySpark has no public API for either."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
 
@@ -25,12 +26,13 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path)
 
-    def entries(self) -> dict[str, int]:
+    def names(self) -> list[str]:
+        """The names in the folder."""
+        return [entry.getPath().getName() for entry in self._entries()]
+
+    def modification_times(self) -> dict[str, int]:
         """The names in the folder, each with its modification time in epoch milliseconds."""
-        system, path = self._resolve()
-        if not system.exists(path):
-            return {}
-        return {entry.getPath().getName(): entry.getModificationTime() for entry in system.listStatus(path)}
+        return {entry.getPath().getName(): entry.getModificationTime() for entry in self._entries()}
 
     def create(self) -> None:
         system, path = self._resolve()
@@ -64,6 +66,10 @@ class Folder:
         finally:
             stream.close()
 
+    def _entries(self) -> Iterable[Any]:
+        system, path = self._resolve()
+        return system.listStatus(path) if system.exists(path) else ()
+
     def _resolve(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

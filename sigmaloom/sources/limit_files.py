@@ -51,7 +51,7 @@ def read_limit_lines(spark: SparkSession, path: str, days: Collection[str] | Non
     """The folder's current lines, of all days or only `days`, with `file_name` and `written_utc`."""
     folder = Folder(spark, path)
     paths, written = {}, {}
-    for name, millis in sorted(folder.entries().items(), key=lambda entry: entry[1]):
+    for name, millis in sorted(folder.modification_times().items(), key=lambda entry: entry[1]):
         match = _DAY_ENTRY.fullmatch(name)
         if match and (days is None or match[match.lastindex] in days):
             paths[match[match.lastindex]] = (folder / name).path
@@ -89,9 +89,10 @@ def read_limits(
     path: str,
     chart: Chart = PRODUCT_CHART,
     numbers: Sequence[str] = schemas.LIMIT_NUMBERS,
+    days: Collection[str] | None = None,
 ) -> DataFrame:
-    """Every day's limits as one table."""
-    return parse_limit_lines(read_limit_lines(spark, path), chart, numbers).drop("file_name", "written_utc")
+    """The limits of all days, or only of `days`, as one table."""
+    return parse_limit_lines(read_limit_lines(spark, path, days), chart, numbers).drop("file_name", "written_utc")
 
 
 def merged_limit_lines(changes: DataFrame, path: str, chart: Chart = PRODUCT_CHART) -> DataFrame:

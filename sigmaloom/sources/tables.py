@@ -3,10 +3,12 @@
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -29,6 +31,21 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(path) if Folder(spark, path).exists() else no_rows(spark, schema)
 
 
+def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """Each stored value of a table's first partition column, with the path of its folder."""
+    names = (name for name in Folder(spark, path).names() if name.startswith(f"{column}="))
+    return {unquote(name.partition("=")[2]): f"{path}/{name}" for name in names}
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType | str, column: str, values: Iterable[Any]
+) -> DataFrame:
+    """Some partitions of a Parquet table. Unlike a filter, this does not list the files of all the others."""
+    stored = partition_folders(spark, path, column)
+    folders = [stored[value] for value in stored.keys() & set(map(str, values))]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders) if folders else no_rows(spark, schema)
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that follows a folder, oldest file first. Writers must move only finished files into it."""
     # By default Spark would ignore a file that turns up over a week late with its old modification time.
@@ -54,16 +71,16 @@ def replace_partitions(
     writer.options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS).save(path)
 
 
+def append_batch(rows: DataFrame, path: str, partition: str, batch_id: int) -> None:
+    """Add a micro-batch to a Parquet table, in a folder of its own within each partition, which a replay replaces."""
+    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, partition, "batch_id")
+
+
 def distinct_values(rows: DataFrame, column: str) -> list[Any]:
     """The values of a partition column, such as the days that a batch touches."""
     return [value for (value,) in rows.select(column).distinct().collect()]
 
 
-def upserted(existing: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`changes`, and the `existing` rows whose keys they do not have."""
-    return existing.join(changes, list(keys), "left_anti").unionByName(changes)
-
-
 class BatchTable:
     """An append-only table with one folder per micro-batch.
 
@@ -100,7 +117,7 @@ class BatchTable:
 
     def latest(self, before: float = float("inf")) -> int | None:
         """The greatest published batch id below `before`."""
-        ids = (int(match[1]) for match in map(_BATCH_FOLDER.fullmatch, self.folder.entries()) if match)
+        ids = (int(match[1]) for match in map(_BATCH_FOLDER.fullmatch, self.folder.names()) if match)
         return max((batch_id for batch_id in ids if batch_id < before), default=None)
 
     def read(self, batch_id: int | None = None, schema: StructType | str | None = None) -> DataFrame:
@@ -135,3 +152,8 @@ class Snapshots(BatchTable):
             while len(self._written) > 2:
                 self._batch_folder(self._written.pop(0)).remove()
         return self.read(batch_id, rows.schema)
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The latest snapshot of an earlier batch, if there is one."""
+        previous = self.latest(before=batch_id)
+        return None if previous is None else self.read(previous)

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from sigmaloom.functions.times import seconds, slot_number
 from sigmaloom.operators.prepare import prepare_readings, where_present
 from sigmaloom.sources.envelopes import decode_alerts, envelope_records
-from sigmaloom.sources.tables import BatchTable, distinct_values
-from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
+from sigmaloom.sources.tables import BatchTable, append_batch, distinct_values, read_partitions
+from sigmaloom.streaming.runner import CONTINUOUS, Run, cached, start_batches
 
 CONTEXT_SECONDS = 60
 
@@ -23,13 +23,17 @@ _RECORD = ["envelope_id", "record_no"]
 _TARGET = ["product_id", "target_time"]
 _SLOT = ["product_id", "slot"]
 
+# A row touches the alerts of its own slot and the next, whose contexts all lie this near to it.
+_REACH = (-2 * CONTEXT_SECONDS, 2 * CONTEXT_SECONDS)
+
 
 class AlertContexts:
     """Keeps, for every alert, statistics of its product's readings in the minute up to it."""
 
     def __init__(self, spark: SparkSession, table_dir: str) -> None:
-        self._alerts = BatchTable(spark, f"{table_dir}/alerts")
-        self._seconds = BatchTable(spark, f"{table_dir}/seconds")
+        self.spark = spark
+        self._alerts_dir = f"{table_dir}/alerts"
+        self._seconds_dir = f"{table_dir}/seconds"
         self._contexts = BatchTable(spark, f"{table_dir}/contexts")
 
     def start(
@@ -51,26 +55,25 @@ class AlertContexts:
         return latest.select(*_RECORD, "context.*")
 
     def _add_batch(self, rows: DataFrame, batch_id: int) -> None:
-        alerts = where_present(rows, "target_time").select(*_RECORD, *_TARGET, _day("target_time"))
-        summaries = summarise_seconds(where_present(rows, "event_time")).select("*", _day("event_time"))
-        self._alerts.write(batch_id, alerts, ["day"])
-        self._seconds.write(batch_id, summaries, ["day"])
-
-        new_alerts = self._alerts.read(batch_id, alerts.schema)
-        new_seconds = self._seconds.read(batch_id, summaries.schema)
-        touched = new_alerts.select("product_id", _slots("target_time", 0), "day").union(
-            new_seconds.select("product_id", _slots("event_time", 0, 1), "day")
-        )
-        near = {day + timedelta(days) for day in distinct_values(touched, "day") for days in (-1, 0, 1)}
-        due = (
-            self._alerts.read(schema=alerts.schema)
-            .where(F.col("day").isin(*near))
-            .select(*_RECORD, *_TARGET, _slots("target_time", 0))
-            .join(touched.select(*_SLOT).distinct(), _SLOT, "left_semi")
-            .drop("slot")
-        )
-        known = self._seconds.read(schema=summaries.schema).where(F.col("day").isin(*near))
-        self._contexts.write(batch_id, with_context(due, known))
+        time = F.coalesce("target_time", "event_time")
+        alerts = where_present(rows, "target_time").select(*_RECORD, *_TARGET, _day(time))
+        summaries = summarise_seconds(where_present(rows, "event_time")).select("*", _day(F.col("event_time")))
+        with cached(rows):
+            append_batch(alerts, self._alerts_dir, "day", batch_id)
+            append_batch(summaries, self._seconds_dir, "day", batch_id)
+
+            days = rows.select(F.explode(F.array(*(_day(time + seconds(reach)) for reach in _REACH))).alias("day"))
+            near = distinct_values(days, "day")
+            touched = rows.select("product_id", _slots(time, 0, 1)).distinct()
+            due = (
+                read_partitions(self.spark, self._alerts_dir, alerts.schema, "day", near)
+                .select(*_RECORD, *_TARGET, _slots(F.col("target_time"), 0))
+                .join(touched, _SLOT, "left_semi")
+                .drop("slot")
+            )
+            known = read_partitions(self.spark, self._seconds_dir, summaries.schema, "day", near)
+            with cached(due):
+                self._contexts.write(batch_id, with_context(due, known))
 
 
 def summarise_seconds(readings: DataFrame) -> DataFrame:
@@ -89,9 +92,10 @@ def with_context(alerts: DataFrame, summaries: DataFrame) -> DataFrame:
     Alerts are reduced to their distinct seconds and matched by clock minute, so no summary meets more
     than two minutes' worth of them however many alerts or readings there are.
     """
-    targets = alerts.select(*_TARGET).distinct().select("*", _slots("target_time", -1, 0))
+    targets = alerts.select(*_TARGET).distinct().select("*", _slots(F.col("target_time"), -1, 0))
     start, end = F.col("target_time") - seconds(CONTEXT_SECONDS), F.col("target_time")
     slotted = summaries.withColumn("slot", slot_number(F.col("event_time"), CONTEXT_SECONDS))
+    slotted = slotted.join(targets.select(*_SLOT), _SLOT, "left_semi")
     merged = [
         F.sum("readings").alias("readings"),
         F.sum("total").alias("total"),
@@ -129,10 +133,10 @@ def with_context(alerts: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
-def _day(time: str) -> Column:
-    return F.col(time).cast("date").alias("day")
+def _day(time: Column) -> Column:
+    return time.cast("date").alias("day")
 
 
-def _slots(time: str, *offsets: int) -> Column:
-    own = slot_number(F.col(time), CONTEXT_SECONDS)
+def _slots(time: Column, *offsets: int) -> Column:
+    own = slot_number(time, CONTEXT_SECONDS)
     return F.explode(F.array(*(own + offset for offset in offsets))).alias("slot")

@@ -11,8 +11,9 @@ from sigmaloom.schemas import MEASUREMENT_COLUMNS, READINGS
 from sigmaloom.sources import csv_logs
 from sigmaloom.sources.archive import archive_lines
 from sigmaloom.sources.measurements import parse_records
-from sigmaloom.sources.tables import BatchTable, read_table, replace_partitions
-from sigmaloom.streaming.runner import CONTINUOUS, Run, cached, start, start_batches
+from sigmaloom.sources.tables import BatchTable, append_batch, read_table
+from sigmaloom.streaming.log_feeds import FINISHED_LOGS, LogFeed
+from sigmaloom.streaming.runner import CONTINUOUS, Run, start, start_batches
 
 BAD_TIME = "bad_time"
 PARSED_READINGS = f"{READINGS}, event_time timestamp_ntz, date_key string"
@@ -43,20 +44,18 @@ def start_producer(
     progress_dir: str,
     *,
     policy: RetryPolicy = DEFAULT_RETRIES,
-    files_per_batch: int | None = None,
+    feed: LogFeed = FINISHED_LOGS,
     run: Run = CONTINUOUS,
 ) -> StreamingQuery:
-    """Send each record of every new CSV log as JSON. See `read_deliveries` and `read_quarantine` for failures."""
+    """Send each new record of the CSV logs as JSON. See `read_deliveries` and `read_quarantine` for failures."""
     sent = BatchTable(spark, f"{progress_dir}/{_DELIVERIES_FOLDER}")
     set_aside = BatchTable(spark, f"{progress_dir}/{_QUARANTINE_FOLDER}")
 
-    def send(text: DataFrame, batch_id: int) -> None:
-        with cached(text):
-            lines = csv_logs.lines_from_text(text)
-            set_aside.write(batch_id, _with_reason(lines, _surplus_fields()))
-            sent.write(batch_id, deliver_records(csv_logs.encode_records(lines), sender, policy))
+    def send(lines: DataFrame, batch_id: int) -> None:
+        set_aside.write(batch_id, _with_reason(lines, _surplus_fields()))
+        sent.write(batch_id, deliver_records(csv_logs.encode_records(lines), sender, policy))
 
-    return start_batches(csv_logs.stream_csv_text(spark, csv_dir, files_per_batch), send, progress_dir, run)
+    return feed.start(spark, csv_dir, send, progress_dir, run)
 
 
 def start_csv_archiver(
@@ -65,26 +64,20 @@ def start_csv_archiver(
     archive_dir: str,
     progress_dir: str,
     *,
-    files_per_batch: int | None = None,
+    feed: LogFeed = FINISHED_LOGS,
     run: Run = CONTINUOUS,
 ) -> StreamingQuery:
-    """Append the records of every new CSV log to a typed Parquet archive with one folder per event hour."""
+    """Append the new records of the CSV logs to a typed Parquet archive with one folder per event hour."""
     set_aside = BatchTable(spark, f"{progress_dir}/{_QUARANTINE_FOLDER}")
 
-    def archive(text: DataFrame, batch_id: int) -> None:
-        lines = csv_logs.lines_from_text(text)
+    def archive(lines: DataFrame, batch_id: int) -> None:
         untimed = (F.col("kind") == csv_logs.RECORD) & parse_clock(csv_logs.field("timestamp")).isNull()
-        rows = prepare_readings(csv_logs.csv_measurements(lines), require=()).select(
-            *MEASUREMENT_COLUMNS,
-            hour_key(F.col("event_time")).alias("event_hour"),
-            F.lit(batch_id).alias("batch_id"),
-        )
-        with cached(text):
-            set_aside.write(batch_id, _with_reason(lines, _surplus_fields().when(untimed, BAD_TIME)))
-            # Each batch has its own part of an hour's folder, so a replay replaces only what it wrote before.
-            replace_partitions(rows, archive_dir, "event_hour", "batch_id")
-
-    return start_batches(csv_logs.stream_csv_text(spark, csv_dir, files_per_batch), archive, progress_dir, run)
+        set_aside.write(batch_id, _with_reason(lines, _surplus_fields().when(untimed, BAD_TIME)))
+        timed = prepare_readings(csv_logs.csv_measurements(lines), require=())
+        rows = timed.select(*MEASUREMENT_COLUMNS, hour_key(F.col("event_time")).alias("event_hour"))
+        append_batch(rows, archive_dir, "event_hour", batch_id)
+
+    return feed.start(spark, csv_dir, archive, progress_dir, run)
 
 
 def _surplus_fields() -> Column:

@@ -1,28 +1,21 @@
-"""Tables kept current by streaming aggregations over typed readings.
+"""Tables kept current from a stream of typed readings. A late reading corrects them instead of being dropped.
 
-Spark combines each task's rows before the shuffle, so a hot key reaches its state as one row per task.
+Spark combines each task's rows before the shuffle, so a hot key arrives as one row per task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sigmaloom.functions.times import day_key, from_fast_clock
 from sigmaloom.operators.limits import baseline_rows, with_limits
 from sigmaloom.operators.prepare import prepare_limits, prepare_readings
-from sigmaloom.schemas import LIMIT_NUMBERS, MEASUREMENT_COLUMNS
+from sigmaloom.schemas import LIMIT_NUMBERS
 from sigmaloom.settings import PRODUCT_CHART, Chart
 from sigmaloom.sources.limit_files import merged_limit_lines, write_limit_lines
-from sigmaloom.sources.tables import (
-    BatchTable,
-    Snapshots,
-    distinct_values,
-    read_table,
-    replace_partitions,
-    upserted,
-)
+from sigmaloom.sources.tables import Snapshots, distinct_values, read_partitions, read_table, replace_partitions
 from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
 
 STATUS_BUCKETS = 8
@@ -37,35 +30,6 @@ _MACHINE_STATUS = (
 )
 
 
-def start_resend_filter(
-    readings: DataFrame, table_dir: str, progress_dir: str, *, run: Run = CONTINUOUS
-) -> StreamingQuery:
-    """Append the first arrival of every distinct reading to a `BatchTable`, however late its copies come.
-
-    `dropDuplicates` would keep an arbitrary copy of those in one batch, and shuffle all of them to one task.
-    Because no copy is ever too late, the state grows with the distinct readings; keep it in RocksDB.
-    """
-    table = BatchTable(readings.sparkSession, table_dir)
-    # On a stream this is the time of the batch, which a replay repeats.
-    batch_time = F.current_timestamp()
-    sightings = (
-        readings.withColumn("batch_time", batch_time)
-        .groupBy(*MEASUREMENT_COLUMNS)
-        .agg(
-            F.min(F.struct("arrived_utc", "seq_no")).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
-
-    def append(updates: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            _consume(updates)
-        first_arrivals = updates.where("is_new").select("first.seq_no", "first.arrived_utc", *MEASUREMENT_COLUMNS)
-        table.write(batch_id, first_arrivals)
-
-    return start_batches(sightings, append, progress_dir, run, "update")
-
-
 def start_window_stats(
     readings: DataFrame,
     table_dir: str,
@@ -77,29 +41,37 @@ def start_window_stats(
 ) -> StreamingQuery:
     """Keep sliding-window statistics per machine and product in a Parquet table partitioned by `day`.
 
-    A late reading corrects its windows instead of being dropped.
+    No window is ever closed, so a streaming aggregation would hold all of them in executor state. Instead
+    each batch is summarised on its own and added to the stored windows of the days that it touches.
     """
-    keys = ["machine_id", "product_id"]
-    windows = (
-        prepare_readings(readings, require=keys)
-        .groupBy(F.window("event_time", length, slide).start.alias("window_start"), *keys)
-        .agg(
+    spark, keys = readings.sparkSession, ["machine_id", "product_id"]
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        windows = batch.groupBy(F.window("event_time", length, slide).start.alias("window_start"), *keys).agg(
             F.count("*").alias("row_count"),
             F.count("thickness").alias("value_count"),
             F.avg("thickness").alias("mean_thickness"),
             F.min("thickness").alias("min_thickness"),
             F.max("thickness").alias("max_thickness"),
+            F.count("line_speed").alias("speed_count"),
             F.avg("line_speed").alias("mean_speed"),
         )
-        .withColumn("day", day_key(F.col("window_start")))
-    )
-    return _start_upserts(
-        windows,
-        lambda changes: _merged_partitions(changes, table_dir, ["window_start", *keys], "day"),
-        lambda rows: replace_partitions(rows, table_dir, "day"),
-        progress_dir,
-        run,
-    )
+        return windows.withColumn("day", day_key(F.col("window_start")))
+
+    def merge(windows: DataFrame) -> DataFrame:
+        stored = read_partitions(spark, table_dir, windows.schema, "day", distinct_values(windows, "day"))
+        parts = windows.unionByName(stored)
+        return parts.groupBy("day", "window_start", *keys).agg(
+            *(F.sum(name).alias(name) for name in ("row_count", "value_count", "speed_count")),
+            _pooled("mean_thickness", weight="value_count"),
+            F.min("min_thickness").alias("min_thickness"),
+            F.max("max_thickness").alias("max_thickness"),
+            _pooled("mean_speed", weight="speed_count"),
+        )
+
+    upsert = _Upsert(spark, progress_dir, merge, lambda rows: replace_partitions(rows, table_dir, "day"))
+    measured = prepare_readings(readings, require=keys).select(*keys, "event_time", "thickness", "line_speed")
+    return start_batches(measured, lambda batch, batch_id: upsert(summarise(batch), batch_id), progress_dir, run)
 
 
 def read_window_stats(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -115,7 +87,10 @@ def start_live_limits(
     chart: Chart = PRODUCT_CHART,
     run: Run = CONTINUOUS,
 ) -> StreamingQuery:
-    """Keep a limits folder current, with each row's `value_count`. Earlier readings are never read again."""
+    """Keep a limits folder current, with each row's `value_count`. Earlier readings are never read again.
+
+    The state is three running moments per process and day, so it is as small as the limits table itself.
+    """
     baselines = (
         baseline_rows(prepare_readings(readings, require=[*chart.keys, chart.value]), chart)
         .groupBy(*chart.series_keys)
@@ -125,13 +100,14 @@ def start_live_limits(
             F.stddev_samp(chart.value).alias("sigma"),
         )
     )
-    return _start_upserts(
-        with_limits(baselines, chart).select(*chart.series_keys, *LIMIT_NUMBERS, "value_count"),
+    upsert = _Upsert(
+        readings.sparkSession,
+        progress_dir,
         lambda changes: merged_limit_lines(changes, limits_dir, chart),
         lambda lines: write_limit_lines(lines, limits_dir),
-        progress_dir,
-        run,
     )
+    limits = with_limits(baselines, chart).select(*chart.series_keys, *LIMIT_NUMBERS, "value_count")
+    return start_batches(limits, upsert, progress_dir, run, "update")
 
 
 def start_machine_status(
@@ -147,6 +123,7 @@ def start_machine_status(
     `current_limits` is called for every batch. Readings from a fast clock are ignored, since one of them
     would hide all that follow.
     """
+    spark = readings.sparkSession
     usable = prepare_readings(readings, require=["machine_id", "product_id", "thickness"])
     latest = (
         usable.where(~from_fast_clock(F.col("event_time"), F.col("arrived_utc")))
@@ -156,6 +133,7 @@ def start_machine_status(
             F.count("*").alias("reading_count"),
         )
         .select("machine_id", "reading.*", "reading_count")
+        .withColumn("bucket", F.pmod(F.hash("machine_id"), STATUS_BUCKETS))
     )
     thickness, upper, lower = F.col("thickness"), F.col("ucl_i_d"), F.col("lcl_i_d")
     status = (
@@ -166,16 +144,13 @@ def start_machine_status(
     )
 
     def merge(changes: DataFrame) -> DataFrame:
-        rated = changes.join(prepare_limits(current_limits()), PRODUCT_CHART.series_keys, "left").select(
-            *changes.columns,
-            status.alias("status"),
-            F.pmod(F.hash("machine_id"), STATUS_BUCKETS).alias("bucket"),
-        )
-        return _merged_partitions(rated, table_dir, ["machine_id"], "bucket")
+        limited = changes.join(prepare_limits(current_limits()), PRODUCT_CHART.series_keys, "left")
+        rated = limited.select(*changes.columns, status.alias("status"))
+        stored = read_partitions(spark, table_dir, rated.schema, "bucket", distinct_values(changes, "bucket"))
+        return rated.unionByName(stored.join(changes, "machine_id", "left_anti"))
 
-    return _start_upserts(
-        latest, merge, lambda rows: replace_partitions(rows, table_dir, "bucket"), progress_dir, run
-    )
+    upsert = _Upsert(spark, progress_dir, merge, lambda rows: replace_partitions(rows, table_dir, "bucket"))
+    return start_batches(latest, upsert, progress_dir, run, "update")
 
 
 def read_machine_status(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -183,36 +158,34 @@ def read_machine_status(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, _MACHINE_STATUS).drop("bucket")
 
 
-def _merged_partitions(changes: DataFrame, path: str, keys: Sequence[str], partition: str) -> DataFrame:
-    """The new content of the partitions that `changes` touch."""
-    table = read_table(changes.sparkSession, path, changes.schema)
-    return upserted(table.where(F.col(partition).isin(distinct_values(changes, partition))), changes, keys)
+def _pooled(mean: str, weight: str) -> Column:
+    return F.try_divide(F.sum(F.col(mean) * F.col(weight)), F.sum(weight)).alias(mean)
 
 
-def _start_upserts(
-    aggregates: DataFrame,
-    merge: Callable[[DataFrame], DataFrame],
-    replace: Callable[[DataFrame], None],
-    progress_dir: str,
-    run: Run,
-) -> StreamingQuery:
-    """Merge each batch's changed rows into the partitions they touch, and replace those.
+class _Upsert:
+    """A micro-batch sink: `merge` gives the new content of the partitions that changed, and `replace` stores it.
 
-    The merged partitions are saved first. A replay writes them again instead of merging into a table that a
-    crash may have left half replaced.
+    The merged partitions are saved first. A replay stores them again instead of merging a second time, into
+    a table that the crash may have left half replaced.
     """
-    changed = Snapshots(aggregates.sparkSession, f"{progress_dir}/changed")
-    merged = Snapshots(aggregates.sparkSession, f"{progress_dir}/merged")
-
-    def upsert(updates: DataFrame, batch_id: int) -> None:
-        if changed.has(batch_id):
-            _consume(updates)
-        changes = changed.save(batch_id, updates)
-        replace(merged.read(batch_id) if merged.has(batch_id) else merged.save(batch_id, merge(changes)))
-
-    return start_batches(aggregates, upsert, progress_dir, run, "update")
-
 
-def _consume(updates: DataFrame) -> None:
-    """An aggregation commits its state only when the whole batch is read, in a replay too."""
-    updates.write.format("noop").mode("append").save()
+    def __init__(
+        self,
+        spark: SparkSession,
+        progress_dir: str,
+        merge: Callable[[DataFrame], DataFrame],
+        replace: Callable[[DataFrame], None],
+    ) -> None:
+        self.merge = merge
+        self.replace = replace
+        self._changed = Snapshots(spark, f"{progress_dir}/changed")
+        self._merged = Snapshots(spark, f"{progress_dir}/merged")
+
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        if self._changed.has(batch_id):
+            # A streaming aggregation commits its state only when the whole batch is read, in a replay too.
+            updates.write.format("noop").mode("append").save()
+        changes = self._changed.save(batch_id, updates)
+        if not self._merged.has(batch_id):
+            self._merged.save(batch_id, self.merge(changes))
+        self.replace(self._merged.read(batch_id))

@@ -6,9 +6,9 @@ that the batch before it left behind: those still waiting, and the last numbered
 """
 
 from collections.abc import Callable
-from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from sigmaloom.functions.times import moment, plant_time, seconds
 from sigmaloom.operators.detection import with_moving_average
 from sigmaloom.operators.series import Series, running_max
 from sigmaloom.settings import PRODUCT_CHART, Chart
-from sigmaloom.sources.tables import Snapshots
+from sigmaloom.sources.tables import BatchTable, Snapshots
 from sigmaloom.streaming.runner import CONTINUOUS, Run, cached, start_batches
 
 # Receives the readings that a step numbered, and the step's id. After a failure it gets them again.
@@ -38,7 +38,7 @@ class Lateness:
             readings of a series that has gone quiet, and lets a finished day be forgotten. No reading counts
             as newer than its own arrival here, so one fast clock cannot make all others late.
 
-    None switches a bound off. With both off nothing is dropped, and readings wait for `Sequencer.drain`.
+    None switches a bound off. With both off nothing is dropped: batches are stored until `Sequencer.drain`.
     """
 
     within_series: int | None = 5
@@ -65,6 +65,7 @@ class Sequencer:
         self.lateness = lateness
         self.chart = chart
         self._snapshots = Snapshots(spark, f"{progress_dir}/series")
+        self._backlog = BatchTable(spark, f"{progress_dir}/backlog")
 
     def start(self, readings: DataFrame, run: Run = CONTINUOUS) -> StreamingQuery:
         """Follow prepared readings that have `arrived_utc`. All their columns reach the sink."""
@@ -73,20 +74,28 @@ class Sequencer:
     def add_batch(self, readings: DataFrame, batch_id: int) -> None:
         """Take one micro-batch. Batches get the even step ids, which leaves the odd ones to `drain`."""
         step = 2 * batch_id
+        if self.lateness == NEVER_LATE:
+            self._backlog.write(step, readings)
+            return
         if not self._snapshots.has(step):
-            with nullcontext() if self.lateness == NEVER_LATE else cached(readings):
+            with cached(readings):
                 self._advance(readings, step)
         self._emit(step)
 
     def drain(self) -> None:
         """Release all waiting readings, at the end of a finite stream. The query must have stopped."""
-        latest = self._snapshots.latest()
+        saved, set_back = self._snapshots.latest(), self._backlog.latest()
+        latest = max((step for step in (saved, set_back) if step is not None), default=None)
         if latest is None:
             return
         if latest % 2 == 0:
-            series = Series.of(self.carried_rows(latest), self.chart.series_keys, self._chart_order)
-            self._save(latest + 1, self._number(series, settled=F.lit(True)), self._watermark_after(latest))
+            parts = [] if saved is None else [self.carried_rows(saved)]
+            if latest == set_back:
+                backlog = self._backlog.read().where(F.col("batch_id") >= (saved or 0))
+                parts.append(_as_new(backlog.drop("batch_id")))
+            series = Series.of(reduce(DataFrame.unionByName, parts), self.chart.series_keys, self._chart_order)
             latest += 1
+            self._save(latest, self._number(series, settled=F.lit(True)), self._watermark_after(saved))
         self._emit(latest)
 
     def carried_rows(self, step: int) -> DataFrame:
@@ -107,7 +116,7 @@ class Sequencer:
     def _advance(self, readings: DataFrame, step: int) -> None:
         previous = self._snapshots.latest(before=step)
         old_watermark = self._watermark_after(previous)
-        rows = readings.withColumns({"_stage": F.lit(_NEW), "_number": F.lit(None).cast("long")})
+        rows = _as_new(readings)
         if old_watermark is not None:
             rows = rows.where(F.col(self.chart.time) >= moment(old_watermark))
         if previous is not None:
@@ -117,8 +126,6 @@ class Sequencer:
 
     def _number_settled(self, rows: DataFrame, watermark: datetime | None) -> DataFrame:
         """Drop the rows that are late in their series, and number those that nothing on time can precede."""
-        if self.lateness == NEVER_LATE:
-            return rows.withColumn("moving_avg", F.lit(None).cast("double"))
         keys, time = self.chart.series_keys, F.col(self.chart.time)
         settled = F.col("_stage") == _NUMBERED
         if watermark is not None:
@@ -163,3 +170,7 @@ class Sequencer:
         fresh = F.col("_number").isNotNull() & (F.col("_stage") != _NUMBERED)
         points = self._snapshots.read(step).where(fresh).withColumnRenamed("_number", "row_num")
         self.sink(points.drop("_stage"), step)
+
+
+def _as_new(readings: DataFrame) -> DataFrame:
+    return readings.withColumns({"_stage": F.lit(_NEW), "_number": F.lit(None).cast("long")})

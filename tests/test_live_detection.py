@@ -14,7 +14,7 @@ from sigmaloom.sources.limit_files import write_limits
 from sigmaloom.sources.tables import BatchTable, stream_table
 from sigmaloom.streaming.detector import Detector, start_detector
 from sigmaloom.streaming.runner import ONCE, Run
-from sigmaloom.streaming.sequencer import Lateness, Sequencer
+from sigmaloom.streaming.sequencer import NEVER_LATE, Lateness, Sequencer
 from tests.support import (
     NOON,
     add_file,
@@ -84,6 +84,15 @@ def test_the_shared_bound_moves_between_batches_and_closes_the_day(spark, tmp_pa
     assert feed.remembered_products() == {"P2"}
 
 
+def test_without_bounds_every_batch_waits_for_the_drain(spark, tmp_path):
+    feed = Feed(spark, tmp_path, NEVER_LATE)
+    assert feed.drain() == []
+    assert feed.add(arriving(1, 50, 20)) == feed.add(arriving(3, 10)) == []
+    assert feed.drain() == feed.drain() == [(10, 1), (20, 2), (50, 3)]
+    feed.add(arriving(4, 55))
+    assert feed.drain() == [(55, 4)]
+
+
 def test_a_fast_clock_makes_no_other_reading_late(spark, tmp_path):
     feed = Feed(spark, tmp_path, Lateness())
     feed.add(arriving(1, 20 * DAY))

@@ -2,12 +2,15 @@
 
 import json
 import uuid
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
+import pytest
+
 from sigmaloom import schemas
 from sigmaloom.cli import build_parser
-from sigmaloom.jobs.alerts import run_csv_to_outbox
+from sigmaloom.jobs.chain import run_csv_to_outbox
 from sigmaloom.operators.delivery import RetryPolicy
 from sigmaloom.sources.alert_files import read_alerts
 from sigmaloom.sources.archive import read_archive, read_typed_archive
@@ -141,6 +144,29 @@ def test_the_whole_chain_adds_nothing_twice(spark, tmp_path):
         assert tuples(outbox, "row_num", "breach", "upper_text") == [(2, "above", "51.50")]
 
 
+def test_the_chain_recomputes_only_the_days_that_a_late_log_can_change(spark, tmp_path, monkeypatch):
+    logs, output = tmp_path / "logs", str(tmp_path / "output")
+
+    def log(name, day, *values):
+        write_file(logs / "a" / name, HEADER + "".join(f"2024-03-{day:02d} 12:00:00,P,{value}\n" for value in values))
+
+    def run(hour):
+        outbox = run_csv_to_outbox(spark, str(logs), output, datetime(2024, 4, 1, hour))
+        return sorted((row.baseline_ref, row.upper_limit, row.message[-8:]) for row in outbox.collect())
+
+    for day in (1, 11):
+        log(f"{day}.csv", day, 49.5, 50, 50.5)
+        log(f"{day + 3}.csv", day + 3, 60)
+    assert run(1) == [("2024-03-04", 51.5, "10:00:00"), ("2024-03-14", 51.5, "10:00:00")]
+
+    log("late.csv", 13, 50, 50)
+    with monkeypatch.context() as patch:
+        patch.setattr("sigmaloom.jobs.chain.render_messages", lambda *arguments: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run(2)
+    assert run(3) == [("2024-03-04", 51.5, "10:00:00"), ("2024-03-14", 51.0607, "12:00:00")]
+
+
 def test_the_command_line_runs_from_raw_records_to_messages(spark, tmp_path):
     def run(job, *options, **folders):
         paths = [text for flag, name in folders.items() for text in (f"--{flag}", str(tmp_path / name))]

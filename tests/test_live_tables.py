@@ -9,8 +9,8 @@ from sigmaloom import schemas
 from sigmaloom.plans import common_sql, live_sql
 from sigmaloom.plans.inputs import table
 from sigmaloom.sources.limit_files import read_limits
-from sigmaloom.sources.tables import BatchTable, stream_table
-from sigmaloom.streaming import live_tables
+from sigmaloom.sources.tables import stream_table
+from sigmaloom.streaming import live_tables, resends
 from sigmaloom.streaming.context import AlertContexts
 from sigmaloom.streaming.cooldown import Cooldown
 from sigmaloom.streaming.runner import ONCE
@@ -58,8 +58,8 @@ def run_in_pieces(spark, skewed_dir, tmp_path):
 
 
 def test_resends_are_recognised_across_restarts(spark, skewed_dir, run_in_pieces, output, progress):
-    run_in_pieces(lambda readings: live_tables.start_resend_filter(readings, output, progress, run=ONCE), "readings")
-    assert_matches_sql(BatchTable(spark, output).read().drop("batch_id"), live_sql.STREAM_DROP_RESENDS, skewed_dir)
+    run_in_pieces(lambda readings: resends.start_resend_filter(readings, output, progress, run=ONCE), "readings")
+    assert_matches_sql(resends.read_first_arrivals(spark, output), live_sql.STREAM_DROP_RESENDS, skewed_dir)
 
 
 def test_late_readings_correct_their_windows(spark, skewed_dir, run_in_pieces, output, progress):
