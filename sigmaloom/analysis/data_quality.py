@@ -24,6 +24,7 @@ from sigmaloom.operators.series import Series, running_max
 from sigmaloom.sources.envelopes import decode_alerts, envelope_records
 
 OK = "ok"
+CLOCK_FAULTS = ("bad_time", "too_old", "future")
 ARCHIVE_START = datetime(2024, 1, 1)
 
 # What makes a logged and an archived measurement the same one.

@@ -1,6 +1,4 @@
-"""The film and the machines: capability, cross-web profiles, rolls, defects and machine differences."""
-
-from collections.abc import Callable
+"""Products and machines: capability, cross-web profiles and the differences between machines."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,28 +6,36 @@ from pyspark.sql import functions as F
 from sigmaloom.functions.numbers import finite, zero_if_tiny
 from sigmaloom.operators.medians import exact_medians, histogram
 from sigmaloom.operators.moments import merge_summaries, summarise, with_sigma
-from sigmaloom.operators.prepare import null_non_finite, prepare_limits, where_present
-from sigmaloom.operators.series import Series
+from sigmaloom.operators.prepare import null_non_finite, where_present
 from sigmaloom.operators.skew import lookup
 from sigmaloom.session import checkpoint
-from sigmaloom.settings import PRODUCT_CHART
 
 MACHINE_PRODUCT = ["machine_id", "product_id"]
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
+def usable_specs(specs: DataFrame) -> DataFrame:
+    """The tolerances that have one finite bound, or two in the right order."""
+    lower, upper = F.col("lower_spec"), F.col("upper_spec")
+    bounded = F.coalesce(lower < upper, lower.isNotNull() | upper.isNotNull())
+    return null_non_finite(specs, ["lower_spec", "upper_spec"]).where(bounded)
+
+
+def out_of_spec() -> Column:
+    """Whether a thickness lies strictly beyond a bound of the tolerances joined to it."""
+    thickness = F.col("thickness")
+    return F.coalesce((thickness < F.col("lower_spec")) | (thickness > F.col("upper_spec")), F.lit(False))
+
+
 def capability(readings: DataFrame, specs: DataFrame) -> DataFrame:
     """Each product's daily `pp` (spread) and `ppk` (spread and centring) against its tolerances."""
-    lower, upper, thickness = F.col("lower_spec"), F.col("upper_spec"), F.col("thickness")
-    usable_specs = null_non_finite(specs, ["lower_spec", "upper_spec"]).where(
-        F.coalesce(lower < upper, lower.isNotNull() | upper.isNotNull())
-    )
+    lower, upper = F.col("lower_spec"), F.col("upper_spec")
     days = summarise(
-        lookup(readings, usable_specs, ["product_id"]),
+        lookup(readings, usable_specs(specs), ["product_id"]),
         ["date_key", "product_id", "lower_spec", "upper_spec"],
         "thickness",
-        F.count_if((thickness < lower) | (thickness > upper)).alias("out_of_spec_count"),
+        F.count_if(out_of_spec()).alias("out_of_spec_count"),
     )
     mu, sigma = F.col("mu"), F.col("sigma")
     return with_sigma(days).select(
@@ -75,57 +81,6 @@ def web_profile(readings: DataFrame) -> DataFrame:
     )
 
 
-def _along_the_film(readings: DataFrame, *columns: str) -> Series:
-    order = ["event_time", "md_length", "seq_no"]
-    placed = where_present(readings, *MACHINE_PRODUCT, "md_length").select(*MACHINE_PRODUCT, *order, *columns)
-    return Series.of(placed, ["machine_id"], order)
-
-
-def _same_roll(previous: Callable[[str], Column]) -> Column:
-    return (F.col("md_length") >= previous("md_length")) & (F.col("product_id") == previous("product_id"))
-
-
-def rolls(readings: DataFrame) -> DataFrame:
-    """One row per roll of prepared readings. A roll ends where the length restarts or the product changes."""
-    return (
-        _along_the_film(readings, "thickness")
-        .runs(_same_roll)
-        .rows.groupBy("machine_id", F.col("run_no").alias("roll_no"), "product_id")
-        .agg(
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            (F.max("md_length") - F.min("md_length")).alias("length_m"),
-            F.count("*").alias("reading_count"),
-            F.avg("thickness").alias("mean_thickness"),
-            F.min("thickness").alias("min_thickness"),
-            F.max("thickness").alias("max_thickness"),
-        )
-    )
-
-
-def defect_stretches(readings: DataFrame, limits: DataFrame) -> DataFrame:
-    """The metres and lanes of each roll over which consecutive readings were all too thick or all too thin."""
-    thickness = F.col("thickness")
-    side = F.when(thickness > F.col("ucl_i_d"), "above").when(thickness < F.col("lcl_i_d"), "below")
-    limited = lookup(where_present(readings, "thickness"), prepare_limits(limits), PRODUCT_CHART.series_keys, "left")
-    return (
-        _along_the_film(limited.withColumn("side", side), "side", "td_position")
-        .runs(lambda previous: _same_roll(previous) & (F.col("side") == previous("side")))
-        .rows.where(F.col("side").isNotNull())
-        .groupBy(*MACHINE_PRODUCT, "side", "run_no")
-        .agg(
-            F.min_by("seq_no", "row_num").alias("first_seq_no"),
-            F.min("event_time").alias("started_at"),
-            F.count("*").alias("reading_count"),
-            F.min("md_length").alias("from_m"),
-            F.max("md_length").alias("to_m"),
-            F.min("td_position").alias("from_mm"),
-            F.max("td_position").alias("to_mm"),
-        )
-        .drop("run_no")
-    )
-
-
 def variance_by_machine(readings: DataFrame) -> DataFrame:
     """A one-way analysis of variance of each product's thickness over the machines that make it."""
     measured = null_non_finite(where_present(readings, *MACHINE_PRODUCT), ["thickness"])

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from sigmaloom.functions.numbers import parse_decimal
 
@@ -23,9 +23,18 @@ def with_json_object(
     costs the others.
     """
     fields = StructType([StructField(key, field_type or StringType()) for key in keys])
+    return _with_json(rows, text, fields, allow_nan)
+
+
+def with_json_map(rows: DataFrame, text: Column) -> DataFrame:
+    """Like `with_json_object`, but `json` maps whatever top-level keys there are to their values as text."""
+    return _with_json(rows, text, MapType(StringType(), StringType()), allow_nan=False)
+
+
+def _with_json(rows: DataFrame, text: Column, shape: DataType, allow_nan: bool) -> DataFrame:
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
     # `from_json` stops after the first value. Inside an array, whatever trails the object is an error.
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(fields), options)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(shape), options)
     # Filters cannot move below a generator, so the text is parsed once however many fields are tested.
     only_item = F.explode_outer(F.when(F.size("_items") == 2, F.slice("_items", 1, 1)))
     return rows.withColumn("_items", items).withColumn("json", only_item).drop("_items")

@@ -7,10 +7,7 @@ from sigmaloom.operators.limits import baseline_rows
 from sigmaloom.operators.prepare import where_present
 from sigmaloom.operators.skew import lookup
 from sigmaloom.session import checkpoint
-from sigmaloom.settings import PRODUCT_CHART, Chart
-
-# The chi-squared quantile, for two degrees of freedom, that is as rare as three sigma.
-THREE_SIGMA_T_SQUARED = 11.829
+from sigmaloom.settings import PRODUCT_CHART, THREE_SIGMA_CHI_SQUARED, Chart
 
 # Beyond this correlation the two variables are practically one, and T² is mostly rounding noise.
 _MAX_CORRELATION = 0.999
@@ -20,7 +17,7 @@ def unusual_combinations(
     readings: DataFrame,
     other: str = "line_speed",
     min_baseline: int = 30,
-    threshold: float = THREE_SIGMA_T_SQUARED,
+    threshold: float = THREE_SIGMA_CHI_SQUARED,
     chart: Chart = PRODUCT_CHART,
 ) -> DataFrame:
     """The readings whose `t_squared` against their day's baseline of `baseline_count` exceeds `threshold`."""

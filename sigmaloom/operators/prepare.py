@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sigmaloom.functions.numbers import finite
 from sigmaloom.functions.times import day_key, moment, parse_clock, slot_number, slot_start
-from sigmaloom.schemas import DECIMAL_COLUMNS, LIMIT_NUMBERS
+from sigmaloom.schemas import DECIMAL_COLUMNS, LIMIT_NUMBERS, MEASUREMENT_COLUMNS
 from sigmaloom.settings import PRODUCT_CHART, Chart
 
 
@@ -31,6 +31,15 @@ def where_present(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(condition)
 
 
+def first_arrivals(readings: DataFrame) -> DataFrame:
+    """The earliest copy of each distinct raw reading. Each task reduces its own copies before the shuffle."""
+    return (
+        readings.groupBy(*MEASUREMENT_COLUMNS)
+        .agg(F.min(F.struct("arrived_utc", "seq_no")).alias("first"))
+        .select("first.seq_no", "first.arrived_utc", *MEASUREMENT_COLUMNS)
+    )
+
+
 def prepare_readings(readings: DataFrame, require: Sequence[str] = ("product_id",)) -> DataFrame:
     """Keep the readings that have a valid time and the `require`d columns; works on streams too.
 

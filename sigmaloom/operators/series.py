@@ -151,18 +151,18 @@ class Series:
         whole = self.whole.withColumns({name: total.over(frame) for name, total in aggregates.items()})
         return self._derive(whole, in_blocks)
 
-    def runs(self, continues: Callable[[Callable[[str], Column]], Column]) -> Self:
-        """Number stretches of consecutive rows from 1 in `run_no`.
+    def runs(self, continues: Callable[[Callable[[str], Column]], Column], name: str = "run_no") -> Self:
+        """Number stretches of consecutive rows from 1 in the column `name`.
 
         `continues` says whether a row extends the run before it. It is handed a function that gives a
         column's value in the previous row. A null answer starts a new run.
         """
 
         def starts(window: WindowFactory) -> dict[str, Column]:
-            extends = (F.col("row_num") > 1) & continues(lambda name: F.lag(name).over(window()))
-            return {"run_no": F.when(extends, 0).otherwise(1)}
+            extends = (F.col("row_num") > 1) & continues(lambda column: F.lag(column).over(window()))
+            return {name: F.when(extends, 0).otherwise(1)}
 
-        return self.trailing(1, starts).running(run_no=running_sum(F.col("run_no")))
+        return self.trailing(1, starts).running(**{name: running_sum(F.col(name))})
 
     def _derive(self, whole: DataFrame, from_split: Callable[[DataFrame], DataFrame]) -> Self:
         return replace(self, whole=whole, split=None if self.split is None else from_split(self.split))

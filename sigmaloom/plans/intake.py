@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigmaloom.analysis import data_quality
+from sigmaloom.analysis import data_quality, repairs
+from sigmaloom.analysis.audits import key_census
 from sigmaloom.jobs import housekeeping
 from sigmaloom.operators.prepare import prepare_readings
 from sigmaloom.plans.inputs import table
@@ -76,5 +77,22 @@ def notification_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.delivery_latency(table(spark, data_dir, "alert_envelopes"))
 
 
+def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON keys that gauges send each day, which exposes spellings that the parser silently ignores."""
+    return key_census(table(spark, data_dir, "stream_records"))
+
+
+def repair_clock_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimated true time for each reading whose clock was wrong, so that it can rejoin the baselines."""
+    return repairs.retimed(table(spark, data_dir, "readings")).select(
+        "seq_no", "machine_id", "time_text", "fault", "delay_seconds", "repaired_time"
+    )
+
+
+def resend_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the alert counts of each product and day would differ had no reading been sent twice."""
+    return repairs.alerts_without_resends(table(spark, data_dir, "readings"), table(spark, data_dir, "day_limits"))
+
+
 def _timed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_readings(table(spark, data_dir, "readings"), require=())

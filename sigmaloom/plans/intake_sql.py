@@ -94,3 +94,47 @@ NOTIFICATION_LATENCY = f"""
           FROM {sql.ALERT_RECORDS} WHERE anomaly_type IS NOT NULL AND target_time IS NOT NULL
           GROUP BY data, anomaly_type, target_time)
     GROUP BY 1, 2"""
+
+PAYLOAD_KEY_CENSUS = f"""
+    WITH entries AS (
+        SELECT *, json_extract_string(doc, '$."' || json_key || '"') AS given,
+               CASE WHEN json_key = 'timestamp' THEN 'time_text'
+                    WHEN json_key IN ('machine_id', 'product_id', 'md_length (m)', 'td_position (mm)', 'thickness',
+                                      'thickness (µm)', 'line_speed', 'line_speed (m/min)')
+                    THEN split_part(json_key, ' ', 1) END AS feeds
+        FROM (SELECT *, unnest(json_keys(doc)) AS json_key
+              FROM (SELECT arrived_utc, {sql.json_object("try(decode(payload))")} AS doc FROM stream_records))
+    )
+    SELECT {sql.day(sql.PLANT_ARRIVAL)} AS arrival_day, json_key, feeds, count(*) AS record_count,
+           count(*) - count(given) AS null_count,
+           count(given) FILTER (feeds IN ('md_length', 'thickness', 'line_speed') AND {sql.decimal("given")} IS NULL
+                                OR feeds = 'td_position' AND {sql.whole("given")} IS NULL) AS unusable_count,
+           count(DISTINCT {sql.json_text("machine_id")}) AS machine_count
+    FROM entries GROUP BY 1, 2, 3"""
+
+REPAIR_CLOCK_TIMES = f"""
+    WITH rated AS (
+        SELECT *, date_trunc('second', {sql.PLANT_ARRIVAL}) AS arrival, {sql.clock("time_text")} AS event_time,
+               CASE WHEN event_time IS NULL THEN 'bad_time' WHEN event_time < TIMESTAMP '2024-01-01' THEN 'too_old'
+                    WHEN event_time > {sql.PLANT_ARRIVAL} + INTERVAL 60 SECOND THEN 'future' END AS fault
+        FROM readings
+    ), delays AS (
+        SELECT machine_id, floor(median({sql.seconds_between("event_time", "arrival")}))::BIGINT AS delay_seconds
+        FROM rated WHERE fault IS NULL GROUP BY 1
+    )
+    SELECT seq_no, machine_id, time_text, fault, delay_seconds,
+           arrival - to_seconds(coalesce(delay_seconds, 0)) AS repaired_time
+    FROM rated LEFT JOIN delays USING (machine_id) WHERE fault IS NOT NULL"""
+
+RESEND_ALERT_IMPACT = f"""
+    WITH firsts AS (
+        SELECT first(seq_no ORDER BY arrived_utc, seq_no) AS seq_no FROM readings
+        GROUP BY time_text, machine_id, product_id, md_length, td_position, thickness, line_speed
+    ), kept AS (
+        FROM {sql.PRODUCT_READINGS} SEMI JOIN firsts USING (seq_no)
+    ), clean (product_id, date_key, clean_reading_count, clean_provisional_count, clean_confirmed_count) AS (
+        SELECT product_id, date_key, count(*), {sql.ALERT_COUNTS}
+        FROM {sql.judged("kept", sql.PUBLISHED_LIMITS)} GROUP BY 1, 2
+    )
+    FROM (SELECT product_id, date_key, count(*) AS reading_count, {sql.ALERT_COUNTS} FROM {sql.JUDGED} GROUP BY 1, 2)
+    JOIN clean USING (product_id, date_key) WHERE reading_count > clean_reading_count"""

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigmaloom.analysis.assumptions import normality
+from sigmaloom.analysis.audits import limit_file_history
 from sigmaloom.analysis.baselines import baseline_drift, median_limits, tail_limits
 from sigmaloom.analysis.bootstrap import bootstrap_limits
 from sigmaloom.analysis.coverage import unmonitored_days
@@ -75,6 +77,16 @@ def limit_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap_limits(product_readings(spark, data_dir))
 
 
+def baseline_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which baselines are too skewed or heavy-tailed for three-sigma limits."""
+    return normality(product_readings(spark, data_dir))
+
+
+def limit_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each write of a limits file: how late it came, its bad and conflicting lines, and what a rerun changed."""
+    return limit_file_history(table(spark, data_dir, "limit_lines"))
+
+
 def limit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each product's published baseline moves, since self-updating limits follow a slow drift silently."""
     return baseline_drift(table(spark, data_dir, "day_limits"))

@@ -52,3 +52,35 @@ LIMITS_COVERAGE_GAPS = f"""
             WHERE earlier.product_id = produced.product_id AND earlier.date_key < produced.date_key
               AND earlier.rating = 'usable') AS last_usable_day
     FROM produced LEFT JOIN rated USING (date_key, product_id) WHERE reason <> 'usable'"""
+
+BASELINE_NORMALITY = f"""
+    SELECT product_id, date_key, count(*) AS value_count, avg(gap ** 3) / avg(gap ** 2) ** 1.5 AS skewness,
+           avg(gap ** 4) / avg(gap ** 2) ** 2 - 3 AS excess_kurtosis,
+           value_count / 6 * (skewness ** 2 + excess_kurtosis ** 2 / 4) AS jarque_bera,
+           jarque_bera <= 11.829 AS looks_normal
+    FROM (SELECT *, thickness - avg(thickness) OVER (PARTITION BY product_id, date_key) AS gap
+          FROM {sql.baseline_rows(sql.PRODUCT_VALUES)})
+    GROUP BY 1, 2 HAVING value_count >= 30 AND min(thickness) < max(thickness)"""
+
+LIMIT_FILE_AUDIT = f"""
+    WITH products AS (
+        SELECT file_name, written_utc, product_id, count(*) AS lines,
+               list_sort(list(DISTINCT [ucl_i_d, lcl_i_d, ucl_d, lcl_d]::VARCHAR)) AS limits
+        FROM {sql.LOGGED_LIMITS} WHERE file_name = date_key || '.json' GROUP BY 1, 2, 3
+    ), versions AS (
+        SELECT file_name, written_utc, line_count, line_count - coalesce(sum(lines), 0) AS unusable_count,
+               count(*) FILTER (len(limits) > 1) AS conflict_count, list_distinct(list(product_id)) AS names,
+               list_distinct(list(product_id || limits::VARCHAR)) AS entries
+        FROM (SELECT file_name, written_utc, count(*) AS line_count FROM limit_lines GROUP BY 1, 2)
+        LEFT JOIN products USING (file_name, written_utc) GROUP BY 1, 2, 3
+    ), compared AS (
+        SELECT *, row_number() OVER history AS version_no, len(lag(names, 1, []) OVER history) AS inherited,
+               len(list_intersect(names, lag(names, 1, []) OVER history)) AS kept,
+               len(list_intersect(entries, lag(entries, 1, []) OVER history)) AS unchanged
+        FROM versions WINDOW history AS (PARTITION BY file_name ORDER BY written_utc)
+    )
+    SELECT file_name, written_utc, line_count, unusable_count::BIGINT AS unusable_count, len(names) AS product_count,
+           conflict_count, len(names) - kept AS added_count, inherited - kept AS removed_count,
+           kept - unchanged AS changed_count, version_no::INTEGER AS version_no,
+           {sql.seconds_between("file_name[:10]::TIMESTAMP", "written_utc + INTERVAL 9 HOUR")} AS seconds_late
+    FROM compared"""

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigmaloom.analysis import production
+from sigmaloom.analysis import production, rolls
+from sigmaloom.analysis.assumptions import stability
 from sigmaloom.analysis.coverage import audit_sample, baseline_activity
 from sigmaloom.jobs.housekeeping import store_daily_activity
 from sigmaloom.plans.inputs import product_readings, readings_and_limits, table
@@ -21,12 +22,32 @@ def cross_web_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's readings cut into rolls and summarised."""
-    return production.rolls(product_readings(spark, data_dir))
+    return rolls.summarise_rolls(product_readings(spark, data_dir))
 
 
 def out_of_limit_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metres and lanes of film that were too thick or too thin, so that they can be cut out."""
-    return production.defect_stretches(*readings_and_limits(spark, data_dir))
+    return rolls.defect_stretches(*readings_and_limits(spark, data_dir))
+
+
+def roll_variation_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each roll's thickness variation across the web, along it, and as noise, which tells what to adjust."""
+    return rolls.variation_by_direction(product_readings(spark, data_dir))
+
+
+def changeover_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The idle and settling time that each change of product cost its machine."""
+    return rolls.changeovers(product_readings(spark, data_dir), table(spark, data_dir, "product_specs"))
+
+
+def coating_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metres within tolerance, and the coating given away above nominal, per day, product and machine."""
+    return rolls.film_yield(product_readings(spark, data_dir), table(spark, data_dir, "product_specs"))
+
+
+def process_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each machine's daily spread is scatter or a wandering level, which would distort its limits."""
+    return stability(product_readings(spark, data_dir))
 
 
 def machine_variance_split(spark: SparkSession, data_dir: str) -> DataFrame:

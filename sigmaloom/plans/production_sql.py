@@ -63,3 +63,60 @@ MACHINE_VARIANCE_SPLIT = f"""
            if(raw_within < 1e-9, 0, raw_within) AS within_ss,
            (between_ss / (machine_count - 1)) / (nullif(within_ss, 0) / (value_count - machine_count)) AS f_ratio
     FROM sums"""
+
+_FILM = "PARTITION BY machine_id ORDER BY event_time, md_length, seq_no"
+
+ROLL_VARIATION_SPLIT = f"""
+    WITH placed AS (
+        SELECT *, (row_number() OVER (PARTITION BY machine_id, run ORDER BY event_time, md_length, seq_no) - 1) // 10
+                  AS stretch
+        FROM {_runs(sql.PRODUCT_READINGS, "machine_id")}
+    ), levelled AS (
+        SELECT *, avg(thickness) OVER (PARTITION BY machine_id, run) AS roll_mean,
+               avg(thickness) OVER (PARTITION BY machine_id, run, td_position) AS lane_mean
+        FROM placed WHERE thickness IS NOT NULL AND td_position IS NOT NULL
+    )
+    SELECT machine_id, run AS roll_no, product_id, count(*) AS value_count, count(DISTINCT td_position) AS lane_count,
+           sum((lane_mean - roll_mean) ** 2) AS across_ss, sum(swing ** 2) AS along_ss,
+           sum((thickness - lane_mean - swing) ** 2) AS noise_ss
+    FROM (SELECT *, avg(thickness - lane_mean) OVER (PARTITION BY machine_id, run, stretch) AS swing FROM levelled)
+    GROUP BY 1, 2, 3"""
+
+_RATED_FILM = f"""(
+    SELECT *, if(listed, NOT coalesce(thickness < lower_spec OR thickness > upper_spec, false), NULL) AS good,
+           row_number() OVER film AS place, lag(product_id) OVER film AS last_product,
+           lag(event_time) OVER film AS last_time, md_length - lag(md_length) OVER film AS metres
+    FROM {sql.PRODUCT_VALUES} LEFT JOIN (
+        SELECT *, true AS listed FROM product_specs
+        WHERE lower_spec < upper_spec OR (lower_spec IS NULL) <> (upper_spec IS NULL)) USING (product_id)
+    WHERE machine_id IS NOT NULL AND md_length IS NOT NULL WINDOW film AS ({_FILM}))"""
+
+CHANGEOVER_LOSSES = f"""
+    WITH numbered AS (
+        SELECT *, count(*) FILTER (product_id <> last_product) OVER ({_FILM}) AS changeover_no FROM {_RATED_FILM}
+    ), watched AS (
+        SELECT *, 5 = count(*) FILTER (good) OVER (
+                      PARTITION BY machine_id, changeover_no ORDER BY place ROWS 4 PRECEDING) AS steady
+        FROM numbered WHERE changeover_no > 0
+    )
+    SELECT machine_id, changeover_no, product_id, arg_min(last_product, place) AS from_product,
+           min(event_time) AS started_at, {sql.seconds_between("min(last_time)", "started_at")} AS idle_seconds,
+           count(*) AS reading_count, min(place) FILTER (steady) - min(place) + 1 AS settle_readings,
+           {sql.seconds_between("started_at", "min(event_time) FILTER (steady)")} AS settle_seconds
+    FROM watched GROUP BY 1, 2, 3"""
+
+COATING_YIELD = f"""
+    SELECT date_key, product_id, machine_id, sum(metres) AS made_m, sum(if(good, metres, 0)) AS good_m,
+           good_m / made_m AS good_share,
+           sum(metres * 100 * (thickness / nullif(nominal, 0) - 1)) FILTER (good) / good_m AS excess_percent
+    FROM {_RATED_FILM} WHERE listed AND product_id = last_product AND metres > 0 GROUP BY 1, 2, 3"""
+
+PROCESS_STABILITY = f"""
+    SELECT product_id, machine_id, date_key, count(*) AS value_count, stddev_samp(thickness) AS overall_sigma,
+           avg(abs(step)) / 1.128 AS short_term_sigma,
+           1 - sum(step ** 2) / (2 * var_pop(thickness) * value_count) AS autocorrelation,
+           autocorrelation > 3 * sqrt((value_count - 2) / (value_count ** 2 - 1)) AS wandering
+    FROM (SELECT *, thickness - lag(thickness) OVER (
+                        PARTITION BY product_id, machine_id, date_key ORDER BY event_time, seq_no) AS step
+          FROM {sql.PRODUCT_VALUES} WHERE machine_id IS NOT NULL)
+    GROUP BY 1, 2, 3 HAVING value_count >= 10 AND min(thickness) < max(thickness)"""

@@ -11,6 +11,9 @@ TOLERANCE = 1e-9
 # A reading timed further ahead of its own arrival comes from a wrong clock.
 CLOCK_LEAD_SECONDS = 60
 
+# The chi-squared quantile, for two degrees of freedom, that is as rare as three sigma.
+THREE_SIGMA_CHI_SQUARED = 11.829
+
 
 @dataclass(frozen=True)
 class Chart:

@@ -5,13 +5,11 @@ streams are stored as they come, the readings summarised per second, and each ba
 contexts that it can have changed.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sigmaloom.functions.times import seconds, slot_number
+from sigmaloom.functions.times import day_key, seconds, slot_number
 from sigmaloom.operators.prepare import prepare_readings, where_present
 from sigmaloom.sources.envelopes import decode_alerts, envelope_records
 from sigmaloom.sources.tables import BatchTable, append_batch, distinct_values, read_partitions
@@ -134,7 +132,7 @@ def with_context(alerts: DataFrame, summaries: DataFrame) -> DataFrame:
 
 
 def _day(time: Column) -> Column:
-    return time.cast("date").alias("day")
+    return day_key(time).alias("day")
 
 
 def _slots(time: Column, *offsets: int) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sigmaloom.functions.times import day_key, parse_day
+from sigmaloom.operators.prepare import first_arrivals
 from sigmaloom.schemas import MEASUREMENT_COLUMNS, READINGS
 from sigmaloom.sources.tables import append_batch, distinct_values, read_partitions, read_table
 from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
@@ -17,15 +18,6 @@ _UNDATED = "undated"
 _STORED = f"{READINGS}, day string, batch_id bigint"
 
 
-def first_arrivals(readings: DataFrame) -> DataFrame:
-    """The earliest copy of each distinct reading. Each task reduces its own copies before the shuffle."""
-    return (
-        readings.groupBy(*MEASUREMENT_COLUMNS)
-        .agg(F.min(F.struct("arrived_utc", "seq_no")).alias("first"))
-        .select("first.seq_no", "first.arrived_utc", *MEASUREMENT_COLUMNS)
-    )
-
-
 def start_resend_filter(
     readings: DataFrame, table_dir: str, progress_dir: str, *, run: Run = CONTINUOUS
 ) -> StreamingQuery:

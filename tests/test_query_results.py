@@ -41,16 +41,21 @@ SQL_OF = {
     intake.decode_alert_envelopes: intake_sql.DECODE_ALERT_ENVELOPES,
     intake.infer_csv_column_types: intake_sql.INFER_CSV_COLUMN_TYPES,
     intake.notification_latency: intake_sql.NOTIFICATION_LATENCY,
+    intake.payload_key_census: intake_sql.PAYLOAD_KEY_CENSUS,
     intake.reconcile_files_with_archive: intake_sql.RECONCILE_FILES_WITH_ARCHIVE,
+    intake.repair_clock_times: intake_sql.REPAIR_CLOCK_TIMES,
+    intake.resend_alert_impact: intake_sql.RESEND_ALERT_IMPACT,
     intake.sql_views_daily_overview: intake_sql.SQL_VIEWS_DAILY_OVERVIEW,
     intake.stuck_gauge_runs: intake_sql.STUCK_GAUGE_RUNS,
     intake.validate_readings: intake_sql.VALIDATE_READINGS,
     intake.watermark_loss: intake_sql.WATERMARK_LOSS,
     learning.joint_outliers: learning_sql.JOINT_OUTLIERS,
     limits.backfill_daily_limits: limits_sql.BACKFILL_DAILY_LIMITS,
+    limits.baseline_normality: limits_sql.BASELINE_NORMALITY,
     limits.hourly_rolling_limits: limits_sql.HOURLY_ROLLING_LIMITS,
     limits.late_data_limit_restatement: limits_sql.LATE_DATA_LIMIT_RESTATEMENT,
     limits.limit_drift: limits_sql.LIMIT_DRIFT,
+    limits.limit_file_audit: limits_sql.LIMIT_FILE_AUDIT,
     limits.limits_coverage_gaps: limits_sql.LIMITS_COVERAGE_GAPS,
     limits.replace_limit_files: limits_sql.REPLACE_LIMIT_FILES,
     limits.window_process_stats: limits_sql.WINDOW_PROCESS_STATS,
@@ -64,11 +69,15 @@ SQL_OF = {
     live.stream_machine_status: live_sql.STREAM_MACHINE_STATUS,
     live.stream_silent_machines: live_sql.STREAM_SILENT_MACHINES,
     live.stream_window_stats: live_sql.STREAM_WINDOW_STATS,
+    production.changeover_losses: production_sql.CHANGEOVER_LOSSES,
+    production.coating_yield: production_sql.COATING_YIELD,
     production.cross_web_profile: production_sql.CROSS_WEB_PROFILE,
     production.machine_variance_split: production_sql.MACHINE_VARIANCE_SPLIT,
     production.out_of_limit_stretches: production_sql.OUT_OF_LIMIT_STRETCHES,
     production.process_capability: production_sql.PROCESS_CAPABILITY,
+    production.process_stability: production_sql.PROCESS_STABILITY,
     production.roll_summaries: production_sql.ROLL_SUMMARIES,
+    production.roll_variation_split: production_sql.ROLL_VARIATION_SPLIT,
 }
 
 
