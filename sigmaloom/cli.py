@@ -1,11 +1,13 @@
-"""The command line of the production jobs."""
+"""The command line of the production jobs. Each function here is one job, and its docstring is its help."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sigmaloom import schemas
@@ -14,15 +16,20 @@ from sigmaloom.jobs.alerts import replay
 from sigmaloom.jobs.chain import run_csv_to_outbox
 from sigmaloom.jobs.limits import Restatement, backfill_limits, run_nightly_limits
 from sigmaloom.session import build_session
+from sigmaloom.settings import PRODUCT_CHART, Chart
 from sigmaloom.sources.alert_files import stream_alert_envelopes
 from sigmaloom.sources.archive import read_archive
 from sigmaloom.sources.limit_files import read_limits
 from sigmaloom.sources.tables import stream_table
-from sigmaloom.streaming import ingest
+from sigmaloom.streaming import ingest, live_tables
+from sigmaloom.streaming.context import AlertContexts
+from sigmaloom.streaming.cooldown import Cooldown
 from sigmaloom.streaming.detector import start_detector
 from sigmaloom.streaming.log_feeds import FinishedLogs, GrowingLogs, LogFeed
 from sigmaloom.streaming.notifier import start_notifier
-from sigmaloom.streaming.runner import Run
+from sigmaloom.streaming.resends import start_resend_filter
+from sigmaloom.streaming.runner import CONTINUOUS, Run
+from sigmaloom.streaming.silence import SilenceMonitor
 
 _SENDER_HELP = "the function that sends, as module:name"
 
@@ -39,43 +46,83 @@ def _archive_csv(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def _archive(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Follow raw records into the raw archive by arrival hour."""
-    records = stream_table(spark, args.records, schemas.STREAM_RECORDS, args.files_per_batch)
-    return ingest.start_raw_archiver(records, args.archive, args.progress, run=_run(args))
+    return ingest.start_raw_archiver(_records(spark, args), args.archive, args.progress, run=_run(args))
+
+
+def _parse(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Follow raw records into a table of typed readings."""
+    return ingest.start_parser(_records(spark, args), args.table, args.progress, run=_run(args))
 
 
 def _detect(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Follow raw records and append the alerts they raise."""
-    records = stream_table(spark, args.records, schemas.STREAM_RECORDS, args.files_per_batch)
-    return start_detector(records, args.limits, args.alerts, args.progress, run=_run(args))
+    records = _records(spark, args)
+    return start_detector(records, args.limits, args.alerts, args.progress, chart=_chart(args), run=_run(args))
 
 
 def _notify(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Follow alerts and publish a message for each."""
-    if args.alerts:
-        envelopes = stream_alert_envelopes(spark, args.alerts, args.files_per_batch)
-    else:
-        envelopes = stream_table(spark, args.envelopes, schemas.ALERT_ENVELOPES, args.files_per_batch)
-    return start_notifier(envelopes, args.outbox, args.progress, args.sender, run=_run(args))
+    return start_notifier(_envelopes(spark, args), args.outbox, args.progress, args.sender, run=_run(args))
+
+
+def _cooldown(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Follow alerts and write at most one message in fifteen minutes per product and type."""
+    return Cooldown(spark, args.outbox, args.progress).start(_envelopes(spark, args), _run(args))
+
+
+def _contexts(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Follow alerts and readings, and keep what was measured in the minute up to each alert."""
+    contexts = AlertContexts(spark, args.table)
+    return contexts.start(_envelopes(spark, args), _readings(spark, args), args.progress, _run(args))
+
+
+def _drop_resends(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Follow readings and append only their first arrivals."""
+    return start_resend_filter(_readings(spark, args), args.table, args.progress, run=_run(args))
+
+
+def _window_stats(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Follow readings and keep ten-minute statistics per machine and product."""
+    return live_tables.start_window_stats(_readings(spark, args), args.table, args.progress, run=_run(args))
+
+
+def _live_limits(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Follow readings and keep a limits folder current."""
+    readings = _readings(spark, args)
+    return live_tables.start_live_limits(readings, args.limits, args.progress, chart=_chart(args), run=_run(args))
+
+
+def _status(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Follow readings and keep each machine's latest one, with its status."""
+    limits = partial(read_limits, spark, args.limits)
+    return live_tables.start_machine_status(_readings(spark, args), limits, args.table, args.progress, run=_run(args))
+
+
+def _silences(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Follow readings and record when machines stop sending."""
+    return SilenceMonitor(spark, args.table).start(_readings(spark, args), args.progress, _run(args))
 
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Learn and publish one day's limits from the raw archive."""
-    run_nightly_limits(spark, args.archive, args.limits, args.as_of, clock_lead_hours=args.clock_lead_hours)
+    run_nightly_limits(
+        spark, args.archive, args.limits, args.as_of, clock_lead_hours=args.clock_lead_hours, chart=_chart(args)
+    )
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Publish every day's limits from a table of readings."""
-    backfill_limits(spark.read.parquet(args.readings), args.limits)
+    backfill_limits(spark.read.parquet(args.readings), args.limits, _chart(args))
 
 
 def _restate(spark: SparkSession, args: Namespace) -> None:
     """Correct the published limits for readings that arrived late."""
-    Restatement(spark.read.parquet(args.readings)).merge_into(args.limits)
+    Restatement(spark.read.parquet(args.readings), _chart(args)).merge_into(args.limits)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Write the alerts that a table of readings raises."""
-    replay(spark.read.parquet(args.readings), read_limits(spark, args.limits), args.alerts)
+    replay(spark.read.parquet(args.readings), read_limits(spark, args.limits), args.alerts, _chart(args))
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
@@ -93,15 +140,46 @@ def _chain(spark: SparkSession, args: Namespace) -> None:
     run_csv_to_outbox(spark, args.csv, args.output)
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of tables, and write its result as a new Parquet table."""
+    args.query(spark, args.data).write.parquet(args.output)
+
+
+def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_table(spark, args.records, schemas.STREAM_RECORDS, args.files_per_batch)
+
+
+def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_table(spark, args.readings, schemas.READINGS, args.files_per_batch)
+
+
+def _envelopes(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.alerts:
+        return stream_alert_envelopes(spark, args.alerts, args.files_per_batch)
+    return stream_table(spark, args.envelopes, schemas.ALERT_ENVELOPES, args.files_per_batch)
+
+
 def _run(args: Namespace) -> Run:
-    return Run(once=args.once, from_latest=args.from_latest)
+    return Run(args.once, args.interval, args.from_latest)
 
 
 def _feed(args: Namespace) -> LogFeed:
     return GrowingLogs() if args.growing else FinishedLogs(args.files_per_batch)
 
 
+def _chart(args: Namespace) -> Chart:
+    return Chart(lookback_hours=args.lookback_hours, sigmas=args.sigmas, subgroup_size=args.subgroup_size)
+
+
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return resolve_name(f"sigmaloom.plans.{name}")
+    except (ImportError, AttributeError) as error:
+        raise ValueError(f"There is no query {name}") from error
+
+
 def build_parser() -> ArgumentParser:
+    """A parser whose result has the chosen function as `job`."""
     parser = ArgumentParser(prog="sigmaloom", description="Statistical process control jobs.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
@@ -113,40 +191,72 @@ def build_parser() -> ArgumentParser:
         return command
 
     def streaming(name: str, job: Callable, *folders: str, can_skip: bool = True) -> ArgumentParser:
-        command = batch(name, job, *folders, "progress")
-        command.set_defaults(from_latest=False)
-        command.add_argument("--once", action="store_true", help="stop when the source is exhausted")
-        command.add_argument("--files-per-batch", type=int, metavar="N", help="bound each micro-batch")
-        if can_skip:
-            command.add_argument("--from-latest", action="store_true", help="skip history on the first start")
-        return command
+        return _with_run_options(batch(name, job, *folders, "progress"), can_skip)
 
-    produce = streaming("produce", _produce, "csv")
+    produce = _with_log_options(streaming("produce", _produce, "csv"))
     produce.add_argument("--sender", required=True, type=resolve_name, help=_SENDER_HELP)
-    for command in (produce, streaming("archive-csv", _archive_csv, "csv", "archive")):
-        command.add_argument("--growing", action="store_true", help="follow logs that are still being written")
+    _with_log_options(streaming("archive-csv", _archive_csv, "csv", "archive"))
     streaming("archive", _archive, "records", "archive", can_skip=False)
-    streaming("detect", _detect, "records", "limits", "alerts")
-    notify = streaming("notify", _notify, "outbox")
+    streaming("parse", _parse, "records", "table")
+    _with_chart_options(streaming("detect", _detect, "records", "limits", "alerts"))
+    notify = _with_alert_source(streaming("notify", _notify, "outbox"))
     notify.add_argument("--sender", type=resolve_name, help=_SENDER_HELP)
-    source = notify.add_mutually_exclusive_group(required=True)
-    source.add_argument("--alerts", metavar="FOLDER", help="the detector's alerts")
-    source.add_argument("--envelopes", metavar="FOLDER", help="a table of encoded alerts")
-
-    nightly = batch("nightly", _nightly, "archive", "limits")
+    _with_alert_source(streaming("cooldown", _cooldown, "outbox"))
+    _with_alert_source(streaming("contexts", _contexts, "readings", "table"))
+    streaming("drop-resends", _drop_resends, "readings", "table")
+    streaming("window-stats", _window_stats, "readings", "table")
+    _with_chart_options(streaming("live-limits", _live_limits, "readings", "limits", can_skip=False))
+    streaming("status", _status, "readings", "limits", "table", can_skip=False)
+    streaming("silences", _silences, "readings", "table")
+
+    nightly = _with_chart_options(batch("nightly", _nightly, "archive", "limits"))
     nightly.add_argument("--as-of", type=datetime.fromisoformat, help="plant time of the run; now by default")
     nightly.add_argument("--clock-lead-hours", type=int, help="the most a clock runs ahead; skips older folders")
-    batch("backfill", _backfill, "readings", "limits")
-    batch("restate", _restate, "readings", "limits")
-    batch("replay", _replay, "readings", "limits", "alerts")
+    _with_chart_options(batch("backfill", _backfill, "readings", "limits"))
+    _with_chart_options(batch("restate", _restate, "readings", "limits"))
+    _with_chart_options(batch("replay", _replay, "readings", "limits", "alerts"))
     batch("validate", _validate, "readings", "clean", "quarantine")
     batch("compact", _compact, "archive", "table", "quarantine")
     batch("chain", _chain, "csv", "output")
+    report = batch("report", _report, "data", "output")
+    report.add_argument("query", type=_query, help="module and name, such as alerts.alert_episodes")
     return parser
 
 
+def _with_run_options(command: ArgumentParser, can_skip: bool) -> ArgumentParser:
+    command.set_defaults(from_latest=False)
+    command.add_argument("--once", action="store_true", help="stop when the source is exhausted")
+    command.add_argument("--interval", default=CONTINUOUS.interval, help="how often to look for new data")
+    command.add_argument("--files-per-batch", type=int, metavar="N", help="bound each micro-batch")
+    if can_skip:
+        command.add_argument("--from-latest", action="store_true", help="skip history on the first start")
+    return command
+
+
+def _with_log_options(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--growing", action="store_true", help="follow logs that are still being written")
+    return command
+
+
+def _with_chart_options(command: ArgumentParser) -> ArgumentParser:
+    options = command.add_argument_group("chart", "Give the jobs that learn and that apply limits the same values.")
+    options.add_argument("--lookback-hours", type=int, default=PRODUCT_CHART.lookback_hours)
+    options.add_argument("--sigmas", type=float, default=PRODUCT_CHART.sigmas)
+    options.add_argument("--subgroup-size", type=int, default=PRODUCT_CHART.subgroup_size)
+    return command
+
+
+def _with_alert_source(command: ArgumentParser) -> ArgumentParser:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--alerts", metavar="FOLDER", help="the detector's alerts")
+    source.add_argument("--envelopes", metavar="FOLDER", help="a table of encoded alerts")
+    return command
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name; a streaming one until it stops."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("sigmaloom").setLevel(logging.INFO)
     if query := args.job(build_session(), args):
         query.awaitTermination()
