@@ -18,4 +18,6 @@ def replay(
     keep: Sequence[str] = (),
 ) -> None:
     """Judge stored typed readings and write the alerts, with the columns in `keep`, as JSON lines."""
-    write_alerts(detect(prepare_readings(readings, require=chart.keys), limits, chart), alerts_dir, keep)
+    prepared = prepare_readings(readings, require=chart.keys)
+    needed = prepared.select(*(name for name in prepared.columns if name in (*chart.columns, *keep)))
+    write_alerts(detect(needed, limits, chart), alerts_dir, keep)

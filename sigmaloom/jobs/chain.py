@@ -79,4 +79,4 @@ def _days_around(days: Iterable[str], before: int, after: int) -> list[str]:
 
 
 def _readings_of(archive: DataFrame, days: list[str]) -> DataFrame:
-    return prepare_readings(archive.where(F.col("day").isin(days)))
+    return prepare_readings(archive.where(F.col("day").isin(days))).select(*CSV_CHART.columns)

@@ -46,7 +46,7 @@ def trace_features(points: DataFrame, length: int = 30) -> DataFrame:
         where_present(points, "machine_id", "thickness").select(*keys, *MACHINE_CHART.order, *gauges, "verdict")
     )
     series = (
-        number_readings(measured, MACHINE_CHART)
+        number_readings(measured, MACHINE_CHART, keep=measured.columns)
         .trailing(1, lambda window: {f"last_{name}": F.lag(name).over(window()) for name in gauges})
         .totals(series_length=F.count("*"))
     )

@@ -5,6 +5,8 @@ can raise a `Confirmed` alert; it is never tested alone. Every other reading tes
 raise a `Provisional` one. The live detector shares `classify` and `alerts_only` with the batch form here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ NORMAL = "Normal"
 UNJUDGED = "Unjudged"
 
 
-def number_readings(readings: DataFrame, chart: Chart = PRODUCT_CHART) -> Series:
-    """Number prepared readings from 1 per process and day. Null values take a number too."""
-    return Series.of(readings, chart.series_keys, chart.order)
+def number_readings(readings: DataFrame, chart: Chart = PRODUCT_CHART, keep: Sequence[str] = ()) -> Series:
+    """The chart's columns and those in `keep`, numbered from 1 per process and day. Null values count too."""
+    return Series.of(readings.select(*dict.fromkeys([*keep, *chart.columns])), chart.series_keys, chart.order)
 
 
 def with_moving_average(series: Series, chart: Chart = PRODUCT_CHART) -> Series:
@@ -35,7 +37,7 @@ def with_moving_average(series: Series, chart: Chart = PRODUCT_CHART) -> Series:
 
 def chart_series(readings: DataFrame, chart: Chart = PRODUCT_CHART) -> Series:
     """Prepared readings with `row_num` and `moving_avg`."""
-    return with_moving_average(number_readings(readings, chart), chart)
+    return with_moving_average(number_readings(readings, chart, keep=readings.columns), chart)
 
 
 def closes_subgroup(subgroup_size: Column | int) -> Column:

@@ -6,7 +6,7 @@ A summary has `value_count`, the mean `mu`, the sum of squared deviations `squar
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,21 +30,22 @@ def summarise(rows: DataFrame, keys: Sequence[Column | str], value: str, *extra:
 def merge_summaries(parts: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Merge the summaries of each group. `between_squares` and `within_squares` add up to `squares`.
 
-    The pooled mean is found first, over the same shuffle, so that no large squares are subtracted.
+    Spark has no weighted variance. The weighted squares of the parts' means follow from two of its co-moments,
+    which are centred, so no large squares are subtracted and tasks can combine their parts before the shuffle.
     """
-    count, group = F.col("value_count"), Window.partitionBy(*keys)
-    least, most = F.min("least").over(group), F.max("most").over(group)
-    weighted_mean = F.sum(count * F.col("mu")).over(group) / F.sum(count).over(group)
+    count, mean = F.col("value_count"), F.col("mu")
+    least, most = F.min("least"), F.max("most")
+    pooled = F.when(least == most, least).otherwise(F.sum(count * mean) / F.sum(count))
+    between = F.regr_sxy(count * mean, mean) - pooled * F.regr_sxy(count, mean)
     return (
-        parts.withColumn("_pooled", F.when(least == most, least).otherwise(weighted_mean))
-        .groupBy(*keys)
+        parts.groupBy(*keys)
         .agg(
             F.sum(count).alias("value_count"),
-            F.first("_pooled").alias("mu"),
-            F.sum(count * (F.col("mu") - F.col("_pooled")) ** 2).alias("between_squares"),
+            pooled.alias("mu"),
+            F.greatest(between, F.lit(0.0)).alias("between_squares"),
             F.sum("squares").alias("within_squares"),
-            F.min("least").alias("least"),
-            F.max("most").alias("most"),
+            least.alias("least"),
+            most.alias("most"),
             *extra,
         )
         .withColumn("squares", F.col("between_squares") + F.col("within_squares"))

@@ -64,6 +64,7 @@ class Series:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
         """Number `rows`. This runs a count, so checkpoint an input that is costly to compute twice.
 
+        Hot series are stored with all their columns, so select the needed ones first.
         Rows that tie in `order` stay in one task; end it with a unique column where ties can pile up.
         """
         hot = find_hot_groups(rows, keys)

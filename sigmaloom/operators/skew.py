@@ -1,5 +1,6 @@
 """Finding the groups that are too large for one task, and joining without gathering them."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ from pyspark.sql.types import NumericType
 
 from sigmaloom.session import shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 # Session setting for the smallest block worth a task of its own.
 MIN_BLOCK_ROWS_SETTING = "spark.sigmaloom.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 50_000
@@ -70,6 +73,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     hot_rows = sum(hot["_size"].to_pylist())
     block_rows = min(max(math.ceil(hot_rows / tasks), least_block), MAX_BLOCK_ROWS)
     block_count = math.ceil(hot_rows / block_rows)
+    _log.info("Splitting %d hot groups of %s into %d blocks", hot.num_rows, ", ".join(keys), block_count)
     return HotGroups(spark.createDataFrame(hot.select(keys), rows.select(*keys).schema), block_rows, block_count)
 
 

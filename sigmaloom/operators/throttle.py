@@ -19,17 +19,24 @@ def throttle(instants: DataFrame, keys: Sequence[str], pause_seconds: int) -> Da
     """
     links = checkpoint(_successors(checkpoint(instants), keys, pause_seconds))
     while not links.where(F.col("opens") & F.col("link").isNotNull()).isEmpty():
-        reached = links.where("passes").select(*keys, F.col("link").alias("at"), F.lit(True).alias("reached"))
-        onward = links.select(*keys, F.col("at").alias("link"), F.col("link").alias("onward"))
-        links = checkpoint(
-            links.join(reached.where("at IS NOT NULL"), [*keys, "at"], "left")
-            .join(onward.where("onward IS NOT NULL"), [*keys, "link"], "left")
-            .withColumns({"passes": F.coalesce("reached", "passes"), "link": F.col("onward")})
-            .drop("reached", "onward")
-        )
+        links = checkpoint(_doubled(links, keys))
     return links.where("passes").select(*instants.columns, "held_count")
 
 
+def _doubled(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let pass what a passing instant links to, and make every link reach twice as far."""
+    linked, chain_ends = links.where("link IS NOT NULL"), links.where("link IS NULL")
+    reached = linked.where("passes").select(*keys, F.col("link").alias("at"), F.lit(True).alias("reached"))
+    onward = linked.select(*keys, F.col("at").alias("link"), F.col("link").alias("onward"))
+    return (
+        linked.join(onward, [*keys, "link"], "left")
+        .unionByName(chain_ends, allowMissingColumns=True)
+        .join(reached, [*keys, "at"], "left")
+        .withColumns({"passes": F.coalesce("reached", "passes"), "link": F.col("onward")})
+        .drop("reached", "onward")
+    )
+
+
 def _successors(instants: DataFrame, keys: Sequence[str], pause_seconds: int) -> DataFrame:
     """Add `link`, the instant that would pass next, and `held_count`, the events that would not.
 

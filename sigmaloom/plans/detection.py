@@ -9,8 +9,8 @@ from sigmaloom.analysis.tuning import parameter_sweep
 from sigmaloom.jobs.alerts import replay
 from sigmaloom.operators.detection import chart_points, detect, detect_with_fallback
 from sigmaloom.operators.limits import daily_limits
-from sigmaloom.operators.prepare import prepare_readings, prepare_series
-from sigmaloom.plans.inputs import product_readings, readings_and_limits, table
+from sigmaloom.operators.prepare import prepare_series, where_present
+from sigmaloom.plans.inputs import product_readings, readings_and_limits, table, thickness_readings
 from sigmaloom.schemas import ALERT_COLUMNS, ALERT_NUMBERS
 from sigmaloom.session import scratch_folder
 from sigmaloom.settings import MACHINE_CHART, Chart
@@ -27,7 +27,7 @@ def replay_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that broke limits learned, each day, from the 72 hours before it."""
-    readings = product_readings(spark, data_dir)
+    readings = thickness_readings(spark, data_dir)
     return detect(readings, daily_limits(readings)).select("seq_no", *ALERT_COLUMNS)
 
 
@@ -45,7 +45,7 @@ def detect_with_fallback_limits(spark: SparkSession, data_dir: str) -> DataFrame
 
 def machine_level_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts when each machine has its own baseline and chart, so that pooling hides no machine's drift."""
-    readings = prepare_readings(table(spark, data_dir, "readings"), require=MACHINE_CHART.keys)
+    readings = where_present(thickness_readings(spark, data_dir), "machine_id")
     alerts = detect(readings, daily_limits(readings, MACHINE_CHART), MACHINE_CHART)
     return alerts.select("seq_no", *ALERT_COLUMNS, "machine_id")
 

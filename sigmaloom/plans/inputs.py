@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sigmaloom import schemas
 from sigmaloom.operators.prepare import prepare_readings
 from sigmaloom.session import tuned
+from sigmaloom.settings import MACHINE_CHART
 from sigmaloom.sources.tables import stream_table
 
 TABLES = {
@@ -60,6 +61,11 @@ def product_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_readings(table(spark, data_dir, "readings"))
 
 
+def thickness_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`product_readings` with only the columns that charts of thickness use."""
+    return product_readings(spark, data_dir).select(*MACHINE_CHART.columns)
+
+
 def readings_and_limits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """`product_readings` and the published limits."""
-    return product_readings(spark, data_dir), table(spark, data_dir, "day_limits")
+    """`thickness_readings` and the published limits."""
+    return thickness_readings(spark, data_dir), table(spark, data_dir, "day_limits")

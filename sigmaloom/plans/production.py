@@ -6,7 +6,7 @@ from sigmaloom.analysis import production, rolls
 from sigmaloom.analysis.assumptions import stability
 from sigmaloom.analysis.coverage import audit_sample, baseline_activity
 from sigmaloom.jobs.housekeeping import store_daily_activity
-from sigmaloom.plans.inputs import product_readings, readings_and_limits, table
+from sigmaloom.plans.inputs import product_readings, table
 from sigmaloom.session import scratch_folder
 
 
@@ -27,7 +27,7 @@ def roll_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_limit_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metres and lanes of film that were too thick or too thin, so that they can be cut out."""
-    return rolls.defect_stretches(*readings_and_limits(spark, data_dir))
+    return rolls.defect_stretches(product_readings(spark, data_dir), table(spark, data_dir, "day_limits"))
 
 
 def roll_variation_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,11 @@ class Chart:
         """Columns that order the rows of a series."""
         return [self.time, *self.tiebreak]
 
+    @property
+    def columns(self) -> list[str]:
+        """All that charting needs of a prepared reading."""
+        return list(dict.fromkeys([*self.series_keys, *self.order, self.value]))
+
 
 PRODUCT_CHART = Chart()
 MACHINE_CHART = Chart(keys=("product_id", "machine_id"))

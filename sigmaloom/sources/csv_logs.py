@@ -135,7 +135,8 @@ def encode_records(lines: DataFrame) -> DataFrame:
     The payload has a key for every header, nulls included. Only the measured quantities become numbers,
     so ids keep their leading zeros.
     """
-    quantities = F.lit([name for column in (*DECIMAL_COLUMNS, *WHOLE_COLUMNS) for name in WIRE_NAMES[column]])
+    measured = (*DECIMAL_COLUMNS, *WHOLE_COLUMNS)
+    quantities = F.lit(sorted({name for column in measured for name in (column, *WIRE_NAMES[column])}))
 
     # A map holds one type of value, so texts and numbers are written apart and joined inside one brace.
     def members(keys: Column, convert: Callable[[Column], Column]) -> Column:

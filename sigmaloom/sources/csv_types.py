@@ -57,7 +57,15 @@ def infer_column_types(
 def typed_records(
     lines: DataFrame, column_types: DataFrame, file_keys: Sequence[str] = ("folder", "file_name")
 ) -> DataFrame:
-    """The records with one column per header name, each converted to its `table_type`."""
-    schema = sorted(column_types.select("column_name", "table_type").distinct().collect())
-    columns = (null_if_missing(field(name)).cast(kind).alias(name) for name, kind in schema)
+    """The records with one column per header name, each converted to its `table_type`.
+
+    Spark's column names ignore case, so a name that is already taken gets underscores appended.
+    """
+    taken, columns = {key.lower() for key in file_keys}, []
+    for header, kind in sorted(column_types.select("column_name", "table_type").distinct().collect()):
+        name = header
+        while not name or name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.append(null_if_missing(field(header)).cast(kind).alias(name))
     return record_lines(lines).select(*file_keys, *columns)

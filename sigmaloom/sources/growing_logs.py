@@ -6,6 +6,8 @@ it, so ranges can be cut anywhere, and a line that is still being written waits
 
 from collections.abc import Iterator
 from io import BufferedReader
+from string import punctuation
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -54,13 +56,18 @@ def read_ranges(ranges: DataFrame, piece_bytes: int = WHOLE_FILE_BYTES) -> DataF
 def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in batch.to_pylist():
-            system, path = FileSystem.from_uri(piece["file_path"].replace("s3a://", "s3://", 1))
-            with BufferedReader(system.open_input_file(path)) as log:
+            with _open(piece["file_path"]) as log:
                 header = next((line for line in log if line.strip(_BLANK)), b"")
                 lines = _lines_ending_in(log, piece["start"], piece["end"])
             yield pa.record_batch({"file_path": [piece["file_path"]], "content": [header + b"\n" + lines]})
 
 
+def _open(hadoop_uri: str) -> BufferedReader:
+    """Arrow takes only ASCII in a URI, and has another name for the S3 scheme."""
+    system, path = FileSystem.from_uri(quote(hadoop_uri, safe=punctuation).replace("s3a://", "s3://", 1))
+    return BufferedReader(system.open_input_file(path))
+
+
 def _lines_ending_in(log: BufferedReader, start: int, end: int) -> bytes:
     first = log.seek(_line_start(log, start))
     data = log.read(end - first)

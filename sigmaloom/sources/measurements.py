@@ -7,11 +7,22 @@ from pyspark.sql import functions as F
 
 from sigmaloom.functions.json_text import utf8_text, with_json_object
 from sigmaloom.functions.numbers import parse_decimal, parse_whole
+from sigmaloom.functions.times import from_epoch_millis
 from sigmaloom.schemas import DECIMAL_COLUMNS, MEASUREMENT_COLUMNS, WHOLE_COLUMNS, WIRE_NAMES
 
 _PARSERS = {**dict.fromkeys(DECIMAL_COLUMNS, parse_decimal), **dict.fromkeys(WHOLE_COLUMNS, parse_whole)}
 
 
+def records_from_messages(messages: DataFrame) -> DataFrame:
+    """Raw stream records from rows as Spark's Kafka source gives them, for topics of up to 65,536 partitions."""
+    return messages.select(
+        (F.shiftleft("offset", 16) + F.col("partition")).alias("seq_no"),
+        from_epoch_millis(F.unix_millis("timestamp")).alias("arrived_utc"),
+        F.col("key").cast("string").alias("routing_key"),
+        F.col("value").alias("payload"),
+    )
+
+
 def measurement_columns(
     field: Callable[[str], Column], columns: Sequence[str] = MEASUREMENT_COLUMNS
 ) -> dict[str, Column]:

@@ -1,6 +1,7 @@
 """Writes that can be repeated: a rerun or a replayed micro-batch leaves the same rows as one run."""
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from sigmaloom.sources.folder import Folder
 
+_log = logging.getLogger(__name__)
+
 _BATCH_FOLDER = re.compile(r"batch_id=(\d+)")
 _NOTES_FILE = "_notes.json"
 
@@ -55,7 +58,7 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a Parquet table. The streaming jobs take any other source with the same columns too."""
-    return file_stream(spark, files_per_batch).schema(schema).parquet(path)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def replace_partitions(
@@ -69,6 +72,7 @@ def replace_partitions(
     laid_out = rows.hint("rebalance", *partition_by) if rebalance else rows
     writer = laid_out.write.partitionBy(*partition_by).mode("overwrite").format(file_format)
     writer.options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS).save(path)
+    _log.info("Wrote partitions of %s", path)
 
 
 def append_batch(rows: DataFrame, path: str, partition: str, batch_id: int) -> None:
@@ -104,6 +108,7 @@ class BatchTable:
         """Publish a batch unless it is there. `notes` are a few values kept with it."""
         self._schema = rows.schema
         if self.has(batch_id):
+            _log.info("Batch %d is already in %s", batch_id, self.folder.path)
             return
         staged = self.folder / f"_staged-{uuid.uuid4().hex}"
         writer = rows.write.format(self.file_format).partitionBy(*partition_by)
@@ -111,14 +116,19 @@ class BatchTable:
         if notes is not None:
             staged.write_text(_NOTES_FILE, json.dumps(notes))
         staged.rename(self._batch_folder(batch_id))
+        _log.info("Wrote batch %d to %s", batch_id, self.folder.path)
 
     def has(self, batch_id: int) -> bool:
         return self._batch_folder(batch_id).exists()
 
-    def latest(self, before: float = float("inf")) -> int | None:
-        """The greatest published batch id below `before`."""
+    def latest(self, before: int | None = None) -> int | None:
+        """The greatest published batch id, or the greatest below `before`."""
+        # A running job finds its last batch without listing a folder that grows with every one.
+        for batch_id in () if before is None else (before - 1, before - 2):
+            if self.has(batch_id):
+                return batch_id
         ids = (int(match[1]) for match in map(_BATCH_FOLDER.fullmatch, self.folder.names()) if match)
-        return max((batch_id for batch_id in ids if batch_id < before), default=None)
+        return max((batch_id for batch_id in ids if before is None or batch_id < before), default=None)
 
     def read(self, batch_id: int | None = None, schema: StructType | str | None = None) -> DataFrame:
         """The rows of one batch, or of all with their `batch_id`."""

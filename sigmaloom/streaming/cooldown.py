@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigmaloom.operators.notifications import render_messages
 from sigmaloom.operators.prepare import where_present
+from sigmaloom.operators.skew import lookup
 from sigmaloom.operators.throttle import throttle
 from sigmaloom.sources.envelopes import decode_alerts, envelope_records
 from sigmaloom.sources.tables import BatchTable, Snapshots
@@ -32,7 +33,7 @@ class Cooldown:
     def add_batch(self, envelopes: DataFrame, batch_id: int) -> None:
         """Write the messages that the batch lets through, and how many alerts it held back behind each."""
         if not self._passed.has(batch_id):
-            instants = self._instants(envelopes, self._passed.latest(before=batch_id))
+            instants = _instants(envelopes, self._passed.before(batch_id))
             self._passed.save(batch_id, throttle(instants, _KEYS, self.pause_seconds))
         passed = self._passed.read(batch_id).select("alert.*", "held_count")
         fresh = decode_alerts(passed.where("is_new")).drop("is_new", "held_count", "data", "error")
@@ -44,23 +45,21 @@ class Cooldown:
         held = self._held.read().groupBy(*_RECORD).agg(F.sum("held_count").alias("held_count"))
         return self.messages.read().join(held, _RECORD, "left").fillna(0, ["held_count"])
 
-    def _instants(self, envelopes: DataFrame, previous: int | None) -> DataFrame:
-        """The first alert and the number of alerts at each instant, led by each key's last sent alert."""
-        alert = F.struct(F.lit(True).alias("is_new"), "received_utc", *_RECORD, "data")
-        alerts = where_present(decode_alerts(envelope_records(envelopes)), *_KEYS).select(
-            *_KEYS, F.col("received_utc").alias("at"), alert.alias("alert")
+
+def _instants(envelopes: DataFrame, passed_before: DataFrame | None) -> DataFrame:
+    """The first alert and the number of alerts at each instant, led by each key's last sent alert."""
+    alert = F.struct(F.lit(True).alias("is_new"), "received_utc", *_RECORD, "data")
+    alerts = where_present(decode_alerts(envelope_records(envelopes)), *_KEYS).select(
+        *_KEYS, F.col("received_utc").alias("at"), alert.alias("alert")
+    )
+    if passed_before is not None:
+        last_sent = passed_before.groupBy(*_KEYS).agg(
+            F.max("at").alias("at"), F.max_by("alert", "at").withField("is_new", F.lit(False)).alias("alert")
+        )
+        # A straggler from before the last sent alert falls into that alert's pause.
+        alerts = (
+            lookup(alerts, last_sent.select(*_KEYS, F.col("at").alias("paused_at")), _KEYS, "left")
+            .select(*_KEYS, F.greatest("at", "paused_at").alias("at"), "alert")
+            .unionByName(last_sent)
         )
-        if previous is not None:
-            last_sent = (
-                self._passed.read(previous)
-                .groupBy(*_KEYS)
-                .agg(F.max("at").alias("at"), F.max_by("alert", "at").alias("alert"))
-                .withColumn("alert", F.col("alert").withField("is_new", F.lit(False)))
-            )
-            # A straggler from before the last sent alert falls into that alert's pause.
-            alerts = (
-                alerts.join(last_sent.select(*_KEYS, F.col("at").alias("paused_at")), _KEYS, "left")
-                .select(*_KEYS, F.greatest("at", "paused_at").alias("at"), "alert")
-                .unionByName(last_sent)
-            )
-        return alerts.groupBy(*_KEYS, "at").agg(F.min("alert").alias("alert"), F.count("*").alias("events"))
+    return alerts.groupBy(*_KEYS, "at").agg(F.min("alert").alias("alert"), F.count("*").alias("events"))

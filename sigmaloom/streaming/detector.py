@@ -1,5 +1,6 @@
 """The live detector: raw records in, alerts out, with limits that may change while it runs."""
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
@@ -18,6 +19,8 @@ from sigmaloom.sources.tables import BatchTable, distinct_values
 from sigmaloom.streaming.runner import CONTINUOUS, Run
 from sigmaloom.streaming.sequencer import DEFAULT_LATENESS, Lateness, Sequencer
 
+_log = logging.getLogger(__name__)
+
 # Gives `file_name`, `written_utc` and `line_text` of the limits files that some days have by now.
 LimitSource = Callable[[Collection[str]], DataFrame]
 
@@ -67,10 +70,8 @@ class Detector:
 
     def start(self, readings: DataFrame, run: Run = CONTINUOUS) -> StreamingQuery:
         """Follow readings that have `time_text`, `arrived_utc` and the chart's columns."""
-        chart = self.chart
-        prepared = prepare_readings(readings, require=chart.keys)
-        needed = prepared.select(*chart.series_keys, *chart.order, chart.value, "arrived_utc")
-        return self.sequencer.start(needed, run)
+        prepared = prepare_readings(readings, require=self.chart.keys)
+        return self.sequencer.start(prepared.select(*self.chart.columns, "arrived_utc"), run)
 
     def drain(self) -> None:
         """Judge the readings still waiting at the end of a finite stream. The query must have stopped."""
@@ -93,6 +94,7 @@ class Detector:
         if self._held.has(step):
             unready = set(self._held.notes(step)["days"])
         elif unready:
+            _log.warning("Holding readings until there are limits for %s", ", ".join(sorted(unready)))
             to_hold = points.where(F.col("date_key").isin(*unready))
             self._held.write(step, to_hold, ["date_key"], {"days": sorted(unready)})
         held_since = dict.fromkeys(unready, step) | held_since

@@ -35,9 +35,8 @@ class SilenceMonitor:
             .agg(F.min("arrived_utc").alias("first_utc"), F.max("arrived_utc").alias("last_utc"))
             .select("machine_id", "first_utc", "last_utc")
         )
-        previous = self._last_seen.latest(before=batch_id)
-        if previous is not None:
-            spans = spans.union(self._last_seen.read(previous).select("machine_id", "last_utc", "last_utc"))
+        if (seen_before := self._last_seen.before(batch_id)) is not None:
+            spans = spans.union(seen_before.select("machine_id", "last_utc", "last_utc"))
         with cached(spans):
             earlier = Window.partitionBy("machine_id").orderBy("first_utc")
             last_seen = F.max("last_utc").over(earlier.rowsBetween(Window.unboundedPreceding, -1))

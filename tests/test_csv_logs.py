@@ -108,3 +108,16 @@ def test_types_are_guessed_per_file_and_applied_as_a_whole(spark, lines, tmp_pat
     typed = spark.read.parquet(str(tmp_path / "typed")).select("product_id", "td_position (mm)", "thickness (µm)")
     assert [kind for _, kind in typed.dtypes] == ["string", "bigint", "double"]
     assert ("007", 100, 49.86) in tuples(typed)
+
+
+def test_headers_that_spark_cannot_tell_apart_still_get_a_column_each(spark, tmp_path):
+    write_file(tmp_path / "logs" / "a" / "1.csv", "Lot,lot,,folder\n1,2,3,4\n")
+    convert_csv_logs(read_csv_lines(spark, str(tmp_path / "logs")), str(tmp_path / "typed"))
+    typed = spark.read.parquet(str(tmp_path / "typed")).drop("file_name").first()
+    assert typed.asDict() == {"folder": "a", "Lot": 1, "lot_": 2, "_": 3, "folder_": 4}
+
+
+def test_quantities_are_sent_as_numbers_with_or_without_their_unit(spark, tmp_path):
+    write_file(tmp_path / "a" / "1.csv", "md_length,td_position,lot\n1.5,ERR,7\n")
+    (record,) = encode_records(read_csv_lines(spark, str(tmp_path))).collect()
+    assert json.loads(record.payload) == {"md_length": 1.5, "td_position": None, "lot": "7"}

@@ -61,8 +61,8 @@ def test_a_first_start_at_the_tip_skips_only_what_the_log_already_holds(logger):
 @pytest.mark.parametrize("piece_bytes", [7, 1000, 10**6])
 def test_ranges_can_be_cut_anywhere(spark, tmp_path, piece_bytes):
     products = ["製品", "long" * 1500, *map(str, range(50))]
-    write_file(tmp_path / "a+b" / "1.csv", "\ufeff\n\nproduct_id,thickness\n" + ",1\n".join(products) + ",1")
-    write_file(tmp_path / "a+b" / "empty.csv", "")
+    write_file(tmp_path / "工場 a+%41" / "1.csv", "\ufeff\n\nproduct_id,thickness\n" + ",1\n".join(products) + ",1")
+    write_file(tmp_path / "工場 a+%41" / "empty.csv", "")
     text = read_ranges(unread_ranges(spark, str(tmp_path), None, settle_seconds=0), piece_bytes)
     found = tuples(csv_measurements(lines_from_files(text)), "folder", "product_id", "thickness")
-    assert sorted(found) == sorted(("a+b", product, 1.0) for product in products)
+    assert sorted(found) == sorted(("工場 a+%41", product, 1.0) for product in products)

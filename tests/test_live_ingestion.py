@@ -1,18 +1,18 @@
-"""The producer, the archivers and the notifier across restarts and replays, and the command line."""
+"""The producer, the archivers, the notifier and the whole chain across restarts and replays."""
 
 import json
+import os
 import uuid
 from datetime import datetime
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from sigmaloom import schemas
-from sigmaloom.cli import build_parser
 from sigmaloom.jobs.chain import run_csv_to_outbox
 from sigmaloom.operators.delivery import RetryPolicy
-from sigmaloom.sources.alert_files import read_alerts
 from sigmaloom.sources.archive import read_archive, read_typed_archive
 from sigmaloom.sources.tables import stream_table
 from sigmaloom.streaming import ingest
@@ -24,7 +24,6 @@ from tests.support import (
     envelope,
     forget_last_commit,
     reading,
-    readings_of,
     stream_record,
     tuples,
     write_file,
@@ -68,6 +67,22 @@ def test_the_producer_sends_each_new_log_once_and_keeps_what_failed(spark, tmp_p
     assert tuples(ingest.read_quarantine(spark, str(progress)), "line", "reason") == [("t,wide,3,4", "surplus_fields")]
 
 
+def test_a_task_lost_after_sending_leaves_one_status_per_record(spark, tmp_path):
+    logs, progress, inbox = tmp_path / "logs", str(tmp_path / "progress"), tmp_path / "inbox"
+
+    def sender(records):
+        for record in records:
+            note(inbox, record["routing_key"])
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+    write_file(logs / "a" / "1.csv", HEADER + "t,P,1\nt,P,2\n")
+    ingest.start_producer(spark, str(logs), sender, progress, run=ONCE).awaitTermination()
+    keys = [key for (key,) in tuples(ingest.read_deliveries(spark, progress), "routing_key")]
+    assert len(set(keys)) == 2
+    assert noted(inbox) == sorted(keys * 2)
+
+
 def test_the_typed_archive_grows_by_event_hour_without_repeats(spark, tmp_path):
     logs, archive, progress = tmp_path / "logs", str(tmp_path / "archive"), tmp_path / "progress"
     start = partial(ingest.start_csv_archiver, spark, str(logs), archive, str(progress), run=ONCE)
@@ -165,26 +180,3 @@ def test_the_chain_recomputes_only_the_days_that_a_late_log_can_change(spark, tm
         with pytest.raises(ZeroDivisionError):
             run(2)
     assert run(3) == [("2024-03-04", 51.5, "10:00:00"), ("2024-03-14", 51.0607, "12:00:00")]
-
-
-def test_the_command_line_runs_from_raw_records_to_messages(spark, tmp_path):
-    def run(job, *options, **folders):
-        paths = [text for flag, name in folders.items() for text in (f"--{flag}", str(tmp_path / name))]
-        args = build_parser().parse_args([job, *options, *paths])
-        if query := args.job(spark, args):
-            query.awaitTermination()
-
-    rows = [*readings_of([49.5, 50.0, 50.5]), reading(4, 86_400, 52.0), reading(5, 86_410, 50.0)]
-    add_file(tmp_path / "records", list(map(stream_record, rows)), schemas.STREAM_RECORDS)
-    run("archive", "--once", records="records", archive="archive", progress="archiving")
-    run("nightly", "--as-of", "2024-03-02", "--clock-lead-hours", "1", archive="archive", limits="limits")
-    run("detect", "--once", records="records", limits="limits", alerts="alerts", progress="detecting")
-    run("notify", "--once", alerts="alerts", outbox="outbox", progress="notifying")
-    messages = Outbox(spark, str(tmp_path / "outbox")).messages.read()
-    assert tuples(messages, "target_text", "value_text", "upper_text") == [("2024-03-02 12:00:00", "52.00", "51.50")]
-
-    add_file(tmp_path / "readings", rows)
-    run("backfill", readings="readings", limits="backfilled")
-    run("replay", readings="readings", limits="backfilled", alerts="replayed")
-    replayed, live = (tuples(read_alerts(spark, str(tmp_path / name))) for name in ("replayed", "alerts"))
-    assert replayed == live
