@@ -7,6 +7,7 @@ walk nearly always ends where the first did. The result is exact however many wa
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import pairwise
 
@@ -66,21 +67,21 @@ def cusum(
 
 def _walk_blocks(series: Series, walk: partial[DataFrame]) -> DataFrame:
     """Walk the hot series until every block has started from the state that the one before it ends in."""
-    block_keys = [*series.keys, "block"]
-    blocks = series.split.withColumn("block", series.block())
+    rows, block_name = series.split.withColumn("_block", series.block()), [*series.keys, "_block"]
     after_mark = [F.when(F.col("side").isNull(), F.col(name)).otherwise(0).alias(name) for name in _STATE]
 
     def handovers(marks: DataFrame) -> DataFrame:
-        block_ends = marks.where(series.block(1) > F.col("block"))
-        return block_ends.select(*series.keys, series.block(1).alias("block"), F.struct(*after_mark).alias("entry"))
+        block_ends = marks.where(series.block(1) > F.col("_block"))
+        return block_ends.select(*series.keys, series.block(1).alias("_block"), F.struct(*after_mark).alias("entry"))
 
-    marks = checkpoint(walk(blocks, block_keys))
+    marks = checkpoint(walk(series.blocks(), series.block_keys))
     corrections = handovers(marks)
     while not corrections.isEmpty():
-        redone = walk(join_bounded(blocks, corrections, block_keys), block_keys)
-        revised = checkpoint(join_bounded(marks, corrections, block_keys, "left_anti").unionByName(redone))
+        misled = replace(series, split=join_bounded(rows, corrections, block_name))
+        redone = walk(misled.blocks(), series.block_keys)
+        revised = checkpoint(join_bounded(marks, corrections, block_name, "left_anti").unionByName(redone))
         marks, corrections = revised, checkpoint(handovers(revised).subtract(handovers(marks)))
-    return marks.drop("block")
+    return marks.drop("_block", "_task")
 
 
 def _walk_groups(

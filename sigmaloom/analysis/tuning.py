@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigmaloom.functions.numbers import rounded
+from sigmaloom.functions.times import HOUR_SECONDS, slot_number, slot_start
 from sigmaloom.operators.detection import alert_counts, apply_tests, closes_subgroup, number_readings
 from sigmaloom.operators.limits import days_served, for_each_day_served, guard_sigma, limit_columns
 from sigmaloom.operators.moments import merge_summaries, summarise, with_sigma
@@ -32,8 +33,9 @@ def parameter_sweep(
         F.struct(F.lit(hours).alias("lookback_hours"), days_served(replace(chart, lookback_hours=hours)))
         for hours in lookback_hours
     ]
-    parts = summarise(readings, [*chart.keys, F.array(*lookbacks).alias("lookbacks")], chart.value)
-    served = for_each_day_served(parts.select("*", F.inline("lookbacks")))
+    hour = slot_start(slot_number(F.col(chart.time), HOUR_SECONDS), HOUR_SECONDS).alias(chart.time)
+    parts = summarise(readings, [*chart.keys, hour], chart.value)
+    served = for_each_day_served(parts.select("*", F.inline(F.array(*lookbacks))))
     baselines = with_sigma(merge_summaries(served, [*chart.series_keys, "lookback_hours"]))
 
     size = F.col("subgroup_size")

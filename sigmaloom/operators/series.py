@@ -77,7 +77,7 @@ class Series:
         row_num = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order)).cast("long")
         return replace(self, order=order)._derive(
             self.whole.where(keep).withColumn("row_num", row_num),
-            lambda split: _number_by_range(split.where(keep), self.keys, order, self.hot.block_count),
+            lambda: _number_by_range(self.split.where(keep), self.keys, order, self.hot.block_count),
         )
 
     @property
@@ -89,16 +89,30 @@ class Series:
         """The number, from 0, of the block that holds a row of `split` or the one `rows_ahead` of it."""
         return whole_quotient(F.col("row_num") + (rows_ahead - 1), self.hot.block_rows)
 
+    def blocks(self, lend: int = 0) -> DataFrame:
+        """`split` laid out by `block_keys`, each block in a task with a copy of the `lend` rows before it.
+
+        Tasks are assigned outright. Left to itself, Spark would merge blocks again, since they compress well.
+        """
+        task = F.pmod(F.hash(*self.keys) + F.col("_block"), self.hot.block_count).cast("int")
+        lent = self.split.withColumn("_block", F.explode(F.sequence(self.block(), self.block(lend))))
+        return lent.withColumn("_task", task).repartitionById(self.hot.block_count, "_task")
+
+    @property
+    def block_keys(self) -> list[str]:
+        """The columns that name one of the `blocks`."""
+        return [*self.keys, "_block", "_task"]
+
     def with_columns(self, columns: Mapping[str, Column]) -> Self:
         """Add columns that depend on their own row only."""
-        return self._derive(self.whole.withColumns(columns), lambda split: split.withColumns(columns))
+        return self._derive(self.whole.withColumns(columns), lambda: self.split.withColumns(columns))
 
     def lookup(self, table: DataFrame, on: Sequence[str] | None = None, how: str = "inner") -> Self:
         """Join a table on the series keys, or some of them, without gathering a hot series in one task."""
         on = list(on or self.keys)
         if self.split is not None:
             table = checkpoint(table)
-        return self._derive(self.whole.join(table, on, how), lambda split: self.hot.join(split, table, on, how))
+        return self._derive(self.whole.join(table, on, how), lambda: self.hot.join(self.split, table, on, how))
 
     def trailing(self, reach: int, columns: Callable[[WindowFactory], Mapping[str, Column]]) -> Self:
         """Add window expressions that look back at most `reach` rows."""
@@ -110,9 +124,8 @@ class Series:
         Each block borrows a copy of the `reach` rows before it, which are dropped again afterwards.
         """
 
-        def in_blocks(split: DataFrame) -> DataFrame:
-            lent = split.withColumn("_block", F.explode(F.sequence(self.block(), self.block(reach))))
-            return step(lent, self._block_window).where(F.col("_block") == self.block()).drop("_block")
+        def in_blocks() -> DataFrame:
+            return step(self.blocks(lend=reach), self._block_window).where(F.col("_block") == self.block())
 
         return self._derive(step(self.whole, self._whole_window), in_blocks)
 
@@ -123,21 +136,21 @@ class Series:
             frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             return {name: how.aggregate(how.value).over(frame) for name, how in columns.items()}
 
-        def in_blocks(split: DataFrame) -> DataFrame:
-            blocks = split.withColumn("_block", self.block())
-            block_keys = [*self.keys, "_block"]
+        def in_blocks() -> DataFrame:
+            block_name = [*self.keys, "_block"]
             earlier = Window.partitionBy(*self.keys).orderBy("_block")
             earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
             before = [
                 how.aggregate(how.aggregate(how.value)).over(earlier).alias(name)
                 for name, how in columns.items()
             ]
-            carried = blocks.groupBy(*block_keys).agg(F.struct(*before).alias("_before"))
+            by_block = self.split.withColumn("_block", self.block()).groupBy(*block_name)
+            carried = by_block.agg(F.struct(*before).alias("_before"))
             combined = {
                 name: columns[name].combine(F.col("_before")[name], in_block)
                 for name, in_block in so_far(self._block_window()).items()
             }
-            return join_bounded(blocks, carried, block_keys).withColumns(combined).drop("_block", "_before")
+            return join_bounded(self.blocks(), carried, block_name).withColumns(combined).drop("_before")
 
         return self._derive(self.whole.withColumns(so_far(self._whole_window())), in_blocks)
 
@@ -145,9 +158,9 @@ class Series:
         """Give every row aggregates over its whole series."""
         frame = self._whole_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-        def in_blocks(split: DataFrame) -> DataFrame:
-            totals = split.groupBy(*self.keys).agg(*(total.alias(name) for name, total in aggregates.items()))
-            return join_bounded(split.drop(*aggregates), totals, self.keys)
+        def in_blocks() -> DataFrame:
+            totals = self.split.groupBy(*self.keys).agg(*(total.alias(name) for name, total in aggregates.items()))
+            return join_bounded(self.split.drop(*aggregates), totals, self.keys)
 
         whole = self.whole.withColumns({name: total.over(frame) for name, total in aggregates.items()})
         return self._derive(whole, in_blocks)
@@ -165,14 +178,15 @@ class Series:
 
         return self.trailing(1, starts).running(**{name: running_sum(F.col(name))})
 
-    def _derive(self, whole: DataFrame, from_split: Callable[[DataFrame], DataFrame]) -> Self:
-        return replace(self, whole=whole, split=None if self.split is None else from_split(self.split))
+    def _derive(self, whole: DataFrame, split: Callable[[], DataFrame]) -> Self:
+        """The series with new rows; `split` is called only if there are hot ones."""
+        return replace(self, whole=whole, split=None if self.split is None else split().drop("_block", "_task"))
 
     def _whole_window(self, *within: Column | str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
     def _block_window(self, *within: Column | str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_block", *within).orderBy("row_num")
+        return Window.partitionBy(*self.block_keys, *within).orderBy("row_num")
 
 
 def _number_by_range(

@@ -66,8 +66,8 @@ def replace_partitions(
 ) -> None:
     """Write `rows`, replacing the partitions they fall in and no other.
 
-    Rebalancing gives few files per partition and still spreads a large one over many tasks. Turn it off for
-    rows that are already laid out by partition.
+    Rebalancing gives few files per partition and still spreads a large one over many tasks. Turn it off to
+    save that shuffle where each task holds only a few partitions.
     """
     laid_out = rows.hint("rebalance", *partition_by) if rebalance else rows
     writer = laid_out.write.partitionBy(*partition_by).mode("overwrite").format(file_format)
@@ -75,9 +75,9 @@ def replace_partitions(
     _log.info("Wrote partitions of %s", path)
 
 
-def append_batch(rows: DataFrame, path: str, partition: str, batch_id: int) -> None:
+def append_batch(rows: DataFrame, path: str, partition: str, batch_id: int, rebalance: bool = True) -> None:
     """Add a micro-batch to a Parquet table, in a folder of its own within each partition, which a replay replaces."""
-    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, partition, "batch_id")
+    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, partition, "batch_id", rebalance=rebalance)
 
 
 def distinct_values(rows: DataFrame, column: str) -> list[Any]:

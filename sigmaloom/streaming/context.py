@@ -58,7 +58,7 @@ class AlertContexts:
         summaries = summarise_seconds(where_present(rows, "event_time")).select("*", _day(F.col("event_time")))
         with cached(rows):
             append_batch(alerts, self._alerts_dir, "day", batch_id)
-            append_batch(summaries, self._seconds_dir, "day", batch_id)
+            append_batch(summaries, self._seconds_dir, "day", batch_id, rebalance=False)
 
             days = rows.select(F.explode(F.array(*(_day(time + seconds(reach)) for reach in _REACH))).alias("day"))
             near = distinct_values(days, "day")

@@ -29,7 +29,7 @@ def start_resend_filter(
         known = read_partitions(batch.sparkSession, table_dir, _STORED, "day", days).where(F.col("batch_id") < batch_id)
         arrivals = first_arrivals(batch)
         fresh = arrivals.join(known, [arrivals[name].eqNullSafe(known[name]) for name in MEASUREMENT_COLUMNS], "anti")
-        append_batch(fresh.withColumn("day", day), table_dir, "day", batch_id)
+        append_batch(fresh.withColumn("day", day), table_dir, "day", batch_id, rebalance=False)
 
     return start_batches(readings, append, progress_dir, run)
 

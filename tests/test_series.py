@@ -47,6 +47,14 @@ def test_no_task_gets_a_whole_hot_series(spark, rows, splitting):
     assert max(Counter(tuples(series.split.select("key", series.block()))).values()) == series.hot.block_rows
 
 
+def test_adaptive_execution_does_not_merge_the_blocks_again(spark, rows, splitting):
+    series = Series.of(frame(spark, rows, SCHEMA), ["key"], ["time", "id"])
+    lagged = series.trailing(1, lambda window: {"result": F.lag("id").over(window())})
+    for windowed in (lagged, series.running(result=running_sum(F.col("id")))):
+        tasks = Counter(task for _, task in tuples(windowed.split.select("result", F.spark_partition_id())))
+        assert max(tasks.values()) <= 2 * series.hot.block_rows
+
+
 @pytest.mark.parametrize("reach", [1, 60])
 def test_numbers_and_trailing_windows_match_a_plain_loop(spark, rows, either_path, reach):
     series = Series.of(frame(spark, rows, SCHEMA), ["key"], ["time", "id"])
