@@ -11,7 +11,7 @@ from sigmaloom.schemas import ALERT_NUMBERS, LIMIT_NUMBERS, MEASUREMENT_COLUMNS
 from sigmaloom.session import scratch_folder
 from sigmaloom.sources.alert_files import read_alerts
 from sigmaloom.sources.archive import read_archive
-from sigmaloom.sources.limit_files import file_day, read_limits
+from sigmaloom.sources.limit_files import file_day, read_limits, write_limits
 from sigmaloom.sources.tables import BatchTable, read_table
 from sigmaloom.streaming import ingest, live_tables, resends
 from sigmaloom.streaming.context import AlertContexts
@@ -61,6 +61,14 @@ def stream_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.read().select(*identity, "row_num", "moving_avg")
 
 
+def detect_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live detector's alerts over the raw stream, with nothing late or left waiting."""
+    detector, alerts = stored_limits_detector(spark, data_dir)
+    detector.start_on_records(stream(spark, data_dir, "stream_records"), ONCE).awaitTermination()
+    detector.drain()
+    return read_alerts(spark, alerts, kept=["seq_no bigint"])
+
+
 def stream_detect_limit_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live alerts while limits files appear late or are rewritten, each with the version that judged it."""
 
@@ -142,6 +150,13 @@ def stream_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return contexts.contexts()
 
 
+def stored_limits_detector(spark: SparkSession, data_dir: str) -> tuple[Detector, str]:
+    """Publish the stored limits, and return a detector that applies them and drops nothing, with its alert folder."""
+    limits, (alerts, progress) = scratch_folder(spark, "limits"), job_folders(spark)
+    write_limits(table(spark, data_dir, "day_limits"), limits)
+    return Detector(spark, limits, alerts, progress, NEVER_LATE, keep=["seq_no"]), alerts
+
+
 def job_folders(spark: SparkSession) -> tuple[str, str]:
     """A new output folder and a new progress folder, for one run of a job."""
     folder = scratch_folder(spark, "stream")

@@ -4,19 +4,22 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sigmaloom.operators.detection import alerts_only, classify
 from sigmaloom.operators.prepare import prepare_readings
 from sigmaloom.operators.skew import lookup
+from sigmaloom.schemas import LIMIT_COLUMNS
 from sigmaloom.settings import PRODUCT_CHART, Chart
 from sigmaloom.sources.alert_files import to_alert_fields
 from sigmaloom.sources.limit_files import file_day, parse_limit_lines, read_limit_lines
 from sigmaloom.sources.measurements import parse_records
 from sigmaloom.sources.tables import BatchTable, distinct_values
-from sigmaloom.streaming.runner import CONTINUOUS, Run
+from sigmaloom.streaming.runner import CONTINUOUS, Run, cached
 from sigmaloom.streaming.sequencer import DEFAULT_LATENESS, Lateness, Sequencer
 
 _log = logging.getLogger(__name__)
@@ -24,6 +27,8 @@ _log = logging.getLogger(__name__)
 # Gives `file_name`, `written_utc` and `line_text` of the limits files that some days have by now.
 LimitSource = Callable[[Collection[str]], DataFrame]
 
+_VANISHED_FILE_ERRORS = ("FAILED_READ_FILE.FILE_NOT_EXIST", "PATH_NOT_FOUND")
+
 
 def start_detector(
     records: DataFrame,
@@ -37,7 +42,7 @@ def start_detector(
 ) -> StreamingQuery:
     """Parse a stream of raw records, judge the readings, and append the alerts as JSON lines."""
     detector = Detector(records.sparkSession, limits_dir, alerts_dir, progress_dir, lateness, chart)
-    return detector.start(parse_records(records, ["time_text", *chart.keys, chart.value]), run)
+    return detector.start_on_records(records, run)
 
 
 class Detector:
@@ -73,11 +78,25 @@ class Detector:
         prepared = prepare_readings(readings, require=self.chart.keys)
         return self.sequencer.start(prepared.select(*self.chart.columns, "arrived_utc"), run)
 
+    def start_on_records(self, records: DataFrame, run: Run = CONTINUOUS) -> StreamingQuery:
+        """Follow raw records, skipping those whose payload is unreadable."""
+        return self.start(parse_records(records, ["time_text", *self.chart.keys, self.chart.value]), run)
+
     def drain(self) -> None:
         """Judge the readings still waiting at the end of a finite stream. The query must have stopped."""
         self.sequencer.drain()
 
     def _judge_step(self, points: DataFrame, step: int) -> None:
+        """A rerun of the nightly job can replace a day's files just as they are read. The step then starts over."""
+        try:
+            self._try_step(points, step)
+        except (Py4JJavaError, PySparkException) as error:
+            if not any(condition in str(error) for condition in _VANISHED_FILE_ERRORS):
+                raise
+            _log.info("The limits changed during step %d, which starts over", step)
+            self._try_step(points, step)
+
+    def _try_step(self, points: DataFrame, step: int) -> None:
         """Write the step's alerts, and with them which days are held since which step."""
         if self._alerts.has(step):
             return
@@ -86,25 +105,27 @@ class Detector:
         days = set(distinct_values(points, "date_key"))
         if not days and not held_since:
             return
-        lines = self.limit_source(days | set(held_since)).withColumn("file_day", file_day())
-        published = set(distinct_values(lines, "file_day"))
-
-        # An earlier try of this step may have held days whose file has appeared since; it stays in force.
-        unready = days - published
+        with cached(self.limit_source(days | set(held_since))) as lines:
+            published = set(distinct_values(lines.select(file_day().alias("day")), "day"))
+            unready = self._hold(points, days - published, step)
+            held_since = dict.fromkeys(unready, step) | held_since
+
+            due = points.where(F.col("date_key").isin(*(days - unready)))
+            for day in published & set(held_since):
+                since = (F.col("date_key") == day) & (F.col("batch_id") >= held_since.pop(day))
+                due = due.unionByName(self._held.read(schema=points.schema).where(since).drop("batch_id"))
+            alerts = alerts_only(classify(attach_limit_versions(due, lines, self.chart), self.chart))
+            self._alerts.write(step, to_alert_fields(alerts, self.keep), notes={"held_since": held_since})
+
+    def _hold(self, points: DataFrame, days: set[str], step: int) -> set[str]:
+        """Set the points of `days` aside, and return the days that this step holds."""
         if self._held.has(step):
-            unready = set(self._held.notes(step)["days"])
-        elif unready:
-            _log.warning("Holding readings until there are limits for %s", ", ".join(sorted(unready)))
-            to_hold = points.where(F.col("date_key").isin(*unready))
-            self._held.write(step, to_hold, ["date_key"], {"days": sorted(unready)})
-        held_since = dict.fromkeys(unready, step) | held_since
-
-        due = points.where(F.col("date_key").isin(*(days - unready)))
-        for day in published & set(held_since):
-            since = (F.col("date_key") == day) & (F.col("batch_id") >= held_since.pop(day))
-            due = due.unionByName(self._held.read(schema=points.schema).where(since).drop("batch_id"))
-        alerts = alerts_only(classify(attach_limit_versions(due, lines, self.chart), self.chart))
-        self._alerts.write(step, to_alert_fields(alerts, self.keep), notes={"held_since": held_since})
+            # An earlier try of this step stays in force, even for days whose file has appeared since.
+            return set(self._held.notes(step)["days"])
+        if days:
+            _log.warning("Holding readings until there are limits for %s", ", ".join(sorted(days)))
+            self._held.write(step, points.where(F.col("date_key").isin(*days)), ["date_key"], {"days": sorted(days)})
+        return days
 
 
 def attach_limit_versions(points: DataFrame, lines: DataFrame, chart: Chart = PRODUCT_CHART) -> DataFrame:
@@ -112,10 +133,14 @@ def attach_limit_versions(points: DataFrame, lines: DataFrame, chart: Chart = PR
 
     That is the latest version written by the reading's arrival, or else the earliest.
     """
-    versions = lines.groupBy(file_day().alias("date_key")).agg(F.collect_set("written_utc").alias("versions"))
-    written_by_arrival = F.filter("versions", lambda written: written <= F.col("arrived_utc"))
-    limits = parse_limit_lines(lines, chart).where(F.col("date_key") == file_day())
-    version = F.coalesce(F.array_max(written_by_arrival), F.array_min("versions"))
-    # There is one row of versions per day, however large the files are.
-    dated = points.join(F.broadcast(versions), "date_key").withColumn("written_utc", version)
-    return lookup(dated, limits, [*chart.series_keys, "written_utc"])
+    version, history = ["file_name", "written_utc"], Window.partitionBy("file_name").orderBy("written_utc")
+    term = {"is_first": F.row_number().over(history) == 1, "replaced_utc": F.lead("written_utc").over(history)}
+    limits = (
+        parse_limit_lines(lines, chart, LIMIT_COLUMNS)
+        .where(F.col("date_key") == file_day())
+        .join(lines.select(*version).distinct().withColumns(term), version)
+    )
+    arrival = F.col("arrived_utc")
+    has_begun = F.col("is_first") | (arrival >= F.col("written_utc"))
+    has_not_ended = F.col("replaced_utc").isNull() | (arrival < F.col("replaced_utc"))
+    return lookup(points, limits, chart.series_keys).where(has_begun & has_not_ended).drop(*term)

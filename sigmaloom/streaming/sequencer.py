@@ -84,19 +84,15 @@ class Sequencer:
 
     def drain(self) -> None:
         """Release all waiting readings, at the end of a finite stream. The query must have stopped."""
-        saved, set_back = self._snapshots.latest(), self._backlog.latest()
-        latest = max((step for step in (saved, set_back) if step is not None), default=None)
-        if latest is None:
+        saved, backlogged = self._snapshots.latest(), self._backlog.latest()
+        step = max((step for step in (saved, backlogged) if step is not None), default=None)
+        if step is None:
             return
-        if latest % 2 == 0:
-            parts = [] if saved is None else [self.carried_rows(saved)]
-            if latest == set_back:
-                backlog = self._backlog.read().where(F.col("batch_id") >= (saved or 0))
-                parts.append(_as_new(backlog.drop("batch_id")))
-            series = Series.of(reduce(DataFrame.unionByName, parts), self.chart.series_keys, self._chart_order)
-            latest += 1
-            self._save(latest, self._number(series, settled=F.lit(True)), self._watermark_after(saved))
-        self._emit(latest)
+        if step % 2 == 0:
+            step += 1
+            series = Series.of(self._pending_rows(saved), self.chart.series_keys, self._chart_order)
+            self._save(step, self._number(series, settled=F.lit(True)), self._watermark_after(saved))
+        self._emit(step)
 
     def carried_rows(self, step: int) -> DataFrame:
         """All that is remembered after `step`: the waiting rows and the last numbered ones of open days."""
@@ -113,6 +109,13 @@ class Sequencer:
         waiting = rows.where(F.col("_number").isNull()).withColumn("_stage", F.lit(_WAITING))
         return waiting.unionByName(tails.withColumn("_stage", F.lit(_NUMBERED)))
 
+    def _pending_rows(self, saved: int | None) -> DataFrame:
+        """What the `saved` step carried on, and the batches that were only stored since."""
+        parts = [] if saved is None else [self.carried_rows(saved)]
+        if self.lateness == NEVER_LATE:
+            parts.append(_as_new(self._backlog.read().where(F.col("batch_id") >= (saved or 0)).drop("batch_id")))
+        return reduce(DataFrame.unionByName, parts)
+
     def _advance(self, readings: DataFrame, step: int) -> None:
         previous = self._snapshots.latest(before=step)
         old_watermark = self._watermark_after(previous)

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from sigmaloom import prepare_readings, schemas
 from sigmaloom.plans import live_sql
 from sigmaloom.sources.alert_files import read_alerts
-from sigmaloom.sources.limit_files import write_limits
+from sigmaloom.sources.limit_files import read_limit_lines, write_limits
 from sigmaloom.sources.tables import BatchTable, stream_table
 from sigmaloom.streaming.detector import Detector, start_detector
 from sigmaloom.streaming.runner import ONCE, Run
@@ -170,6 +170,21 @@ def test_limits_that_appear_during_a_crash_judge_each_held_reading_once(plant, m
     assert plant.alerts() == [(1,), (2,), (3,)]
 
 
+def test_limits_replaced_while_they_are_read_do_not_stop_the_detector(plant, monkeypatch):
+    reruns = [limits_row(ucl_i_d=51.75)]
+
+    def list_and_then_replace(*arguments):
+        lines = read_limit_lines(*arguments)
+        if reruns:
+            plant.publish(reruns.pop())
+        return lines
+
+    plant.publish(limits_row())
+    monkeypatch.setattr("sigmaloom.streaming.detector.read_limit_lines", list_and_then_replace)
+    plant.detect([reading(1, 0, 52.0), reading(2, 10, 50.0)])
+    assert plant.alerts("upper_limit") == [(1, 51.75)]
+
+
 def test_history_is_skipped_on_the_first_start_only(plant):
     run = Run(once=True, from_latest=True)
     plant.publish(limits_row())

@@ -60,6 +60,7 @@ SQL_OF = {
     limits.replace_limit_files: limits_sql.REPLACE_LIMIT_FILES,
     limits.window_process_stats: limits_sql.WINDOW_PROCESS_STATS,
     live.archive_stream_by_hour: live_sql.ARCHIVE_STREAM_BY_HOUR,
+    live.detect_alerts_stream: live_sql.DETECT_ALERTS_STREAM,
     live.parse_stream_records: live_sql.PARSE_STREAM_RECORDS,
     live.stream_alert_context: live_sql.STREAM_ALERT_CONTEXT,
     live.stream_chart_series: live_sql.STREAM_CHART_SERIES,
