@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigmaloom.functions.times import day_key, seconds, slot_number
 from sigmaloom.operators.prepare import prepare_readings, where_present
+from sigmaloom.session import cached
 from sigmaloom.sources.envelopes import decode_alerts, envelope_records
 from sigmaloom.sources.tables import BatchTable, append_batch, distinct_values, read_partitions
-from sigmaloom.streaming.runner import CONTINUOUS, Run, cached, start_batches
+from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
 
 CONTEXT_SECONDS = 60
 

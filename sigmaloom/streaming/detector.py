@@ -14,12 +14,13 @@ from sigmaloom.operators.detection import alerts_only, classify
 from sigmaloom.operators.prepare import prepare_readings
 from sigmaloom.operators.skew import lookup
 from sigmaloom.schemas import LIMIT_COLUMNS
+from sigmaloom.session import cached
 from sigmaloom.settings import PRODUCT_CHART, Chart
 from sigmaloom.sources.alert_files import to_alert_fields
 from sigmaloom.sources.limit_files import file_day, parse_limit_lines, read_limit_lines
 from sigmaloom.sources.measurements import parse_records
 from sigmaloom.sources.tables import BatchTable, distinct_values
-from sigmaloom.streaming.runner import CONTINUOUS, Run, cached
+from sigmaloom.streaming.runner import CONTINUOUS, Run
 from sigmaloom.streaming.sequencer import DEFAULT_LATENESS, Lateness, Sequencer
 
 _log = logging.getLogger(__name__)

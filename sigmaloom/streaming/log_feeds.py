@@ -6,10 +6,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sigmaloom.session import cached
 from sigmaloom.sources.csv_logs import lines_from_files, lines_from_text, stream_csv_text
 from sigmaloom.sources.growing_logs import read_ranges, unread_ranges
 from sigmaloom.sources.tables import Snapshots
-from sigmaloom.streaming.runner import Run, cached, start_batches
+from sigmaloom.streaming.runner import Run, start_batches
 
 # Receives a line table, which it may read several times, and the id of its batch.
 LineSink = Callable[[DataFrame, int], None]

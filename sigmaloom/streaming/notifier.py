@@ -12,9 +12,10 @@ from sigmaloom.operators.notifications import (
     render_messages,
     send_messages,
 )
+from sigmaloom.session import cached
 from sigmaloom.sources.envelopes import decode_for_messages, envelope_records
 from sigmaloom.sources.tables import BatchTable
-from sigmaloom.streaming.runner import CONTINUOUS, Run, cached, start_batches
+from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
 
 
 class Outbox:

@@ -17,9 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sigmaloom.functions.times import moment, plant_time, seconds
 from sigmaloom.operators.detection import with_moving_average
 from sigmaloom.operators.series import Series, running_max
+from sigmaloom.session import cached
 from sigmaloom.settings import PRODUCT_CHART, Chart
 from sigmaloom.sources.tables import BatchTable, Snapshots
-from sigmaloom.streaming.runner import CONTINUOUS, Run, cached, start_batches
+from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
 
 # Receives the readings that a step numbered, and the step's id. After a failure it gets them again.
 PointSink = Callable[[DataFrame, int], None]

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sigmaloom.functions.times import moment, seconds, seconds_between, slot_number
+from sigmaloom.session import cached
 from sigmaloom.sources.tables import BatchTable, Snapshots, no_rows
-from sigmaloom.streaming.runner import CONTINUOUS, Run, cached, start_batches
+from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
 
 _SILENCES = "machine_id string, last_seen_utc timestamp_ntz, resumed_utc timestamp_ntz, silent_seconds double"
 

@@ -1,6 +1,7 @@
 import csv
 import math
 import random
+from contextlib import suppress
 from datetime import UTC, datetime
 
 import pytest
@@ -54,6 +55,25 @@ def test_clock_text_must_be_exact_and_real(spark):
     assert parsed == [*map(datetime.fromisoformat, valid), *[None] * len(invalid)]
 
 
+def test_no_near_miss_of_a_clock_text_is_accepted(spark):
+    generator, texts = random.Random(2), []
+    for _ in range(50_000):
+        # Deliberately corrupted, but still 19 characters long.
+        text = list("2024-03-01 12:05:09")
+        for _ in range(generator.randint(1, 3)):
+            place = generator.randrange(19)
+            del text[place]
+            text.insert(generator.choice([place, 0, 18]), generator.choice("0123456789-: TZ+.\t\x7fé"))
+        texts.append("".join(text))
+
+    def strict(text):
+        with suppress(ValueError):
+            time = datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+            return time if time.isoformat(" ") == text else None
+
+    assert evaluate(spark, times.parse_clock, texts) == list(map(strict, texts))
+
+
 def test_keys_and_slots_ignore_the_session_zone(spark):
     def describe(time):
         slot = times.slot_start(times.slot_number(time, 600), 600)
