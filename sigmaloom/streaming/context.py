@@ -1,19 +1,18 @@
 """Showing, for each alert, what its product's machines measured just before it.
 
 A stream-stream join would pair every alert with every nearby reading, and drop late ones. Here both
-streams are stored as they come, the readings summarised per second, and each batch recomputes only the
-contexts that it can have changed.
+streams are stored as they come, and each batch recomputes only the contexts that it can have changed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sigmaloom.functions.times import day_key, seconds, slot_number
+from sigmaloom.functions.times import HOUR_SECONDS, day_key, seconds, slot_number
 from sigmaloom.operators.prepare import prepare_readings, where_present
-from sigmaloom.session import cached
+from sigmaloom.session import cached, checkpoint
 from sigmaloom.sources.envelopes import decode_alerts, envelope_records
-from sigmaloom.sources.tables import BatchTable, append_batch, distinct_values, read_partitions
+from sigmaloom.sources.tables import BatchTable, append_batch, read_partitions
 from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
 
 CONTEXT_SECONDS = 60
@@ -22,17 +21,13 @@ _RECORD = ["envelope_id", "record_no"]
 _TARGET = ["product_id", "target_time"]
 _SLOT = ["product_id", "slot"]
 
-# A row touches the alerts of its own slot and the next, whose contexts all lie this near to it.
-_REACH = (-2 * CONTEXT_SECONDS, 2 * CONTEXT_SECONDS)
-
 
 class AlertContexts:
     """Keeps, for every alert, statistics of its product's readings in the minute up to it."""
 
     def __init__(self, spark: SparkSession, table_dir: str) -> None:
         self.spark = spark
-        self._alerts_dir = f"{table_dir}/alerts"
-        self._seconds_dir = f"{table_dir}/seconds"
+        self._rows_dir = f"{table_dir}/rows"
         self._contexts = BatchTable(spark, f"{table_dir}/contexts")
 
     def start(
@@ -54,60 +49,48 @@ class AlertContexts:
         return latest.select(*_RECORD, "context.*")
 
     def _add_batch(self, rows: DataFrame, batch_id: int) -> None:
-        time = F.coalesce("target_time", "event_time")
-        alerts = where_present(rows, "target_time").select(*_RECORD, *_TARGET, _day(time))
-        summaries = summarise_seconds(where_present(rows, "event_time")).select("*", _day(F.col("event_time")))
         with cached(rows):
-            append_batch(alerts, self._alerts_dir, "day", batch_id)
-            append_batch(summaries, self._seconds_dir, "day", batch_id, rebalance=False)
-
-            days = rows.select(F.explode(F.array(*(_day(time + seconds(reach)) for reach in _REACH))).alias("day"))
-            near = distinct_values(days, "day")
-            touched = rows.select("product_id", _slots(time, 0, 1)).distinct()
-            due = (
-                read_partitions(self.spark, self._alerts_dir, alerts.schema, "day", near)
-                .select(*_RECORD, *_TARGET, _slots(F.col("target_time"), 0))
-                .join(touched, _SLOT, "left_semi")
-                .drop("slot")
-            )
-            known = read_partitions(self.spark, self._seconds_dir, summaries.schema, "day", near)
-            with cached(due):
-                self._contexts.write(batch_id, with_context(due, known))
-
-
-def summarise_seconds(readings: DataFrame) -> DataFrame:
-    """Reduce prepared readings to one row per product, machine and second."""
-    return readings.groupBy("product_id", "machine_id", "event_time").agg(
-        F.count("*").alias("readings"),
-        F.sum("thickness").alias("total"),
-        F.min("thickness").alias("least"),
-        F.max("thickness").alias("most"),
-    )
-
-
-def with_context(alerts: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Add each alert's reading and machine counts and thickness statistics, from `summarise_seconds`.
-
-    Alerts are reduced to their distinct seconds and matched by clock minute, so no summary meets more
-    than two minutes' worth of them however many alerts or readings there are.
+            dated = rows.withColumns({"hour": slot_number(_time(), HOUR_SECONDS), "day": day_key(_time())})
+            append_batch(dated, self._rows_dir, "day", batch_id, rebalance=False)
+            earlier = self._stored_near(rows).where(F.col("batch_id") < batch_id).select(*rows.columns)
+            # A reading can change the contexts of the alerts in its own slot and in the next.
+            touched = where_present(rows, "event_time").select("product_id", _slots(F.col("event_time"), 0, 1))
+            old_alerts = where_present(earlier, "target_time").select("*", _slots(F.col("target_time"), 0))
+            changed = old_alerts.join(touched.distinct(), _SLOT, "left_semi").drop("slot")
+
+            due = where_present(rows, "target_time").unionByName(changed).select(*_RECORD, *_TARGET)
+            readings = where_present(rows.union(earlier), "event_time")
+            self._contexts.write(batch_id, with_context(checkpoint(due), readings))
+
+    def _stored_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of every hour that comes within two contexts of one of `rows`."""
+        reach = seconds(2 * CONTEXT_SECONDS)
+        ends = rows.select(F.explode(F.array(_time() - reach, _time() + reach)).alias("end"))
+        hours = ends.groupBy(slot_number(F.col("end"), HOUR_SECONDS)).agg(day_key(F.min("end"))).collect()
+        schema = f"{rows.schema.toDDL()}, hour bigint, day string, batch_id bigint"
+        stored = read_partitions(self.spark, self._rows_dir, schema, "day", {day for _, day in hours})
+        return stored.where(F.col("hour").isin([hour for hour, _ in hours]))
+
+
+def with_context(alerts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add each alert's reading and machine counts and thickness statistics, from prepared readings.
+
+    Both sides are reduced to their distinct seconds and matched by clock minute, so no summary meets more
+    than two minutes' worth of them however many alerts or readings there are. `alerts` is read several times.
     """
     targets = alerts.select(*_TARGET).distinct().select("*", _slots(F.col("target_time"), -1, 0))
+    slotted = readings.withColumn("slot", slot_number(F.col("event_time"), CONTEXT_SECONDS))
     start, end = F.col("target_time") - seconds(CONTEXT_SECONDS), F.col("target_time")
-    slotted = summaries.withColumn("slot", slot_number(F.col("event_time"), CONTEXT_SECONDS))
-    slotted = slotted.join(targets.select(*_SLOT), _SLOT, "left_semi")
-    merged = [
-        F.sum("readings").alias("readings"),
-        F.sum("total").alias("total"),
-        F.min("least").alias("least"),
-        F.max("most").alias("most"),
-    ]
     levels = (
         slotted.groupBy(*_SLOT, "event_time")
-        .agg(*merged)
+        .agg(
+            F.count("*").alias("readings"),
+            F.sum("thickness").alias("total"),
+            F.min("thickness").alias("least"),
+            F.max("thickness").alias("most"),
+        )
         .join(targets, _SLOT)
         .where(F.col("event_time").between(start, end))
-        .groupBy(*_TARGET)
-        .agg(*merged)
     )
     # A context covers the end of one minute and the start of the next, so first and last times decide.
     machines = (
@@ -115,25 +98,24 @@ def with_context(alerts: DataFrame, summaries: DataFrame) -> DataFrame:
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
         .join(targets, _SLOT)
         .where((F.col("last") >= start) & (F.col("first") <= end))
-        .groupBy(*_TARGET)
-        .agg(F.count_distinct("machine_id").alias("machines"))
     )
-    return (
-        alerts.join(levels, _TARGET, "left")
-        .join(machines, _TARGET, "left")
-        .select(
-            *alerts.columns,
-            F.coalesce("readings", F.lit(0)).alias("reading_count"),
-            F.coalesce("machines", F.lit(0)).alias("machine_count"),
-            (F.col("total") / F.col("readings")).alias("mean_thickness"),
-            F.col("least").alias("min_thickness"),
-            F.col("most").alias("max_thickness"),
+    contexts = (
+        levels.unionByName(machines, allowMissingColumns=True)
+        .groupBy(*_TARGET)
+        .agg(
+            F.sum("readings").alias("reading_count"),
+            F.count_distinct("machine_id").alias("machine_count"),
+            (F.sum("total") / F.sum("readings")).alias("mean_thickness"),
+            F.min("least").alias("min_thickness"),
+            F.max("most").alias("max_thickness"),
         )
     )
+    joined = alerts.join(contexts, _TARGET, "left").fillna(0, ["reading_count", "machine_count"])
+    return joined.select(*alerts.columns, *contexts.drop(*_TARGET).columns)
 
 
-def _day(time: Column) -> Column:
-    return day_key(time).alias("day")
+def _time() -> Column:
+    return F.coalesce("target_time", "event_time")
 
 
 def _slots(time: Column, *offsets: int) -> Column:
