@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigmaloom.functions.numbers import finite
+from sigmaloom.functions.reuse import with_columns_once
 from sigmaloom.functions.times import (
     HOUR_SECONDS,
     day_key,
@@ -33,7 +34,7 @@ IDENTITY = ("time_text", "machine_id", "product_id", "thickness")
 
 def with_status(readings: DataFrame, archive_start: datetime = ARCHIVE_START) -> DataFrame:
     """Add to raw readings their plant `arrival_day` and a `status`: `ok`, or the first fault found."""
-    time, thickness = parse_clock(F.col("time_text")), F.col("thickness")
+    time, thickness = F.col("_time"), F.col("thickness")
     status = (
         F.when(time.isNull(), "bad_time")
         .when(time < moment(archive_start), "too_old")
@@ -43,7 +44,8 @@ def with_status(readings: DataFrame, archive_start: datetime = ARCHIVE_START) ->
         .when(finite(thickness) > 0, OK)
         .otherwise("impossible_value")
     )
-    return readings.withColumns({"status": status, "arrival_day": day_key(plant_time(F.col("arrived_utc")))})
+    timed = with_columns_once(readings, {"_time": parse_clock(F.col("time_text"))})
+    return timed.withColumns({"status": status, "arrival_day": day_key(plant_time(F.col("arrived_utc")))}).drop("_time")
 
 
 def reconcile(logged: DataFrame, archived: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ def tuned(spark: SparkSession) -> SparkSession:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
         # Readings compress so well that the default of a megabyte would leave a micro-batch to a single task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # The JVM only interprets a longer method, which is several times slower than Spark's fallback.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     for name, value in preferred.items():
         if spark.conf.get(name, None) is None:

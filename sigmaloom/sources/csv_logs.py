@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from sigmaloom.functions.csv_text import named_field, null_if_missing, split_fields
 from sigmaloom.functions.numbers import parse_decimal
+from sigmaloom.functions.reuse import with_columns_once
 from sigmaloom.schemas import DECIMAL_COLUMNS, WHOLE_COLUMNS, WIRE_NAMES
 from sigmaloom.sources.measurements import measurement_columns
 from sigmaloom.sources.tables import file_stream
@@ -98,8 +99,7 @@ def _split(lines: DataFrame) -> DataFrame:
         .when(F.size("fields") > F.size("names"), SURPLUS_FIELDS)
         .otherwise(RECORD)
     )
-    # Filters cannot move below a generator, so each line is split once however many fields are tested.
-    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line"))))).withColumn("kind", kind)
+    return with_columns_once(lines, {"fields": split_fields(F.col("line"))}).withColumn("kind", kind)
 
 
 def field(name: Column | str) -> Column:
@@ -112,8 +112,9 @@ def with_values(lines: DataFrame, names: Mapping[str, Column | str]) -> DataFram
 
     Use these columns, not `field`, in expressions that refer to a value several times.
     """
-    found = lines.withColumns({column: field(name) for column, name in names.items()})
-    return found.withColumns({column: null_if_missing(F.col(column)) for column in names})
+    found = lines.withColumns({f"_raw{column}": field(name) for column, name in names.items()})
+    values = with_columns_once(found, {column: null_if_missing(F.col(f"_raw{column}")) for column in names})
+    return values.select(*lines.columns, *names)
 
 
 def record_lines(lines: DataFrame) -> DataFrame:

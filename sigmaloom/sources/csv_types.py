@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigmaloom.functions.csv_text import null_if_missing
 from sigmaloom.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from sigmaloom.schemas import ID_COLUMNS
 from sigmaloom.session import checkpoint
-from sigmaloom.sources.csv_logs import RECORD, field, record_lines, with_values
+from sigmaloom.sources.csv_logs import RECORD, record_lines, with_values
 
 
 def infer_column_types(
@@ -61,11 +60,12 @@ def typed_records(
 
     Spark's column names ignore case, so a name that is already taken gets underscores appended.
     """
-    taken, columns = {key.lower() for key in file_keys}, []
+    taken, headers, columns = {key.lower() for key in file_keys}, {}, []
     for header, kind in sorted(column_types.select("column_name", "table_type").distinct().collect()):
-        name = header
+        name, text = header, f"_text_{len(columns)}"
         while not name or name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        columns.append(null_if_missing(field(header)).cast(kind).alias(name))
-    return record_lines(lines).select(*file_keys, *columns)
+        headers[text] = header
+        columns.append(F.col(text).cast(kind).alias(name))
+    return with_values(record_lines(lines), headers).select(*file_keys, *columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from sigmaloom.functions.json_text import json_number, json_string, utf8_text, with_json_object
+from sigmaloom.functions.reuse import with_columns_once
 from sigmaloom.functions.times import parse_clock
 from sigmaloom.schemas import ALERT_FIELDS, ALERT_NUMBERS
 
@@ -35,9 +36,10 @@ def decode_alerts(records: DataFrame) -> DataFrame:
     columns = {
         **{name: json_string(_field(name)) for name in _TEXT_COLUMNS},
         **{name: json_number(_field(name)) for name in ALERT_NUMBERS},
-        "target_time": parse_clock(json_string(_field("target_time"))),
+        "target_time": parse_clock(F.col("_time_text")),
     }
-    return _unwrap(records).withColumns(columns).drop("json")
+    unwrapped = with_columns_once(_unwrap(records), {"_time_text": json_string(_field("target_time"))})
+    return unwrapped.withColumns(columns).drop("json", "_time_text")
 
 
 def decode_for_messages(records: DataFrame) -> DataFrame:

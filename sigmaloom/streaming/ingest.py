@@ -71,8 +71,9 @@ def start_csv_archiver(
     set_aside = BatchTable(spark, f"{progress_dir}/{_QUARANTINE_FOLDER}")
 
     def archive(lines: DataFrame, batch_id: int) -> None:
-        untimed = (F.col("kind") == csv_logs.RECORD) & parse_clock(csv_logs.field("timestamp")).isNull()
-        set_aside.write(batch_id, _with_reason(lines, _surplus_fields().when(untimed, BAD_TIME)))
+        untimed = (F.col("kind") == csv_logs.RECORD) & parse_clock(F.col("time_text")).isNull()
+        stamped = csv_logs.with_values(lines, {"time_text": "timestamp"})
+        set_aside.write(batch_id, _with_reason(stamped, _surplus_fields().when(untimed, BAD_TIME)))
         timed = prepare_readings(csv_logs.csv_measurements(lines), require=())
         rows = timed.select(*MEASUREMENT_COLUMNS, hour_key(F.col("event_time")).alias("event_hour"))
         append_batch(rows, archive_dir, "event_hour", batch_id)
