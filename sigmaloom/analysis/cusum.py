@@ -3,13 +3,14 @@
 The restart makes the sums depend on every earlier reading, so each series is walked in order. A hot
 series is walked in blocks, all at once: each block starts from a guess, and is walked again if the block
 before it turns out to end elsewhere. Sums forget their start as soon as they touch zero, so the second
-walk nearly always ends where the first did. The result is exact however many walks it takes.
+walk nearly always ends where the first did. Only equal readings never forget, and those are bridged by
+arithmetic. The result is exact however many walks it takes.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import replace
-from functools import partial
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +18,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigmaloom.analysis.charts import series_with_baseline
-from sigmaloom.operators.arrow import map_groups, schema_with_fields, with_fields
+from sigmaloom.operators.arrow import map_groups, schema_with_fields, with_arrays, with_fields
 from sigmaloom.operators.series import Series
 from sigmaloom.operators.skew import join_bounded
 from sigmaloom.session import checkpoint
 from sigmaloom.settings import PRODUCT_CHART, TOLERANCE, Chart
 
-# Both sums, and for how many readings each has been above zero.
-_STATE = ("high", "low", "high_run", "low_run")
-_MARK = pa.struct(
-    {
-        "side": pa.string(),
-        "high": pa.float64(),
-        "low": pa.float64(),
-        "high_run": pa.int64(),
-        "low_run": pa.int64(),
-    }
-)
+_SUMS = pa.struct({"high": pa.float64(), "low": pa.float64(), "high_run": pa.int64(), "low_run": pa.int64()})
+_MARK = pa.struct({"side": pa.string(), "sums": _SUMS, "entry": _SUMS})
+_GUESS = pa.struct({"guess": _SUMS})
+
+
+class _Sums(NamedTuple):
+    """Both sums, and for how many readings each has been above zero."""
+
+    high: float = 0.0
+    low: float = 0.0
+    high_run: int = 0
+    low_run: int = 0
+
+
+@dataclass(frozen=True)
+class _Rule:
+    slack: float
+    threshold: float
+
+    def walk(self, entry: _Sums, scores: Iterable[float]) -> Iterator[tuple[int, str | None, _Sums]]:
+        """The place, side and sums of each signal, and of the last score if that gives none."""
+        (high, low, high_run, low_run), limit = entry, self.threshold + TOLERANCE
+        for place, z in enumerate(scores):
+            high, low = max(0.0, high + z - self.slack), max(0.0, low - z - self.slack)
+            high_run = high_run + 1 if high >= TOLERANCE else 0
+            low_run = low_run + 1 if low >= TOLERANCE else 0
+            if side := "high" if high > limit else "low" if low > limit else None:
+                yield place, side, _Sums(high, low, high_run, low_run)
+                high, low, high_run, low_run = _Sums()
+        if not side:
+            yield place, None, _Sums(high, low, high_run, low_run)
+
+    def after_equal_scores(self, sums: _Sums, z: float, count: int) -> _Sums:
+        """Where `count` scores of `z` lead. Every restart takes equally long to the next, so those are skipped."""
+        while count:
+            place, side, reached = next(self.walk(sums, repeat(z, count)))
+            count = count % (place + 1) if sums == _Sums() else count - (place + 1)
+            sums = _Sums() if side else reached
+        return sums
 
 
 def cusum(
@@ -47,80 +76,72 @@ def cusum(
 
     `slack` and `threshold` are in baseline standard deviations.
     """
+    rule = _Rule(slack, threshold)
     series = series_with_baseline(readings, limits, chart).with_columns(
         {"z": (F.col(chart.value) - F.col("mean")) / F.col("std_dev")}
     )
-    walk = partial(_walk_groups, order=chart.order, slack=slack, threshold=threshold)
-    marks = walk(series.whole, series.keys)
+    marks = _walk_groups(series.whole, series.keys, chart.order, rule)
     if series.split is not None:
-        marks = marks.unionByName(_walk_blocks(series, walk))
+        marks = marks.unionByName(_walk_blocks(series, rule).select(*marks.columns))
     is_high = F.col("side") == "high"
     return marks.where(F.col("side").isNotNull()).select(
         *chart.tiebreak,
         *chart.keys,
         chart.time,
         "side",
-        F.when(is_high, F.col("high")).otherwise(F.col("low")).alias("cusum"),
-        F.when(is_high, F.col("high_run")).otherwise(F.col("low_run")).alias("run_length"),
+        F.when(is_high, F.col("sums.high")).otherwise(F.col("sums.low")).alias("cusum"),
+        F.when(is_high, F.col("sums.high_run")).otherwise(F.col("sums.low_run")).alias("run_length"),
     )
 
 
-def _walk_blocks(series: Series, walk: partial[DataFrame]) -> DataFrame:
-    """Walk the hot series until every block has started from the state that the one before it ends in."""
-    rows, block_name = series.split.withColumn("_block", series.block()), [*series.keys, "_block"]
-    after_mark = [F.when(F.col("side").isNull(), F.col(name)).otherwise(0).alias(name) for name in _STATE]
+def _walk_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: _Rule) -> DataFrame:
+    """Each group's signals and its last row, with the `sums` there before any restart.
 
-    def handovers(marks: DataFrame) -> DataFrame:
-        block_ends = marks.where(series.block(1) > F.col("_block"))
-        return block_ends.select(*series.keys, series.block(1).alias("_block"), F.struct(*after_mark).alias("entry"))
-
-    marks = checkpoint(walk(series.blocks(), series.block_keys))
-    corrections = handovers(marks)
-    while not corrections.isEmpty():
-        misled = replace(series, split=join_bounded(rows, corrections, block_name))
-        redone = walk(misled.blocks(), series.block_keys)
-        revised = checkpoint(join_bounded(marks, corrections, block_name, "left_anti").unionByName(redone))
-        marks, corrections = revised, checkpoint(handovers(revised).subtract(handovers(marks)))
-    return marks.drop("_block", "_task")
-
-
-def _walk_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slack: float, threshold: float
-) -> DataFrame:
-    """Each group's signals and its last row, with the sums as they stand there before any restart.
-
-    A group starts from zero, or from its `entry` if the rows have that column.
+    A group starts from its `entry`, or from zero if the rows have no such column.
     """
     carried, has_entry = [*keys, *order, "row_num"], "entry" in rows.columns
 
     def walk(groups: pa.Table, starts: np.ndarray) -> pa.Table:
         scores, marks = groups["z"].to_numpy().tolist(), {}
         for start, end in pairwise([*starts.tolist(), len(scores)]):
-            entry = groups["entry"][start].as_py() if has_entry else {}
-            marks |= _walk(enumerate(scores[start:end], start), slack, threshold, **entry)
+            entry = _Sums(**groups["entry"][start].as_py()) if has_entry else _Sums()
+            marks |= {start + place: (side, sums, entry) for place, side, sums in rule.walk(entry, scores[start:end])}
         return with_fields(groups.select(carried).take(list(marks)), list(marks.values()), _MARK)
 
     needed = rows.select(*carried, "z", *(["entry"] if has_entry else []))
     return map_groups(needed, keys, order, walk, schema_with_fields(rows.select(*carried), _MARK))
 
 
-def _walk(
-    scores: Iterable[tuple[int, float]],
-    slack: float,
-    threshold: float,
-    high: float = 0.0,
-    low: float = 0.0,
-    high_run: int = 0,
-    low_run: int = 0,
-) -> dict[int, tuple]:
-    """The `_MARK` at each place that signals and at the last, from one or more places with their score."""
-    marks, limit = {}, threshold + TOLERANCE
-    for place, z in scores:
-        high, low = max(0.0, high + z - slack), max(0.0, low - z - slack)
-        high_run = high_run + 1 if high >= TOLERANCE else 0
-        low_run = low_run + 1 if low >= TOLERANCE else 0
-        if high > limit or low > limit:
-            marks[place] = ("high" if high > limit else "low", high, low, high_run, low_run)
-            high, low, high_run, low_run = 0.0, 0.0, 0, 0
-    marks.setdefault(place, (None, high, low, high_run, low_run))
+def _walk_blocks(series: Series, rule: _Rule) -> DataFrame:
+    """Walk the hot series until every block has started from the sums that the one before it ends with."""
+    rows, block_name = series.split.withColumn("_block", series.block()), [*series.keys, "_block"]
+    is_stuck = (F.min("z") == F.max("z")) & (F.abs(F.min("z")) > rule.slack)
+    blocks = checkpoint(
+        rows.groupBy(*block_name).agg(F.count("*").alias("size"), F.when(is_stuck, F.min("z")).alias("stuck_at"))
+    )
+    marks = checkpoint(_walk_groups(series.blocks(), series.block_keys, series.order, rule))
+    while not (corrections := checkpoint(_corrected_entries(marks, blocks, series.keys, rule))).isEmpty():
+        misled = replace(series, split=join_bounded(rows, corrections, block_name))
+        redone = _walk_groups(misled.blocks(), series.block_keys, series.order, rule)
+        marks = checkpoint(join_bounded(marks, corrections, block_name, "left_anti").unionByName(redone))
     return marks
+
+
+def _corrected_entries(marks: DataFrame, blocks: DataFrame, keys: Sequence[str], rule: _Rule) -> DataFrame:
+    """A better `entry` for each block that started wrong, from handing the sums on over one row per block."""
+    block_name = [*keys, "_block"]
+
+    def hand_on(ends: pa.Table, _starts: np.ndarray) -> pa.Table:
+        guesses, sums = [], _Sums()
+        for end in ends.to_pylist():
+            guesses.append(sums if end["_block"] else _Sums())
+            if end["stuck_at"] is not None:
+                sums = rule.after_equal_scores(guesses[-1], end["stuck_at"], end["size"])
+            else:
+                sums = _Sums() if end["side"] else _Sums(**end["sums"])
+        return with_arrays(ends.select([*block_name, "entry"]), [guesses], _GUESS)
+
+    last_marks = marks.groupBy(*block_name).agg(*(F.max_by(name, "row_num").alias(name) for name in _MARK.names))
+    schema = schema_with_fields(last_marks.select(*block_name, "entry"), _GUESS)
+    guessed = map_groups(join_bounded(last_marks, blocks, block_name), keys, ["_block"], hand_on, schema)
+    return guessed.where(F.col("guess") != F.col("entry")).select(*block_name, F.col("guess").alias("entry"))

@@ -14,6 +14,7 @@ from sigmaloom.analysis.cusum import cusum
 from sigmaloom.analysis.production import machine_gains
 from sigmaloom.analysis.segments import steady_segments
 from sigmaloom.analysis.trimming import in_control_limits
+from sigmaloom.operators.series import Series
 from sigmaloom.plans.inputs import readings_and_limits
 from tests.support import assert_same_rows, frame, limits_row, reading, readings_of, tuples
 
@@ -72,6 +73,15 @@ def test_cusum_matches_a_plain_loop(spark, either_path, values):
     assert_same_rows(signals, plain_cusum(values))
 
 
+def test_cusum_crosses_many_blocks_of_equal_readings_in_a_few_walks(spark, splitting, monkeypatch):
+    values, walks = [*noisy((50, 150)), *[50.9] * 3000, *[49.6] * 3000, *noisy((50, 150))], []
+    lay_out = Series.blocks
+    monkeypatch.setattr(Series, "blocks", lambda series: walks.append(series) or lay_out(series))
+    signals = tuples(cusum(*with_baseline(spark, values)), "seq_no", "side", "cusum", "run_length")
+    assert_same_rows(signals, plain_cusum(values))
+    assert walks[0].hot.block_count == 32 and len(walks) <= 4
+
+
 def plain_segments(values, first=1):
     size = len(values)
     scores = {
