@@ -181,6 +181,7 @@ def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 def build_parser() -> ArgumentParser:
     """A parser whose result has the chosen function as `job`."""
     parser = ArgumentParser(prog="sigmaloom", description="Statistical process control jobs.")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
     def batch(name: str, job: Callable, *folders: str) -> ArgumentParser:
@@ -258,5 +259,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("sigmaloom").setLevel(logging.INFO)
-    if query := args.job(build_session(), args):
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in args.conf))
+    if query := args.job(spark, args):
         query.awaitTermination()

@@ -12,6 +12,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # A job opens no web port unless it is asked to.
+    "spark.ui.enabled": "false",
     # Long-running jobs would otherwise keep every checkpoint they ever took.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression slows down each micro-batch.
