@@ -18,7 +18,7 @@ from sigmaloom.operators.arrow import group_numbers, map_groups, schema_with_fie
 from sigmaloom.operators.detection import number_readings
 from sigmaloom.operators.prepare import where_present
 from sigmaloom.operators.series import Series, running_sum
-from sigmaloom.operators.skew import join_bounded
+from sigmaloom.operators.skew import join_bounded, lookup
 from sigmaloom.session import checkpoint
 from sigmaloom.settings import MACHINE_CHART, PRODUCT_CHART, TOLERANCE
 
@@ -46,9 +46,9 @@ DEFAULT_CUT_RULE = CutRule()
 
 def steady_segments(readings: DataFrame, limits: DataFrame, rule: CutRule = DEFAULT_CUT_RULE) -> DataFrame:
     """The stretches of steady thickness of each day, product and machine, numbered in `segment_no`."""
-    series = number_readings(where_present(readings, "machine_id", "thickness"), MACHINE_CHART).lookup(
-        published_baselines(limits), on=PRODUCT_CHART.series_keys
-    )
+    measured = where_present(readings, "machine_id", "thickness")
+    with_baseline = lookup(measured, published_baselines(limits), PRODUCT_CHART.series_keys)
+    series = number_readings(with_baseline, MACHINE_CHART, keep=["mean", "std_dev"])
     segments = _segment_groups(series.whole, _KEYS, rule)
     if series.split is not None:
         pieces = checkpoint(_segment_hot(series, rule).withColumnRenamed("row_num", "first_row"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sigmaloom.analysis.production import MACHINE_PRODUCT, thickness_by_position, typical_thickness
 from sigmaloom.operators.medians import exact_medians
 from sigmaloom.operators.prepare import where_present
+from sigmaloom.operators.skew import lookup
 from sigmaloom.session import checkpoint
 
 THIRDS = ("left_percent", "middle_percent", "right_percent")
@@ -25,15 +26,12 @@ def machine_shapes(readings: DataFrame) -> DataFrame:
     )
     left, middle, right = THIRDS
     tripled, width = 3 * (position - F.col("edge")), F.col("width")
-    percents = checkpoint(
-        frequencies.join(typical_thickness(frequencies), MACHINE_PRODUCT)
-        .join(webs, "machine_id")
-        .select(
-            "machine_id",
-            F.when(tripled < width, left).when(tripled > 2 * width, right).otherwise(middle).alias("third"),
-            (100 * F.col("thickness") / F.col("typical")).alias("percent"),
-            "frequency",
-        )
+    yardsticks = checkpoint(typical_thickness(frequencies).join(webs, "machine_id"))
+    percents = lookup(frequencies, yardsticks, MACHINE_PRODUCT).select(
+        "machine_id",
+        F.when(tripled < width, left).when(tripled > 2 * width, right).otherwise(middle).alias("third"),
+        (100 * F.col("thickness") / F.col("typical")).alias("percent"),
+        "frequency",
     )
     medians = exact_medians(percents, ["machine_id", "third"], "percent")
     by_third = (F.max(F.when(F.col("third") == name, F.col("median"))).alias(name) for name in THIRDS)

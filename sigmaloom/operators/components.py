@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sigmaloom.operators.skew import lookup
 from sigmaloom.session import checkpoint
 
 
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     resolved = levels.pop()
     for level in reversed(levels):
-        merged = level.join(resolved.toDF("component", "merged_into"), "component", "left")
+        merged = lookup(level, checkpoint(resolved.toDF("component", "merged_into")), ["component"], "left")
         resolved = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
     return resolved
 

@@ -107,9 +107,9 @@ class Series:
         """Add columns that depend on their own row only."""
         return self._derive(self.whole.withColumns(columns), lambda: self.split.withColumns(columns))
 
-    def lookup(self, table: DataFrame, on: Sequence[str] | None = None, how: str = "inner") -> Self:
-        """Join a table on the series keys, or some of them, without gathering a hot series in one task."""
-        on = list(on or self.keys)
+    def lookup(self, table: DataFrame, how: str = "inner") -> Self:
+        """Join a table on the series keys. Ordinary series are not shuffled again, and hot ones not gathered."""
+        on = list(self.keys)
         if self.split is not None:
             table = checkpoint(table)
         return self._derive(self.whole.join(table, on, how), lambda: self.hot.join(self.split, table, on, how))

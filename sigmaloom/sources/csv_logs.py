@@ -17,7 +17,9 @@ from pyspark.sql.streaming import DataStreamReader
 from sigmaloom.functions.csv_text import named_field, null_if_missing, split_fields
 from sigmaloom.functions.numbers import parse_decimal
 from sigmaloom.functions.reuse import with_columns_once
+from sigmaloom.operators.skew import lookup
 from sigmaloom.schemas import DECIMAL_COLUMNS, WHOLE_COLUMNS, WIRE_NAMES
+from sigmaloom.session import checkpoint
 from sigmaloom.sources.measurements import measurement_columns
 from sigmaloom.sources.tables import file_stream
 
@@ -63,14 +65,17 @@ def lines_from_text(text: DataFrame) -> DataFrame:
 
     lines = text.where(F.col("block_start").isNotNull()).withColumn("line", _cleaned(F.col("csv_text")))
     lines = lines.where(_has_content(F.col("line")))
-    headers = (
+    headers = checkpoint(
         lines.where(F.col("block_start") == 0)
         .withColumn("place", F.monotonically_increasing_id())
         .groupBy("file_path")
         .agg(F.min_by("line", "place").alias("header"))
         .select("file_path", *origin, split_fields(F.col("header")).alias("names"))
     )
-    return ordinary.union(_split(lines.join(headers, "file_path").select("folder", "file_name", "names", "line")))
+    if headers.isEmpty():
+        return ordinary
+    headed = lookup(lines.select("file_path", "line"), headers, ["file_path"]).drop("file_path")
+    return ordinary.unionByName(_split(headed))
 
 
 def lines_from_files(files: DataFrame) -> DataFrame:

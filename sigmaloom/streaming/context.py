@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigmaloom.functions.times import HOUR_SECONDS, day_key, seconds, slot_number
 from sigmaloom.operators.prepare import prepare_readings, where_present
+from sigmaloom.operators.skew import lookup
 from sigmaloom.session import cached, checkpoint
 from sigmaloom.sources.envelopes import decode_alerts, envelope_records
 from sigmaloom.sources.tables import BatchTable, append_batch, read_partitions
@@ -110,7 +111,7 @@ def with_context(alerts: DataFrame, readings: DataFrame) -> DataFrame:
             F.max("most").alias("max_thickness"),
         )
     )
-    joined = alerts.join(contexts, _TARGET, "left").fillna(0, ["reading_count", "machine_count"])
+    joined = lookup(alerts, checkpoint(contexts), _TARGET, "left").fillna(0, ["reading_count", "machine_count"])
     return joined.select(*alerts.columns, *contexts.drop(*_TARGET).columns)
 
 

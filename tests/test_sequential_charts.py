@@ -130,6 +130,27 @@ def test_trimming_matches_a_plain_loop(spark, either_path, max_trims):
     )
 
 
+def test_series_that_share_a_task_do_not_affect_each_other(spark, either_path):
+    generator = random.Random(9)
+    levels = [(50, 12), (51, 20), (49, 7), (50.3, 30), (50, 1), (999.99, 1)]
+    series = {f"P{n}": noisy(*generator.choices(levels, k=n % 4 + 1), seed=n) for n in range(60)}
+    series |= {f"hot-{n}": noisy((50, 400), (50.6, 300), (49.5, 300), seed=n) for n in range(2)}
+    rows = [row for name, values in series.items() for row in readings_of(values, product_id=name)]
+    readings = prepare_readings(frame(spark, rows + UNUSABLE))
+    limits = frame(spark, [limits_row(product_id=name) for name in series], schemas.LIMITS)
+
+    def for_all(plain):
+        return [(name, *row) for name, values in series.items() for row in plain(values)]
+
+    signals = tuples(cusum(readings, limits), "product_id", "seq_no", "side", "cusum", "run_length")
+    assert_same_rows(signals, for_all(plain_cusum))
+    segments = tuples(steady_segments(readings, limits), "product_id", "first_seq_no", "value_count", "mean_thickness")
+    assert_same_rows(segments, for_all(plain_segments))
+    trimmed = in_control_limits(readings).where("date_key = '2024-03-02'")
+    counts = tuples(trimmed, "product_id", "rounds", "dropped_count", "kept_count")
+    assert_same_rows(counts, for_all(lambda values: [plain_trim(values, 20)[2:]]))
+
+
 def test_machine_gains_match_a_plain_loop(spark):
     generator = random.Random(2)
     made = [(f"M{generator.randrange(4)}", f"P{generator.randrange(6)}", generator.uniform(20, 90)) for _ in range(30)]
