@@ -1 +1 @@
-"""Column expressions. All of them are built from Spark functions and run in the JVM."""
+"""Column expressions and ways to add them. All are built from Spark functions and run in the JVM."""
