@@ -1,7 +1,9 @@
 """Connected components of a graph given as a table of edges."""
 
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,9 @@ from pyspark.sql import functions as F
 from sigmaloom.operators.skew import lookup
 from sigmaloom.session import checkpoint
 
+# A task contracts no more edges than this in memory.
+_EDGES_AT_ONCE = 2_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every `node` of the edges (`source`, `target`), both bigint, to the least node of its `component`.
@@ -22,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ordered = edges.select(
             F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target")
         )
-        # A node has one root per range at most, which bounds this window.
+        # A node has one root per run of edges at most, which bounds this window.
         level = checkpoint(
             ordered.distinct()
             .repartitionByRange("source", "target")
@@ -42,19 +47,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over one partition: each of its nodes with the least node that it reaches there."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist(), strict=True):
-            low, high = sorted((root(source), root(target)))
-            parents[high] = low
-    nodes = list(parents)
-    if nodes:
-        yield pa.record_batch({"node": nodes, "root": [root(node) for node in nodes]})
+    """Each node of a run of edges with the least node that it reaches there. A partition may be several runs."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if held and (batch is None or sum(map(len, held)) >= _EDGES_AT_ONCE):
+            edges, held = pa.Table.from_batches(held), []
+            nodes, ends = np.unique(np.stack([edges["source"], edges["target"]]), return_inverse=True)
+            yield pa.record_batch({"node": nodes, "root": nodes[_least_reachable(len(nodes), *ends)]})
+        if batch is not None:
+            held.append(batch)
+
+
+def _least_reachable(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Hook every root under its least neighbouring root and flatten the trees, until no edge joins two of them."""
+    roots = np.arange(size)
+    while (apart := roots[sources] != roots[targets]).any():
+        sources, targets = roots[sources[apart]], roots[targets[apart]]
+        np.minimum.at(roots, np.maximum(sources, targets), np.minimum(sources, targets))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+    return roots
