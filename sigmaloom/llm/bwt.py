@@ -14,7 +14,8 @@ from sigmaloom.llm.ragged import Ragged
 
 # Two ranks and a position are sorted as one 64-bit number.
 _POSITION_BITS = 21
-MAX_SHARD_SYMBOLS = 2**_POSITION_BITS - 1
+_FIRST_SYMBOLS = 5
+MAX_SHARD_SYMBOLS = 2**_POSITION_BITS - _FIRST_SYMBOLS
 
 
 @dataclass(frozen=True)
@@ -140,21 +141,22 @@ def _walk_back(symbols: np.ndarray, longer: np.ndarray, ends: np.ndarray) -> tup
 
 
 def _suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Sort the suffixes by five symbols, then double the compared length for those that are still tied."""
+    """Sort the suffixes by their first symbols, then double the compared length for those that are still tied."""
     size = len(symbols)
     if size > MAX_SHARD_SYMBOLS:
         raise ValueError(f"A shard holds at most {MAX_SHARD_SYMBOLS} symbols, not {size}")
-    suffixes, ranks = np.arange(size), np.zeros(size + 1, np.int64)
-    places, tied, compared = np.arange(size), np.arange(size), 5
-    keys = (eight_bytes_at(symbols)[:-1].byteswap() >> 24).view(np.int64)
+    # The lowest ranks lie past the end, where they put the shorter of two suffixes first.
+    suffixes, ranks = np.arange(size), np.arange(size + _FIRST_SYMBOLS - 1, -1, -1)
+    places, tied, compared = np.arange(size), np.arange(size), _FIRST_SYMBOLS
+    keys = (eight_bytes_at(symbols)[:-1].byteswap() >> 8 * (8 - _FIRST_SYMBOLS)).view(np.int64)
     while len(tied):
         ordered = np.sort(keys << _POSITION_BITS | tied)
         opens = _changes(ordered >> _POSITION_BITS)
-        suffixes[places] = tied = ordered & MAX_SHARD_SYMBOLS
-        ranks[tied] = np.maximum.accumulate(places * opens) + 1
+        suffixes[places] = tied = ordered & (2**_POSITION_BITS - 1)
+        ranks[tied] = np.maximum.accumulate(places * opens) + _FIRST_SYMBOLS
         still = np.flatnonzero(~(opens & np.append(opens[1:], True)))
         places, tied = places[still], tied[still]
-        keys = ranks[tied] << _POSITION_BITS | ranks[np.minimum(tied + compared, size)]
+        keys = ranks[tied] << _POSITION_BITS | ranks.take(tied + compared, mode="clip")
         compared *= 2
     return suffixes
 

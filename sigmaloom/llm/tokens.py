@@ -16,11 +16,11 @@ TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 _MEMORY_BYTES = 48 * 2**20
 
 # Unicode non-characters, which keep apart the words that are encoded in one call.
-_SEPARATOR = "﷐﷑"
+_SEPARATOR = "\ufdd0\ufdd1"
 _WORDS_PER_CALL = 64
 
 # Made up to show whether a tokenizer treats a word alike wherever it stands.
-_PROBE = "It's 12.5 km, isn't it?\nNo:  two\n\n spaces   \tand ÉTÉ é (ΟΔΟΣ) 日本 語 x\r\n!\n- end. "
+_PROBE = "It's 12.5 km, isn't it?\nNo:  two\n\n spaces \u00a0 \tand ÉTÉ e\u0301 (ΟΔΟΣ) 日本 語 x\r\n!\n- end. "
 
 
 def read_definition(name: str, folder: str | None = None) -> str:
