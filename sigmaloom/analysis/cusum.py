@@ -1,16 +1,17 @@
 """Two-sided cumulative sums that restart after each signal.
 
-The restart makes the sums depend on every earlier reading, so each series is walked in order. A hot
-series is walked in blocks, all at once: each block starts from a guess, and is walked again if the block
-before it turns out to end elsewhere. Sums forget their start as soon as they touch zero, so the second
-walk nearly always ends where the first did. Only equal readings never forget, and those are bridged by
-arithmetic. The result is exact however many walks it takes.
+The restart makes the sums depend on every earlier reading, yet no reading is visited on its own. A sum is the
+rise of a running total above its lowest point since the last restart. So the totals tell, for all places at once,
+where the next signal would come after a restart there, and following those links from the start gives the signals.
+
+A hot series takes two passes over its blocks, whatever its values. The first describes how each block would end
+for any sums it might start with. One row per block then carries the true sums along, and the second pass starts
+every block from them.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise, repeat
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,45 +25,29 @@ from sigmaloom.operators.skew import join_bounded
 from sigmaloom.session import checkpoint
 from sigmaloom.settings import PRODUCT_CHART, TOLERANCE, Chart
 
-_SUMS = pa.struct({"high": pa.float64(), "low": pa.float64(), "high_run": pa.int64(), "low_run": pa.int64()})
-_MARK = pa.struct({"side": pa.string(), "sums": _SUMS, "entry": _SUMS})
-_GUESS = pa.struct({"guess": _SUMS})
-
+_SIDES = np.array(["high", "low"])
+_SIGNAL = pa.struct({"side": pa.string(), "cusum": pa.float64(), "run_length": pa.int64()})
 
-class _Sums(NamedTuple):
-    """Both sums, and for how many readings each has been above zero."""
+# A state is four numbers: the high and the low sum, and for how many readings each has been above zero.
+_NUMBERS = pa.list_(pa.float64())
+_ENTRY = pa.struct({"entry": _NUMBERS})
 
-    high: float = 0.0
-    low: float = 0.0
-    high_run: int = 0
-    low_run: int = 0
+# How a block ends. It has `size` readings and ends in the state `plain` from zero, with or without `signals`. For
+# each side, it `gains` so much in all and `dips` so low on the way. Each of the `peaks`, where a side's total is
+# higher than ever, is a side, a place, that height, and the final state if a signal comes there.
+_OUTCOME = pa.struct(
+    {"size": pa.int64(), "signals": pa.bool_(), **dict.fromkeys(("plain", "gains", "dips", "peaks"), _NUMBERS)}
+)
 
 
 @dataclass(frozen=True)
 class _Rule:
     slack: float
-    threshold: float
-
-    def walk(self, entry: _Sums, scores: Iterable[float]) -> Iterator[tuple[int, str | None, _Sums]]:
-        """The place, side and sums of each signal, and of the last score if that gives none."""
-        (high, low, high_run, low_run), limit = entry, self.threshold + TOLERANCE
-        for place, z in enumerate(scores):
-            high, low = max(0.0, high + z - self.slack), max(0.0, low - z - self.slack)
-            high_run = high_run + 1 if high >= TOLERANCE else 0
-            low_run = low_run + 1 if low >= TOLERANCE else 0
-            if side := "high" if high > limit else "low" if low > limit else None:
-                yield place, side, _Sums(high, low, high_run, low_run)
-                high, low, high_run, low_run = _Sums()
-        if not side:
-            yield place, None, _Sums(high, low, high_run, low_run)
-
-    def after_equal_scores(self, sums: _Sums, z: float, count: int) -> _Sums:
-        """Where `count` scores of `z` lead. Every restart takes equally long to the next, so those are skipped."""
-        while count:
-            place, side, reached = next(self.walk(sums, repeat(z, count)))
-            count = count % (place + 1) if sums == _Sums() else count - (place + 1)
-            sums = _Sums() if side else reached
-        return sums
+    limit: float
+
+    def steps(self, scores: np.ndarray) -> np.ndarray:
+        """What each reading adds to the high and to the low sum."""
+        return np.stack([scores, -scores]) - self.slack
 
 
 def cusum(
@@ -76,72 +61,150 @@ def cusum(
 
     `slack` and `threshold` are in baseline standard deviations.
     """
-    rule = _Rule(slack, threshold)
+    rule = _Rule(slack, threshold + TOLERANCE)
     series = series_with_baseline(readings, limits, chart).with_columns(
         {"z": (F.col(chart.value) - F.col("mean")) / F.col("std_dev")}
     )
-    marks = _walk_groups(series.whole, series.keys, chart.order, rule)
-    if series.split is not None:
-        marks = marks.unionByName(_walk_blocks(series, rule).select(*marks.columns))
-    is_high = F.col("side") == "high"
-    return marks.where(F.col("side").isNotNull()).select(
-        *chart.tiebreak,
-        *chart.keys,
-        chart.time,
-        "side",
-        F.when(is_high, F.col("sums.high")).otherwise(F.col("sums.low")).alias("cusum"),
-        F.when(is_high, F.col("sums.high_run")).otherwise(F.col("sums.low_run")).alias("run_length"),
-    )
+    columns = [*chart.tiebreak, *chart.keys, chart.time, *_SIGNAL.names]
+    signals = _signals(series.whole, series.keys, chart.order, rule).select(*columns)
+    if series.split is None:
+        return signals
+    block_name = [*series.keys, "_block"]
+    entered = join_bounded(series.split.withColumn("_block", series.block()), _entries(series, rule), block_name)
+    blocks = replace(series, split=entered).blocks()
+    return signals.union(_signals(blocks, series.block_keys, chart.order, rule).select(*columns))
 
 
-def _walk_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: _Rule) -> DataFrame:
-    """Each group's signals and its last row, with the `sums` there before any restart.
+class _Totals:
+    """The running totals of both sides at places 0 to n, in whole `unit`s, so that their differences are exact.
 
-    A group starts from its `entry`, or from zero if the rows have no such column.
+    Attributes:
+        following: For each place, the next signal after a restart there, or the place itself if none comes.
     """
-    carried, has_entry = [*keys, *order, "row_num"], "entry" in rows.columns
 
-    def walk(groups: pa.Table, starts: np.ndarray) -> pa.Table:
-        scores, marks = groups["z"].to_numpy().tolist(), {}
-        for start, end in pairwise([*starts.tolist(), len(scores)]):
-            entry = _Sums(**groups["entry"][start].as_py()) if has_entry else _Sums()
-            marks |= {start + place: (side, sums, entry) for place, side, sums in rule.walk(entry, scores[start:end])}
-        return with_fields(groups.select(carried).take(list(marks)), list(marks.values()), _MARK)
+    def __init__(self, steps: np.ndarray, limit: float) -> None:
+        places = np.arange(steps.shape[1] + 1)
+        # A step of twice the limit signals, or empties its sum, just as any larger one does.
+        self.unit = 2.0 ** math.ceil(math.log2(2 * limit * len(places)) - 61)
+        whole_steps = np.rint(steps.clip(-2 * limit, 2 * limit) / self.unit).astype(np.int64)
+        self.sides = np.pad(whole_steps.cumsum(axis=1), [(0, 0), (1, 0)])
+
+        # A place signals after any restart up to the last place that lies more than the limit below it.
+        bar, latest_restart = int(limit / self.unit), np.full(len(places), -1)
+        for totals in self.sides:
+            ends = np.flatnonzero(totals - np.minimum.accumulate(totals) > bar)
+            latest_restart[ends] = np.maximum(latest_restart[ends], _last_below(totals, ends, totals[ends] - bar))
+        signals = np.searchsorted(np.maximum.accumulate(latest_restart), places)
+        self.following = np.where(signals < len(places), signals, places)
+
+    def restarts(self) -> np.ndarray:
+        """Place 0 and the signals that follow from it, in leaps that double."""
+        reached, leap = np.zeros(1, np.int64), self.following
+        while self.following[reached[-1]] != reached[-1]:
+            reached, leap = np.concatenate([reached, leap[reached]]), leap[leap]
+        return np.unique(reached)
+
+    def final_states(self, restarts: np.ndarray) -> np.ndarray:
+        """One row for each restart: the state at the last place."""
+        leap, sums, runs = self.following, [], []
+        while not np.array_equal(leap[restarts], restarts):
+            restarts, leap = leap[restarts], leap[leap]
+        for totals in self.sides:
+            lows = np.minimum.accumulate(totals[::-1])[::-1][restarts]
+            sums.append((totals[-1] - lows) * self.unit)
+            runs.append(self.run_lengths(totals, np.full(len(lows), len(totals) - 1), lows))
+        return np.column_stack([*sums, *runs])
+
+    def run_lengths(self, totals: np.ndarray, places: np.ndarray, lows: np.ndarray) -> np.ndarray:
+        """How many readings ago a side's total was last at its low."""
+        return places - _last_below(totals, places + 1, lows + math.ceil(TOLERANCE / self.unit))
+
+
+def _last_below(values: np.ndarray, ends: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """For each end, the last place before it whose value is below its level. There must be one.
+
+    The search leaps back over aligned stretches that hold nothing so low: ever longer ones, then ever shorter ones.
+    """
+    minima, ends = [values], ends.copy()
+    while len(minima[-1]) > 1:
+        minima.append(np.minimum.reduceat(minima[-1], np.arange(0, len(minima[-1]), 2)))
+    for height, lows in enumerate(minima):
+        ends -= ((ends & -ends == 2**height) & (lows[(ends >> height) - 1] >= levels)) * 2**height
+    for height, lows in reversed(list(enumerate(minima))):
+        ends -= ((ends & -ends >= 2**height) & (lows[(ends >> height) - 1] >= levels)) * 2**height
+    return ends - 1
+
+
+def _signals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: _Rule) -> DataFrame:
+    """The signals of groups that each start from their `entry`, or from zero if the rows have no such column."""
+    carried, has_entry = [*keys, *order], "entry" in rows.columns
+
+    def find(groups: pa.Table, starts: np.ndarray) -> pa.Table:
+        entries = np.stack(groups["entry"].take(starts).to_numpy()) if has_entry else np.zeros((len(starts), 4))
+        # Two steps go before each group: one that forces a restart, and one that brings in the entry.
+        openings = np.stack([np.full((2, len(starts)), np.inf), entries[:, :2].T], axis=2).reshape(2, -1)
+        steps = np.insert(rule.steps(groups["z"].to_numpy()), np.repeat(starts, 2), openings, axis=1)
+        forced = starts + 2 * np.arange(len(starts)) + 1
+        walk = _Totals(steps, rule.limit)
+        restarts = walk.restarts()
+        real = np.flatnonzero(~np.isin(restarts[1:], forced))
+        places = restarts[real + 1]
+        group = np.searchsorted(forced, places) - 1
+
+        sums, runs = np.zeros((2, 2, len(places)))
+        for side, totals in enumerate(walk.sides):
+            lows = np.minimum.reduceat(totals, restarts)[real]
+            sums[side] = (totals[places - 1] - lows) * walk.unit + steps[side, places - 1]
+            runs[side] = walk.run_lengths(totals, places, lows)
+            runs[side] += (places - runs[side] == forced[group]) * (entries[group, 2 + side] - 1)
+        sides = sums.argmax(axis=0)
+        described = [_SIDES[sides], sums.max(axis=0), np.choose(sides, runs).astype(np.int64)]
+        return with_arrays(groups.select(carried).take(places - 2 * group - 3), described, _SIGNAL)
 
     needed = rows.select(*carried, "z", *(["entry"] if has_entry else []))
-    return map_groups(needed, keys, order, walk, schema_with_fields(rows.select(*carried), _MARK))
-
-
-def _walk_blocks(series: Series, rule: _Rule) -> DataFrame:
-    """Walk the hot series until every block has started from the sums that the one before it ends with."""
-    rows, block_name = series.split.withColumn("_block", series.block()), [*series.keys, "_block"]
-    is_stuck = (F.min("z") == F.max("z")) & (F.abs(F.min("z")) > rule.slack)
-    blocks = checkpoint(
-        rows.groupBy(*block_name).agg(F.count("*").alias("size"), F.when(is_stuck, F.min("z")).alias("stuck_at"))
-    )
-    marks = checkpoint(_walk_groups(series.blocks(), series.block_keys, series.order, rule))
-    while not (corrections := checkpoint(_corrected_entries(marks, blocks, series.keys, rule))).isEmpty():
-        misled = replace(series, split=join_bounded(rows, corrections, block_name))
-        redone = _walk_groups(misled.blocks(), series.block_keys, series.order, rule)
-        marks = checkpoint(join_bounded(marks, corrections, block_name, "left_anti").unionByName(redone))
-    return marks
-
-
-def _corrected_entries(marks: DataFrame, blocks: DataFrame, keys: Sequence[str], rule: _Rule) -> DataFrame:
-    """A better `entry` for each block that started wrong, from handing the sums on over one row per block."""
-    block_name = [*keys, "_block"]
-
-    def hand_on(ends: pa.Table, _starts: np.ndarray) -> pa.Table:
-        guesses, sums = [], _Sums()
-        for end in ends.to_pylist():
-            guesses.append(sums if end["_block"] else _Sums())
-            if end["stuck_at"] is not None:
-                sums = rule.after_equal_scores(guesses[-1], end["stuck_at"], end["size"])
-            else:
-                sums = _Sums() if end["side"] else _Sums(**end["sums"])
-        return with_arrays(ends.select([*block_name, "entry"]), [guesses], _GUESS)
-
-    last_marks = marks.groupBy(*block_name).agg(*(F.max_by(name, "row_num").alias(name) for name in _MARK.names))
-    schema = schema_with_fields(last_marks.select(*block_name, "entry"), _GUESS)
-    guessed = map_groups(join_bounded(last_marks, blocks, block_name), keys, ["_block"], hand_on, schema)
-    return guessed.where(F.col("guess") != F.col("entry")).select(*block_name, F.col("guess").alias("entry"))
+    return map_groups(needed, keys, order, find, schema_with_fields(rows.select(*carried), _SIGNAL))
+
+
+def _entries(series: Series, rule: _Rule) -> DataFrame:
+    """The state in which each block of the hot series starts."""
+    block_name = [*series.keys, "_block"]
+
+    def describe(blocks: pa.Table, starts: np.ndarray) -> pa.Table:
+        outcomes = [_outcome(scores, rule) for scores in np.split(blocks["z"].to_numpy(), starts[1:])]
+        return with_fields(blocks.select(block_name).take(starts), outcomes, _OUTCOME)
+
+    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = np.zeros(4)
+        for batch in batches:
+            entries = []
+            for outcome in batch.to_pylist():
+                entries.append(state if outcome["_block"] else np.zeros(4))
+                state = _final_state(entries[-1], outcome, rule)
+            yield with_arrays(batch.select(block_name), [entries], _ENTRY)
+
+    blocks = series.blocks().select(*series.block_keys, "row_num", "z")
+    named = blocks.select(*block_name)
+    outcomes = map_groups(blocks, series.block_keys, ["row_num"], describe, schema_with_fields(named, _OUTCOME))
+    in_order = outcomes.repartition(*series.keys).sortWithinPartitions(*block_name)
+    return checkpoint(in_order.mapInArrow(carry, schema_with_fields(named, _ENTRY)))
+
+
+def _outcome(scores: np.ndarray, rule: _Rule) -> tuple:
+    """A block's `_OUTCOME`. Sums that it starts with can only bring its first signal forward, to a peak."""
+    walk, peaks = _Totals(rule.steps(scores), rule.limit), []
+    first_signal = int(walk.following[0])
+    for side, totals in enumerate(walk.sides[:, : first_signal or None]):
+        places = np.flatnonzero(np.diff(np.maximum.accumulate(totals))) + 1
+        found = [np.full(len(places), side), places, totals[places] * walk.unit, walk.final_states(places)]
+        peaks.append(np.column_stack(found).ravel())
+    gains, dips = walk.sides[:, -1] * walk.unit, walk.sides.min(axis=1) * walk.unit
+    return len(scores), first_signal > 0, walk.final_states(np.zeros(1, int))[0], gains, dips, np.concatenate(peaks)
+
+
+def _final_state(entry: np.ndarray, outcome: dict, rule: _Rule) -> np.ndarray:
+    peaks, plain = np.reshape(outcome["peaks"], (-1, 7)), np.array(outcome["plain"])
+    signalling = peaks[entry[peaks[:, 0].astype(int)] + peaks[:, 2] > rule.limit]
+    if len(signalling):
+        return signalling[signalling[:, 1].argmin(), 3:]
+    never_emptied = (entry[:2] + outcome["dips"] >= TOLERANCE) & (not outcome["signals"])
+    return np.where(np.tile(never_emptied, 2), entry + [*outcome["gains"], outcome["size"], outcome["size"]], plain)

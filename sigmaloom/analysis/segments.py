@@ -1,45 +1,34 @@
 """Finding where a machine's level changed, by cutting its series in two again and again.
 
-A series that fits a task is cut up there. A hot one is first cut by distributed passes, which apply the
-same rule to running totals, until its pieces fit a task or cannot be cut.
+A series that fits a task is cut up there. A hot one is first cut down by the same rule, in a few
+distributed passes, until its pieces fit a task or cannot be cut.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigmaloom.analysis.charts import published_baselines
+from sigmaloom.analysis.cuts import CutRule, cut_down
+from sigmaloom.functions.numbers import whole_quotient
 from sigmaloom.operators.arrow import group_numbers, map_groups, schema_with_fields, with_arrays
 from sigmaloom.operators.detection import number_readings
 from sigmaloom.operators.prepare import where_present
 from sigmaloom.operators.series import Series, running_sum
-from sigmaloom.operators.skew import join_bounded, lookup
+from sigmaloom.operators.skew import lookup
 from sigmaloom.session import checkpoint
-from sigmaloom.settings import MACHINE_CHART, PRODUCT_CHART, TOLERANCE
+from sigmaloom.settings import MACHINE_CHART, PRODUCT_CHART
 
 _KEYS = MACHINE_CHART.series_keys
 _PIECE = [*_KEYS, "piece"]
 _FIRST_READING = ["row_num", "seq_no", "event_time"]
 _SEGMENT = pa.struct({"segment_no": pa.int64(), "value_count": pa.int64(), "mean_thickness": pa.float64()})
 
-
-@dataclass(frozen=True)
-class CutRule:
-    """A cut is made where the two sides' means differ by the most standard errors, the earliest on a tie.
-
-    Attributes:
-        min_readings: Fewest readings on either side.
-        threshold: The score that the best cut must exceed.
-    """
-
-    min_readings: int = 5
-    threshold: float = 4.0
-
+# The running totals of a hot series are stored in rows of this many.
+_STRETCH_ROWS = 16_384
 
 DEFAULT_CUT_RULE = CutRule()
 
@@ -73,7 +62,7 @@ def _segment_groups(rows: DataFrame, keys: Sequence[str], rule: CutRule) -> Data
     def segment(groups: pa.Table, group_starts: np.ndarray) -> pa.Table:
         values, group = groups["thickness"].to_numpy(), group_numbers(group_starts, groups.num_rows)
         scores = (values - values[group_starts][group]) / groups["std_dev"].to_numpy()
-        starts = _segment_starts(scores, group_starts, rule)
+        starts = rule.segment_starts(scores, group_starts)
         numbers = np.arange(1, len(starts) + 1) - np.searchsorted(starts, group_starts)[group[starts]]
         counts = np.diff(starts, append=len(values))
         described = [numbers, counts, np.add.reduceat(values, starts) / counts]
@@ -83,84 +72,26 @@ def _segment_groups(rows: DataFrame, keys: Sequence[str], rule: CutRule) -> Data
     return map_groups(needed, keys, MACHINE_CHART.order, segment, schema_with_fields(rows.select(*carried), _SEGMENT))
 
 
-def _segment_starts(scores: np.ndarray, group_starts: np.ndarray, rule: CutRule) -> np.ndarray:
-    """Where the final segments start. Each pass tries every cut of every piece that the last one made."""
-    # Totals restart with each group, so that one group's glitches cost no other any precision.
-    totals = np.concatenate([np.cumsum(part) for part in np.split(scores, group_starts[1:])])
-    found = [group_starts]
-    starts, ends = group_starts, np.append(group_starts[1:], len(scores))
-    while (long_enough := ends - starts >= 2 * rule.min_readings).any():
-        starts, ends = starts[long_enough], ends[long_enough]
-        choices = ends - starts - 2 * rule.min_readings + 1
-        first_choices = np.cumsum(choices) - choices
-        piece = group_numbers(first_choices, choices.sum())
-
-        before = np.arange(len(piece)) - first_choices[piece] + rule.min_readings
-        after = (ends - starts)[piece] - before
-        cuts = starts[piece] + before
-        opening, closing = (totals[starts] - scores[starts])[piece], totals[ends - 1][piece]
-        shift = (totals[cuts - 1] - opening) / before - (closing - totals[cuts - 1]) / after
-        cut_scores = np.abs(shift) * np.sqrt(before * after / (before + after))
-
-        best = np.maximum.reduceat(cut_scores, first_choices)
-        good_cuts = np.where(cut_scores >= best[piece] - TOLERANCE, cuts, len(scores))
-        is_cut = best > rule.threshold + TOLERANCE
-        made = np.minimum.reduceat(good_cuts, first_choices)[is_cut]
-        found.append(made)
-        starts, ends = np.append(starts[is_cut], made), np.append(made, ends[is_cut])
-    return np.sort(np.concatenate(found))
-
-
 def _segment_hot(series: Series, rule: CutRule) -> DataFrame:
-    """Cut the hot series. A `piece` is named by its first row; only oversized ones stay in the loop."""
-    scored = series.with_columns({"z": (F.col("thickness") - F.col("mean")) / F.col("std_dev")})
-    rows = scored.running(total=running_sum(F.col("z"))).split.select(
-        *_KEYS, *_FIRST_READING, "thickness", "std_dev", "z", "total", F.lit(1).cast("long").alias("piece")
-    )
-    small_pieces, uncut_pieces = [], []
-    while True:
-        rows = checkpoint(rows)
-        oversized = checkpoint(
-            rows.groupBy(*_PIECE)
-            .agg(
-                F.count("*").alias("size"),
-                F.min_by(F.col("total") - F.col("z"), "row_num").alias("opening"),
-                F.max_by("total", "row_num").alias("closing"),
-            )
-            .where(F.col("size") > 2 * series.hot.block_rows)
-        )
-        small_pieces.append(join_bounded(rows, oversized, _PIECE, "left_anti"))
-        if oversized.isEmpty():
-            break
-        large = join_bounded(rows, oversized, _PIECE)
-        cuts = checkpoint(_best_cuts(large, rule))
-        uncut_pieces.append(join_bounded(large, cuts, _PIECE, "left_anti"))
-        piece = F.when(F.col("row_num") > F.col("cut"), F.col("cut") + 1).otherwise(F.col("piece"))
-        rows = join_bounded(rows, cuts, _PIECE).withColumn("piece", piece).drop("cut")
-
-    segments = _segment_groups(reduce(DataFrame.union, small_pieces), _PIECE, rule).drop("segment_no")
-    for uncut in uncut_pieces:
-        described = uncut.groupBy(*_PIECE).agg(
-            *(F.min_by(name, "row_num").alias(name) for name in _FIRST_READING),
-            F.count("*").alias("value_count"),
-            F.avg("thickness").alias("mean_thickness"),
-        )
-        segments = segments.unionByName(described.drop("piece"))
-    return segments
-
-
-def _best_cuts(rows: DataFrame, rule: CutRule) -> DataFrame:
-    """The row after which each piece is to be `cut`, for those that are."""
-    before = (F.col("row_num") - F.col("piece") + 1).cast("double")
-    after = F.col("size") - before
-    shift = (F.col("total") - F.col("opening")) / before - F.try_divide(F.col("closing") - F.col("total"), after)
-    candidates = rows.where(F.least(before, after) >= rule.min_readings).select(
-        *_PIECE, "row_num", (F.abs(shift) * F.sqrt(before * after / F.col("size"))).alias("score")
+    """Cut the hot series down to pieces, each named by its start, and finish those that fit a task there."""
+    stretch_rows, fitting_rows = min(series.hot.block_rows, _STRETCH_ROWS), 2 * series.hot.block_rows
+    total = running_sum((F.col("thickness") - F.col("mean")) / F.col("std_dev"))
+    stretch = whole_quotient(F.col("row_num") - 1, stretch_rows).alias("stretch")
+    rows = series.running(total=total).split.select(*_KEYS, *_FIRST_READING, "thickness", "std_dev", "total", stretch)
+    rows = checkpoint(rows)
+
+    # Within a stretch, each piece is sorted in just before its first reading.
+    pieces = cut_down(rows, _KEYS, rule, stretch_rows, fitting_rows)
+    in_order = Window.partitionBy(*_KEYS, "stretch").orderBy(F.coalesce("row_num", "start"), "start")
+    labelled = (
+        rows.unionByName(pieces, allowMissingColumns=True)
+        .withColumns({"piece": F.max("start").over(in_order), "end": F.max("end").over(in_order)})
+        .where(F.col("row_num").isNotNull())
     )
-    best = candidates.groupBy(*_PIECE).agg(F.max("score").alias("best"))
-    return (
-        join_bounded(candidates, best.where(F.col("best") > rule.threshold + TOLERANCE), _PIECE)
-        .where(F.col("score") >= F.col("best") - TOLERANCE)
-        .groupBy(*_PIECE)
-        .agg(F.min("row_num").alias("cut"))
+    fits = F.col("end") - F.col("piece") <= fitting_rows
+    uncut = labelled.where(~fits).groupBy(*_PIECE).agg(
+        *(F.min_by(name, "row_num").alias(name) for name in _FIRST_READING),
+        F.count("*").alias("value_count"),
+        F.avg("thickness").alias("mean_thickness"),
     )
+    return _segment_groups(labelled.where(fits), _PIECE, rule).drop("segment_no").unionByName(uncut.drop("piece"))

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from sigmaloom import detect, prepare_readings, schemas
+from sigmaloom.analysis import cuts
 from sigmaloom.analysis.alerts import incidents
 from sigmaloom.analysis.charts import ewma
 from sigmaloom.analysis.cusum import cusum
@@ -16,7 +17,7 @@ from sigmaloom.analysis.segments import steady_segments
 from sigmaloom.analysis.trimming import in_control_limits
 from sigmaloom.operators.series import Series
 from sigmaloom.plans.inputs import readings_and_limits
-from tests.support import assert_same_rows, frame, limits_row, reading, readings_of, tuples
+from tests.support import SPLIT_SETTINGS, assert_same_rows, frame, limits_row, reading, readings_of, settings, tuples
 
 UNUSABLE = [
     reading(-1, 3, None),
@@ -73,13 +74,13 @@ def test_cusum_matches_a_plain_loop(spark, either_path, values):
     assert_same_rows(signals, plain_cusum(values))
 
 
-def test_cusum_crosses_many_blocks_of_equal_readings_in_a_few_walks(spark, splitting, monkeypatch):
-    values, walks = [*noisy((50, 150)), *[50.9] * 3000, *[49.6] * 3000, *noisy((50, 150))], []
+def test_cusum_crosses_many_blocks_of_periodic_readings_in_two_walks(spark, splitting, monkeypatch):
+    values, walks = [*noisy((50, 150)), *[50.9] * 3000, *[49.6, 49.5, 50.0] * 1000, *noisy((50, 150))], []
     lay_out = Series.blocks
     monkeypatch.setattr(Series, "blocks", lambda series: walks.append(series) or lay_out(series))
     signals = tuples(cusum(*with_baseline(spark, values)), "seq_no", "side", "cusum", "run_length")
     assert_same_rows(signals, plain_cusum(values))
-    assert walks[0].hot.block_count == 32 and len(walks) <= 4
+    assert walks[0].hot.block_count == 32 and len(walks) == 2
 
 
 def plain_segments(values, first=1):
@@ -106,6 +107,24 @@ def test_segments_match_a_plain_recursion(spark, either_path, values):
     assert_same_rows(tuples(segments, "segment_no", "first_seq_no", "value_count", "mean_thickness"), expected)
 
 
+@pytest.mark.parametrize("scatter", [False, True])
+def test_a_hot_series_of_a_hundred_alternating_levels_takes_few_passes(spark, monkeypatch, scatter):
+    levels = [(50 + 3 * (number % 2), 20) for number in range(100)]
+    values = noisy(*levels) if scatter else [float(level) for level, count in levels for _ in range(count)]
+    expected, passes, challenge = tuples(steady_segments(*with_baseline(spark, values))), [], cuts._challengers
+    monkeypatch.setattr(cuts, "_challengers", lambda *arguments: passes.append(1) or challenge(*arguments))
+    with settings(spark, SPLIT_SETTINGS):
+        assert_same_rows(tuples(steady_segments(*with_baseline(spark, values))), expected)
+    assert len(expected) >= 100 and 1 <= len(passes) <= 5
+
+
+def test_a_plan_without_first_guesses_still_ends_at_the_right_cuts(spark, splitting, monkeypatch):
+    monkeypatch.setattr(cuts, "_FIRST_GUESSES", 0)
+    values = noisy((50, 517), (50.4, 433), (49.8, 650))
+    segments = steady_segments(*with_baseline(spark, values))
+    assert_same_rows(tuples(segments, "first_seq_no", "value_count", "mean_thickness"), plain_segments(values))
+
+
 def plain_trim(values, max_trims):
     kept, trims = values, 0
     while trims < max_trims and len(kept) > 1:
