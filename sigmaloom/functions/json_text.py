@@ -1,5 +1,6 @@
 """Strict JSON objects."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,9 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from sigmaloom.functions.numbers import parse_decimal
 
+# A key that no text can know.
+_END_MARK = f"_{secrets.token_hex(8)}"
+
 
 def with_json_object(
     rows: DataFrame,
@@ -22,7 +26,7 @@ def with_json_object(
     Fields are read as text unless `field_type` says otherwise, so one field of an unexpected kind never
     costs the others.
     """
-    fields = StructType([StructField(key, field_type or StringType()) for key in keys])
+    fields = StructType([StructField(key, field_type or StringType()) for key in [*keys, _END_MARK]])
     return _with_json(rows, text, fields, allow_nan)
 
 
@@ -33,10 +37,12 @@ def with_json_map(rows: DataFrame, text: Column) -> DataFrame:
 
 def _with_json(rows: DataFrame, text: Column, shape: DataType, allow_nan: bool) -> DataFrame:
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
-    # `from_json` stops after the first value. Inside an array, whatever trails the object is an error.
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(shape), options)
+    # `from_json` stops after the first value. Inside an array, whatever trails the object is an error, and
+    # a text that closes the array itself never gets to the mark.
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]')), ArrayType(shape), options)
+    is_marked = F.get("_items", 1)[_END_MARK].isNotNull()
     # Filters cannot move below a generator, so the text is parsed once however many fields are tested.
-    only_item = F.explode_outer(F.when(F.size("_items") == 2, F.slice("_items", 1, 1)))
+    only_item = F.explode_outer(F.when(is_marked, F.slice("_items", 1, 1)))
     return rows.withColumn("_items", items).withColumn("json", only_item).drop("_items")
 
 

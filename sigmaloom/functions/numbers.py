@@ -34,15 +34,42 @@ def fixed_text(number: Column, decimals: int) -> Column:
     The binary value decides, half to even: 2.675 gives `2.67`. `round`, `bround` and `format_string`
     all start from the shortest decimal spelling and give 2.68.
     """
+    size = F.abs(number if decimals else F.rint(number))
+    fraction = _short_text(size % 1, decimals)
+    whole = _whole_digits(size - size % 1 + fraction.startswith("1").cast("double"))
+    expanded = F.concat(F.when(number < 0, "-").otherwise(""), whole, F.substring(fraction, 2, decimals + 1))
+    return F.when(finite(size) >= 10.0 ** max(14 - decimals, 0), expanded).otherwise(_short_text(number, decimals))
+
+
+def _short_text(number: Column, decimals: int) -> Column:
+    """`fixed_text` for up to fourteen digits. Of a longer number it gives only those that tell it from others."""
     pattern = "0." + "0" * decimals if decimals else "0"
     return F.call_function("format_number", number, F.lit(pattern))
 
 
+def _whole_digits(number: Column) -> Column:
+    """All digits of a positive whole double. Its bits are shifted, 32 at a time, into groups of nine digits."""
+
+    def add_group(done: Column, group: Column) -> Column:
+        value = group * 2**32 + done["carry"]
+        groups = F.concat(done["groups"], F.array(value % 10**9))
+        return F.struct(whole_quotient(value, 10**9).alias("carry"), groups.alias("groups"))
+
+    def shift_in(groups: Column, place: Column) -> Column:
+        bits = (number % F.pow(2.0, place + 32) / F.pow(2.0, place)).cast("long")
+        empty = F.struct(bits.alias("carry"), F.array().cast("array<bigint>").alias("groups"))
+        return F.aggregate(groups, empty, add_group)["groups"]
+
+    groups = F.aggregate(F.expr("sequence(992, 0, -32)"), F.expr("array_repeat(0L, 35)"), shift_in)
+    digits = F.transform(F.reverse(groups), lambda group: F.lpad(group.cast("string"), 9, "0"))
+    return F.ltrim(F.array_join(digits, ""), F.lit("0"))
+
+
 def rounded(number: Column, decimals: int) -> Column:
     """The number that `fixed_text` shows. Only apparent ties and huge numbers need the slow detour."""
     scaled = number * 10.0**decimals
     clear = (F.abs(scaled - F.rint(scaled)) < 0.5) & (F.abs(scaled) < 2.0**52)
-    return F.when(clear, F.rint(scaled) / 10.0**decimals).otherwise(fixed_text(number, decimals).try_cast("double"))
+    return F.when(clear, F.rint(scaled) / 10.0**decimals).otherwise(_short_text(number, decimals).try_cast("double"))
 
 
 def above(value: Column, threshold: Column | float) -> Column:

@@ -36,6 +36,7 @@ def test_non_finite_numbers_become_null(spark):
 
 def test_fixed_text_rounds_the_binary_value(spark):
     values = [2.675, 0.125, 0.375, 0.005, -0.001, 1234567.891, *(number / 1000 for number in range(5, 5000, 10))]
+    values += [1e23, -1e23, 2.0**63, 1e12 + 0.125, 1e12 + 0.999, 2.0**47 + 0.03125, 1.7976931348623157e308]
     assert evaluate(spark, lambda value: fixed_text(value, 2), values, "double") == [f"{v:.2f}" for v in values]
 
 
@@ -96,6 +97,7 @@ def test_json_must_be_exactly_one_object(spark):
     # Deliberately broken texts, made up for the test.
     others = ['{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1},{"a": 1}', '[{"a": 1}]', "{'a': 1}", '{"a": NaN}']
     others += ['{"a": 1', '{"a": 1, "b":', "null", "3", "", None]
+    others += ['{"a": 1},{"x": 1}] junk', '{"a": 1},null]', '{"a": 1}]']
     texts = frame(spark, [{"text": text} for text in objects + others], "text string")
     parsed = [row.json and row.json.a for row in with_json_object(texts, F.col("text"), ["a"]).collect()]
     assert parsed == ["1"] * len(objects) + [None] * len(others)
