@@ -11,8 +11,6 @@ from sigmaloom.settings import PRODUCT_CHART, Chart
 
 FEATURES = ("level", "latest_level", "lasting_level", "spread")
 
-# Features see distances only up to this many half-gaps, so that one glitch cannot swamp the fit.
-_MAX_DISTANCE = 2.5
 _LASTING_SUBGROUPS = 3
 
 
@@ -20,7 +18,8 @@ def subgroup_features(readings: DataFrame, limits: DataFrame, chart: Chart = PRO
     """One row per finished subgroup with a mean and usable limits, built from no later reading.
 
     `distance` is how far its mean lies from the middle of the limits, in half their gap. The `FEATURES`
-    measure the same for the subgroup, its last two readings and the last three subgroups, and its range.
+    measure the same for the subgroup, its last two readings and the last three subgroups, and its range. They
+    are logarithms, so that one glitch cannot swamp the fit.
     """
     size = chart.subgroup_size
 
@@ -41,7 +40,7 @@ def subgroup_features(readings: DataFrame, limits: DataFrame, chart: Chart = PRO
 
     def feature(name: str) -> Column:
         extent = F.col(name) if name == "spread" else F.abs(F.coalesce(name, "level") - middle)
-        return F.least(extent / half_gap, F.lit(_MAX_DISTANCE)).alias(name)
+        return F.log1p(extent / half_gap).alias(name)
 
     return (
         series.lookup(usable)

@@ -49,6 +49,6 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4) -> DataFrame:
         return points.select(*shapes.columns, F.lit(1).alias("cluster_no"))
     for seed in range(_MAX_STARTS):
         model = KMeans(k=count, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS).fit(points)
-        if all(model.summary.clusterSizes):
+        if model.summary.numIter < _MAX_ITERATIONS and all(model.summary.clusterSizes):
             return model.transform(points).select(*shapes.columns, (F.col("prediction") + 1).alias("cluster_no"))
-    raise RuntimeError(f"k-means left a cluster empty from each of {_MAX_STARTS} starts")
+    raise RuntimeError(f"k-means did not settle, or left a cluster empty, from each of {_MAX_STARTS} starts")

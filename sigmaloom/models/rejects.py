@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigmaloom.analysis.charts import published_baselines
+from sigmaloom.functions.numbers import finite
 from sigmaloom.models.classifier import train_classifier, with_probability
 from sigmaloom.operators.prepare import where_present
 from sigmaloom.operators.skew import lookup
@@ -12,9 +13,6 @@ from sigmaloom.settings import PRODUCT_CHART
 
 FEATURES = ("log_variation", "beyond_share", "offset_sigmas")
 
-# Features see values only up to these sizes, so that one glitch cannot swamp the fit or its sums.
-_MAX_THICKNESS = 1e6
-_MAX_SIGMAS = 10.0
 _MIN_VARIATION = 1e-3
 
 
@@ -24,7 +22,8 @@ def roll_features(
     """Add `reading_count` and the `FEATURES` to the inspections whose roll has enough prepared readings."""
     baselines = published_baselines(limits)
     measured = lookup(where_present(readings, "thickness"), baselines, PRODUCT_CHART.series_keys, "left")
-    thickness = _clamped(F.col("thickness"), _MAX_THICKNESS)
+    # On this near-logarithmic scale a deviation is a relative one, and no glitch swamps the fit or its sums.
+    thickness = F.asinh("thickness")
     z = (F.col("thickness") - F.col("mean")) / F.col("std_dev")
     rolls = span_totals(
         inspections,
@@ -34,17 +33,16 @@ def roll_features(
         F.count("*").alias("reading_count"),
         _exact(F.sum(thickness)).alias("total"),
         _exact(F.sum(thickness * thickness)).alias("squares"),
-        _exact(F.sum(_clamped(F.coalesce(z, F.lit(0.0)), _MAX_SIGMAS))).alias("sigmas"),
+        _exact(F.sum(F.asinh(F.zeroifnull(finite(z))))).alias("sigmas"),
         F.count_if(F.abs(z) > PRODUCT_CHART.sigmas).alias("beyond"),
     )
     count = F.col("reading_count")
     mean = F.col("total").cast("double") / count
     variance = F.greatest(F.col("squares").cast("double") - count * mean * mean, F.lit(0.0)) / (count - 1)
-    variation = F.coalesce(F.try_divide(F.sqrt(variance), F.abs(mean)), F.lit(0.0))
     return rolls.where(count >= max(min_readings, 2)).select(
         *inspections.columns,
         count,
-        F.log(variation + _MIN_VARIATION).alias("log_variation"),
+        F.log(F.sqrt(variance) + _MIN_VARIATION).alias("log_variation"),
         F.sqrt(F.col("beyond") / count).alias("beyond_share"),
         F.abs(F.col("sigmas").cast("double") / count).alias("offset_sigmas"),
     )
@@ -60,9 +58,5 @@ def score_rolls(rolls: DataFrame, model_dir: str) -> DataFrame:
     return with_probability(rolls, model_dir, "reject_probability")
 
 
-def _clamped(number: Column, size: float) -> Column:
-    return F.greatest(F.least(number, F.lit(size)), F.lit(-size))
-
-
 def _exact(number: Column) -> Column:
     return number.cast("decimal(38,8)")
