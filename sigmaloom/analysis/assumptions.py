@@ -13,17 +13,18 @@ RANGE_OF_TWO = 1.128
 
 
 def stability(readings: DataFrame, min_readings: int = 10, chart: Chart = MACHINE_CHART) -> DataFrame:
-    """Compare each varying series' overall deviation with that seen between neighbouring readings.
+    """Compare each series' overall deviation with that seen between neighbouring readings.
 
     The two agree while a process only scatters. If its level wanders, the `autocorrelation` (von Neumann's
     estimate) rises, and the series is `wandering` once that is `chart.sigmas` standard errors above zero.
-    Limits learned from such a day are too wide for single readings and too narrow for means.
+    Limits learned from such a day are too wide for single readings and too narrow for means. A series
+    that is constant or has fewer than `min_readings` values cannot be tested, and its verdict is null.
     """
     value, count = F.col(chart.value), F.col("value_count").cast("double")
     series = number_readings(where_present(readings, *chart.keys, chart.value), chart)
     steps = series.trailing(1, lambda window: {"step": value - F.lag(value).over(window())}).rows
     squares = F.var_pop(value) * F.count("*")
-    standard_error = F.sqrt((count - 2) / (count**2 - 1))
+    error = F.sqrt(F.try_divide(count - 2, count**2 - 1))
     return (
         steps.groupBy(*chart.series_keys)
         .agg(
@@ -32,28 +33,27 @@ def stability(readings: DataFrame, min_readings: int = 10, chart: Chart = MACHIN
             (F.avg(F.abs("step")) / RANGE_OF_TWO).alias("short_term_sigma"),
             (1 - F.try_divide(F.sum(F.col("step") ** 2), 2 * squares)).alias("autocorrelation"),
         )
-        .where((count >= min_readings) & (F.col("short_term_sigma") > 0))
-        .withColumn("wandering", F.col("autocorrelation") > chart.sigmas * standard_error)
+        .withColumn("autocorrelation", F.when(F.col("short_term_sigma") > 0, F.col("autocorrelation")))
+        .withColumn("wandering", F.when(count >= min_readings, F.col("autocorrelation") > chart.sigmas * error))
     )
 
 
 def normality(readings: DataFrame, min_readings: int = 30, chart: Chart = PRODUCT_CHART) -> DataFrame:
-    """The shape of each varying baseline, and whether it `looks_normal` to the Jarque-Bera test.
+    """The shape of each baseline, and whether it `looks_normal` to the Jarque-Bera test.
 
-    Where it does not, percentile or robust limits keep their false-alarm rate better.
+    Where it does not, percentile or robust limits keep their false-alarm rate better. A baseline that is
+    constant or has fewer than `min_readings` values cannot be tested, and its verdict is null.
     """
+    varies, testable = F.min(chart.value) < F.max(chart.value), F.col("value_count") >= min_readings
     shape = F.col("skewness") ** 2 + F.col("excess_kurtosis") ** 2 / 4
     return (
         baseline_rows(where_present(readings, chart.value), chart)
         .groupBy(*chart.series_keys)
         .agg(
             F.count("*").alias("value_count"),
-            F.skewness(chart.value).alias("skewness"),
-            F.kurtosis(chart.value).alias("excess_kurtosis"),
-            (F.min(chart.value) < F.max(chart.value)).alias("varies"),
+            F.when(varies, F.skewness(chart.value)).alias("skewness"),
+            F.when(varies, F.kurtosis(chart.value)).alias("excess_kurtosis"),
         )
-        .where((F.col("value_count") >= min_readings) & F.col("varies"))
-        .drop("varies")
         .withColumn("jarque_bera", F.col("value_count") / 6 * shape)
-        .withColumn("looks_normal", F.col("jarque_bera") <= THREE_SIGMA_CHI_SQUARED)
+        .withColumn("looks_normal", F.when(testable, F.col("jarque_bera") <= THREE_SIGMA_CHI_SQUARED))
     )

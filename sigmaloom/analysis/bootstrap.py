@@ -47,13 +47,17 @@ def bootstrap_limits(
     """Each day's six limit numbers with the `_low` and `_high` ends of their intervals.
 
     An unfinished last subgroup is resampled too. `replicate_count` leaves out the replicates that drew no
-    subgroup at all. The same readings and `seed` give the same result, in any row order.
+    subgroup at all. The same readings and `seed` give the same result, in any row order. A single
+    subgroup only ever resamples to itself, so such a baseline is `too_thin` and its intervals are null.
     """
     subgroup = [*chart.keys, days_served(chart), subgroup_number(chart.subgroup_size).alias("subgroup_no")]
     subgroups = summarise(number_readings(readings, chart).rows, subgroup, chart.value)
     summaries = for_each_day_served(_resample_stretches(subgroups, replicates, seed, chart))
     intervals = _merge_into_intervals(summaries, confidence, chart)
-    return intervals.withColumns({name: rounded(finite(F.col(name)), chart.decimals) for name in _ESTIMATES})
+    too_thin = F.col("subgroup_count") < 2
+    numbers = {name: rounded(finite(F.col(name)), chart.decimals) for name in _ESTIMATES}
+    ends = {name: F.when(~too_thin, number) for name, number in numbers.items() if name not in LIMIT_NUMBERS}
+    return intervals.withColumns({**numbers, **ends, "too_thin": too_thin})
 
 
 def _resample_stretches(subgroups: DataFrame, replicates: int, seed: int, chart: Chart) -> DataFrame:

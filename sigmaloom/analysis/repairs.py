@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigmaloom.analysis.data_quality import CLOCK_FAULTS, with_status
-from sigmaloom.functions.times import parse_clock, plant_time, seconds, seconds_between, slot_number, slot_start
+from sigmaloom.functions.times import (
+    clock_text,
+    parse_clock,
+    plant_time,
+    seconds,
+    seconds_between,
+    slot_number,
+    slot_start,
+)
 from sigmaloom.operators.detection import alert_counts, judge
 from sigmaloom.operators.medians import exact_medians, histogram
 from sigmaloom.operators.prepare import first_arrivals, prepare_readings, where_present
@@ -34,6 +42,13 @@ def retimed(readings: DataFrame) -> DataFrame:
     )
 
 
+def with_sound_times(readings: DataFrame) -> DataFrame:
+    """All raw readings, with `time_text` repaired where the clock was at fault, and whether they were `retimed`."""
+    sound = with_status(readings).where(~F.col("status").isin(*CLOCK_FAULTS)).withColumn("retimed", F.lit(False))
+    repaired = retimed(readings).withColumns({"time_text": clock_text(F.col("repaired_time")), "retimed": F.lit(True)})
+    return sound.select(*readings.columns, "retimed").union(checkpoint(repaired.select(*readings.columns, "retimed")))
+
+
 def alerts_without_resends(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """For each judged product and day with resends, the alert counts as raised and, as `clean_`, without them.
 

@@ -91,6 +91,10 @@ def changeovers(readings: DataFrame, specs: DataFrame, steady_readings: int = 5)
 
     It has settled at the last of the first `steady_readings` consecutive thicknesses within tolerance. The
     `settle_` columns are null if that never happens or the product has no tolerances.
+
+    A wrong clock would pass for years of idling, so the readings must come from `repairs.with_sound_times`, and
+    `retimed_count` of a run's times are estimates. A run of one reading is a `stray`: more likely a late or
+    mislabelled reading than a real change.
     """
     specified = lookup(where_present(readings, "thickness"), usable_specs(specs), ["product_id"], "left")
     good = F.coalesce("lower_spec", "upper_spec").isNotNull() & ~out_of_spec()
@@ -108,7 +112,7 @@ def changeovers(readings: DataFrame, specs: DataFrame, steady_readings: int = 5)
         return F.min(F.when(F.col("steady"), F.col(name)))
 
     return (
-        _along_the_film(specified.withColumn("good", good), "good")
+        _along_the_film(specified.withColumn("good", good), "good", "retimed")
         .runs(lambda previous: F.col("product_id") == previous("product_id"))
         .trailing(max(reach, 1), look_back)
         .rows.where(F.col("run_no") > 1)
@@ -120,6 +124,8 @@ def changeovers(readings: DataFrame, specs: DataFrame, steady_readings: int = 5)
             F.count("*").alias("reading_count"),
             (first_steady("row_num") - F.min("row_num") + 1).alias("settle_readings"),
             seconds_between(F.min("event_time"), first_steady("event_time")).alias("settle_seconds"),
+            F.count_if("retimed").alias("retimed_count"),
+            (F.count("*") == 1).alias("stray"),
         )
     )
 
@@ -128,7 +134,7 @@ def film_yield(readings: DataFrame, specs: DataFrame) -> DataFrame:
     """The metres made per day, product and machine, the share within tolerance, and the coating given away.
 
     A thickness stands for the film since the one before it on its roll. `excess_percent` is how far the good
-    metres lie above the nominal thickness on average. Products without tolerances are left out.
+    metres lie above the nominal thickness on average. For a product without tolerances only `made_m` is known.
     """
 
     def metres(window: WindowFactory) -> dict[str, Column]:
@@ -144,11 +150,11 @@ def film_yield(readings: DataFrame, specs: DataFrame) -> DataFrame:
             "excess": 100 * (F.try_divide("thickness", finite(F.col("nominal"))) - 1),
         }
     )
-    good_metres = F.when(F.col("good"), F.col("metres")).otherwise(0.0)
+    good_metres = F.when(F.col("good"), F.col("metres")).when(~F.col("good"), 0.0)
     return (
         _along_the_film(rated, "date_key", "good", "excess")
         .trailing(1, metres)
-        .rows.where(F.col("good").isNotNull() & (F.col("metres") > 0))
+        .rows.where(F.col("metres") > 0)
         .groupBy("date_key", "product_id", "machine_id")
         .agg(
             F.sum("metres").alias("made_m"),

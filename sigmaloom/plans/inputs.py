@@ -19,6 +19,9 @@ TABLES = {
     "alert_envelopes": schemas.ALERT_ENVELOPES,
     "product_specs": schemas.PRODUCT_SPECS,
     "roll_inspections": schemas.ROLL_INSPECTIONS,
+    "roll_traces": schemas.ROLL_TRACES,
+    "machine_rollers": schemas.MACHINE_ROLLERS,
+    "gauge_file_appends": schemas.GAUGE_FILE_APPENDS,
     "events": schemas.EVENTS,
 }
 

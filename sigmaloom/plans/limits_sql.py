@@ -57,10 +57,11 @@ BASELINE_NORMALITY = f"""
     SELECT product_id, date_key, count(*) AS value_count, avg(gap ** 3) / avg(gap ** 2) ** 1.5 AS skewness,
            avg(gap ** 4) / avg(gap ** 2) ** 2 - 3 AS excess_kurtosis,
            value_count / 6 * (skewness ** 2 + excess_kurtosis ** 2 / 4) AS jarque_bera,
-           jarque_bera <= 11.829 AS looks_normal
-    FROM (SELECT *, thickness - avg(thickness) OVER (PARTITION BY product_id, date_key) AS gap
-          FROM {sql.baseline_rows(sql.PRODUCT_VALUES)})
-    GROUP BY 1, 2 HAVING value_count >= 30 AND min(thickness) < max(thickness)"""
+           if(value_count >= 30, jarque_bera <= 11.829, NULL) AS looks_normal
+    FROM (SELECT *, CASE WHEN min(thickness) OVER baseline < max(thickness) OVER baseline
+                         THEN thickness - avg(thickness) OVER baseline END AS gap
+          FROM {sql.baseline_rows(sql.PRODUCT_VALUES)} WINDOW baseline AS (PARTITION BY product_id, date_key))
+    GROUP BY 1, 2"""
 
 LIMIT_FILE_AUDIT = f"""
     WITH products AS (

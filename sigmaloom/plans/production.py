@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sigmaloom.analysis import production, rolls
 from sigmaloom.analysis.assumptions import stability
 from sigmaloom.analysis.coverage import audit_sample, baseline_activity
+from sigmaloom.analysis.repairs import with_sound_times
+from sigmaloom.analysis.waves import trace_waves, with_rollers
 from sigmaloom.jobs.housekeeping import store_daily_activity
+from sigmaloom.operators.prepare import prepare_readings
 from sigmaloom.plans.inputs import product_readings, table
 from sigmaloom.session import scratch_folder
 
@@ -35,9 +38,16 @@ def roll_variation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolls.variation_by_direction(product_readings(spark, data_dir))
 
 
+def roll_periodicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thickness waves along the film, each with the rollers whose circumference matches its wavelength."""
+    waves = with_rollers(trace_waves(table(spark, data_dir, "roll_traces")), table(spark, data_dir, "machine_rollers"))
+    return waves.select("trace_id", "cycles", "roller", "machine_id", "wavelength_m", "amplitude")
+
+
 def changeover_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The idle and settling time that each change of product cost its machine."""
-    return rolls.changeovers(product_readings(spark, data_dir), table(spark, data_dir, "product_specs"))
+    """The idle and settling time that each change of product cost its machine, with wrong clocks put right."""
+    readings = prepare_readings(with_sound_times(table(spark, data_dir, "readings")))
+    return rolls.changeovers(readings, table(spark, data_dir, "product_specs"))
 
 
 def coating_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of the queries in `production`, in DuckDB SQL."""
 
 from sigmaloom.plans import common_sql as sql
+from sigmaloom.plans.intake_sql import REPAIR_CLOCK_TIMES
 
 PROCESS_CAPABILITY = f"""
     SELECT date_key, product_id, value_count, mean_thickness, out_of_spec_count,
@@ -82,18 +83,28 @@ ROLL_VARIATION_SPLIT = f"""
     FROM (SELECT *, avg(thickness - lane_mean) OVER (PARTITION BY machine_id, run, stretch) AS swing FROM levelled)
     GROUP BY 1, 2, 3"""
 
-_RATED_FILM = f"""(
+_RETIMED_VALUES = f"""(
+    SELECT seq_no, machine_id, product_id, thickness, {sql.finite("md_length")} AS md_length,
+           coalesce(repaired_time, {sql.clock("time_text")}) AS event_time, repaired_time IS NOT NULL AS retimed
+    FROM readings LEFT JOIN (SELECT seq_no, repaired_time FROM ({REPAIR_CLOCK_TIMES})) USING (seq_no)
+    WHERE product_id IS NOT NULL AND isfinite(thickness))"""
+
+
+def _rated_film(values: str) -> str:
+    return f"""(
     SELECT *, if(listed, NOT coalesce(thickness < lower_spec OR thickness > upper_spec, false), NULL) AS good,
            row_number() OVER film AS place, lag(product_id) OVER film AS last_product,
            lag(event_time) OVER film AS last_time, md_length - lag(md_length) OVER film AS metres
-    FROM {sql.PRODUCT_VALUES} LEFT JOIN (
+    FROM {values} LEFT JOIN (
         SELECT *, true AS listed FROM product_specs
         WHERE lower_spec < upper_spec OR (lower_spec IS NULL) <> (upper_spec IS NULL)) USING (product_id)
     WHERE machine_id IS NOT NULL AND md_length IS NOT NULL WINDOW film AS ({_FILM}))"""
 
+
 CHANGEOVER_LOSSES = f"""
     WITH numbered AS (
-        SELECT *, count(*) FILTER (product_id <> last_product) OVER ({_FILM}) AS changeover_no FROM {_RATED_FILM}
+        SELECT *, count(*) FILTER (product_id <> last_product) OVER ({_FILM}) AS changeover_no
+        FROM {_rated_film(_RETIMED_VALUES)}
     ), watched AS (
         SELECT *, 5 = count(*) FILTER (good) OVER (
                       PARTITION BY machine_id, changeover_no ORDER BY place ROWS 4 PRECEDING) AS steady
@@ -102,21 +113,23 @@ CHANGEOVER_LOSSES = f"""
     SELECT machine_id, changeover_no, product_id, arg_min(last_product, place) AS from_product,
            min(event_time) AS started_at, {sql.seconds_between("min(last_time)", "started_at")} AS idle_seconds,
            count(*) AS reading_count, min(place) FILTER (steady) - min(place) + 1 AS settle_readings,
-           {sql.seconds_between("started_at", "min(event_time) FILTER (steady)")} AS settle_seconds
+           {sql.seconds_between("started_at", "min(event_time) FILTER (steady)")} AS settle_seconds,
+           count(*) FILTER (retimed) AS retimed_count, count(*) = 1 AS stray
     FROM watched GROUP BY 1, 2, 3"""
 
 COATING_YIELD = f"""
-    SELECT date_key, product_id, machine_id, sum(metres) AS made_m, sum(if(good, metres, 0)) AS good_m,
+    SELECT date_key, product_id, machine_id, sum(metres) AS made_m, sum(metres * good::INTEGER) AS good_m,
            good_m / made_m AS good_share,
            sum(metres * 100 * (thickness / nullif(nominal, 0) - 1)) FILTER (good) / good_m AS excess_percent
-    FROM {_RATED_FILM} WHERE listed AND product_id = last_product AND metres > 0 GROUP BY 1, 2, 3"""
+    FROM {_rated_film(sql.PRODUCT_VALUES)} WHERE product_id = last_product AND metres > 0 GROUP BY 1, 2, 3"""
 
 PROCESS_STABILITY = f"""
     SELECT product_id, machine_id, date_key, count(*) AS value_count, stddev_samp(thickness) AS overall_sigma,
            avg(abs(step)) / 1.128 AS short_term_sigma,
-           1 - sum(step ** 2) / (2 * var_pop(thickness) * value_count) AS autocorrelation,
-           autocorrelation > 3 * sqrt((value_count - 2) / (value_count ** 2 - 1)) AS wandering
+           1 - nullif(sum(step ** 2), 0) / (2 * var_pop(thickness) * value_count) AS autocorrelation,
+           CASE WHEN value_count >= 10
+                THEN autocorrelation > 3 * sqrt((value_count - 2) / (value_count ** 2 - 1)) END AS wandering
     FROM (SELECT *, thickness - lag(thickness) OVER (
                         PARTITION BY product_id, machine_id, date_key ORDER BY event_time, seq_no) AS step
           FROM {sql.PRODUCT_VALUES} WHERE machine_id IS NOT NULL)
-    GROUP BY 1, 2, 3 HAVING value_count >= 10 AND min(thickness) < max(thickness)"""
+    GROUP BY 1, 2, 3"""

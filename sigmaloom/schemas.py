@@ -21,6 +21,12 @@ ROLL_INSPECTIONS = (
     "inspection_id bigint, machine_id string, product_id string, "
     "started_at timestamp_ntz, ended_at timestamp_ntz, rejected boolean"
 )
+ROLL_TRACES = (
+    "trace_id bigint, machine_id string, product_id string, "
+    "started_at timestamp_ntz, step_m double, thickness array<double>"
+)
+MACHINE_ROLLERS = "machine_id string, roller string, circumference_m double"
+GAUGE_FILE_APPENDS = "file_id bigint, appended_utc timestamp_ntz, byte_count bigint"
 EVENTS = "event_id bigint, ts timestamp_ntz, event_type string, value double"
 
 # Each measurement column with the names that gauges give it, the preferred one first. The µ is U+00B5.

@@ -24,9 +24,9 @@ def test_a_wandering_level_and_a_skewed_baseline_are_told_from_plain_scatter(spa
     rows = [row for name, values in processes.items() for row in readings_of(values, product_id=name)]
     readings = prepare_readings(frame(spark, rows))
     wandering = dict(tuples(stability(readings), "product_id", "wandering"))
-    assert wandering == {"scatter": False, "wandering": True, "skewed": False}
+    assert wandering == {"scatter": False, "wandering": True, "skewed": False, "stuck": None, "short": None}
     normal = dict(tuples(normality(readings), "product_id", "looks_normal"))
-    assert normal == {"scatter": True, "wandering": True, "skewed": False}
+    assert normal == {"scatter": True, "wandering": True, "skewed": False, "stuck": None, "short": None}
 
 
 def test_a_misspelt_key_feeds_no_column(spark):

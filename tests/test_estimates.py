@@ -115,7 +115,15 @@ def test_bootstrap_centres_on_the_daily_limits(spark, skewed_dir):
     for row in intervals:
         for name in LIMIT_NUMBERS:
             assert row[name] == pytest.approx(published[row[:2]][name], abs=1.01e-4)
-            assert row[f"{name}_low"] <= row[f"{name}_high"]
+            assert row.too_thin or row[f"{name}_low"] <= row[f"{name}_high"]
+        assert row.too_thin == (row.subgroup_count == 1)
+
+
+def test_a_single_subgroup_gives_no_interval(spark):
+    rows = readings_of([49.0, 50.0, 51.0]) + readings_of([49.0] * 5 + [51.0] * 5, product_id="two")
+    intervals = bootstrap_limits(prepare_readings(frame(spark, rows))).where("date_key = '2024-03-02'")
+    found = tuples(intervals, "product_id", "too_thin", "mean", "mean_low", "mean_high")
+    assert sorted(found) == [("P1", True, 50.0, None, None), ("two", False, 50.0, 49.0, 51.0)]
 
 
 def test_bootstrap_intervals_cover_the_truth_and_widen_with_correlation(spark):

@@ -1,7 +1,13 @@
 """Reports along the film, on rolls small enough to work out by hand."""
 
+import numpy as np
+
 from sigmaloom import prepare_readings, schemas
+from sigmaloom.analysis.repairs import with_sound_times
 from sigmaloom.analysis.rolls import changeovers, film_yield, variation_by_direction
+from sigmaloom.analysis.waves import trace_waves, with_rollers
+from sigmaloom.plans import production
+from sigmaloom.plans.inputs import table
 from tests.support import assert_same_rows, frame, reading, tuples
 
 SPECS = [
@@ -27,11 +33,24 @@ def test_variation_is_put_down_to_its_direction(spark):
     )
 
 
+def changeovers_of(spark, rows):
+    readings = prepare_readings(with_sound_times(frame(spark, rows)))
+    return changeovers(readings, frame(spark, SPECS, schemas.PRODUCT_SPECS), steady_readings=3)
+
+
+def test_a_reset_clock_adds_no_idle_years_and_a_lone_reading_is_a_stray(spark):
+    rows = [reading(n, n, 50.0) for n in range(3)] + [reading(n, 60 + n, 19.0, product_id="P2") for n in range(3, 6)]
+    rows[4]["time_text"] = "2000-01-01 00:00:04"
+    result = changeovers_of(spark, [*rows, reading(6, 70, 50.0)])
+    found = tuples(result, "product_id", "idle_seconds", "reading_count", "retimed_count", "stray")
+    assert sorted(found) == [("P1", 5.0, 1, 0, True), ("P2", 61.0, 3, 1, False)]
+
+
 def test_a_changeover_settles_only_on_consecutive_good_readings_of_the_new_product(spark):
     rows = [reading(n, n, 50.0) for n in range(4)]
     rows += [reading(n, 100 + n, value, product_id="P2") for n, value in enumerate([19, 25, 19, None, 20, 19], 10)]
     rows += [reading(n, 200 + n, 50.0, product_id="swapped") for n in range(20, 24)]
-    result = changeovers(prepare_readings(frame(spark, rows)), frame(spark, SPECS, schemas.PRODUCT_SPECS), 3)
+    result = changeovers_of(spark, rows)
     assert_same_rows(
         tuples(result, "from_product", "product_id", "idle_seconds", "settle_readings", "settle_seconds"),
         [("P1", "P2", 107.0, 5, 5.0), ("P2", "swapped", 105.0, None, None)],
@@ -43,4 +62,39 @@ def test_yield_counts_metres_and_not_readings(spark):
     rows = [reading(n, n, thickness, md_length=float(metres)) for n, (metres, thickness) in enumerate(film)]
     rows += [reading(n, n, 50.0, product_id="unlisted") for n in (50, 51)]
     result = film_yield(prepare_readings(frame(spark, rows)), frame(spark, SPECS, schemas.PRODUCT_SPECS))
-    assert_same_rows(tuples(result), [("2024-03-01", "P1", "M1", 50.0, 20.0, 0.4, 1.0)])
+    assert_same_rows(
+        tuples(result),
+        [("2024-03-01", "P1", "M1", 50.0, 20.0, 0.4, 1.0), ("2024-03-01", "unlisted", "M1", 1.0, None, None, None)],
+    )
+
+
+def test_a_wave_names_the_rollers_that_turn_within_one_cycle_of_it(spark):
+    places = np.arange(200)
+    waved = (50 + places / 100 + 0.3 * np.cos(2 * np.pi * 20 * (places + 0.5) / 200)).tolist()
+    cases = [("M1", 0.05, waved), (None, 0.05, waved), ("M1", 0.0, waved), ("M1", 0.05, None)]
+    cases += [("M1", 0.05, [50.0] * 200), ("M1", 0.05, waved[:31] + [None] * 169)]
+    traces = [dict(zip(("trace_id", "machine_id", "step_m", "thickness"), (n, *case))) for n, case in enumerate(cases)]
+    sizes = {"exact": 0.5, "edge": 10 / 21, "beyond": 10 / 21.01, "flat": 0.0}
+    rollers = [{"machine_id": "M1", "roller": name, "circumference_m": size} for name, size in sizes.items()]
+    waves = trace_waves(frame(spark, traces, schemas.ROLL_TRACES))
+    named = with_rollers(waves, frame(spark, rollers, schemas.MACHINE_ROLLERS))
+    expected = [(trace_id, roller, 20, 0.5, 0.3) for trace_id, roller in [(0, "exact"), (0, "edge"), (1, None)]]
+    assert_same_rows(tuples(named, "trace_id", "roller", "cycles", "wavelength_m", "amplitude"), expected)
+
+
+def test_waves_match_a_direct_fourier_sum(spark, small_dir):
+    # The direct sum is quadratic, which rules out the few very long traces.
+    expected, traces = [], table(spark, small_dir, "roll_traces").where("array_size(thickness) BETWEEN 1 AND 2000")
+    for trace in traces.where("step_m > 0").collect():
+        values = np.array(trace.thickness, float)
+        places, size = np.flatnonzero(np.isfinite(values)), len(values)
+        if len(places) >= 32:
+            rest = values[places] - np.polyval(np.polyfit(places, values[places], 1), places)
+            power = [abs(rest @ np.exp(-2j * np.pi * places * k / size)) ** 2 for k in range(size // 2 + 1)]
+            noise = rest @ rest * np.log(size / 0.0054) if rest @ rest >= 1e-9 else np.inf
+            peaks = [k for k in range(5, size // 2) if power[k] > max(power[k - 1], power[k + 1], noise)]
+            expected += [(trace.trace_id, k, float(2 * power[k] ** 0.5 / len(places))) for k in peaks]
+    waves = production.roll_periodicity(spark, small_dir).join(traces, "trace_id", "left_semi")
+    found = set(tuples(waves, "trace_id", "cycles", "amplitude"))
+    assert expected
+    assert_same_rows(found, expected)
