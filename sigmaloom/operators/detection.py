@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigmaloom.functions.numbers import outside, whole_quotient
+from sigmaloom.operators.limits import days_served, for_each_day_served, with_limits
+from sigmaloom.operators.moments import merge_summaries, summary_of, with_sigma
 from sigmaloom.operators.prepare import prepare_limits, where_present
 from sigmaloom.operators.series import Series
 from sigmaloom.schemas import LIMIT_COLUMNS
+from sigmaloom.session import checkpoint
 from sigmaloom.settings import PRODUCT_CHART, Chart
 
 CONFIRMED = "Confirmed"
@@ -104,6 +107,16 @@ def detect(readings: DataFrame, limits: DataFrame, chart: Chart = PRODUCT_CHART)
     return alerts_only(judge(readings, limits, chart))
 
 
+def backtest(readings: DataFrame, chart: Chart = PRODUCT_CHART) -> DataFrame:
+    """`detect` against the `daily_limits` of the same readings, in two passes: the first also sizes the series."""
+    days = readings.groupBy(*chart.series_keys, days_served(chart))
+    summaries = checkpoint(days.agg(*summary_of(chart.value), F.count("*").alias("row_count")))
+    baselines = merge_summaries(for_each_day_served(summaries.where("value_count > 0")), chart.series_keys)
+    limits = with_limits(with_sigma(baselines), chart).select(*chart.series_keys, *LIMIT_COLUMNS)
+    series = with_moving_average(Series.of(readings, chart.series_keys, chart.order, summaries), chart)
+    return alerts_only(classify(series.lookup(prepare_limits(limits)).rows, chart))
+
+
 def chart_points(readings: DataFrame, limits: DataFrame, chart: Chart = PRODUCT_CHART) -> DataFrame:
     """Every prepared reading with its `verdict`, which is `Unjudged` where there are no limits."""
     published = prepare_limits(limits).withColumn("_published", F.lit(True))

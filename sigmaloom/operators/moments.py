@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 def summarise(rows: DataFrame, keys: Sequence[Column | str], value: str, *extra: Column) -> DataFrame:
     """One summary, with any `extra` aggregates, per group that has a non-null `value`."""
+    return rows.where(F.col(value).isNotNull()).groupBy(*keys).agg(*summary_of(value), *extra)
+
+
+def summary_of(value: str) -> list[Column]:
+    """The aggregates that make a summary."""
     constant = F.min(value) == F.max(value)
-    return (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.when(constant, F.min(value)).otherwise(F.avg(value)).alias("mu"),
-            F.when(constant, 0.0).otherwise(F.var_pop(value) * F.count("*")).alias("squares"),
-            F.min(value).alias("least"),
-            F.max(value).alias("most"),
-            *extra,
-        )
-    )
+    return [
+        F.count(value).alias("value_count"),
+        F.when(constant, F.min(value)).otherwise(F.avg(value)).alias("mu"),
+        F.when(constant, 0.0).otherwise(F.var_pop(value) * F.count(value)).alias("squares"),
+        F.min(value).alias("least"),
+        F.max(value).alias("most"),
+    ]
 
 
 def merge_summaries(parts: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:

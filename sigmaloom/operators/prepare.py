@@ -71,4 +71,8 @@ def trailing_window(readings: DataFrame, as_of: datetime, chart: Chart = PRODUCT
     """The readings of the lookback before `as_of`, its start included and its end excluded."""
     time = F.col(chart.time)
     start = as_of - timedelta(hours=chart.lookback_hours)
+    if chart.time == "event_time" and "time_text" in readings.columns:
+        # Valid times sort like their texts, and a bound on the stored text reaches the file scan.
+        bounds = (bound.isoformat(" ", "seconds") for bound in (start, as_of))
+        readings = readings.where(F.col("time_text").between(*bounds))
     return readings.where((time >= moment(start)) & (time < moment(as_of)))

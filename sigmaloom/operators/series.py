@@ -61,13 +61,16 @@ class Series:
     hot: HotGroups | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], counts: DataFrame | None = None
+    ) -> Self:
         """Number `rows`. This runs a count, so checkpoint an input that is costly to compute twice.
 
+        `counts`, a summary with the keys and a `row_count`, spares that pass over the rows.
         Hot series are stored with all their columns, so select the needed ones first.
         Rows that tie in `order` stay in one task; end it with a unique column where ties can pile up.
         """
-        hot = find_hot_groups(rows, keys)
+        hot = find_hot_groups(rows, keys) if counts is None else find_hot_groups(counts, keys, "row_count")
         if hot is None:
             return cls(keys, order, rows).renumbered(order)
         return cls(keys, order, hot.outside(rows), hot.inside(rows), hot).renumbered(order)

@@ -59,11 +59,14 @@ class HotGroups:
         return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
-    """Count the groups now and return those that exceed a task's share of the table, if there are any."""
+def find_hot_groups(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotGroups | None:
+    """Count the groups now and return those that exceed a task's share of the table, if there are any.
+
+    With a `weight`, each row stands for so many, which lets a summary be counted instead of the table.
+    """
     spark, size = rows.sparkSession, F.col("_size")
     tasks = shuffle_partitions(spark)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    sizes = rows.groupBy(*keys).agg((F.sum(weight) if weight else F.count("*")).alias("_size"))
     least_block = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
     share = F.sum(size) / tasks
     fits = sizes.agg(F.least(F.greatest(share, F.lit(2 * least_block)), F.lit(2 * MAX_BLOCK_ROWS))).scalar()

@@ -7,7 +7,7 @@ from sigmaloom.analysis.cusum import cusum
 from sigmaloom.analysis.segments import steady_segments
 from sigmaloom.analysis.tuning import parameter_sweep
 from sigmaloom.jobs.alerts import replay
-from sigmaloom.operators.detection import chart_points, detect, detect_with_fallback
+from sigmaloom.operators.detection import backtest, chart_points, detect, detect_with_fallback
 from sigmaloom.operators.limits import daily_limits
 from sigmaloom.operators.prepare import prepare_series, where_present
 from sigmaloom.plans.inputs import product_readings, readings_and_limits, table, thickness_readings
@@ -27,8 +27,7 @@ def replay_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that broke limits learned, each day, from the 72 hours before it."""
-    readings = thickness_readings(spark, data_dir)
-    return detect(readings, daily_limits(readings)).select("seq_no", *ALERT_COLUMNS)
+    return backtest(thickness_readings(spark, data_dir)).select("seq_no", *ALERT_COLUMNS)
 
 
 def control_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from sigmaloom.operators.limits import hourly_limits
 from sigmaloom.operators.prepare import trailing_window
 from sigmaloom.plans.inputs import product_readings
 from sigmaloom.schemas import LIMIT_NUMBERS
-from tests.support import assert_same_rows, frame, reading, readings_of, tuples
+from tests.support import assert_same_rows, frame, reading, readings_of, settings, tuples
 
 AS_OF = datetime(2026, 2, 17)
 BASELINE = [
@@ -83,3 +83,10 @@ def test_limits_are_nested_around_the_mean(spark, small_dir):
 def test_a_chart_refuses_impossible_parameters():
     with pytest.raises(ValueError, match="subgroup_size"):
         Chart(subgroup_size=0)
+
+
+def test_both_bounds_of_the_lookback_reach_the_file_scan(spark, small_dir, capsys):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        control_limits(product_readings(spark, small_dir), AS_OF).explain("formatted")
+    (pushed,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThanOrEqual(time_text,2026-02-14 00:00:00), LessThanOrEqual(time_text,2026-02-17 00:00:00)" in pushed
