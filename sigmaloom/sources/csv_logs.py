@@ -6,9 +6,10 @@ to its lines. Both give a *line table* with one row per non-blank line: its file
 `names`, the `line`, its `fields`, and its `kind`.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from itertools import chain
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -20,27 +21,45 @@ from sigmaloom.functions.reuse import with_columns_once
 from sigmaloom.operators.skew import lookup
 from sigmaloom.schemas import DECIMAL_COLUMNS, WHOLE_COLUMNS, WIRE_NAMES
 from sigmaloom.session import checkpoint
+from sigmaloom.sources.folder import Folder
 from sigmaloom.sources.measurements import measurement_columns
 from sigmaloom.sources.tables import file_stream
 
+_log = logging.getLogger(__name__)
+
 RECORD = "record"
 HEADER = "header"
 SURPLUS_FIELDS = "surplus_fields"
 
 WHOLE_FILE_BYTES = 8 * 2**20
 
+# The glob for `.csv` in any case.
+LOG_SUFFIX = ".[cC][sS][vV]"
+
 _BYTE_ORDER_MARK = "\ufeff"
 _LINE_COLUMNS = ("names", "line", "fields", "kind")
 
 
 def read_csv_lines(spark: SparkSession, path: str, day: date | None = None) -> DataFrame:
     """The line table of the logs under `path`, or only of those whose name ends in `day` as yyyyMMdd."""
-    return lines_from_text(_scan(spark.read, path, f"*{day:%Y%m%d}.csv" if day else "*.csv"))
+    warn_of_hidden_logs(spark, path)
+    return lines_from_text(_scan(spark.read, path, f"*{day:%Y%m%d}{LOG_SUFFIX}" if day else f"*{LOG_SUFFIX}"))
 
 
 def stream_csv_text(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the finished logs under `path`; pass each micro-batch to `lines_from_text`."""
-    return _scan(file_stream(spark, files_per_batch), path, "*.csv")
+    warn_of_hidden_logs(spark, path)
+    return _scan(file_stream(spark, files_per_batch), path, f"*{LOG_SUFFIX}")
+
+
+def warn_of_hidden_logs(spark: SparkSession, path: str) -> None:
+    """Spark passes over names that begin with `_` or `.`, which writers use for unfinished work. Say if any does."""
+    for depth in count():
+        level = Folder(spark, path + "/*" * depth)
+        if hidden := (level / f"[_.]*{LOG_SUFFIX}").first_match() or (level / "[_.]*/*").first_match():
+            _log.warning("Hidden files are not read, such as %s", hidden)
+        if not (level / "*/*").first_match():
+            return
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, path: str, names: str) -> DataFrame:
@@ -65,6 +84,8 @@ def lines_from_text(text: DataFrame) -> DataFrame:
 
     lines = text.where(F.col("block_start").isNotNull()).withColumn("line", _cleaned(F.col("csv_text")))
     lines = lines.where(_has_content(F.col("line")))
+    if lines.isEmpty():
+        return ordinary
     headers = checkpoint(
         lines.where(F.col("block_start") == 0)
         .withColumn("place", F.monotonically_increasing_id())
@@ -72,8 +93,6 @@ def lines_from_text(text: DataFrame) -> DataFrame:
         .agg(F.min_by("line", "place").alias("header"))
         .select("file_path", *origin, split_fields(F.col("header")).alias("names"))
     )
-    if headers.isEmpty():
-        return ordinary
     headed = lookup(lines.select("file_path", "line"), headers, ["file_path"]).drop("file_path")
     return ordinary.unionByName(_split(headed))
 

@@ -34,6 +34,12 @@ class Folder:
         """The names in the folder, each with its modification time in epoch milliseconds."""
         return {entry.getPath().getName(): entry.getModificationTime() for entry in self._entries()}
 
+    def first_match(self) -> str | None:
+        """A path that this one matches as a glob, if there is any."""
+        system, path = self._resolve()
+        matches = system.globStatus(path)
+        return matches[0].getPath().toString() if matches else None
+
     def create(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)

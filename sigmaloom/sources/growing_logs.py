@@ -1,9 +1,11 @@
 """Reading what loggers have appended to their CSV logs. Spark's file sources only ever read whole files.
 
 A *range* is the bytes of a `file_path` from `start` up to `end`. It holds the lines whose line feed lies in
-it, so ranges can be cut anywhere, and a line that is still being written waits for a later one.
+it, so ranges can be cut anywhere, and a line that is still being written waits for a later one, however long
+that takes. A range also has the log's `size`, `modified` time and `checksum` when it was planned.
 """
 
+import zlib
 from collections.abc import Iterator
 from io import BufferedReader
 from string import punctuation
@@ -14,30 +16,36 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigmaloom.functions.times import seconds
 from sigmaloom.session import shuffle_partitions
-from sigmaloom.sources.csv_logs import WHOLE_FILE_BYTES, file_origin
+from sigmaloom.sources.csv_logs import LOG_SUFFIX, WHOLE_FILE_BYTES, file_origin
+from sigmaloom.sources.tables import no_rows
 
-_LOOK_BACK_BYTES = 4096
+# A logger declares `name.csv` finished by writing anything to `name.csv.closed`.
+CLOSED_SUFFIX = ".closed"
+
+_RANGES = "file_path string, start bigint, end bigint, size bigint, modified bigint, checksum bigint"
+_PAGE_BYTES = 4096
 _BLANK = " \r\n\ufeff".encode()
 
 
-def unread_ranges(spark: SparkSession, path: str, read_before: DataFrame | None, settle_seconds: int) -> DataFrame:
+def unread_ranges(spark: SparkSession, path: str, read_before: DataFrame | None, all_closed: bool = False) -> DataFrame:
     """One range per log under `path`, from the end of its range in `read_before` to its present size.
 
-    A log that has not changed for `settle_seconds` counts one byte longer. That byte stands for the line
-    feed which its last line may lack. Only the folder is listed; no log is opened.
+    A closed log counts one byte longer. That byte stands for the line feed which its last line may lack. A log
+    that has shrunk, or differs at the start or the end of what was read, has been replaced and is read anew. Only
+    logs whose size or time has changed are opened.
     """
-    logs = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    settled = F.col("modificationTime") <= F.current_timestamp() - seconds(settle_seconds)
-    ranges = logs.select(
-        F.col("_metadata.file_path"),
-        F.lit(0).cast("long").alias("start"),
-        (F.col("length") + settled.cast("long")).alias("end"),
+    names = f"*{LOG_SUFFIX}{{,{CLOSED_SUFFIX}}}"
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+    is_marker = F.col("_metadata.file_path").endswith(CLOSED_SUFFIX)
+    logs = files.groupBy(F.regexp_replace("_metadata.file_path", rf"\Q{CLOSED_SUFFIX}\E\z", "").alias("file_path")).agg(
+        F.max(F.when(~is_marker, F.col("length"))).alias("size"),
+        F.max(F.when(~is_marker, F.unix_millis("modificationTime"))).alias("modified"),
+        F.bool_or(is_marker | F.lit(all_closed)).alias("closed"),
     )
-    if read_before is not None:
-        ranges = ranges.union(read_before.select("file_path", "end", "end"))
-    return ranges.groupBy("file_path").agg(F.max("start").alias("start"), F.max("end").alias("end"))
+    known = no_rows(spark, _RANGES) if read_before is None else read_before
+    both = logs.dropna().join(known.select("file_path", F.struct("*").alias("known")), "file_path", "full")
+    return both.repartition(shuffle_partitions(spark), "file_path").mapInArrow(_plan_ranges, _RANGES)
 
 
 def read_ranges(ranges: DataFrame, piece_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -53,12 +61,35 @@ def read_ranges(ranges: DataFrame, piece_bytes: int = WHOLE_FILE_BYTES) -> DataF
     )
 
 
+def _plan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ranges = [_next_range(log) for log in batch.to_pylist()]
+        yield pa.RecordBatch.from_struct_array(pa.array(ranges, batch["known"].type))
+
+
+def _next_range(log: dict) -> dict:
+    known = log["known"]
+    if log["size"] is None:
+        return known | {"start": known["end"]}
+    if known and (known["size"], known["modified"]) == (log["size"], log["modified"]):
+        start, checksum = known["end"], known["checksum"]
+    else:
+        with _open(log["file_path"]) as file:
+            continues = known and known["size"] <= log["size"] and _checksum(file, known["size"]) == known["checksum"]
+            start, checksum = known["end"] if continues else 0, _checksum(file, log["size"])
+    return log | {"start": start, "end": max(start, log["size"] + log["closed"]), "checksum": checksum}
+
+
 def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in batch.to_pylist():
             with _open(piece["file_path"]) as log:
+                # A log that was replaced since its range was planned is left to the next plan.
+                if _checksum(log, piece["size"]) != piece["checksum"]:
+                    continue
+                log.seek(0)
                 header = next((line for line in log if line.strip(_BLANK)), b"")
-                lines = _lines_ending_in(log, piece["start"], piece["end"])
+                lines = _lines_ending_in(log, piece["start"], piece["end"], piece["size"])
             yield pa.record_batch({"file_path": [piece["file_path"]], "content": [header + b"\n" + lines]})
 
 
@@ -68,17 +99,25 @@ def _open(hadoop_uri: str) -> BufferedReader:
     return BufferedReader(system.open_input_file(path))
 
 
-def _lines_ending_in(log: BufferedReader, start: int, end: int) -> bytes:
+def _checksum(log: BufferedReader, size: int) -> int:
+    """Of the first and the last page of the log's first `size` bytes, as far as it still has them."""
+    checksum, page, present = 0, min(size, _PAGE_BYTES), log.raw.size()
+    for start in (0, size - page):
+        log.seek(min(start, present))
+        checksum = zlib.crc32(log.read(page), checksum)
+    return checksum
+
+
+def _lines_ending_in(log: BufferedReader, start: int, end: int, size: int) -> bytes:
     first = log.seek(_line_start(log, start))
-    data = log.read(end - first)
-    ends_the_log = len(data) < end - first
-    return data if ends_the_log else data[: data.rfind(b"\n") + 1]
+    data = log.read(min(end, size) - first)
+    return data if end > size else data[: data.rfind(b"\n") + 1]
 
 
 def _line_start(log: BufferedReader, position: int) -> int:
     """Where the line that holds the byte at `position` begins."""
     while position > 0:
-        earlier = log.seek(max(position - _LOOK_BACK_BYTES, 0))
+        earlier = log.seek(max(position - _PAGE_BYTES, 0))
         if (line_feed := log.read(position - earlier).rfind(b"\n")) >= 0:
             return earlier + line_feed + 1
         position = earlier

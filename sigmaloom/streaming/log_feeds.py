@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sigmaloom.session import cached
-from sigmaloom.sources.csv_logs import lines_from_files, lines_from_text, stream_csv_text
+from sigmaloom.sources.csv_logs import lines_from_files, lines_from_text, stream_csv_text, warn_of_hidden_logs
 from sigmaloom.sources.growing_logs import read_ranges, unread_ranges
 from sigmaloom.sources.tables import Snapshots
 from sigmaloom.streaming.runner import Run, start_batches
@@ -24,8 +24,8 @@ class FinishedLogs:
 
     def start(self, spark: SparkSession, csv_dir: str, sink: LineSink, progress_dir: str, run: Run) -> StreamingQuery:
         def split(text: DataFrame, batch_id: int) -> None:
-            with cached(text):
-                sink(lines_from_text(text), batch_id)
+            with cached(text), cached(lines_from_text(text)) as lines:
+                sink(lines, batch_id)
 
         return start_batches(stream_csv_text(spark, csv_dir, self.files_per_batch), split, progress_dir, run)
 
@@ -34,25 +34,26 @@ class FinishedLogs:
 class GrowingLogs:
     """Loggers append to their logs in place, and each batch takes the lines completed since the one before.
 
-    Attributes:
-        settle_seconds: How long a log must stay unchanged before a last line without a line feed is taken.
+    A last line without a line feed is taken only when its log is known to be finished: when the logger has written
+    `<log>.closed` beside it, or in a last run with `all_closed`. A log that was replaced is read from its start.
     """
 
-    settle_seconds: int = 600
+    all_closed: bool = False
 
     def start(self, spark: SparkSession, csv_dir: str, sink: LineSink, progress_dir: str, run: Run) -> StreamingQuery:
+        warn_of_hidden_logs(spark, csv_dir)
         planned = Snapshots(spark, f"{progress_dir}/ranges")
 
         def poll(_tick: DataFrame, batch_id: int) -> None:
             # The ranges are saved before they are read, so a replay takes the same lines though the logs grew.
             if not planned.has(batch_id):
-                ranges = unread_ranges(spark, csv_dir, planned.before(batch_id), self.settle_seconds)
+                ranges = unread_ranges(spark, csv_dir, planned.before(batch_id), self.all_closed)
                 skips_history = run.from_latest and batch_id == 0
                 planned.save(batch_id, ranges.withColumn("start", ranges["end"]) if skips_history else ranges)
             unread = planned.read(batch_id).where("start < end")
             if not unread.isEmpty():
-                with cached(read_ranges(unread)) as text:
-                    sink(lines_from_files(text), batch_id)
+                with cached(lines_from_files(read_ranges(unread))) as lines:
+                    sink(lines, batch_id)
 
         ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         return start_batches(ticks, poll, progress_dir, replace(run, from_latest=False))

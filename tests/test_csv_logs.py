@@ -121,3 +121,10 @@ def test_quantities_are_sent_as_numbers_with_or_without_their_unit(spark, tmp_pa
     write_file(tmp_path / "a" / "1.csv", "md_length,td_position,lot\n1.5,ERR,7\n")
     (record,) = encode_records(read_csv_lines(spark, str(tmp_path))).collect()
     assert json.loads(record.payload) == {"md_length": 1.5, "td_position": None, "lot": "7"}
+
+
+def test_the_suffix_may_have_any_case_and_hidden_logs_are_reported(spark, tmp_path, caplog):
+    write_file(tmp_path / "plant" / "a" / "1.CSV", "thickness\n1\n")
+    write_file(tmp_path / "plant" / "_b" / "2.csv", "thickness\n2\n")
+    assert tuples(csv_measurements(read_csv_lines(spark, str(tmp_path))), "thickness") == [(1.0,)]
+    assert "_b/2.csv" in caplog.text

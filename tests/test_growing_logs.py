@@ -1,5 +1,7 @@
 """Following CSV logs while they are written."""
 
+import os
+
 import pytest
 
 from sigmaloom.sources.archive import read_typed_archive
@@ -18,14 +20,15 @@ class Logger:
 
     def __init__(self, spark, folder):
         self.spark, self.folder, self.text = spark, folder, ""
+        self.path = folder / "logs" / "line 1" / "gauge20240301.csv"
 
     def append(self, text):
         self.text += text
-        write_file(self.folder / "logs" / "line 1" / "gauge20240301.csv", self.text)
+        write_file(self.path, self.text)
 
-    def archived(self, settle_seconds=600, from_latest=False):
+    def archived(self, from_latest=False):
         logs, archive, progress = (str(self.folder / name) for name in ("logs", "archive", "progress"))
-        options = {"feed": GrowingLogs(settle_seconds), "run": Run(once=True, from_latest=from_latest)}
+        options = {"feed": GrowingLogs(), "run": Run(once=True, from_latest=from_latest)}
         start_csv_archiver(self.spark, logs, archive, progress, **options).awaitTermination()
         return sorted(value for (value,) in tuples(read_typed_archive(self.spark, archive), "thickness"))
 
@@ -44,11 +47,21 @@ def test_a_line_is_taken_once_and_only_when_it_is_complete(logger):
     logger.append(f".5\r\n{TIME},3")
     logger.archived()
     assert logger.archived() == [1, 2.5]
-    assert logger.archived(settle_seconds=0) == [1, 2.5, 3]
-    logger.append(f"\n{TIME},4\n")
-    assert logger.archived(settle_seconds=0) == [1, 2.5, 3, 4]
-    logger.append(f"{TIME},5\n")
-    assert logger.archived() == [1, 2.5, 3, 4, 5]
+    write_file(logger.path.with_suffix(".csv.closed"), "closed")
+    assert logger.archived() == logger.archived() == [1, 2.5, 3]
+
+
+def test_a_logger_may_stall_for_ever_in_mid_line_or_before_a_line_feed(logger):
+    for text, archived in ((f"timestamp,thickness\r\n{TIME},4", []), ("9.86\r", []), ("\n", [49.86])):
+        logger.append(text)
+        os.utime(logger.path, (0, 0))
+        assert logger.archived() == archived
+
+
+def test_a_replaced_log_is_read_from_its_start(logger):
+    for values, archived in (([10, 20], [10, 20]), ([3], [3, 10, 20]), ([4, 5, 6], [3, 4, 5, 6, 10, 20])):
+        write_file(logger.path, "timestamp,thickness\n" + "".join(f"{TIME},{value}\n" for value in values))
+        assert logger.archived() == archived
 
 
 def test_a_first_start_at_the_tip_skips_only_what_the_log_already_holds(logger):
@@ -63,6 +76,6 @@ def test_ranges_can_be_cut_anywhere(spark, tmp_path, piece_bytes):
     products = ["製品", "long" * 1500, *map(str, range(50))]
     write_file(tmp_path / "工場 a+%41" / "1.csv", "\ufeff\n\nproduct_id,thickness\n" + ",1\n".join(products) + ",1")
     write_file(tmp_path / "工場 a+%41" / "empty.csv", "")
-    text = read_ranges(unread_ranges(spark, str(tmp_path), None, settle_seconds=0), piece_bytes)
+    text = read_ranges(unread_ranges(spark, str(tmp_path), None, all_closed=True), piece_bytes)
     found = tuples(csv_measurements(lines_from_files(text)), "folder", "product_id", "thickness")
     assert sorted(found) == sorted(("工場 a+%41", product, 1.0) for product in products)
