@@ -2,9 +2,8 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
-from functools import partial
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +20,16 @@ from sigmaloom.sources.alert_files import stream_alert_envelopes
 from sigmaloom.sources.archive import read_archive
 from sigmaloom.sources.limit_files import read_limits
 from sigmaloom.sources.tables import stream_table
+from sigmaloom.sources.views import UNALERTED_BREACHES, query_folders
 from sigmaloom.streaming import ingest, live_tables
 from sigmaloom.streaming.context import AlertContexts
 from sigmaloom.streaming.cooldown import Cooldown
 from sigmaloom.streaming.detector import start_detector
 from sigmaloom.streaming.log_feeds import FinishedLogs, GrowingLogs, LogFeed
+from sigmaloom.streaming.monitor import DailyCycle, Monitor
 from sigmaloom.streaming.notifier import start_notifier
 from sigmaloom.streaming.resends import start_resend_filter
-from sigmaloom.streaming.runner import CONTINUOUS, Run
+from sigmaloom.streaming.runner import CONTINUOUS, Relay, Run
 from sigmaloom.streaming.silence import SilenceMonitor
 
 _SENDER_HELP = "the function that sends, as module:name"
@@ -65,6 +66,17 @@ def _notify(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return start_notifier(_envelopes(spark, args), args.outbox, args.progress, args.sender, run=_run(args))
 
 
+def _monitor(spark: SparkSession, args: Namespace) -> Relay:
+    """Follow raw records, and publish a message for each alert they raise."""
+    monitor = Monitor(spark, args.limits, args.output, args.sender, chart=_chart(args))
+    return monitor.start(_records(spark, args), _run(args))
+
+
+def _cycle(spark: SparkSession, args: Namespace) -> Relay:
+    """Follow raw records: archive them, learn limits every midnight, and publish a message for each alert."""
+    return DailyCycle(spark, args.output, args.sender, _chart(args)).start(_records(spark, args), _run(args))
+
+
 def _cooldown(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Follow alerts and write at most one message in fifteen minutes per product and type."""
     return Cooldown(spark, args.outbox, args.progress).start(_envelopes(spark, args), _run(args))
@@ -94,7 +106,10 @@ def _live_limits(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def _status(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Follow readings and keep each machine's latest one, with its status."""
-    limits = partial(read_limits, spark, args.limits)
+
+    def limits(days: Collection[str]) -> DataFrame:
+        return read_limits(spark, args.limits, days=days)
+
     return live_tables.start_machine_status(_readings(spark, args), limits, args.table, args.progress, run=_run(args))
 
 
@@ -145,6 +160,11 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     args.query(spark, args.data).write.parquet(args.output)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run SQL over the folders as spc_archive, spc_limits and spc_alerts, and write a new Parquet table."""
+    query_folders(spark, args.archive, args.limits, args.alerts, args.sql).write.parquet(args.output)
+
+
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     return stream_table(spark, args.records, schemas.STREAM_RECORDS, args.files_per_batch)
 
@@ -202,6 +222,10 @@ def build_parser() -> ArgumentParser:
     _with_chart_options(streaming("detect", _detect, "records", "limits", "alerts"))
     notify = _with_alert_source(streaming("notify", _notify, "outbox"))
     notify.add_argument("--sender", type=resolve_name, help=_SENDER_HELP)
+    monitor = batch("monitor", _monitor, "records", "limits", "output")
+    for whole in (monitor, batch("cycle", _cycle, "records", "output")):
+        _with_chart_options(_with_run_options(whole, can_skip=True))
+        whole.add_argument("--sender", type=resolve_name, help=_SENDER_HELP)
     _with_alert_source(streaming("cooldown", _cooldown, "outbox"))
     _with_alert_source(streaming("contexts", _contexts, "readings", "table"))
     streaming("drop-resends", _drop_resends, "readings", "table")
@@ -221,6 +245,8 @@ def build_parser() -> ArgumentParser:
     batch("chain", _chain, "csv", "output")
     report = batch("report", _report, "data", "output")
     report.add_argument("query", type=_query, help="module and name, such as alerts.alert_episodes")
+    sql = batch("sql", _sql, "archive", "limits", "alerts", "output")
+    sql.add_argument("sql", nargs="?", default=UNALERTED_BREACHES, help="by default, breaches without an alert")
     return parser
 
 
@@ -260,5 +286,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("sigmaloom").setLevel(logging.INFO)
     spark = build_session(settings=dict(setting.split("=", 1) for setting in args.conf))
-    if query := args.job(spark, args):
-        query.awaitTermination()
+    run_job(spark, args)
+
+
+def run_job(spark: SparkSession, args: Namespace) -> None:
+    """Run the job of parsed arguments in a given session."""
+    started = args.job(spark, args)
+    if isinstance(started, Relay):
+        started.wait()
+    elif started:
+        started.awaitTermination()

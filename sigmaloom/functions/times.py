@@ -76,6 +76,11 @@ def hour_day(hour: Column) -> Column:
     return F.translate(F.substring(hour, 1, 10), "/", "-")
 
 
+def hour_start(hour: Column) -> Column:
+    """The first instant of an `hour_key`."""
+    return F.concat(hour_day(hour), F.lit(" "), F.substring(hour, 12, 2), F.lit(":00")).cast("timestamp_ntz")
+
+
 def plant_time(utc: Column) -> Column:
     """A UTC time on the plant's clock."""
     return utc + seconds(PLANT_UTC_OFFSET_HOURS * HOUR_SECONDS)

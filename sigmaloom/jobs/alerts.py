@@ -17,7 +17,7 @@ def replay(
     chart: Chart = PRODUCT_CHART,
     keep: Sequence[str] = (),
 ) -> None:
-    """Judge stored typed readings and write the alerts, with the columns in `keep`, as JSON lines."""
+    """Judge stored typed readings and replace the alerts of their days, as JSON lines with the columns in `keep`."""
     prepared = prepare_readings(readings, require=chart.keys)
     needed = prepared.select(*(name for name in prepared.columns if name in (*chart.columns, *keep)))
-    write_alerts(detect(needed, limits, chart), alerts_dir, keep)
+    write_alerts(detect(needed, limits, chart), needed.select("date_key").distinct(), alerts_dir, keep)

@@ -18,7 +18,7 @@ from sigmaloom.sources.alert_files import read_alerts, write_alerts
 from sigmaloom.sources.archive import read_typed_archive
 from sigmaloom.sources.folder import Folder
 from sigmaloom.sources.limit_files import read_limits, write_limits
-from sigmaloom.sources.tables import read_table, replace_partitions
+from sigmaloom.sources.tables import replace_days
 from sigmaloom.streaming.ingest import start_csv_archiver
 from sigmaloom.streaming.log_feeds import FINISHED_LOGS, LogFeed
 from sigmaloom.streaming.runner import ONCE
@@ -52,7 +52,8 @@ def run_csv_to_outbox(
     if last_batches:
         _recompute(archive, list(last_batches), output_dir, sent_utc)
         (finished / str(max(last_batches.values()))).create()
-    return read_table(spark, f"{output_dir}/outbox", _messages(spark, output_dir, [], sent_utc).schema)
+    outbox, none = Folder(spark, f"{output_dir}/outbox"), _messages(spark, output_dir, [], sent_utc)
+    return spark.read.schema(none.schema).json(outbox.path, recursiveFileLookup=True) if outbox.exists() else none
 
 
 def _recompute(archive: DataFrame, new_days: list[str], output_dir: str, sent_utc: datetime) -> None:
@@ -64,13 +65,15 @@ def _recompute(archive: DataFrame, new_days: list[str], output_dir: str, sent_ut
     write_limits(daily_limits(baselines, CSV_CHART).where(F.col("date_key").isin(days)), limits_dir)
 
     alerts = detect(_readings_of(archive, days), read_limits(spark, limits_dir, days=days), CSV_CHART)
-    write_alerts(alerts, f"{output_dir}/alerts", keep=["row_num"])
-    replace_partitions(_messages(spark, output_dir, days, sent_utc), f"{output_dir}/outbox", "day")
+    judged_days = spark.range(1, numPartitions=1).select(F.explode(F.lit(days)))
+    write_alerts(alerts, judged_days, f"{output_dir}/alerts", keep=["row_num"])
+    messages = _messages(spark, output_dir, days, sent_utc)
+    replace_days(messages, F.col("baseline_ref"), judged_days, f"{output_dir}/outbox")
 
 
 def _messages(spark: SparkSession, output_dir: str, days: list[str], sent_utc: datetime) -> DataFrame:
     alerts = read_alerts(spark, f"{output_dir}/alerts", ["row_num bigint"], days)
-    return render_messages(alerts, moment(sent_utc)).withColumn("day", F.col("baseline_ref"))
+    return render_messages(alerts, moment(sent_utc))
 
 
 def _days_around(days: Iterable[str], before: int, after: int) -> list[str]:

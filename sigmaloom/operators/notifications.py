@@ -45,23 +45,27 @@ class Wording:
 DEFAULT_WORDING = Wording()
 
 
-def render_messages(alerts: DataFrame, sent_utc: Column, wording: Wording = DEFAULT_WORDING) -> DataFrame:
+def render_messages(
+    alerts: DataFrame, sent_utc: Column, wording: Wording = DEFAULT_WORDING, missing_number: float | None = 0.0
+) -> DataFrame:
     """Add `subject`, `message`, the side of the `breach` and the texts that the message quotes.
 
-    Missing texts become `UNKNOWN` and missing numbers 0. The alert's time is quoted from `target_text`
-    where the alerts have that column, else from `target_time`.
+    Missing texts become `UNKNOWN`. Missing numbers become `missing_number`; with None they stay null and are
+    quoted as unknown. The alert's time is quoted from `target_text` where the alerts have that column, else from
+    `target_time`.
     """
     if "target_text" not in alerts.columns:
         alerts = alerts.withColumn("target_text", clock_text(F.col("target_time")))
     filled = alerts.fillna(UNKNOWN, ["anomaly_type", "target_text", "baseline_ref", "product_id"])
-    filled = filled.fillna(0.0, ["measured_value", "upper_limit", "lower_limit"])
+    if missing_number is not None:
+        filled = filled.fillna(missing_number, ["measured_value", "upper_limit", "lower_limit"])
 
     value, upper, lower = F.col("measured_value"), F.col("upper_limit"), F.col("lower_limit")
     quoted = {
         "breach": F.when(value > upper, "above").when(value < lower, "below").otherwise("within"),
-        "value_text": fixed_text(value, 2),
-        "upper_text": fixed_text(upper, 2),
-        "lower_text": fixed_text(lower, 2),
+        "value_text": _quoted(value),
+        "upper_text": _quoted(upper),
+        "lower_text": _quoted(lower),
         "sent_text": clock_text(plant_time(sent_utc)),
     }
     detail = (
@@ -76,6 +80,10 @@ def render_messages(alerts: DataFrame, sent_utc: Column, wording: Wording = DEFA
     )
 
 
+def _quoted(number: Column) -> Column:
+    return F.coalesce(fixed_text(number, 2), F.lit(UNKNOWN))
+
+
 def _fill(template: str) -> Column:
     pieces = []
     for text, column, _, _ in Formatter().parse(template):

@@ -50,10 +50,8 @@ def late_data_limit_restatement(spark: SparkSession, data_dir: str) -> DataFrame
 def replace_limit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The limits folder after every logged write and rerun, with the time of the write that each day kept."""
     limits_dir = scratch_folder(spark, "limits")
-    writes = table(spark, data_dir, "limit_lines")
-    limit_files.apply_limit_writes(writes, limits_dir)
-    last_writes = writes.groupBy("file_name").agg(F.max("written_utc").alias("written_utc"))
-    lines = limit_files.read_limit_lines(spark, limits_dir).drop("written_utc").join(last_writes, "file_name")
+    limit_files.write_limit_lines(table(spark, data_dir, "limit_lines"), limits_dir)
+    lines = limit_files.read_limit_lines(spark, limits_dir)
     return limit_files.parse_limit_lines(lines).select("product_id", "date_key", *LIMIT_NUMBERS, "written_utc")
 
 

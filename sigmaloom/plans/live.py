@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from sigmaloom.operators.prepare import prepare_readings
 from sigmaloom.plans.inputs import stream, table
-from sigmaloom.schemas import ALERT_NUMBERS, LIMIT_NUMBERS, MEASUREMENT_COLUMNS
+from sigmaloom.schemas import ALERT_COLUMNS, ALERT_NUMBERS, LIMIT_NUMBERS, MEASUREMENT_COLUMNS
 from sigmaloom.session import scratch_folder
 from sigmaloom.sources.alert_files import read_alerts
 from sigmaloom.sources.archive import read_archive
-from sigmaloom.sources.limit_files import file_day, read_limits, write_limits
+from sigmaloom.sources.limit_files import read_limits, write_limit_lines, write_limits
 from sigmaloom.sources.tables import BatchTable, read_table
 from sigmaloom.streaming import ingest, live_tables, resends
 from sigmaloom.streaming.context import AlertContexts
 from sigmaloom.streaming.cooldown import Cooldown
 from sigmaloom.streaming.detector import Detector
+from sigmaloom.streaming.monitor import DailyCycle, Monitor
 from sigmaloom.streaming.notifier import Outbox, start_notifier
 from sigmaloom.streaming.runner import ONCE
-from sigmaloom.streaming.sequencer import NEVER_LATE, Lateness, Sequencer
+from sigmaloom.streaming.sequencer import Lateness, Sequencer
 from sigmaloom.streaming.silence import SilenceMonitor
 
 
@@ -52,7 +53,7 @@ def stream_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live readings numbered in event-time order, without those over five seconds late in their series."""
     output, progress = job_folders(spark)
     points = BatchTable(spark, output)
-    lateness = Lateness(within_series=5, across_series=None)
+    lateness = Lateness(disorder=5, patience=None)
     sequencer = Sequencer(spark, lambda rows, step: points.write(step, rows), progress, lateness)
     identity = ["seq_no", "date_key", "product_id", "event_time"]
     readings = prepare_readings(stream(spark, data_dir, "readings")).select(*identity, "arrived_utc", "thickness")
@@ -69,14 +70,29 @@ def detect_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_alerts(spark, alerts, kept=["seq_no bigint"])
 
 
-def stream_detect_limit_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live alerts while limits files appear late or are rewritten, each with the version that judged it."""
+def stream_to_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox of the live path as it is deployed: late readings take no number, and messages leave as it runs."""
+    limits = scratch_folder(spark, "limits")
+    write_limits(table(spark, data_dir, "day_limits"), limits)
+    monitor = Monitor(spark, limits, scratch_folder(spark, "monitor"))
+    monitor.start(stream(spark, data_dir, "stream_records"), ONCE).wait()
+    monitor.drain()
+    return monitor.messages().select("seq_no", "row_num", *ALERT_COLUMNS, "breach", "subject", "message")
 
-    def limit_versions(days: Collection[str]) -> DataFrame:
-        return table(spark, data_dir, "limit_lines").where(file_day().isin(*days))
 
-    alerts, progress = job_folders(spark)
-    detector = Detector(spark, limit_versions, alerts, progress, NEVER_LATE, keep=["seq_no", "written_utc"])
+def stream_daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's readings, limits and alerts per product, from a system that starts without limits and learns them."""
+    cycle = DailyCycle(spark, scratch_folder(spark, "cycle"))
+    cycle.start(stream(spark, data_dir, "stream_records"), ONCE).wait()
+    cycle.monitor.drain()
+    return cycle.report()
+
+
+def stream_detect_limit_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live alerts while limits files appear late or are rewritten, each with the version that judged it."""
+    limits, (alerts, progress) = scratch_folder(spark, "limits"), job_folders(spark)
+    write_limit_lines(table(spark, data_dir, "limit_lines"), limits)
+    detector = Detector(spark, limits, alerts, progress, lateness=None, keep=["written_utc"])
     detector.start(stream(spark, data_dir, "readings"), ONCE).awaitTermination()
     detector.drain()
     written = read_alerts(spark, alerts, kept=["seq_no bigint", "written_utc timestamp_ntz"])
@@ -107,10 +123,12 @@ def stream_limits_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_machine_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's latest reading and whether it is within limits."""
-    output, progress = job_folders(spark)
-    live_tables.start_machine_status(
-        stream(spark, data_dir, "readings"), lambda: table(spark, data_dir, "day_limits"), output, progress, run=ONCE
-    ).awaitTermination()
+
+    def limits_of(days: Collection[str]) -> DataFrame:
+        return table(spark, data_dir, "day_limits").where(F.col("date_key").isin(*days))
+
+    readings, (output, progress) = stream(spark, data_dir, "readings"), job_folders(spark)
+    live_tables.start_machine_status(readings, limits_of, output, progress, run=ONCE).awaitTermination()
     return live_tables.read_machine_status(spark, output)
 
 
@@ -154,7 +172,7 @@ def stored_limits_detector(spark: SparkSession, data_dir: str) -> tuple[Detector
     """Publish the stored limits, and return a detector that applies them and drops nothing, with its alert folder."""
     limits, (alerts, progress) = scratch_folder(spark, "limits"), job_folders(spark)
     write_limits(table(spark, data_dir, "day_limits"), limits)
-    return Detector(spark, limits, alerts, progress, NEVER_LATE, keep=["seq_no"]), alerts
+    return Detector(spark, limits, alerts, progress, lateness=None), alerts
 
 
 def job_folders(spark: SparkSession) -> tuple[str, str]:

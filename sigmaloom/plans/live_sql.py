@@ -22,6 +22,46 @@ DETECT_ALERTS_STREAM = f"""
     WITH used AS (FROM {sql.STREAM_READINGS} WHERE event_time IS NOT NULL)
     SELECT seq_no, {sql.ALERT_COLUMNS} FROM {sql.alerts("used", sql.PUBLISHED_LIMITS)}"""
 
+_ARRIVALS = f"""
+    arrivals AS (
+        FROM {sql.STREAM_READINGS} JOIN (SELECT seq_no, arrived_utc FROM stream_records) USING (seq_no)
+        WHERE event_time IS NOT NULL AND product_id IS NOT NULL
+    ), rated AS (
+        SELECT *, EXISTS (
+            FROM arrivals other
+            WHERE other.product_id = own.product_id AND other.date_key = own.date_key
+              AND (other.arrived_utc, other.seq_no) < (own.arrived_utc, own.seq_no)
+              AND (other.event_time > own.event_time + INTERVAL 5 SECOND
+                   OR other.event_time > own.event_time AND other.arrived_utc < own.arrived_utc - INTERVAL 60 SECOND)
+        ) AS is_late
+        FROM arrivals own
+    ), on_time AS (FROM rated WHERE NOT is_late)"""
+
+# Everything that `stream_to_notifications` returns but the freely worded body.
+LIVE_MESSAGES = f"""
+    WITH {_ARRIVALS}
+    SELECT seq_no, row_num, {sql.ALERT_COLUMNS}, if(measured_value > upper_limit, 'above', 'below') AS breach,
+           '【異常検知アラート】製品ID: ' || product_id AS subject
+    FROM {sql.alerts("on_time", sql.PUBLISHED_LIMITS, tiebreak="arrived_utc, seq_no")}"""
+
+STREAM_DAILY_CYCLE = f"""
+    WITH {_ARRIVALS}, learned AS (
+        SELECT product_id, date_key, count(*) AS value_count, {sql.LIMIT_AGGREGATES}
+        FROM {sql.baseline_rows("arrivals")}
+        WHERE thickness IS NOT NULL AND {sql.PLANT_ARRIVAL} < date_key::DATE
+          AND date_key::DATE <= (SELECT max{sql.PLANT_ARRIVAL} FROM stream_records)
+        GROUP BY 1, 2
+    ), facts AS (
+        SELECT date_key, product_id, is_late FROM rated
+        UNION ALL BY NAME FROM learned
+        UNION ALL BY NAME SELECT date_key, product_id, anomaly_type
+        FROM {sql.alerts("on_time", "learned", tiebreak="arrived_utc, seq_no")}
+    )
+    SELECT date_key, product_id, count(is_late) AS reading_count, count(*) FILTER (is_late) AS late_count,
+           coalesce(max(value_count), 0) AS baseline_count, max(ucl_i_d) AS ucl_i_d, max(lcl_i_d) AS lcl_i_d,
+           max(ucl_d) AS ucl_d, max(lcl_d) AS lcl_d, {sql.ALERT_COUNTS}
+    FROM facts GROUP BY 1, 2"""
+
 STREAM_DETECT_LIMIT_REFRESH = f"""
     WITH versions AS (SELECT DISTINCT file_name, written_utc FROM limit_lines),
     points AS (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sigmaloom.functions.times import clock_text, from_epoch_millis, parse_clock
 from sigmaloom.schemas import ALERT_FIELDS, ALERT_NUMBERS
 from sigmaloom.sources.folder import Folder
-from sigmaloom.sources.tables import file_stream, no_rows, partition_folders, replace_partitions
+from sigmaloom.sources.tables import file_stream, no_rows, partition_folders, replace_days
 
 
 def to_alert_fields(alerts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -17,10 +17,9 @@ def to_alert_fields(alerts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return with_text_time.select(*(F.col(column).alias(name) for column, name in ALERT_FIELDS.items()), *keep)
 
 
-def write_alerts(alerts: DataFrame, path: str, keep: Sequence[str] = ()) -> None:
-    """Write one folder per day. A rerun replaces the days that it has alerts for, so none is added twice."""
-    fields = to_alert_fields(alerts.withColumn("day", F.col("date_key")), [*keep, "day"])
-    replace_partitions(fields, path, "day", file_format="json")
+def write_alerts(alerts: DataFrame, days: DataFrame, path: str, keep: Sequence[str] = ()) -> None:
+    """Replace the folder of each of the judged `days`, so that a rerun neither repeats an alert nor leaves one over."""
+    replace_days(to_alert_fields(alerts, keep), F.col(ALERT_FIELDS["baseline_ref"]), days, path)
 
 
 def read_alerts(
@@ -30,15 +29,27 @@ def read_alerts(
 
     `kept` declares extra fields as `name type`. `days` picks some of the day folders of a batch run.
     """
-    declared = [
-        f"{name} {'double' if column in ALERT_NUMBERS else 'string'}" for column, name in ALERT_FIELDS.items()
-    ]
-    schema = ", ".join([*kept, *declared])
+    schema = _schema(kept)
     if days is None:
         folders = [path] if Folder(spark, path).exists() else []
     else:
         folders = [folder for day, folder in partition_folders(spark, path, "day").items() if day in days]
     fields = spark.read.schema(schema).json(folders, recursiveFileLookup=True) if folders else no_rows(spark, schema)
+    return _typed(fields)
+
+
+def stream_alerts(spark: SparkSession, path: str, kept: Sequence[str] = ()) -> DataFrame:
+    """Follow the live detector's alert folder, with the columns of `read_alerts`."""
+    Folder(spark, path).create()
+    return _typed(file_stream(spark).schema(_schema(kept)).json(path, recursiveFileLookup=True))
+
+
+def _schema(kept: Sequence[str]) -> str:
+    declared = (f"{name} {'double' if column in ALERT_NUMBERS else 'string'}" for column, name in ALERT_FIELDS.items())
+    return ", ".join([*kept, *declared])
+
+
+def _typed(fields: DataFrame) -> DataFrame:
     alerts = fields.withColumnsRenamed({name: column for column, name in ALERT_FIELDS.items()})
     return alerts.withColumn("target_time", parse_clock(F.col("target_time")))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sigmaloom import schemas
 from sigmaloom.functions.times import hour_key
 from sigmaloom.sources.folder import Folder
-from sigmaloom.sources.tables import no_rows
+from sigmaloom.sources.tables import no_rows, replace_partitions
 
 FIRST_HOUR = "0000/00/00/00"
 LAST_HOUR = "9999/99/99/99"
@@ -35,6 +35,25 @@ def archive_lines(records: DataFrame) -> DataFrame:
     )
 
 
+def append_records(records: DataFrame, path: str, batch_id: int) -> None:
+    """Archive a micro-batch with exactly one line per record, in a folder of its own within each hour.
+
+    Line feeds inside a payload become tabs, which JSON allows and forbids in the same places.
+    """
+    one_line = F.replace(F.btrim(F.decode("payload", _BYTES), F.lit("\n")), F.lit("\n"), F.lit("\t"))
+    lines = archive_lines(records.withColumn("payload", F.encode(one_line, _BYTES)))
+    lines = lines.withColumn("batch_id", F.lit(batch_id))
+    replace_partitions(lines, path, "datehour", "batch_id", file_format="text", rebalance=False)
+
+
+def read_appended_records(spark: SparkSession, path: str, after_batch: int) -> DataFrame:
+    """`datehour` and `line_text` of what `append_records` wrote for the batches after a given one."""
+    if not Folder(spark, path).exists():
+        return no_rows(spark, schemas.ARCHIVE_LINES)
+    stored = spark.read.schema("value string, datehour string, batch_id bigint").text(path, lineSep="\n")
+    return stored.where(F.col("batch_id") > after_batch).select("datehour", F.col("value").alias("line_text"))
+
+
 def read_archive(
     spark: SparkSession, path: str, first_hour: str = FIRST_HOUR, last_hour: str = LAST_HOUR
 ) -> DataFrame:
@@ -50,18 +69,20 @@ def read_archive(
         in_range = partitioned.where(F.col("datehour").between(first_hour, last_hour))
         lines = lines.union(in_range.select("datehour", "value"))
     if bare_folders := list(_hour_folders(root, "", first_hour, last_hour)):
+        # A condition on a column that is made from the path alone keeps Spark from opening the other files.
         datehour = F.substring(F.substring_index("_metadata.file_path", "/", -5), 1, len(FIRST_HOUR))
-        lines = lines.union(spark.read.text(bare_folders, lineSep="\n").select(datehour, "value"))
+        files = spark.read.text(bare_folders, lineSep="\n", recursiveFileLookup=True)
+        lines = lines.union(files.where(datehour.rlike(r"\d{4}(/\d\d){3}")).select(datehour, "value"))
     return lines
 
 
 def _hour_folders(folder: Folder, prefix: str, first_hour: str, last_hour: str) -> Iterator[str]:
-    """Descend through year, month and day, entering only folders that overlap the range."""
+    """The largest folders that lie wholly in the range. Only those at its two ends are entered."""
     for name in filter(str.isdigit, folder.names()):
         key = prefix + name
         if not first_hour[: len(key)] <= key <= last_hour[: len(key)]:
             continue
-        if len(key) == len(FIRST_HOUR):
+        if first_hour <= key + FIRST_HOUR[len(key) :] and key + LAST_HOUR[len(key) :] <= last_hour:
             yield (folder / name).path
         elif len(key) < len(FIRST_HOUR):
             yield from _hour_folders(folder / name, f"{key}/", first_hour, last_hour)

@@ -33,12 +33,22 @@ def decode_alerts(records: DataFrame) -> DataFrame:
     The error is `missing`, `base64`, `utf8` or `json`, after the first layer that is broken, and null for
     a readable record. A field that is absent or of the wrong kind is null without being an error.
     """
+    return _typed(_unwrap(records))
+
+
+def parse_alert_lines(lines: DataFrame) -> DataFrame:
+    """The alert columns, typed as by `decode_alerts`, of each `line_text` that is a JSON object."""
+    parsed = with_json_object(lines, utf8_text(F.col("line_text")), ALERT_FIELDS.values(), field_type=VariantType())
+    return _typed(parsed.where(F.col("json").isNotNull())).select(*ALERT_FIELDS)
+
+
+def _typed(parsed: DataFrame) -> DataFrame:
     columns = {
         **{name: json_string(_field(name)) for name in _TEXT_COLUMNS},
         **{name: json_number(_field(name)) for name in ALERT_NUMBERS},
         "target_time": parse_clock(F.col("_time_text")),
     }
-    unwrapped = with_columns_once(_unwrap(records), {"_time_text": json_string(_field("target_time"))})
+    unwrapped = with_columns_once(parsed, {"_time_text": json_string(_field("target_time"))})
     return unwrapped.withColumns(columns).drop("json", "_time_text")
 
 

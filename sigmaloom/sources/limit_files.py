@@ -1,28 +1,33 @@
 """The limits folder: JSON lines, replaced one day at a time.
 
-A day is written as the folder `day=yyyy-MM-dd`. Single files named `yyyy-MM-dd.json` are read as well;
-where a day has both, the newer counts.
+Each write of a day is a new version, the folder `day=yyyy-MM-dd/written=<UTC time>`. The latest one counts, and
+the earlier ones tell which limits were in force when. A single file named `yyyy-MM-dd.json` is read as well, as
+the version of its modification time.
 """
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Collection, Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmaloom import schemas
 from sigmaloom.functions.json_text import with_json_object
 from sigmaloom.functions.numbers import parse_decimal
-from sigmaloom.functions.times import from_epoch_millis
+from sigmaloom.functions.times import moment, utc_now
 from sigmaloom.operators.prepare import where_present
 from sigmaloom.settings import PRODUCT_CHART, Chart
 from sigmaloom.sources.folder import Folder
-from sigmaloom.sources.tables import distinct_values, no_rows, replace_partitions
+from sigmaloom.sources.tables import distinct_values, no_rows, partition_folders, replace_partitions
 
 _DAY = r"\d{4}-\d\d-\d\d"
 _DAY_ENTRY = re.compile(rf"day=({_DAY})|({_DAY})\.json")
-_DAY_IN_PATH = rf"({_DAY})(?:\.json|/[^/]+)$"
+_VERSION_IN_PATH = rf"/({_DAY}\.json$|day={_DAY}/written=[^/]+(?=/[^/]+$))"
+_TERM = "struct<file_name: string, written_utc: string, is_first: boolean, replaced_utc: string>"
+_HISTORY = f"{schemas.LIMIT_LINES}, is_first boolean, replaced_utc timestamp_ntz"
 
 
 def file_day() -> Column:
@@ -30,40 +35,74 @@ def file_day() -> Column:
     return F.regexp_replace("file_name", r"\.json\z", "")
 
 
-def write_limits(limits: DataFrame, path: str) -> None:
-    """Replace the days that `limits` has and keep the others. An empty table changes nothing."""
-    write_limit_lines(_as_lines(limits), path)
+def write_limits(limits: DataFrame, path: str, written_utc: Column | None = None) -> None:
+    """Replace the days that `limits` has, as of `written_utc` or now. An empty table changes nothing."""
+    write_limit_lines(_as_lines(limits, moment(utc_now()) if written_utc is None else written_utc), path)
 
 
 def write_limit_lines(lines: DataFrame, path: str) -> None:
-    """Like `write_limits`, for ready `line_text` under a `file_name` of `yyyy-MM-dd.json`."""
-    replace_partitions(lines.select(file_day().alias("day"), "line_text"), path, "day", file_format="text")
+    """Write ready `line_text`. Rows equal in `file_name` (`yyyy-MM-dd.json`) and `written_utc` are one version.
+
+    Writing a version again replaces it.
+    """
+    written = F.translate(F.col("written_utc").cast("string"), " :", "T_")
+    laid_out = lines.select(file_day().alias("day"), written.alias("written"), "line_text")
+    replace_partitions(laid_out, path, "day", "written", file_format="text")
 
 
-def _as_lines(limits: DataFrame) -> DataFrame:
+def _as_lines(limits: DataFrame, written_utc: Column) -> DataFrame:
     return limits.select(
         F.concat("date_key", F.lit(".json")).alias("file_name"),
+        written_utc.alias("written_utc"),
         F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line_text"),
     )
 
 
+def limit_versions(
+    spark: SparkSession, path: str, days: Collection[str] | None = None
+) -> dict[str, list[tuple[datetime, str]]]:
+    """Each day that has limits, of all or of `days`, with the time and relative path of its versions, oldest first."""
+    folder, versions = Folder(spark, path), defaultdict(list)
+    for name, millis in folder.modification_times().items():
+        match = _DAY_ENTRY.fullmatch(name)
+        if not match or (days is not None and match[match.lastindex] not in days):
+            continue
+        if match[2]:
+            versions[match[2]].append((datetime(1970, 1, 1) + timedelta(milliseconds=millis), name))
+            continue
+        for written in partition_folders(spark, (folder / name).path, "written"):
+            versions[match[1]].append((datetime.fromisoformat(written.replace("_", ":")), f"{name}/written={written}"))
+    return {day: sorted(found) for day, found in versions.items()}
+
+
 def read_limit_lines(spark: SparkSession, path: str, days: Collection[str] | None = None) -> DataFrame:
     """The folder's current lines, of all days or only `days`, with `file_name` and `written_utc`."""
-    folder = Folder(spark, path)
-    paths, written = {}, {}
-    for name, millis in sorted(folder.modification_times().items(), key=lambda entry: entry[1]):
-        match = _DAY_ENTRY.fullmatch(name)
-        if match and (days is None or match[match.lastindex] in days):
-            paths[match[match.lastindex]] = (folder / name).path
-            written[match[match.lastindex]] = millis
-    if not paths:
-        return no_rows(spark, schemas.LIMIT_LINES)
-    day = F.regexp_extract("_metadata.file_path", _DAY_IN_PATH, 1)
-    written_millis = F.from_json(F.lit(json.dumps(written)), "map<string, bigint>")[day]
-    return spark.read.text(list(paths.values())).select(
-        F.concat(day, F.lit(".json")).alias("file_name"),
-        from_epoch_millis(written_millis).alias("written_utc"),
+    latest = {day: versions[-1:] for day, versions in limit_versions(spark, path, days).items()}
+    return _read_versions(spark, path, latest).drop("is_first", "replaced_utc")
+
+
+def read_limit_history(spark: SparkSession, path: str, days: Collection[str] | None = None) -> DataFrame:
+    """Like `read_limit_lines` for all versions, with whether each `is_first` and when it was `replaced_utc`."""
+    return _read_versions(spark, path, limit_versions(spark, path, days))
+
+
+def _read_versions(spark: SparkSession, path: str, by_day: dict[str, list[tuple[datetime, str]]]) -> DataFrame:
+    terms = {}
+    for day, versions in by_day.items():
+        times = [*(written.isoformat() for written, _ in versions), None]
+        for number, (_, name) in enumerate(versions):
+            term = {"written_utc": times[number], "is_first": number == 0, "replaced_utc": times[number + 1]}
+            terms[name] = {"file_name": f"{day}.json", **term}
+    if not terms:
+        return no_rows(spark, _HISTORY)
+    version = F.regexp_extract("_metadata.file_path", _VERSION_IN_PATH, 1)
+    term = F.from_json(F.lit(json.dumps(terms)), f"map<string, {_TERM}>")[version]
+    return spark.read.text([(Folder(spark, path) / name).path for name in terms]).select(
+        term["file_name"].alias("file_name"),
+        term["written_utc"].cast("timestamp_ntz").alias("written_utc"),
         F.col("value").alias("line_text"),
+        term["is_first"].alias("is_first"),
+        term["replaced_utc"].cast("timestamp_ntz").alias("replaced_utc"),
     )
 
 
@@ -96,25 +135,18 @@ def read_limits(
 
 
 def merged_limit_lines(changes: DataFrame, path: str, chart: Chart = PRODUCT_CHART) -> DataFrame:
-    """The lines that the days of `changes` have once these are merged in by process and day."""
-    current = read_limit_lines(changes.sparkSession, path, distinct_values(changes, "date_key"))
-    untouched = with_limit_fields(current, chart, ()).join(changes, chart.series_keys, "left_anti")
-    return untouched.select("file_name", "line_text").union(_as_lines(changes))
-
-
-def merge_limits(changes: DataFrame, path: str, chart: Chart = PRODUCT_CHART) -> None:
-    """Insert or replace the rows of `changes` and keep all others. Only their days are read and rewritten."""
-    write_limit_lines(merged_limit_lines(changes, path, chart), path)
+    """The lines that the days of `changes` have once these are merged in by process and day.
 
+    They keep the `written_utc` of their day's current version, so writing them amends it and adds no other.
+    """
+    spark, days = changes.sparkSession, distinct_values(changes, "date_key")
+    times = {day: versions[-1][0].isoformat() for day, versions in limit_versions(spark, path, days).items()}
+    amended = F.from_json(F.lit(json.dumps(times)), "map<string, string>")[F.col("date_key")].cast("timestamp_ntz")
+    changed = _as_lines(changes, F.coalesce(amended, moment(utc_now())))
+    current = with_limit_fields(read_limit_lines(spark, path, days), chart, ())
+    return current.join(changes, chart.series_keys, "left_anti").select(*changed.columns).union(changed)
 
-def apply_limit_writes(writes: DataFrame, path: str) -> None:
-    """Replay a log of limits files into the folder, each version of a day replacing the one before.
 
-    Rows equal in `file_name` and `written_utc` are one version. Days do not affect each other, so all first
-    versions are written together, then all second ones, and so on.
-    """
-    version_no = F.row_number().over(Window.partitionBy("file_name").orderBy("written_utc"))
-    versions = writes.select("file_name", "written_utc").distinct().withColumn("version_no", version_no)
-    for number in sorted(distinct_values(versions, "version_no")):
-        due = versions.where(F.col("version_no") == number)
-        write_limit_lines(writes.join(due, ["file_name", "written_utc"], "left_semi"), path)
+def merge_limits(changes: DataFrame, path: str, chart: Chart = PRODUCT_CHART) -> None:
+    """Write new versions with the rows of `changes` inserted or replaced. Only their days are read."""
+    write_limit_lines(merged_limit_lines(changes, path, chart).withColumn("written_utc", moment(utc_now())), path)

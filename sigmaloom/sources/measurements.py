@@ -48,6 +48,6 @@ def parse_records(records: DataFrame, columns: Sequence[str] = MEASUREMENT_COLUM
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] = MEASUREMENT_COLUMNS) -> DataFrame:
-    """Replace `line_text` by typed columns, skipping lines that are not JSON objects."""
-    parsed = with_measurement(lines, F.col("line_text"), columns)
+    """Replace `line_text` by typed columns, skipping lines that are not JSON objects in UTF-8."""
+    parsed = with_measurement(lines, utf8_text(F.col("line_text")), columns)
     return parsed.where("readable").drop("readable", "line_text")

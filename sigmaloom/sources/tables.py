@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -75,6 +75,15 @@ def replace_partitions(
     _log.info("Wrote partitions of %s", path)
 
 
+def replace_days(rows: DataFrame, day: Column, days: DataFrame, path: str) -> None:
+    """Write JSON lines to one folder per `day`, and replace the `days` (one column) even if they have no rows left.
+
+    Each of them gets a blank line, which JSON readers skip.
+    """
+    lines = rows.select(day.alias("day"), F.to_json(F.struct("*"), _JSON_OPTIONS).alias("line_text"))
+    replace_partitions(lines.union(days.withColumn("_blank", F.lit(""))), path, "day", file_format="text")
+
+
 def append_batch(rows: DataFrame, path: str, partition: str, batch_id: int, rebalance: bool = True) -> None:
     """Add a micro-batch to a Parquet table, in a folder of its own within each partition, which a replay replaces."""
     replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, partition, "batch_id", rebalance=rebalance)
@@ -100,15 +109,15 @@ class BatchTable:
 
     def write(
         self,
-        batch_id: int,
+        batch_id: int | str,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Publish a batch unless it is there. `notes` are a few values kept with it."""
+        """Publish a batch, under its number or a name, unless it is there. `notes` are a few values kept with it."""
         self._schema = rows.schema
         if self.has(batch_id):
-            _log.info("Batch %d is already in %s", batch_id, self.folder.path)
+            _log.info("Batch %s is already in %s", batch_id, self.folder.path)
             return
         staged = self.folder / f"_staged-{uuid.uuid4().hex}"
         writer = rows.write.format(self.file_format).partitionBy(*partition_by)
@@ -116,9 +125,9 @@ class BatchTable:
         if notes is not None:
             staged.write_text(_NOTES_FILE, json.dumps(notes))
         staged.rename(self._batch_folder(batch_id))
-        _log.info("Wrote batch %d to %s", batch_id, self.folder.path)
+        _log.info("Wrote batch %s to %s", batch_id, self.folder.path)
 
-    def has(self, batch_id: int) -> bool:
+    def has(self, batch_id: int | str) -> bool:
         return self._batch_folder(batch_id).exists()
 
     def latest(self, before: int | None = None) -> int | None:
@@ -140,7 +149,7 @@ class BatchTable:
     def notes(self, batch_id: int) -> dict[str, Any]:
         return json.loads(self._batch_folder(batch_id).read_text(_NOTES_FILE))
 
-    def _batch_folder(self, batch_id: int) -> Folder:
+    def _batch_folder(self, batch_id: int | str) -> Folder:
         return self.folder / f"batch_id={batch_id}"
 
 

@@ -5,6 +5,12 @@ from pyspark.sql import functions as F
 
 from sigmaloom.functions.times import day_key
 from sigmaloom.operators.prepare import with_event_time
+from sigmaloom.sources.archive import read_archive
+from sigmaloom.sources.envelopes import parse_alert_lines
+from sigmaloom.sources.folder import Folder
+from sigmaloom.sources.limit_files import read_limits
+from sigmaloom.sources.measurements import parse_lines
+from sigmaloom.sources.tables import no_rows
 
 _DAILY_VOLUMES = """
     SELECT date_key, product_id,
@@ -22,18 +28,66 @@ _DAILY_VOLUMES = """
     GROUP BY date_key, product_id
 """
 
+# Per day and product: archived readings beyond their limits, and whether they went without any alert. Readings are
+# counted by value before the join, so a hot product brings few rows to it.
+UNALERTED_BREACHES = """
+    WITH counted AS (
+        SELECT date_key, product_id, datehour, thickness, count(*) AS frequency
+        FROM spc_archive WHERE date_key IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL
+    ), bounds AS (
+        SELECT date_key, product_id, count(*) AS line_count, min(ucl_i_d) AS upper_limit, max(lcl_i_d) AS lower_limit
+        FROM spc_limits GROUP BY ALL
+    ), alerted AS (
+        SELECT date_key, product_id, count(*) AS raised FROM spc_alerts GROUP BY ALL
+    ), judged AS (
+        SELECT date_key, product_id, sum(frequency) AS reading_count, count(DISTINCT datehour) AS folder_count,
+               coalesce(max(line_count), 0) AS limit_count,
+               sum(if(thickness > upper_limit OR thickness < lower_limit, frequency, 0)) AS breach_count
+        FROM counted LEFT JOIN bounds USING (date_key, product_id) GROUP BY date_key, product_id
+    )
+    SELECT date_key, product_id, reading_count, folder_count, limit_count, breach_count,
+           coalesce(raised, 0) AS alert_count, breach_count > 0 AND raised IS NULL AS unalerted
+    FROM judged LEFT JOIN alerted USING (date_key, product_id)
+"""
+
 
-def register_views(*, archive: DataFrame, stream: DataFrame, limits: DataFrame, alerts: DataFrame) -> None:
+def register_views(
+    *, archive: DataFrame, limits: DataFrame, alerts: DataFrame, stream: DataFrame | None = None
+) -> None:
     """Name typed tables `spc_archive`, `spc_stream`, `spc_limits` and `spc_alerts`, each with a `date_key`.
 
     Calling it again replaces the views.
     """
     with_event_time(archive).createOrReplaceTempView("spc_archive")
-    with_event_time(stream).createOrReplaceTempView("spc_stream")
+    if stream is not None:
+        with_event_time(stream).createOrReplaceTempView("spc_stream")
     limits.createOrReplaceTempView("spc_limits")
     alerts.withColumn("date_key", day_key(F.col("target_time"))).createOrReplaceTempView("spc_alerts")
 
 
+def open_folders(spark: SparkSession, archive_dir: str, limits_dir: str, alerts_dir: str) -> None:
+    """Register the files of a deployment, where they lie, as `spc_archive`, `spc_limits` and `spc_alerts`.
+
+    Malformed lines are skipped, and a missing folder is an empty view. A condition on the archive's `datehour`
+    reads no files of other hours. The views show the files as of this call, so call it again to see newer ones.
+    """
+    if Folder(spark, alerts_dir).exists():
+        alert_lines = spark.read.text(alerts_dir, lineSep="\n", recursiveFileLookup=True).toDF("line_text")
+    else:
+        alert_lines = no_rows(spark, "line_text string")
+    register_views(
+        archive=parse_lines(read_archive(spark, archive_dir), ["time_text", "product_id", "thickness"]),
+        limits=read_limits(spark, limits_dir),
+        alerts=parse_alert_lines(alert_lines),
+    )
+
+
+def query_folders(spark: SparkSession, archive_dir: str, limits_dir: str, alerts_dir: str, sql: str) -> DataFrame:
+    """Run any SQL over the views of `open_folders`."""
+    open_folders(spark, archive_dir, limits_dir, alerts_dir)
+    return spark.sql(sql)
+
+
 def daily_volumes(spark: SparkSession) -> DataFrame:
     """How many rows each registered view has per day and product, which shows where data goes missing."""
     return spark.sql(_DAILY_VOLUMES)

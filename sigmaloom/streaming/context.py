@@ -8,27 +8,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sigmaloom.functions.times import HOUR_SECONDS, day_key, seconds, slot_number
+from sigmaloom.functions.times import seconds, slot_number
 from sigmaloom.operators.prepare import prepare_readings, where_present
 from sigmaloom.operators.skew import lookup
 from sigmaloom.session import cached, checkpoint
 from sigmaloom.sources.envelopes import decode_alerts, envelope_records
-from sigmaloom.sources.tables import BatchTable, append_batch, read_partitions
+from sigmaloom.sources.minute_log import MinuteLog
+from sigmaloom.sources.tables import BatchTable
 from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
 
 CONTEXT_SECONDS = 60
 
 _RECORD = ["envelope_id", "record_no"]
 _TARGET = ["product_id", "target_time"]
-_SLOT = ["product_id", "slot"]
+_MINUTE = ["product_id", "minute"]
 
 
 class AlertContexts:
     """Keeps, for every alert, statistics of its product's readings in the minute up to it."""
 
     def __init__(self, spark: SparkSession, table_dir: str) -> None:
-        self.spark = spark
-        self._rows_dir = f"{table_dir}/rows"
+        self._rows = MinuteLog(spark, f"{table_dir}/rows")
         self._contexts = BatchTable(spark, f"{table_dir}/contexts")
 
     def start(
@@ -49,28 +49,21 @@ class AlertContexts:
         latest = versions.groupBy(*_RECORD).agg(F.max_by(F.struct(*columns), "batch_id").alias("context"))
         return latest.select(*_RECORD, "context.*")
 
-    def _add_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            dated = rows.withColumns({"hour": slot_number(_time(), HOUR_SECONDS), "day": day_key(_time())})
-            append_batch(dated, self._rows_dir, "day", batch_id, rebalance=False)
-            earlier = self._stored_near(rows).where(F.col("batch_id") < batch_id).select(*rows.columns)
-            # A reading can change the contexts of the alerts in its own slot and in the next.
-            touched = where_present(rows, "event_time").select("product_id", _slots(F.col("event_time"), 0, 1))
-            old_alerts = where_present(earlier, "target_time").select("*", _slots(F.col("target_time"), 0))
-            changed = old_alerts.join(touched.distinct(), _SLOT, "left_semi").drop("slot")
-
-            due = where_present(rows, "target_time").unionByName(changed).select(*_RECORD, *_TARGET)
-            readings = where_present(rows.union(earlier), "event_time")
-            self._contexts.write(batch_id, with_context(checkpoint(due), readings))
-
-    def _stored_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of every hour that comes within two contexts of one of `rows`."""
-        reach = seconds(2 * CONTEXT_SECONDS)
-        ends = rows.select(F.explode(F.array(_time() - reach, _time() + reach)).alias("end"))
-        hours = ends.groupBy(slot_number(F.col("end"), HOUR_SECONDS)).agg(day_key(F.min("end"))).collect()
-        schema = f"{rows.schema.toDDL()}, hour bigint, day string, batch_id bigint"
-        stored = read_partitions(self.spark, self._rows_dir, schema, "day", {day for _, day in hours})
-        return stored.where(F.col("hour").isin([hour for hour, _ in hours]))
+    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.withColumn("minute", _minute(F.coalesce("target_time", "event_time")))) as rows:
+            # A reading can change the contexts of the alerts in its own minute and in the next.
+            touched = _with_neighbour(where_present(rows, "event_time"), 1).select(*_MINUTE).distinct()
+            alerts = where_present(rows.unionByName(self._stored(batch_id, touched, rows)), "target_time")
+            due = checkpoint(alerts.select(*_RECORD, *_TARGET, "minute"))
+
+            needed = _with_neighbour(due, -1).select(*_MINUTE).distinct()
+            near = rows.join(needed, _MINUTE, "left_semi").unionByName(self._stored(batch_id, needed, rows))
+            self._contexts.write(batch_id, with_context(due.drop("minute"), where_present(near, "event_time")))
+            self._rows.append(rows, batch_id)
+
+    def _stored(self, batch_id: int, wanted: DataFrame, like: DataFrame) -> DataFrame:
+        """The rows of earlier batches for the `wanted` products and minutes."""
+        return self._rows.before(batch_id, wanted, like.schema).join(wanted, _MINUTE, "left_semi")
 
 
 def with_context(alerts: DataFrame, readings: DataFrame) -> DataFrame:
@@ -79,33 +72,41 @@ def with_context(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     Both sides are reduced to their distinct seconds and matched by clock minute, so no summary meets more
     than two minutes' worth of them however many alerts or readings there are. `alerts` is read several times.
     """
-    targets = alerts.select(*_TARGET).distinct().select("*", _slots(F.col("target_time"), -1, 0))
-    slotted = readings.withColumn("slot", slot_number(F.col("event_time"), CONTEXT_SECONDS))
+    targets = alerts.select(*_TARGET).distinct().withColumn("minute", _minute(F.col("target_time")))
+    slotted = readings.withColumn("minute", _minute(F.col("event_time")))
     start, end = F.col("target_time") - seconds(CONTEXT_SECONDS), F.col("target_time")
     levels = (
-        slotted.groupBy(*_SLOT, "event_time")
+        slotted.groupBy(*_MINUTE, "event_time")
         .agg(
             F.count("*").alias("readings"),
             F.sum("thickness").alias("total"),
             F.min("thickness").alias("least"),
             F.max("thickness").alias("most"),
         )
-        .join(targets, _SLOT)
+        .join(_with_neighbour(targets, -1), _MINUTE)
         .where(F.col("event_time").between(start, end))
     )
-    # A context covers the end of one minute and the start of the next, so first and last times decide.
+    # A context covers the end of one minute and the start of the next, so a machine's last time in the one and its
+    # first in the other decide. Machines that agree in both are counted together.
+    in_own_minute = F.col("minute") == _minute(F.col("event_time"))
     machines = (
-        slotted.groupBy(*_SLOT, "machine_id")
-        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-        .join(targets, _SLOT)
-        .where((F.col("last") >= start) & (F.col("first") <= end))
+        _with_neighbour(where_present(slotted, "machine_id"), 1)
+        .groupBy(*_MINUTE, "machine_id")
+        .agg(
+            F.max(F.when(~in_own_minute, F.col("event_time"))).alias("last"),
+            F.min(F.when(in_own_minute, F.col("event_time"))).alias("first"),
+        )
+        .groupBy(*_MINUTE, "last", "first")
+        .agg(F.count("*").alias("machines"))
+        .join(targets, _MINUTE)
+        .where((F.col("last") >= start) | (F.col("first") <= end))
     )
     contexts = (
         levels.unionByName(machines, allowMissingColumns=True)
         .groupBy(*_TARGET)
         .agg(
             F.sum("readings").alias("reading_count"),
-            F.count_distinct("machine_id").alias("machine_count"),
+            F.sum("machines").alias("machine_count"),
             (F.sum("total") / F.sum("readings")).alias("mean_thickness"),
             F.min("least").alias("min_thickness"),
             F.max("most").alias("max_thickness"),
@@ -115,10 +116,10 @@ def with_context(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     return joined.select(*alerts.columns, *contexts.drop(*_TARGET).columns)
 
 
-def _time() -> Column:
-    return F.coalesce("target_time", "event_time")
+def _minute(time: Column) -> Column:
+    return slot_number(time, CONTEXT_SECONDS)
 
 
-def _slots(time: Column, *offsets: int) -> Column:
-    own = slot_number(time, CONTEXT_SECONDS)
-    return F.explode(F.array(*(own + offset for offset in offsets))).alias("slot")
+def _with_neighbour(rows: DataFrame, step: int) -> DataFrame:
+    """Each row under its own `minute` and under the one `step` further."""
+    return rows.withColumn("minute", F.explode(F.array("minute", F.col("minute") + step)))

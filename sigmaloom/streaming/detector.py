@@ -2,14 +2,17 @@
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from functools import partial
+from threading import RLock, Thread
+from time import sleep
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sigmaloom.functions.json_text import utf8_text
+from sigmaloom.functions.times import parse_clock
 from sigmaloom.operators.detection import alerts_only, classify
 from sigmaloom.operators.prepare import prepare_readings
 from sigmaloom.operators.skew import lookup
@@ -17,16 +20,19 @@ from sigmaloom.schemas import LIMIT_COLUMNS
 from sigmaloom.session import cached
 from sigmaloom.settings import PRODUCT_CHART, Chart
 from sigmaloom.sources.alert_files import to_alert_fields
-from sigmaloom.sources.limit_files import file_day, parse_limit_lines, read_limit_lines
-from sigmaloom.sources.measurements import parse_records
-from sigmaloom.sources.tables import BatchTable, distinct_values
-from sigmaloom.streaming.runner import CONTINUOUS, Run
-from sigmaloom.streaming.sequencer import DEFAULT_LATENESS, Lateness, Sequencer
+from sigmaloom.sources.folder import Folder
+from sigmaloom.sources.limit_files import file_day, limit_versions, parse_limit_lines, read_limit_history
+from sigmaloom.sources.measurements import with_measurement
+from sigmaloom.sources.tables import BatchTable, append_batch, distinct_values, partition_folders
+from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
+from sigmaloom.streaming.sequencer import DEFAULT_LATENESS, Backlog, Lateness, Sequencer
 
 _log = logging.getLogger(__name__)
 
-# Gives `file_name`, `written_utc` and `line_text` of the limits files that some days have by now.
-LimitSource = Callable[[Collection[str]], DataFrame]
+BatchHandler = Callable[[DataFrame, int], None]
+
+# How often a detector without new readings looks for the limits that it waits for.
+_IDLE_SECONDS = 2
 
 _VANISHED_FILE_ERRORS = ("FAILED_READ_FILE.FILE_NOT_EXIST", "PATH_NOT_FOUND")
 
@@ -47,101 +53,152 @@ def start_detector(
 
 
 class Detector:
-    """Judges a stream of typed readings.
+    """Judges a stream of readings, each by the version of its day's limits that was in force when it arrived.
 
-    The limits are read afresh for every batch. Readings whose day has no limits file yet are numbered,
-    held, and judged by the first batch that finds the file. Alerts are written once and never revised.
+    Readings whose day has no limits yet are numbered and held, and judged as soon as there are some, with or
+    without new input. Alerts are written once and never revised. Besides the seven alert fields, each has its
+    reading's tie-break columns and `row_num`, so equal alerts of different readings stay apart.
 
     Args:
-        limits: The limits folder, or a source that may also hold earlier versions of each day's file.
-        keep: Columns to write after the seven alert fields.
+        lateness: With None no reading is late, and none is judged before `drain`.
+        keep: Further columns to write with each alert.
+
+    Attributes:
+        unusable: The raw records that gave no reading, with their `reason`.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        limits: str | LimitSource,
+        limits_dir: str,
         alerts_dir: str,
         progress_dir: str,
-        lateness: Lateness = DEFAULT_LATENESS,
+        lateness: Lateness | None = DEFAULT_LATENESS,
         chart: Chart = PRODUCT_CHART,
         keep: Sequence[str] = (),
     ) -> None:
-        self.limit_source = partial(read_limit_lines, spark, limits) if isinstance(limits, str) else limits
+        self.spark = spark
+        self.limits_dir = limits_dir
+        self.progress_dir = progress_dir
         self.chart = chart
-        self.keep = keep
-        self.sequencer = Sequencer(spark, self._judge_step, progress_dir, lateness, chart)
+        self.keep = [*chart.tiebreak, "row_num", *keep]
+        self.sequencer = (
+            Sequencer(spark, self._judge_step, progress_dir, lateness, chart)
+            if lateness
+            else Backlog(spark, self._judge_step, progress_dir, chart)
+        )
+        self.unusable = BatchTable(spark, f"{progress_dir}/unusable")
         self._alerts = BatchTable(spark, alerts_dir, "json")
-        self._held = BatchTable(spark, f"{progress_dir}/held")
+        self._held = Folder(spark, f"{progress_dir}/held")
+        self._days_held_by_this_run: set[str] = set()
+        self._judging = RLock()
 
     def start(self, readings: DataFrame, run: Run = CONTINUOUS) -> StreamingQuery:
-        """Follow readings that have `time_text`, `arrived_utc` and the chart's columns."""
-        prepared = prepare_readings(readings, require=self.chart.keys)
-        return self.sequencer.start(prepared.select(*self.chart.columns, "arrived_utc"), run)
+        """Follow typed readings that have `time_text`, `arrived_utc` and the chart's columns."""
+        return self.follow(self._prepared(readings), self.sequencer.add_batch, run)
 
     def start_on_records(self, records: DataFrame, run: Run = CONTINUOUS) -> StreamingQuery:
-        """Follow raw records, skipping those whose payload is unreadable."""
-        return self.start(parse_records(records, ["time_text", *self.chart.keys, self.chart.value]), run)
+        """Follow raw records."""
+        return self.follow(records, self.add_records, run)
+
+    def follow(self, stream: DataFrame, handle: BatchHandler, run: Run = CONTINUOUS) -> StreamingQuery:
+        """Start a stream whose `handle` feeds this detector, and look after the held readings while it runs."""
+        self.judge_held()
+        query = start_batches(stream, handle, self.progress_dir, run)
+        if not run.once:
+            Thread(target=self._judge_held_while, args=[query], daemon=True).start()
+        return query
+
+    def add_records(self, records: DataFrame, batch_id: int) -> None:
+        """Take one micro-batch of raw records."""
+        reason = F.when(~F.col("readable"), "unreadable").when(parse_clock(F.col("time_text")).isNull(), "bad_time")
+        for key in self.chart.keys:
+            reason = reason.when(F.col(key).isNull(), f"no_{key}")
+        measured = ["time_text", *self.chart.keys, self.chart.value]
+        parsed = with_measurement(records, utf8_text(F.col("payload")), measured).withColumn("reason", reason)
+        is_unusable, identity = F.col("reason").isNotNull(), ["seq_no", "arrived_utc"]
+        parsed = parsed.select(*identity, *measured, "reason", F.when(is_unusable, F.col("payload")).alias("payload"))
+        with cached(parsed):
+            self.unusable.write(batch_id, parsed.where(is_unusable).select(*identity, "payload", "reason"))
+            self.sequencer.add_batch(self._prepared(parsed), batch_id)
 
     def drain(self) -> None:
         """Judge the readings still waiting at the end of a finite stream. The query must have stopped."""
         self.sequencer.drain()
 
+    def judge_held(self) -> None:
+        """Judge the held readings of every day that has limits by now. Without one, this only lists two folders."""
+        with self._judging:
+            days = partition_folders(self.spark, self._held.path, "date_key")
+            for day in sorted(limit_versions(self.spark, self.limits_dir, days)) if days else ():
+                held = self._held_on(day)
+                last_step = held.latest()
+                # A step that has not written its alerts will hold its readings again.
+                if last_step is None or not self._alerts.has(last_step):
+                    continue
+                name = f"{last_step}-held-{day}"
+                self._write_alerts(name, held.read().drop("batch_id").withColumn("date_key", F.lit(day)), [day])
+                if day in self._days_held_by_this_run:
+                    self._days_held_by_this_run.remove(day)
+                    held.folder.remove()
+                else:
+                    held.folder.rename(self._held / f"_judged-{name}")
+
+    def _judge_held_while(self, query: StreamingQuery) -> None:
+        while query.isActive:
+            try:
+                self.judge_held()
+            except (Py4JJavaError, PySparkException, OSError):
+                _log.exception("Could not judge the held readings; trying again")
+            sleep(_IDLE_SECONDS)
+
+    def _prepared(self, readings: DataFrame) -> DataFrame:
+        return prepare_readings(readings, require=self.chart.keys).select(*self.chart.columns, "arrived_utc")
+
+    def _held_on(self, day: str) -> BatchTable:
+        return BatchTable(self.spark, (self._held / f"date_key={day}").path)
+
     def _judge_step(self, points: DataFrame, step: int) -> None:
-        """A rerun of the nightly job can replace a day's files just as they are read. The step then starts over."""
+        with self._judging:
+            if not self._alerts.has(step) and (days := set(distinct_values(points, "date_key"))):
+                # What an earlier try of this step held stays held, even if its limits have appeared since.
+                published = limit_versions(self.spark, self.limits_dir, days)
+                ready = {day for day in published if not self._held_on(day).has(step)}
+                self._hold(points, days - ready, step)
+                self._write_alerts(step, points.where(F.col("date_key").isin(*ready)), ready)
+            self.judge_held()
+
+    def _hold(self, points: DataFrame, days: set[str], step: int) -> None:
+        if new_days := {day for day in days if not self._held_on(day).folder.exists()}:
+            _log.warning("Holding readings until there are limits for %s", ", ".join(sorted(new_days)))
+            self._days_held_by_this_run |= new_days
+        if days:
+            append_batch(points.where(F.col("date_key").isin(*days)), self._held.path, "date_key", step)
+
+    def _write_alerts(self, name: int | str, points: DataFrame, days: Collection[str]) -> None:
+        """A writer can replace a limits file just as it is read. The judging then starts over."""
+
+        def write() -> None:
+            history = read_limit_history(self.spark, self.limits_dir, days)
+            alerts = alerts_only(classify(attach_limit_versions(points, history, self.chart), self.chart))
+            self._alerts.write(name, to_alert_fields(alerts, self.keep))
+
         try:
-            self._try_step(points, step)
+            write()
         except (Py4JJavaError, PySparkException) as error:
             if not any(condition in str(error) for condition in _VANISHED_FILE_ERRORS):
                 raise
-            _log.info("The limits changed during step %d, which starts over", step)
-            self._try_step(points, step)
-
-    def _try_step(self, points: DataFrame, step: int) -> None:
-        """Write the step's alerts, and with them which days are held since which step."""
-        if self._alerts.has(step):
-            return
-        previous = self._alerts.latest(before=step)
-        held_since = {} if previous is None else self._alerts.notes(previous)["held_since"]
-        days = set(distinct_values(points, "date_key"))
-        if not days and not held_since:
-            return
-        with cached(self.limit_source(days | set(held_since))) as lines:
-            published = set(distinct_values(lines.select(file_day().alias("day")), "day"))
-            unready = self._hold(points, days - published, step)
-            held_since = dict.fromkeys(unready, step) | held_since
-
-            due = points.where(F.col("date_key").isin(*(days - unready)))
-            for day in published & set(held_since):
-                since = (F.col("date_key") == day) & (F.col("batch_id") >= held_since.pop(day))
-                due = due.unionByName(self._held.read(schema=points.schema).where(since).drop("batch_id"))
-            alerts = alerts_only(classify(attach_limit_versions(due, lines, self.chart), self.chart))
-            self._alerts.write(step, to_alert_fields(alerts, self.keep), notes={"held_since": held_since})
-
-    def _hold(self, points: DataFrame, days: set[str], step: int) -> set[str]:
-        """Set the points of `days` aside, and return the days that this step holds."""
-        if self._held.has(step):
-            # An earlier try of this step stays in force, even for days whose file has appeared since.
-            return set(self._held.notes(step)["days"])
-        if days:
-            _log.warning("Holding readings until there are limits for %s", ", ".join(sorted(days)))
-            self._held.write(step, points.where(F.col("date_key").isin(*days)), ["date_key"], {"days": sorted(days)})
-        return days
+            _log.info("The limits changed during step %s, which starts over", name)
+            write()
 
 
-def attach_limit_versions(points: DataFrame, lines: DataFrame, chart: Chart = PRODUCT_CHART) -> DataFrame:
+def attach_limit_versions(points: DataFrame, history: DataFrame, chart: Chart = PRODUCT_CHART) -> DataFrame:
     """Join each reading with the limits lines of one version of its day's file, and its `written_utc`.
 
     That is the latest version written by the reading's arrival, or else the earliest.
     """
-    version, history = ["file_name", "written_utc"], Window.partitionBy("file_name").orderBy("written_utc")
-    term = {"is_first": F.row_number().over(history) == 1, "replaced_utc": F.lead("written_utc").over(history)}
-    limits = (
-        parse_limit_lines(lines, chart, LIMIT_COLUMNS)
-        .where(F.col("date_key") == file_day())
-        .join(lines.select(*version).distinct().withColumns(term), version)
-    )
+    limits = parse_limit_lines(history, chart, LIMIT_COLUMNS).where(F.col("date_key") == file_day())
     arrival = F.col("arrived_utc")
     has_begun = F.col("is_first") | (arrival >= F.col("written_utc"))
     has_not_ended = F.col("replaced_utc").isNull() | (arrival < F.col("replaced_utc"))
-    return lookup(points, limits, chart.series_keys).where(has_begun & has_not_ended).drop(*term)
+    return lookup(points, limits, chart.series_keys).where(has_begun & has_not_ended).drop("is_first", "replaced_utc")

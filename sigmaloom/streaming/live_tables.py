@@ -3,7 +3,7 @@
 Spark combines each task's rows before the shuffle, so a hot key arrives as one row per task.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +12,25 @@ from pyspark.sql.streaming import StreamingQuery
 from sigmaloom.functions.times import day_key, from_fast_clock
 from sigmaloom.operators.limits import baseline_rows, with_limits
 from sigmaloom.operators.prepare import prepare_limits, prepare_readings
+from sigmaloom.operators.skew import lookup
 from sigmaloom.schemas import LIMIT_NUMBERS
+from sigmaloom.session import checkpoint
 from sigmaloom.settings import PRODUCT_CHART, Chart
 from sigmaloom.sources.limit_files import merged_limit_lines, write_limit_lines
-from sigmaloom.sources.tables import Snapshots, distinct_values, read_partitions, read_table, replace_partitions
+from sigmaloom.sources.tables import (
+    Snapshots,
+    append_batch,
+    distinct_values,
+    read_partitions,
+    read_table,
+    replace_partitions,
+)
 from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
 
-STATUS_BUCKETS = 8
-
-_WINDOW_STATS = (
+_WINDOW_KEYS = ("machine_id", "product_id")
+_WINDOW_PARTS = (
     "window_start timestamp_ntz, machine_id string, product_id string, row_count bigint, value_count bigint, "
-    "mean_thickness double, min_thickness double, max_thickness double, mean_speed double"
+    "mean_thickness double, min_thickness double, max_thickness double, speed_count bigint, mean_speed double"
 )
 _MACHINE_STATUS = (
     "machine_id string, seq_no bigint, event_time timestamp_ntz, product_id string, thickness double, "
@@ -39,15 +47,14 @@ def start_window_stats(
     slide: str = "5 minutes",
     run: Run = CONTINUOUS,
 ) -> StreamingQuery:
-    """Keep sliding-window statistics per machine and product in a Parquet table partitioned by `day`.
+    """Keep sliding-window statistics per machine and product, for `read_window_stats`.
 
-    No window is ever closed, so a streaming aggregation would hold all of them in executor state. Instead
-    each batch is summarised on its own and added to the stored windows of the days that it touches.
+    No window is ever closed, so a streaming aggregation would hold all of them in executor state. Instead each
+    batch appends its own summaries to a Parquet table partitioned by `day`, and never reads that table.
     """
-    spark, keys = readings.sparkSession, ["machine_id", "product_id"]
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        windows = batch.groupBy(F.window("event_time", length, slide).start.alias("window_start"), *keys).agg(
+    def append(batch: DataFrame, batch_id: int) -> None:
+        windows = batch.groupBy(F.window("event_time", length, slide).start.alias("window_start"), *_WINDOW_KEYS).agg(
             F.count("*").alias("row_count"),
             F.count("thickness").alias("value_count"),
             F.avg("thickness").alias("mean_thickness"),
@@ -56,27 +63,25 @@ def start_window_stats(
             F.count("line_speed").alias("speed_count"),
             F.avg("line_speed").alias("mean_speed"),
         )
-        return windows.withColumn("day", day_key(F.col("window_start")))
-
-    def merge(windows: DataFrame) -> DataFrame:
-        stored = read_partitions(spark, table_dir, windows.schema, "day", distinct_values(windows, "day"))
-        parts = windows.unionByName(stored)
-        return parts.groupBy("day", "window_start", *keys).agg(
-            *(F.sum(name).alias(name) for name in ("row_count", "value_count", "speed_count")),
-            _pooled("mean_thickness", weight="value_count"),
-            F.min("min_thickness").alias("min_thickness"),
-            F.max("max_thickness").alias("max_thickness"),
-            _pooled("mean_speed", weight="speed_count"),
-        )
-
-    upsert = _Upsert(spark, progress_dir, merge, lambda rows: replace_partitions(rows, table_dir, "day"))
-    measured = prepare_readings(readings, require=keys).select(*keys, "event_time", "thickness", "line_speed")
-    return start_batches(measured, lambda batch, batch_id: upsert(summarise(batch), batch_id), progress_dir, run)
-
-
-def read_window_stats(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table that `start_window_stats` keeps."""
-    return read_table(spark, table_dir, _WINDOW_STATS).drop("day")
+        append_batch(windows.withColumn("day", day_key(F.col("window_start"))), table_dir, "day", batch_id)
+
+    measured = prepare_readings(readings, _WINDOW_KEYS).select(*_WINDOW_KEYS, "event_time", "thickness", "line_speed")
+    return start_batches(measured, append, progress_dir, run)
+
+
+def read_window_stats(spark: SparkSession, table_dir: str, days: Collection[str] | None = None) -> DataFrame:
+    """The windows, of all days or those that start on `days`, merged from the batches that have readings in them."""
+    if days is None:
+        parts = read_table(spark, table_dir, _WINDOW_PARTS)
+    else:
+        parts = read_partitions(spark, table_dir, _WINDOW_PARTS, "day", days)
+    return parts.groupBy("window_start", *_WINDOW_KEYS).agg(
+        *(F.sum(name).alias(name) for name in ("row_count", "value_count")),
+        _pooled("mean_thickness", weight="value_count"),
+        F.min("min_thickness").alias("min_thickness"),
+        F.max("max_thickness").alias("max_thickness"),
+        _pooled("mean_speed", weight="speed_count"),
+    )
 
 
 def start_live_limits(
@@ -112,16 +117,18 @@ def start_live_limits(
 
 def start_machine_status(
     readings: DataFrame,
-    current_limits: Callable[[], DataFrame],
+    limits_of: Callable[[Collection[str]], DataFrame],
     table_dir: str,
     progress_dir: str,
     *,
+    buckets: int = 32,
     run: Run = CONTINUOUS,
 ) -> StreamingQuery:
     """Keep each machine's latest reading and its `status` in a Parquet table partitioned by `bucket`.
 
-    `current_limits` is called for every batch. Readings from a fast clock are ignored, since one of them
-    would hide all that follow.
+    Each batch rates the machines that sent something and those still `unknown`, asks `limits_of` for just their
+    days, and rewrites just the buckets that change. Keep the number of `buckets` when restarting. Readings from a
+    fast clock are ignored, since one of them would hide all that follow.
     """
     spark = readings.sparkSession
     usable = prepare_readings(readings, require=["machine_id", "product_id", "thickness"])
@@ -133,7 +140,7 @@ def start_machine_status(
             F.count("*").alias("reading_count"),
         )
         .select("machine_id", "reading.*", "reading_count")
-        .withColumn("bucket", F.pmod(F.hash("machine_id"), STATUS_BUCKETS))
+        .withColumn("bucket", F.pmod(F.hash("machine_id"), buckets))
     )
     thickness, upper, lower = F.col("thickness"), F.col("ucl_i_d"), F.col("lcl_i_d")
     status = (
@@ -144,10 +151,14 @@ def start_machine_status(
     )
 
     def merge(changes: DataFrame) -> DataFrame:
-        limited = changes.join(prepare_limits(current_limits()), PRODUCT_CHART.series_keys, "left")
-        rated = limited.select(*changes.columns, status.alias("status"))
-        stored = read_partitions(spark, table_dir, rated.schema, "bucket", distinct_values(changes, "bucket"))
-        return rated.unionByName(stored.join(changes, "machine_id", "left_anti"))
+        schema = changes.withColumn("status", F.lit("")).schema
+        unrated = read_table(spark, table_dir, schema).where("status = 'unknown'")
+        due = changes.unionByName(unrated.join(changes, "machine_id", "left_anti"), allowMissingColumns=True)
+        limits = prepare_limits(limits_of(distinct_values(due, "date_key")))
+        limited = lookup(due, limits, PRODUCT_CHART.series_keys, "left").where(~status.eqNullSafe(F.col("status")))
+        rated = checkpoint(limited.select(*changes.columns, status.alias("status")))
+        stored = read_partitions(spark, table_dir, schema, "bucket", distinct_values(rated, "bucket"))
+        return rated.unionByName(stored.join(rated, "machine_id", "left_anti"))
 
     upsert = _Upsert(spark, progress_dir, merge, lambda rows: replace_partitions(rows, table_dir, "bucket"))
     return start_batches(latest, upsert, progress_dir, run, "update")

@@ -1,4 +1,4 @@
-"""The notifier: envelopes of encoded alerts in, one message per alert out."""
+"""The notifier: alerts in, from the detector's folder or encoded in envelopes, and one message per alert out."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,14 @@ from sigmaloom.operators.notifications import (
     send_messages,
 )
 from sigmaloom.session import cached
+from sigmaloom.sources.alert_files import read_alerts, stream_alerts
 from sigmaloom.sources.envelopes import decode_for_messages, envelope_records
-from sigmaloom.sources.tables import BatchTable
+from sigmaloom.sources.tables import BatchTable, read_table
 from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
 
+# What the live detector writes with each alert.
+_READING = ("seq_no bigint", "row_num bigint")
+
 
 class Outbox:
     """The notifier's tables.
@@ -76,3 +80,30 @@ def start_notifier(
             outbox.messages.write(batch_id, send_messages(messages, sender))
 
     return start_batches(envelopes, notify, progress_dir, run)
+
+
+def start_alert_notifier(
+    spark: SparkSession,
+    alerts_dir: str,
+    outbox_dir: str,
+    progress_dir: str,
+    sender: MessageSender | None = None,
+    *,
+    wording: Wording = DEFAULT_WORDING,
+    run: Run = CONTINUOUS,
+) -> StreamingQuery:
+    """Like `start_notifier`, for the live detector's own folder. An alert against a one-sided limit is sent too."""
+    outbox = Outbox(spark, outbox_dir)
+
+    def notify(alerts: DataFrame, batch_id: int) -> None:
+        messages = render_messages(alerts, moment(utc_now()), wording, missing_number=None)
+        outbox.messages.write(batch_id, send_messages(messages, sender))
+
+    return start_batches(stream_alerts(spark, alerts_dir, _READING), notify, progress_dir, run)
+
+
+def read_alert_messages(spark: SparkSession, outbox_dir: str) -> DataFrame:
+    """The messages of `start_alert_notifier`, each with its alert and that one's `seq_no` and `row_num`."""
+    no_alerts = read_alerts(spark, outbox_dir, _READING, days=())
+    schema = send_messages(render_messages(no_alerts, moment(utc_now()), missing_number=None), None).schema
+    return read_table(spark, Outbox(spark, outbox_dir).messages.folder.path, schema)

@@ -1,39 +1,42 @@
 """Removing the copies that producer retries put on the stream.
 
 A copy can come any time later, so `dropDuplicates` would have to keep every reading in executor state for
-good. The output table already is that memory: each batch is checked against the days of it that it touches.
+good. The output table already is that memory. Copies have the same time, so each batch is checked against only
+the minutes that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sigmaloom.functions.times import day_key, parse_day
+from sigmaloom.functions.times import parse_clock, slot_number
 from sigmaloom.operators.prepare import first_arrivals
 from sigmaloom.schemas import MEASUREMENT_COLUMNS, READINGS
-from sigmaloom.sources.tables import append_batch, distinct_values, read_partitions, read_table
+from sigmaloom.sources.minute_log import MinuteLog
+from sigmaloom.sources.tables import read_table
 from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
 
-_UNDATED = "undated"
-_STORED = f"{READINGS}, day string, batch_id bigint"
+# Readings without a valid time are filed by their hash, under this many negative minutes.
+_UNDATED_BUCKETS = 960
 
 
 def start_resend_filter(
     readings: DataFrame, table_dir: str, progress_dir: str, *, run: Run = CONTINUOUS
 ) -> StreamingQuery:
-    """Append the first arrival of every distinct reading to a table partitioned by the reading's `day`."""
-    day = F.coalesce(day_key(parse_day(F.substring("time_text", 1, 10))), F.lit(_UNDATED))
+    """Append the first arrival of every distinct reading to a table with one folder per hour of reading time."""
+    log = MinuteLog(readings.sparkSession, table_dir)
+    bucket = -1 - F.pmod(F.xxhash64("time_text", "machine_id", "product_id", "td_position"), _UNDATED_BUCKETS)
+    minute = F.coalesce(slot_number(parse_clock(F.col("time_text")), 60), bucket)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        days = distinct_values(batch.withColumn("day", day), "day")
-        known = read_partitions(batch.sparkSession, table_dir, _STORED, "day", days).where(F.col("batch_id") < batch_id)
-        arrivals = first_arrivals(batch)
-        fresh = arrivals.join(known, [arrivals[name].eqNullSafe(known[name]) for name in MEASUREMENT_COLUMNS], "anti")
-        append_batch(fresh.withColumn("day", day), table_dir, "day", batch_id, rebalance=False)
+        arrivals = first_arrivals(batch).withColumn("minute", minute)
+        known = log.before(batch_id, batch.withColumn("minute", minute), arrivals.schema)
+        same = [arrivals[name].eqNullSafe(known[name]) for name in MEASUREMENT_COLUMNS]
+        log.append(arrivals.join(known, same, "anti"), batch_id)
 
     return start_batches(readings, append, progress_dir, run)
 
 
 def read_first_arrivals(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table that `start_resend_filter` keeps."""
-    return read_table(spark, table_dir, _STORED).drop("day", "batch_id")
+    return read_table(spark, table_dir, READINGS).drop("hour", "batch_id")

@@ -28,6 +28,27 @@ CONTINUOUS = Run()
 ONCE = Run(once=True)
 
 
+@dataclass(frozen=True)
+class Relay:
+    """Two streaming queries, of which the second follows what the first writes."""
+
+    first: StreamingQuery
+    second: StreamingQuery
+
+    def wait(self) -> None:
+        """Return when the first has ended and the second has caught up. If either fails, stop both and raise."""
+        try:
+            while self.second.isActive and not self.first.awaitTermination(1):
+                pass
+            self.second.processAllAvailable()
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        self.first.stop()
+        self.second.stop()
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -8,50 +8,58 @@ that the batch before it left behind: those still waiting, and the last numbered
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sigmaloom.functions.times import moment, plant_time, seconds
+from sigmaloom.functions.times import moment, seconds
 from sigmaloom.operators.detection import with_moving_average
-from sigmaloom.operators.series import Series, running_max
+from sigmaloom.operators.series import Series, running_max, running_min
 from sigmaloom.session import cached
-from sigmaloom.settings import PRODUCT_CHART, Chart
-from sigmaloom.sources.tables import BatchTable, Snapshots
+from sigmaloom.settings import PLANT_UTC_OFFSET_HOURS, PRODUCT_CHART, Chart
+from sigmaloom.sources.folder import Folder
+from sigmaloom.sources.tables import BatchTable, Snapshots, append_batch, read_partitions
 from sigmaloom.streaming.runner import CONTINUOUS, Run, start_batches
 
 # Receives the readings that a step numbered, and the step's id. After a failure it gets them again.
 PointSink = Callable[[DataFrame, int], None]
 
+OUT_OF_ORDER = "out_of_order"
+OVERDUE = "overdue"
+
 # What `_stage` says about a row: numbered in an earlier step, kept waiting, or new in this one.
 _NUMBERED, _WAITING, _NEW = 0, 1, 2
 
+# A day closes when arrivals are this far past its end.
+_CLOSING_DELAY = timedelta(hours=1)
+
 
 @dataclass(frozen=True)
 class Lateness:
-    """How many seconds a reading may trail others and still be put in order. Later ones are dropped.
+    """When a reading comes too late to be put in order. Only readings of its own series can make it so.
 
     Attributes:
-        within_series: The bound against the newest earlier-arrived reading of its own series.
-        across_series: The bound against the newest reading of any earlier batch. It also releases the last
-            readings of a series that has gone quiet, and lets a finished day be forgotten. No reading counts
-            as newer than its own arrival here, so one fast clock cannot make all others late.
-
-    None switches a bound off. With both off nothing is dropped: batches are stored until `Sequencer.drain`.
+        disorder: It is `OUT_OF_ORDER` if an earlier arrival is timed more than so many seconds after it.
+        patience: It is `OVERDUE` if one that is timed after it at all arrived more than so many seconds before it.
+            So no reading waits longer than this, even in a series that has gone quiet, and equal times are numbered
+            in arrival order. With None, a reading waits until a newer one of its series comes.
     """
 
-    within_series: int | None = 5
-    across_series: int | None = 60
+    disorder: int = 5
+    patience: int | None = 60
 
 
 DEFAULT_LATENESS = Lateness()
-NEVER_LATE = Lateness(None, None)
 
 
 class Sequencer:
-    """Gives each prepared reading of a stream its `row_num` and `moving_avg`, once both are final."""
+    """Gives each prepared reading of a stream its `row_num` and `moving_avg`, once both are final.
+
+    Every reading ends up numbered, waiting, or in the table `late` with its `reason`. How the stream is cut into
+    batches changes none of this. The series of a closed day are no longer carried along: they are put away, and
+    fetched again only if a straggler of theirs arrives.
+    """
 
     def __init__(
         self,
@@ -65,116 +73,129 @@ class Sequencer:
         self.progress_dir = progress_dir
         self.lateness = lateness
         self.chart = chart
+        self.late = BatchTable(spark, f"{progress_dir}/late")
         self._snapshots = Snapshots(spark, f"{progress_dir}/series")
-        self._backlog = BatchTable(spark, f"{progress_dir}/backlog")
+        self._closed_dir = f"{progress_dir}/closed"
 
     def start(self, readings: DataFrame, run: Run = CONTINUOUS) -> StreamingQuery:
-        """Follow prepared readings that have `arrived_utc`. All their columns reach the sink."""
+        """Follow prepared readings in the order of their `arrived_utc`. All their columns reach the sink."""
         return start_batches(readings, self.add_batch, self.progress_dir, run)
 
     def add_batch(self, readings: DataFrame, batch_id: int) -> None:
         """Take one micro-batch. Batches get the even step ids, which leaves the odd ones to `drain`."""
         step = 2 * batch_id
-        if self.lateness == NEVER_LATE:
-            self._backlog.write(step, readings)
-            return
         if not self._snapshots.has(step):
+            previous = self._snapshots.latest(before=step)
             with cached(readings):
-                self._advance(readings, step)
+                rows = readings.withColumns({"_stage": F.lit(_NEW), "_number": F.lit(None).cast("long")})
+                if previous is not None:
+                    rows = rows.unionByName(self.carried_rows(previous))
+                self._advance(rows, previous, step)
         self._emit(step)
 
     def drain(self) -> None:
         """Release all waiting readings, at the end of a finite stream. The query must have stopped."""
-        saved, backlogged = self._snapshots.latest(), self._backlog.latest()
-        step = max((step for step in (saved, backlogged) if step is not None), default=None)
-        if step is None:
+        if (step := self._snapshots.latest()) is None:
             return
         if step % 2 == 0:
+            self._advance(self.carried_rows(step), step, step + 1)
             step += 1
-            series = Series.of(self._pending_rows(saved), self.chart.series_keys, self._chart_order)
-            self._save(step, self._number(series, settled=F.lit(True)), self._watermark_after(saved))
         self._emit(step)
 
     def carried_rows(self, step: int) -> DataFrame:
-        """All that is remembered after `step`: the waiting rows and the last numbered ones of open days."""
-        rows = self._snapshots.read(step).drop("moving_avg")
-        numbered = rows.where(F.col("_number").isNotNull())
-        if (watermark := self._watermark_after(step)) is not None:
-            numbered = numbered.where(F.col("date_key") >= watermark.date().isoformat())
+        """All that the next step is given: the waiting rows and the last numbered ones of open days."""
+        rows = self._on_time_rows(step)
+        tails = self._tails(rows.where(F.col("date_key") >= _first_open_day(self._clock_after(step))))
+        return rows.where(F.col("_number").isNull()).withColumn("_stage", F.lit(_WAITING)).unionByName(tails)
+
+    def _advance(self, rows: DataFrame, previous: int | None, step: int) -> None:
+        unnumbered = F.col("_number").isNull()
+        days = rows.groupBy("date_key").agg(F.max("arrived_utc"), F.bool_or(unnumbered)).collect()
+        old_clock = self._clock_after(previous)
+        clock = max([old_clock, *(arrival for _, arrival, _ in days)])
+        if reopened := [day for day, _, active in days if active and day < _first_open_day(old_clock)]:
+            schema = f"{rows.schema.toNullable().toDDL()}, batch_id bigint"
+            stored = read_partitions(rows.sparkSession, self._closed_dir, schema, "date_key", reopened)
+            stored = stored.where(F.col("batch_id") < step).drop("batch_id")
+            needed = stored.join(rows.where(unnumbered), self.chart.series_keys, "left_semi")
+            rows = rows.unionByName(self._tails(needed.distinct()))
+        notes = {"clock": clock.isoformat(), "closes": any(day < _first_open_day(clock) for day, _, _ in days)}
+        self._snapshots.save(step, self._number(rows, clock, is_last=step % 2 == 1), notes)
+
+    def _number(self, rows: DataFrame, clock: datetime, is_last: bool) -> DataFrame:
+        """Give late rows their reason in `_late`, and a `_number` to those that nothing on time can precede."""
+        time, arrival, tiebreak = F.col(self.chart.time), F.col("arrived_utc"), self.chart.tiebreak
+        is_new, trails = F.col("_stage") == _NEW, time < F.col("_newest") - seconds(self.lateness.disorder)
+        series = Series.of(rows, self.chart.series_keys, ["_stage", "arrived_utc", *tiebreak])
+        series = series.running(_newest=running_max(time))
+        order, reason = self.chart.order, F.when(is_new & trails, OUT_OF_ORDER)
+        settled = F.lit(is_last) | (F.col("_stage") == _NUMBERED) | trails
+        if self.lateness.patience is not None:
+            order = [self.chart.time, "arrived_utc", *tiebreak]
+            # A place closes when the first arrival at or after it has waited long enough.
+            closing = running_min(arrival + seconds(self.lateness.patience))
+            series = series.renumbered([F.desc(name) for name in order]).running(_closing=closing)
+            reason = reason.when(is_new & (arrival > F.col("_closing")), OVERDUE)
+            settled |= moment(clock) > F.col("_closing")
+
+        on_time = F.col("_late").isNull()
+        charted = series.with_columns({"_late": reason}).renumbered(["_late", F.asc_nulls_last("_number"), *order])
+        charted = with_moving_average(charted.totals(_first=F.min("_number"), _newest=F.max(time)), self.chart)
+        number = F.when(on_time & settled, F.coalesce("_first", F.lit(1)) + F.col("row_num") - 1)
+        return charted.rows.withColumn("_number", number).drop("row_num", "_first", "_newest", "_closing")
+
+    def _emit(self, step: int) -> None:
+        rows = self._snapshots.read(step)
+        if self._snapshots.notes(step)["closes"]:
+            closed = self._on_time_rows(step).where(F.col("date_key") < _first_open_day(self._clock_after(step)))
+            append_batch(self._tails(closed), self._closed_dir, "date_key", step)
+        if step % 2 == 0:
+            late = rows.where(F.col("_late").isNotNull()).withColumnRenamed("_late", "reason")
+            self.late.write(step, late.drop("_stage", "_number", "moving_avg"))
+        fresh = F.col("_number").isNotNull() & (F.col("_stage") != _NUMBERED)
+        self.sink(rows.where(fresh).withColumnRenamed("_number", "row_num").drop("_stage", "_late"), step)
+
+    def _on_time_rows(self, step: int) -> DataFrame:
+        return self._snapshots.read(step).where(F.col("_late").isNull()).drop("_late", "moving_avg")
+
+    def _tails(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.chart.series_keys).orderBy(F.desc("_number"))
-        tails = (
-            numbered.withColumn("_from_end", F.row_number().over(newest_first))
+        return (
+            rows.where(F.col("_number").isNotNull())
+            .withColumns({"_from_end": F.row_number().over(newest_first), "_stage": F.lit(_NUMBERED)})
             .where(F.col("_from_end") <= self.chart.subgroup_size)
             .drop("_from_end")
         )
-        waiting = rows.where(F.col("_number").isNull()).withColumn("_stage", F.lit(_WAITING))
-        return waiting.unionByName(tails.withColumn("_stage", F.lit(_NUMBERED)))
-
-    def _pending_rows(self, saved: int | None) -> DataFrame:
-        """What the `saved` step carried on, and the batches that were only stored since."""
-        parts = [] if saved is None else [self.carried_rows(saved)]
-        if self.lateness == NEVER_LATE:
-            parts.append(_as_new(self._backlog.read().where(F.col("batch_id") >= (saved or 0)).drop("batch_id")))
-        return reduce(DataFrame.unionByName, parts)
-
-    def _advance(self, readings: DataFrame, step: int) -> None:
-        previous = self._snapshots.latest(before=step)
-        old_watermark = self._watermark_after(previous)
-        rows = _as_new(readings)
-        if old_watermark is not None:
-            rows = rows.where(F.col(self.chart.time) >= moment(old_watermark))
-        if previous is not None:
-            rows = rows.unionByName(self.carried_rows(previous))
-        watermark = self._raised(old_watermark, readings)
-        self._save(step, self._number_settled(rows, watermark), watermark)
-
-    def _number_settled(self, rows: DataFrame, watermark: datetime | None) -> DataFrame:
-        """Drop the rows that are late in their series, and number those that nothing on time can precede."""
-        keys, time = self.chart.series_keys, F.col(self.chart.time)
-        settled = F.col("_stage") == _NUMBERED
-        if watermark is not None:
-            settled |= time < moment(watermark)
-        if self.lateness.within_series is None:
-            return self._number(Series.of(rows, keys, self._chart_order), settled)
-
-        bound = seconds(self.lateness.within_series)
-        arrivals = Series.of(rows, keys, ["_stage", "arrived_utc", *self.chart.tiebreak])
-        on_time = (F.col("_stage") != _NEW) | (time >= F.col("_newest") - bound)
-        series = arrivals.running(_newest=running_max(time)).renumbered(self._chart_order, keep=on_time)
-        return self._number(series, settled | (time < F.col("_newest") - bound))
-
-    @property
-    def _chart_order(self) -> list[Column | str]:
-        return [F.asc_nulls_last("_number"), *self.chart.order]
-
-    def _number(self, series: Series, settled: Column) -> DataFrame:
-        first_number = F.coalesce("_first", F.lit(1))
-        return (
-            with_moving_average(series.totals(_first=F.min("_number"), _newest=F.max(self.chart.time)), self.chart)
-            .rows.withColumn("_number", F.when(settled, first_number + F.col("row_num") - 1))
-            .drop("row_num", "_first", "_newest")
-        )
 
-    def _raised(self, watermark: datetime | None, readings: DataFrame) -> datetime | None:
-        if self.lateness.across_series is None:
-            return None
-        (newest,) = readings.agg(F.max(F.least(self.chart.time, plant_time(F.col("arrived_utc"))))).first()
-        if newest is None:
-            return watermark
-        return max(watermark or datetime.min, newest - timedelta(seconds=self.lateness.across_series))
+    def _clock_after(self, step: int | None) -> datetime:
+        """The latest arrival so far."""
+        return datetime.min if step is None else datetime.fromisoformat(self._snapshots.notes(step)["clock"])
 
-    def _watermark_after(self, step: int | None) -> datetime | None:
-        text = None if step is None else self._snapshots.notes(step)["watermark"]
-        return text and datetime.fromisoformat(text)
 
-    def _save(self, step: int, rows: DataFrame, watermark: datetime | None) -> None:
-        self._snapshots.save(step, rows, {"watermark": watermark and watermark.isoformat()})
+class Backlog:
+    """Stands in for a `Sequencer` where no reading may be late: batches are stored, and numbered by `drain`."""
 
-    def _emit(self, step: int) -> None:
-        fresh = F.col("_number").isNotNull() & (F.col("_stage") != _NUMBERED)
-        points = self._snapshots.read(step).where(fresh).withColumnRenamed("_number", "row_num")
-        self.sink(points.drop("_stage"), step)
+    def __init__(self, spark: SparkSession, sink: PointSink, progress_dir: str, chart: Chart = PRODUCT_CHART) -> None:
+        self.sink = sink
+        self.chart = chart
+        self._batches = BatchTable(spark, f"{progress_dir}/backlog")
+        self._drains = Folder(spark, f"{progress_dir}/drains")
+
+    def add_batch(self, readings: DataFrame, batch_id: int) -> None:
+        self._batches.write(batch_id, readings)
+
+    def drain(self) -> None:
+        """Hand on the readings stored since the last drain, numbered after those before it. Nothing is stored again."""
+        if (step := self._batches.latest()) is None:
+            return
+        earlier = [drain for drain in map(int, self._drains.names()) if drain < step]
+        (self._drains / str(step)).create()
+        drains_before = sum(((F.col("batch_id") > drain).cast("int") for drain in earlier), F.lit(0))
+        rows = self._batches.read().withColumn("_drain", drains_before).drop("batch_id")
+        series = Series.of(rows, self.chart.series_keys, ["_drain", *self.chart.order])
+        points = with_moving_average(series, self.chart).rows
+        self.sink(points.where(F.col("_drain") == len(earlier)).drop("_drain"), step)
 
 
-def _as_new(readings: DataFrame) -> DataFrame:
-    return readings.withColumns({"_stage": F.lit(_NEW), "_number": F.lit(None).cast("long")})
+def _first_open_day(clock: datetime) -> str:
+    return (clock + (timedelta(hours=PLANT_UTC_OFFSET_HOURS) - _CLOSING_DELAY)).date().isoformat()

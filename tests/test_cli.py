@@ -3,7 +3,7 @@
 import pytest
 
 from sigmaloom import schemas
-from sigmaloom.cli import build_parser
+from sigmaloom.cli import build_parser, run_job
 from sigmaloom.sources.alert_files import read_alerts
 from sigmaloom.sources.limit_files import read_limits
 from sigmaloom.streaming.context import AlertContexts
@@ -17,13 +17,11 @@ ROWS = [*readings_of([49.5, 50.0, 50.5]), reading(4, 86_400, 52.0), reading(5, 8
 
 @pytest.fixture
 def run(spark, tmp_path):
-    def run_job(job, *options, **folders):
+    def run_named(job, *options, **folders):
         paths = [text for flag, name in folders.items() for text in (f"--{flag}", str(tmp_path / name))]
-        args = build_parser().parse_args([job, *options, *paths])
-        if query := args.job(spark, args):
-            query.awaitTermination()
+        run_job(spark, build_parser().parse_args([job, *options, *paths]))
 
-    return run_job
+    return run_named
 
 
 def test_from_raw_records_to_messages(spark, run, tmp_path):
@@ -64,6 +62,14 @@ def test_from_raw_records_to_live_tables(spark, run, tmp_path):
     assert tuples(SilenceMonitor(spark, str(tmp_path / "silences")).silences(), "silent_seconds") == [(86_397.0,)]
 
 
+def test_the_daily_cycle_leaves_folders_that_sql_can_read(spark, run, tmp_path):
+    add_file(tmp_path / "records", list(map(stream_record, ROWS)), schemas.STREAM_RECORDS)
+    run("cycle", "--once", records="records", output="plant")
+    run("sql", archive="plant/archive", limits="plant/limits", alerts="plant/alerts", output="answer")
+    answer = tuples(spark.read.parquet(str(tmp_path / "answer")), "date_key", "breach_count", "alert_count")
+    assert sorted(answer) == [("2024-03-01", 0, 0), ("2024-03-02", 1, 1)]
+
+
 def test_a_ready_made_query_is_written_as_a_table(spark, run, small_dir, tmp_path):
     run("report", "limits.limit_drift", "--data", small_dir, output="drift")
     assert "step_sigmas" in spark.read.parquet(str(tmp_path / "drift")).columns

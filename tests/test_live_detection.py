@@ -1,6 +1,7 @@
 """The sequencer and the live detector across micro-batches, restarts and crashes."""
 
 import json
+import time
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -8,13 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sigmaloom import prepare_readings, schemas
+from sigmaloom.functions.times import moment
 from sigmaloom.plans import live_sql
+from sigmaloom.plans.inputs import table
 from sigmaloom.sources.alert_files import read_alerts
-from sigmaloom.sources.limit_files import read_limit_lines, write_limits
+from sigmaloom.sources.limit_files import read_limit_history, write_limits
 from sigmaloom.sources.tables import BatchTable, stream_table
 from sigmaloom.streaming.detector import Detector, start_detector
+from sigmaloom.streaming.monitor import DailyCycle, Monitor
 from sigmaloom.streaming.runner import ONCE, Run
-from sigmaloom.streaming.sequencer import NEVER_LATE, Lateness, Sequencer
+from sigmaloom.streaming.sequencer import Backlog, Lateness, Sequencer
 from tests.support import (
     NOON,
     add_file,
@@ -49,6 +53,8 @@ class Feed:
         def sink(points, step):
             self.released = [(row.event_time.second, row.row_num) for row in points.orderBy("row_num").collect()]
 
+        if self.lateness is None:
+            return Backlog(self.spark, sink, self.folder)
         return Sequencer(self.spark, sink, self.folder, self.lateness)
 
     def add(self, rows):
@@ -73,24 +79,35 @@ def test_five_seconds_of_disorder_are_mended_and_more_is_dropped(spark, tmp_path
     assert feed.add(arriving(10, 32, 50)) == [(32, 7)]
 
 
-def test_the_shared_bound_moves_between_batches_and_closes_the_day(spark, tmp_path):
-    feed = Feed(spark, tmp_path, Lateness(None, 5))
-    assert feed.add(arriving(1, 20, 12)) == [(12, 1)]
-    assert feed.add(arriving(3, 10, 15, 16, 30)) == [(15, 2), (16, 3), (20, 4)]
-    assert feed.add(arriving(7, 14, 24, 26)) == []
-    assert feed.add([reading(10, 2 * DAY, 1.0, product_id="P2")]) == [(26, 5), (30, 6)]
-    assert feed.remembered_products() == {"P2"}
-    assert feed.add(arriving(11, 40)) == []
+def after(seconds, seq_no, second, **fields):
+    """A reading timed `second` that arrives so many `seconds` after noon."""
+    return reading(seq_no, second, 51.0, arrived_utc=NOON + timedelta(hours=-9, seconds=seconds)) | fields
+
+
+def test_a_quiet_series_is_released_after_a_minute_and_late_readings_are_kept(spark, tmp_path):
+    feed = Feed(spark, tmp_path, Lateness())
+    assert feed.add([after(20, 1, 20), after(21, 2, 14), after(80, 3, 19)]) == []
+    assert feed.add([after(81, 4, 18), after(81, 5, 20)]) == [(19, 1), (20, 2)]
+    assert sorted(tuples(feed.sequencer().late.read(), "seq_no", "reason")) == [(2, "out_of_order"), (4, "overdue")]
+
+
+def test_a_closed_day_is_put_away_and_a_straggler_continues_its_numbering(spark, tmp_path):
+    feed = Feed(spark, tmp_path, Lateness())
+    assert feed.add([after(20, 1, 20), after(2 * DAY, 2, 2 * DAY, product_id="P2")]) == [(20, 1)]
     assert feed.remembered_products() == {"P2"}
+    assert feed.add([after(2 * DAY, 3, 19), after(2 * DAY, 4, 30), after(2 * DAY, 5, 40)]) == [(30, 2)]
+    assert feed.drain() == [(0, 1), (40, 3)]
+    assert tuples(feed.sequencer().late.read(), "seq_no") == [(3,)]
 
 
-def test_without_bounds_every_batch_waits_for_the_drain(spark, tmp_path):
-    feed = Feed(spark, tmp_path, NEVER_LATE)
+def test_a_backlog_numbers_every_batch_at_the_drain_and_stores_it_once(spark, tmp_path):
+    feed = Feed(spark, tmp_path, None)
     assert feed.drain() == []
     assert feed.add(arriving(1, 50, 20)) == feed.add(arriving(3, 10)) == []
     assert feed.drain() == feed.drain() == [(10, 1), (20, 2), (50, 3)]
-    feed.add(arriving(4, 55))
-    assert feed.drain() == [(55, 4)]
+    feed.add(arriving(4, 45))
+    assert feed.drain() == [(45, 4)]
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 4
 
 
 def test_a_fast_clock_makes_no_other_reading_late(spark, tmp_path):
@@ -121,12 +138,16 @@ class Plant:
         self.spark, self.source, self.progress = spark, folder / "source", folder / "progress"
         self.limits_dir, self.alerts_dir = str(folder / "limits"), str(folder / "alerts")
 
-    def publish(self, *limits):
-        write_limits(frame(self.spark, limits, schemas.LIMITS), self.limits_dir)
+    def publish(self, *limits, second=0):
+        written_utc = moment(NOON + timedelta(hours=-9, seconds=second))
+        write_limits(frame(self.spark, limits, schemas.LIMITS), self.limits_dir, written_utc)
+
+    def detector(self):
+        return Detector(self.spark, self.limits_dir, self.alerts_dir, str(self.progress))
 
     def detect(self, rows, run=ONCE):
         add_file(self.source, rows)
-        detector = Detector(self.spark, self.limits_dir, self.alerts_dir, str(self.progress), keep=["seq_no"])
+        detector = self.detector()
         detector.start(stream_table(self.spark, str(self.source), schemas.READINGS), run).awaitTermination()
         return detector
 
@@ -149,17 +170,35 @@ def test_the_stream_raises_the_alerts_of_the_batch_run_once(plant):
     assert plant.alerts("anomaly_type", *schemas.ALERT_NUMBERS) == ALERTS
 
 
-def test_readings_wait_for_their_limits_and_a_rewrite_revises_nothing(plant):
+def test_readings_wait_for_their_limits_and_keep_those_in_force_at_their_arrival(plant):
     plant.detect([reading(1, 0, 52.0), reading(2, 10, 53.0)])
     assert plant.alerts() == []
-    plant.publish(limits_row())
-    plant.detect([reading(3, 20, 50.0)])
-    assert plant.alerts("upper_limit") == [(1, 51.5), (2, 51.5)]
-    plant.publish(limits_row(ucl_i_d=60.0))
-    plant.detect([reading(4, 30, 61.0)]).drain()
+    plant.publish(limits_row(), second=5)
+    plant.publish(limits_row(ucl_i_d=60.0), second=15)
+    plant.detector().judge_held()
+    assert plant.alerts("upper_limit") == [(1, 51.5)]
+    plant.detect([reading(3, 20, 59.0), reading(4, 30, 61.0)]).drain()
     assert plant.alerts("upper_limit") == [(1, 51.5), (2, 51.5), (4, 60.0)]
 
 
+def test_held_readings_are_judged_by_a_drain_without_new_input(plant):
+    plant.detect([reading(1, 0, 52.0), reading(2, 10, 53.0)]).drain()
+    plant.publish(limits_row())
+    for _ in range(2):
+        plant.detector().drain()
+        assert plant.alerts() == [(1,), (2,)]
+    assert not list(plant.progress.glob("held/date_key=*"))
+
+
+def test_a_product_two_minutes_behind_loses_no_alert_to_batching(plant):
+    plant.publish(limits_row(), limits_row(product_id="slow"))
+    for number in (0, 2):
+        behind = after(30 * number, number + 1, 30 * number - 120, product_id="slow", thickness=52.0)
+        detector = plant.detect([after(30 * number, number, 30 * number), behind])
+    detector.drain()
+    assert plant.alerts() == [(1,), (3,)]
+
+
 def test_limits_that_appear_during_a_crash_judge_each_held_reading_once(plant, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr("sigmaloom.streaming.detector.classify", lambda *arguments: 1 / 0)
@@ -174,13 +213,13 @@ def test_limits_replaced_while_they_are_read_do_not_stop_the_detector(plant, mon
     reruns = [limits_row(ucl_i_d=51.75)]
 
     def list_and_then_replace(*arguments):
-        lines = read_limit_lines(*arguments)
+        lines = read_limit_history(*arguments)
         if reruns:
             plant.publish(reruns.pop())
         return lines
 
     plant.publish(limits_row())
-    monkeypatch.setattr("sigmaloom.streaming.detector.read_limit_lines", list_and_then_replace)
+    monkeypatch.setattr("sigmaloom.streaming.detector.read_limit_history", list_and_then_replace)
     plant.detect([reading(1, 0, 52.0), reading(2, 10, 50.0)])
     assert plant.alerts("upper_limit") == [(1, 51.75)]
 
@@ -213,3 +252,53 @@ def test_a_running_detector_picks_up_the_next_days_limits(spark, tmp_path):
         ("2024-03-01", 52.0),
         ("2024-03-02", 47.0),
     ]
+
+
+def test_an_idle_monitor_sends_equal_alerts_as_soon_as_their_limits_appear(spark, tmp_path):
+    rows = [reading(1, 0, 47.0), reading(2, 0, 47.0), reading(3, 9, 50.0)]
+    rows += [reading(4, 9, 1.0, time_text="noon"), reading(5, 9, 1.0, product_id=None)]
+    add_file(tmp_path / "source", list(map(stream_record, rows)), schemas.STREAM_RECORDS)
+    monitor = Monitor(spark, str(tmp_path / "limits"), str(tmp_path / "output"))
+    running = monitor.start(stream_table(spark, str(tmp_path / "source"), schemas.STREAM_RECORDS))
+    try:
+        running.first.processAllAvailable()
+        write_limits(frame(spark, [limits_row(ucl_i_d=None)], schemas.LIMITS), str(tmp_path / "limits"))
+        deadline = time.monotonic() + 120
+        while monitor.messages().isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        assert running.first.isActive
+    finally:
+        running.stop()
+    messages = tuples(monitor.messages(), "seq_no", "breach", "upper_limit")
+    assert sorted(messages) == [(1, "below", None), (2, "below", None)]
+    assert sorted(tuples(monitor.detector.unusable.read(), "reason")) == [("bad_time",), ("no_product_id",)]
+
+
+def run_in_pieces(spark, data_dir, folder, start):
+    """Start a job anew for each of three parts of the raw stream, and make it replay the second."""
+    rows = pq.read_table(f"{data_dir}/stream_records.parquet").to_pylist()
+    rows.sort(key=lambda row: (row["arrived_utc"], row["seq_no"]))
+    for piece in range(3):
+        add_file(folder / "source", rows[piece * len(rows) // 3 : (piece + 1) * len(rows) // 3], schemas.STREAM_RECORDS)
+        start(stream_table(spark, str(folder / "source"), schemas.STREAM_RECORDS)).wait()
+        if piece == 1:
+            forget_last_commit(folder / "progress")
+
+
+def test_the_live_path_gives_the_same_messages_in_pieces(spark, small_dir, tmp_path):
+    def monitor():
+        return Monitor(spark, str(tmp_path / "limits"), str(tmp_path))
+
+    write_limits(table(spark, small_dir, "day_limits"), str(tmp_path / "limits"))
+    run_in_pieces(spark, small_dir, tmp_path, lambda records: monitor().start(records, ONCE))
+    assert not monitor().messages().isEmpty()
+    monitor().drain()
+    messages = monitor().messages().select("seq_no", "row_num", *schemas.ALERT_COLUMNS, "breach", "subject")
+    assert_matches_sql(messages, live_sql.LIVE_MESSAGES, small_dir)
+
+
+def test_the_daily_cycle_makes_up_its_nights_and_adds_nothing_twice(spark, small_dir, tmp_path):
+    run_in_pieces(spark, small_dir, tmp_path, lambda records: DailyCycle(spark, str(tmp_path)).start(records, ONCE))
+    cycle = DailyCycle(spark, str(tmp_path))
+    cycle.monitor.drain()
+    assert_matches_sql(cycle.report(), live_sql.STREAM_DAILY_CYCLE, small_dir)

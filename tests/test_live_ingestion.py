@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from sigmaloom import schemas
 from sigmaloom.jobs.chain import run_csv_to_outbox
 from sigmaloom.operators.delivery import RetryPolicy
+from sigmaloom.sources.alert_files import read_alerts
 from sigmaloom.sources.archive import read_archive, read_typed_archive
 from sigmaloom.sources.tables import stream_table
 from sigmaloom.streaming import ingest
@@ -180,3 +181,12 @@ def test_the_chain_recomputes_only_the_days_that_a_late_log_can_change(spark, tm
         with pytest.raises(ZeroDivisionError):
             run(2)
     assert run(3) == [("2024-03-04", 51.5, "10:00:00"), ("2024-03-14", 51.0607, "12:00:00")]
+
+
+def test_a_late_log_that_widens_the_limits_withdraws_the_days_last_alert(spark, tmp_path):
+    logs, output = tmp_path / "logs", str(tmp_path / "output")
+    lines = [("01", 49.9), ("01", 50.1), ("02", 51)]
+    write_file(logs / "a" / "1.csv", HEADER + "".join(f"2024-03-{day} 12:00:00,P,{value}\n" for day, value in lines))
+    assert run_csv_to_outbox(spark, str(logs), output).count() == 1
+    write_file(logs / "a" / "late.csv", HEADER + "2024-03-01 13:00:00,P,47\n2024-03-01 13:00:00,P,53\n")
+    assert run_csv_to_outbox(spark, str(logs), output).count() == read_alerts(spark, f"{output}/alerts").count() == 0

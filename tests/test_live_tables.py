@@ -9,6 +9,7 @@ from sigmaloom import schemas
 from sigmaloom.plans import common_sql, live_sql
 from sigmaloom.plans.inputs import table
 from sigmaloom.sources.limit_files import read_limits
+from sigmaloom.sources.minute_log import MinuteLog
 from sigmaloom.sources.tables import stream_table
 from sigmaloom.streaming import live_tables, resends
 from sigmaloom.streaming.context import AlertContexts
@@ -21,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     forget_last_commit,
     frame,
+    limits_row,
     reading,
     run_sql,
     tuples,
@@ -77,12 +79,51 @@ def test_live_limits_count_every_reading_once(spark, skewed_dir, run_in_pieces,
 def test_an_older_reading_never_replaces_a_machines_status(spark, skewed_dir, run_in_pieces, output, progress):
     def start(readings):
         limits = table(spark, skewed_dir, "day_limits")
-        return live_tables.start_machine_status(readings, lambda: limits, output, progress, run=ONCE)
+        return live_tables.start_machine_status(readings, lambda days: limits, output, progress, run=ONCE)
 
     run_in_pieces(start, "readings")
     assert_matches_sql(live_tables.read_machine_status(spark, output), live_sql.STREAM_MACHINE_STATUS, skewed_dir)
 
 
+def test_limits_published_later_rate_a_machine_that_has_not_sent_since(spark, tmp_path, output, progress):
+    def run(row, *published):
+        def limits_of(days):
+            assert days == ["2024-03-01"]
+            return frame(spark, published, schemas.LIMITS)
+
+        add_file(tmp_path / "source", [row])
+        readings = stream_table(spark, str(tmp_path / "source"), schemas.READINGS)
+        live_tables.start_machine_status(readings, limits_of, output, progress, run=ONCE).awaitTermination()
+        return dict(tuples(live_tables.read_machine_status(spark, output), "machine_id", "status"))
+
+    assert run(reading(1, 0, 52.0)) == {"M1": "unknown"}
+    assert run(reading(2, 1, 50.0, machine_id="M2"), limits_row()) == {"M1": "above", "M2": "within"}
+
+
+def test_the_last_of_twenty_equal_batches_costs_what_the_second_does(spark, tmp_path, monkeypatch):
+    for batch in range(20):
+        add_file(tmp_path / "source", [reading(n, 600 * n - 43_200, 50.0) for n in range(6 * batch, 6 * batch + 7)])
+    readings = stream_table(spark, str(tmp_path / "source"), schemas.READINGS, files_per_batch=1)
+    files_read, look_up = [], MinuteLog.before
+
+    def watched(*arguments):
+        known = look_up(*arguments)
+        files_read.append(len(known.inputFiles()))
+        return known
+
+    monkeypatch.setattr(MinuteLog, "before", watched)
+    jobs = {"clean": resends.start_resend_filter, "windows": live_tables.start_window_stats}
+    for query in [job(readings, f"{tmp_path}/{name}", f"{tmp_path}/_{name}", run=ONCE) for name, job in jobs.items()]:
+        query.awaitTermination()
+
+    def windows_written(batch):
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.glob(f"windows/*/batch_id={batch}/*.parquet"))
+
+    assert len(files_read) == 20 and files_read[19] == files_read[1] == 1
+    assert windows_written(19) == windows_written(1) > 0
+    assert resends.read_first_arrivals(spark, f"{tmp_path}/clean").count() == 121
+
+
 def test_silences_are_neither_lost_nor_repeated(spark, skewed_dir, run_in_pieces, output, progress):
     run_in_pieces(lambda readings: SilenceMonitor(spark, output).start(readings, progress, ONCE), "readings")
     assert_matches_sql(SilenceMonitor(spark, output).silences(), live_sql.STREAM_SILENT_MACHINES, skewed_dir)

@@ -11,10 +11,12 @@ from sigmaloom.jobs import housekeeping
 from sigmaloom.jobs.alerts import replay
 from sigmaloom.jobs.limits import Restatement, backfill_limits, run_nightly_limits
 from sigmaloom.plans.inputs import table
+from sigmaloom.sources.alert_files import read_alerts
 from sigmaloom.sources.archive import read_archive
-from sigmaloom.sources.limit_files import apply_limit_writes, read_limits, write_limits
+from sigmaloom.sources.limit_files import read_limits, write_limit_lines, write_limits
 from sigmaloom.sources.measurements import parse_records
 from sigmaloom.sources.tables import BatchTable, Snapshots
+from sigmaloom.sources.views import UNALERTED_BREACHES, query_folders
 from tests.support import NOON, assert_same_rows, frame, limits_row, reading, readings_of, tuples, write_file
 
 
@@ -83,7 +85,7 @@ def test_the_last_version_of_a_day_wins_even_if_it_is_unreadable(spark, tmp_path
         version("2024-03-02", 3, ""),
     ]
     for _ in range(2):
-        apply_limit_writes(frame(spark, writes, schemas.LIMIT_LINES), str(tmp_path))
+        write_limit_lines(frame(spark, writes, schemas.LIMIT_LINES), str(tmp_path))
         assert tuples(read_limits(spark, str(tmp_path))) == [tuple(kept.values())]
 
 
@@ -125,7 +127,8 @@ def test_restating_turns_the_nightly_limits_into_the_backfilled_ones(spark, smal
 def test_replaying_twice_writes_each_alert_once_with_its_seven_fields(spark, tmp_path):
     for _ in range(2):
         replay(frame(spark, readings_of([50.0, 52.0])), limits_table(spark, limits_row(lcl_i_d=None)), str(tmp_path))
-    assert [json.loads(text) for path in tmp_path.glob("*/*.json") for text in path.read_text().splitlines()] == [
+    lines = [text for path in tmp_path.glob("*/part-*") for text in path.read_text().splitlines()]
+    assert [json.loads(text) for text in lines if text] == [
         {
             "AnomalyType": "Provisional",
             "TargetTime": "2024-03-01 12:00:02",
@@ -138,6 +141,32 @@ def test_replaying_twice_writes_each_alert_once_with_its_seven_fields(spark, tmp
     ]
 
 
+def test_a_replay_with_wider_limits_clears_its_days_and_no_other(spark, tmp_path):
+    days = [reading(1, 0, 52.0), reading(2, 86_400, 52.0)]
+    replay(frame(spark, days), limits_table(spark, limits_row(), limits_row(date_key="2024-03-02")), str(tmp_path))
+    replay(frame(spark, days[:1]), limits_table(spark, limits_row(ucl_i_d=60.0)), str(tmp_path))
+    assert tuples(read_alerts(spark, str(tmp_path)), "baseline_ref") == [("2024-03-02",)]
+
+
+def test_folders_open_for_sql_again_and_again_and_prune_by_hour(spark, tmp_path):
+    def query(sql):
+        return query_folders(spark, *(str(tmp_path / name) for name in ("archive", "limits", "alerts")), sql)
+
+    assert query(UNALERTED_BREACHES).isEmpty()
+    write_file(tmp_path / "archive/2024/03/01/03/a", line(NOON, 51.5) + line(NOON, 52) + "{cut off\n")
+    write_file(tmp_path / "archive/2024/03/01/09/a", line(NOON, 49) + line(NOON, None))
+    write_file(tmp_path / "limits/2024-03-01.json", json.dumps(limits_row()))
+    assert tuples(query(UNALERTED_BREACHES)) == [("2024-03-01", "P1", 4, 2, 1, 1, 0, True)]
+
+    write_limits(limits_table(spark, limits_row(), limits_row(lcl_i_d=49.5)), str(tmp_path / "limits"))
+    write_file(tmp_path / "alerts/a.json", json.dumps({"ProductId": "P1", "TargetTime": str(NOON)}) + "\n[1]\n")
+    assert tuples(query(UNALERTED_BREACHES)) == [("2024-03-01", "P1", 4, 2, 2, 2, 1, False)]
+
+    one_hour = query("SELECT thickness FROM spc_archive WHERE datehour < '2024/03/01/04'")
+    (tmp_path / "archive/2024/03/01/09/a").unlink()
+    assert sorted(tuples(one_hour)) == [(51.5,), (52.0,)]
+
+
 def test_compaction_accounts_for_every_line_after_a_rerun(spark, small_dir, tmp_path):
     lines, quarantine = table(spark, small_dir, "archive_lines"), str(tmp_path / "quarantine")
     for _ in range(2):
