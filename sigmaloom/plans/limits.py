@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sigmaloom.analysis.assumptions import normality
 from sigmaloom.analysis.audits import limit_file_history

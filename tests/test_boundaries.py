@@ -128,7 +128,7 @@ def test_eight_equal_values_are_stuck_across_a_gap_and_seven_are_not(run):
 def test_latency_goes_by_the_first_delivery_and_sixty_seconds_is_not_slow(run):
     one, other = (encoded({"AnomalyType": "Confirmed", "TargetTime": str(NOON), "ProductId": name}) for name in "ab")
     rows = [envelope(1, 60, one), envelope(2, 61, other, one), envelope(3, 999, other)]
-    assert_same_rows(run(intake.notification_latency, alert_envelopes=rows), [(TODAY, "Confirmed", 2, 2, 60.5, 61.0, 1)])
+    assert run(intake.notification_latency, alert_envelopes=rows) == [(TODAY, "Confirmed", 2, 2, 60.5, 61.0, 1)]
 
 
 def test_repeated_lines_pair_off_one_to_one(run):
