@@ -49,11 +49,11 @@ def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     counted = verdicts.groupBy(ROW_KEY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = checkpoint(counted.where("NOT kept OR rows > 1"))
     repeated = exceptions.where("kept").select(ROW_KEY)
-    keyed = documents.withColumn(ROW_KEY, row_key())
+    keyed = documents.select(row_key(), F.struct("*").alias("row"))
     staying = join_measured(keyed, exceptions.select(ROW_KEY), ROW_KEY, "left_anti")
     if not repeated.isEmpty():
         staying = staying.unionByName(join_measured(keyed, repeated, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]))
-    return staying.drop(ROW_KEY)
+    return staying.select("row.*")
 
 
 def id_boundaries(rows: DataFrame, ranges: int) -> list[int]:

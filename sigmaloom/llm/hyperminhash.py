@@ -44,7 +44,8 @@ def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
     texts agree in a register as often as long ones of the same similarity.
     """
     # Row: the lender. Column: the borrower. High byte: the lender's turn, 0 for the bucket itself.
-    draws = mix(np.arange(BUCKETS**2, dtype=np.uint64)).reshape(BUCKETS, BUCKETS) * (1 - np.eye(BUCKETS, dtype=np.uint64))
+    draws = mix(np.arange(BUCKETS**2, dtype=np.uint64)).reshape(BUCKETS, BUCKETS)
+    np.fill_diagonal(draws, 0)
     offers = (draws.argsort(axis=0).argsort(axis=0) << _BUCKET_BITS | np.arange(BUCKETS)[:, None]).astype(np.uint16)
     dense = registers.copy()
     for row in np.flatnonzero(~registers.all(axis=1)):

@@ -9,9 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sigmaloom.llm.corpus import whole_text
+from sigmaloom.llm.corpus import join_measured, whole_text
 from sigmaloom.llm.hashing import bucket_counts
 from sigmaloom.llm.ragged import Ragged
+from sigmaloom.session import checkpoint
 
 UNDETERMINED = "und"
 
@@ -137,7 +138,7 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     # Each task passes on no more than `size` draws of a language to this window.
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     chosen = drawn.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= size)
-    return drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").select("lang", "text").distinct()
+    return join_measured(drawn, checkpoint(chosen), ["lang", "draw"], "left_semi").select("lang", "text").distinct()
 
 
 def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:

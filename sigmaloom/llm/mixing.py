@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sigmaloom.functions.numbers import whole_quotient
 from sigmaloom.llm.corpus import ROW_KEY, SPACE, join_measured, row_key, whole_text, with_total_before
 from sigmaloom.session import checkpoint, shuffle_partitions
 
@@ -73,8 +74,8 @@ class Mix:
 
     def takings(self) -> DataFrame:
         """Each input row with its `size`, its source's size and `target`, and the tokens `taken` from it."""
-        taken = self.spans.groupBy("source_no", "start", "size").agg(F.sum("tokens").alias("taken"))
-        rows = join_measured(self.sizes.join(taken, ["source_no", "start", "size"], "left"), self.sources, "source_no")
+        taken = self.spans.groupBy(*self.sizes.columns).agg(F.sum("tokens").alias("taken"))
+        rows = join_measured(self.sizes.join(taken, self.sizes.columns, "left"), self.sources, "source_no")
         return rows.select(
             f"{ROW_KEY}.doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
         )
@@ -109,17 +110,16 @@ def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """
     mix = plan_mix(documents, recipe)
     on = [ROW_KEY, "source_no"]
-    copies = mix.spans.where("skipped = 0").groupBy(*on).agg(F.count("*").alias("_copies"))
-    copies = copies.join(mix.sizes.groupBy(*on).agg(F.count("*").alias("_rows")), on)
+    copies = mix.spans.where("skipped = 0").groupBy(*on).agg(F.count("*").alias("copies"))
+    copies = copies.join(mix.sizes.groupBy(*on).agg(F.count("*").alias("rows")), on)
     key = F.struct(ROW_KEY, "source").alias(ROW_KEY)
-    copies = checkpoint(join_measured(copies, mix.sources, "source_no").select(key, "_copies", "_rows"))
+    copies = checkpoint(join_measured(copies, mix.sources, "source_no").select(key, "copies", "rows"))
 
-    keyed = documents.withColumn(ROW_KEY, row_key()).withColumn(ROW_KEY, key)
-    taken = join_measured(keyed, copies.where("_rows = 1"), ROW_KEY)
-    if not (repeated := copies.where("_rows > 1")).isEmpty():
+    keyed = documents.select(row_key(), "source", F.struct("*").alias("row")).select(key, "row")
+    taken = join_measured(keyed, copies.where("rows = 1"), ROW_KEY)
+    if not (repeated := copies.where("rows > 1")).isEmpty():
         taken = taken.unionByName(join_measured(keyed, repeated, ROW_KEY).dropDuplicates([ROW_KEY]))
-    copied = taken.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
-    return copied.drop(ROW_KEY, "_copies", "_rows")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def apportion(sources: DataFrame, block: int, recipe: Recipe) -> DataFrame:
@@ -142,7 +142,7 @@ def apportion(sources: DataFrame, block: int, recipe: Recipe) -> DataFrame:
     # Reciprocals of the quotients are spread evenly from 0 to about 2.
     band = F.floor(F.least(1 / quotient, F.lit(2 * reach)) * _SORT_BUCKETS / 2)
     ranked = with_total_before(bids, "seat", F.lit(1), [], band, [quotient.desc(), "source_no"])
-    shard = F.call_function("div", F.col("seat"), F.lit(recipe.blocks_per_shard))
+    shard = whole_quotient(F.col("seat"), recipe.blocks_per_shard)
     return ranked.where(F.col("seat") < house).select("source_no", "turn", "seat", shard.alias("shard"))
 
 
@@ -185,8 +185,8 @@ def _drawn_blocks(passes: DataFrame, block: int, recipe: Recipe) -> DataFrame:
 
     Blocks that begin in the same document are drawn together, so small blocks do not shred documents.
     """
-    opened = F.expr(f"(first + {block - 1}) div {block}")
-    count = F.expr(f"(first + size + {block - 1}) div {block}") - opened
+    opened = whole_quotient(F.col("first") + block - 1, block)
+    count = whole_quotient(F.col("first") + F.col("size") + block - 1, block) - opened
     openers = passes.select("source_no", "epoch", opened.alias("opened"), count.alias("count")).where("count > 0")
     ordered = _in_seeded_order(openers, "turn", F.col("count"), [F.lit(recipe.seed), "opened"], F.col("epoch"))
     blocks = ordered.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
@@ -195,7 +195,8 @@ def _drawn_blocks(passes: DataFrame, block: int, recipe: Recipe) -> DataFrame:
 
 def _cut(passes: DataFrame, block: int) -> DataFrame:
     """Cut documents where blocks end."""
-    parts = passes.withColumn("block", F.explode(F.expr(f"sequence(first div {block}, (first + size - 1) div {block})")))
+    ends = (whole_quotient(token, block) for token in (F.col("first"), F.col("first") + F.col("size") - 1))
+    parts = passes.withColumn("block", F.explode(F.sequence(*ends)))
     skipped = F.greatest(F.col("block") * block - F.col("first"), F.lit(0))
     end = F.least((F.col("block") + 1) * block - F.col("first"), "size")
     return parts.withColumns({"skipped": skipped, "tokens": end - skipped}).drop("first")

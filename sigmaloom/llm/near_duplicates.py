@@ -83,8 +83,8 @@ def _judge(documents: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = checkpoint(_sketches(documents, similarity))
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     rows = sketched.select(ROW_KEY, "doc_id", "n_shingles", F.when(linkable, F.col("set_digest")).alias("set_digest"))
-    same_sets = rows.where(linkable).groupBy("set_digest").agg(F.min(ROW_KEY).alias("first"), F.count("*").alias("rows"))
-    same_sets = checkpoint(same_sets.where("rows > 1").drop("rows"))
+    by_set = rows.where(linkable).groupBy("set_digest").agg(F.min(ROW_KEY).alias("first"), F.count("*").alias("rows"))
+    same_sets = checkpoint(by_set.where("rows > 1").drop("rows"))
 
     def with_first(table: DataFrame) -> DataFrame:
         joined = lookup(table, same_sets, ["set_digest"], "left").withColumn("first", F.coalesce("first", ROW_KEY))
@@ -210,7 +210,9 @@ def _exact_test(similarity: Similarity) -> Callable[[pa.Table], LinkTest]:
 def _loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes with too many shingles that no other of `sets` has. Pages that share only boilerplate end here."""
     shingles = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    owners = shingles.groupBy("shingle").agg(*(F.min(name).alias(name) for name in ("node", "size")), F.count("*").alias("sets"))
+    owners = shingles.groupBy("shingle").agg(
+        F.count("*").alias("sets"), F.min("node").alias("node"), F.min("size").alias("size")
+    )
     own = owners.where("sets = 1").groupBy("node", "size").agg(F.count("*").alias("own"))
     return own.where(~similarity.reached(F.col("size") - F.col("own"), F.col("size").cast("long"))).select("node")
 

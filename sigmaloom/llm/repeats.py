@@ -51,8 +51,8 @@ def remove_repeats(documents: DataFrame, window: int = 400, merge_bytes: int = M
     by_document = runs.groupBy(F.col("key").alias(ROW_KEY)).agg(F.sort_array(F.collect_set(covered)).alias("spans"))
     spans = checkpoint(by_document.withColumn("spans", _joined_up(F.col("spans"))))
 
-    marked = join_measured(documents.drop("spans").withColumn(ROW_KEY, row_key()), spans, ROW_KEY, "left")
-    marked = marked.drop(ROW_KEY).withColumn("spans", F.coalesce("spans", F.array()))
+    keyed = documents.drop("spans").select(row_key(), F.struct("*").alias("row"))
+    marked = join_measured(keyed, spans, ROW_KEY, "left").select("row.*", F.coalesce("spans", F.array()).alias("spans"))
     return marked.withColumn("kept", content).withColumn("kept", _between(F.col("kept"), F.col("spans")))
 
 

@@ -79,8 +79,8 @@ def fit_severity(
     weights, length_weight, thresholds = _maximise_likelihood(
         design.where(design.values >= 0), len(chosen), lengths - lengths.mean(), ranks, sparsity
     )
-    used = weights > 0
-    return SeverityModel(grades, thresholds + length_weight * lengths.mean(), chosen[used], weights[used], length_weight)
+    used, thresholds = weights > 0, thresholds + length_weight * lengths.mean()
+    return SeverityModel(grades, thresholds, chosen[used], weights[used], length_weight)
 
 
 def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:

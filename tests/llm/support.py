@@ -16,6 +16,7 @@ CLASHING = (
     *("score", "predicted", "severity", "grade", "toxic", "lang_pred", "rejected", "fingerprint", "label", "draw"),
     *("size", "start", "target", "weight", "key", "bytes", "copies", "spans", "kept", "digest", "keep_id", "group"),
     *("node", "first", "component", "n_shingles", "sketch", "length", "offset", "ids", "file", "rows", "bucket"),
+    *("row", "_row_key", "_copies", "_pool"),
 )
 
 

@@ -26,7 +26,7 @@ def test_a_fuse_filter_passes_all_members_and_few_others(size):
 def test_a_batch_meets_the_snapshots_and_its_own_copies(spark, tmp_path):
     older = Snapshot.seal(documents(spark, [(50, "old text"), (40, "old\ttext")]), str(tmp_path / "older"))
     newer = Snapshot.seal(documents(spark, [(30, "old text"), (60, "newer")]), str(tmp_path / "newer"))
-    batch = documents(spark, [(1, "old \n text"), (2, "newer"), (4, "twice"), (3, "twice"), (5, "Twice"), (6, " twice")])
+    batch = documents(spark, list(enumerate(["old \n text", "newer", "twice", "twice", "Twice", " twice"], start=1)))
     verdicts = tuples(find_copies(batch, [Snapshot(spark, older.path), newer]), "_row_key.doc_id", "keep_id", "kept")
     assert sorted(verdicts) == [(1, 40, False), (2, 60, False), (3, 3, True), (4, 3, False), (5, 5, True), (6, 6, True)]
     with pytest.raises(AnalysisException, match="already exists"):
@@ -62,4 +62,5 @@ def test_odd_rows_are_grouped_and_one_of_each_text_stays(spark):
 
 
 def test_the_query_matches_sql(spark, medium_dir):
-    assert_matches_sql(queries.exact_duplicate_groups(spark, medium_dir), queries_sql.EXACT_DUPLICATE_GROUPS, medium_dir)
+    groups = queries.exact_duplicate_groups(spark, medium_dir)
+    assert_matches_sql(groups, queries_sql.EXACT_DUPLICATE_GROUPS, medium_dir)

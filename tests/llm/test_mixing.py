@@ -43,7 +43,7 @@ def test_what_a_source_cannot_supply_is_shared_again_until_all_fit(spark):
 
 
 def test_blocks_are_equal_and_only_the_seed_decides_which_are_drawn(spark):
-    rows = documents(spark, [(number, "w " * (number % 97), None, "hot" if number % 3 else "b") for number in range(900)])
+    rows = documents(spark, [(n, "w " * (n % 97), None, "hot" if n % 3 else "b") for n in range(900)])
 
     def spans(table, seed):
         mix = plan_mix(table, Recipe((1, 1), budget=0.5, block_tokens=8, seed=seed))

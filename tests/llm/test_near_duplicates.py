@@ -59,7 +59,8 @@ def test_pairs_at_the_threshold_share_a_band_and_pass_the_estimate(size):
 def test_the_expected_collisions_are_those_of_disjoint_sets():
     registers = sketches(*(random_hashes(seed, 2000) for seed in range(400)))
     equal = [(registers[row] == registers[:row]).sum(axis=1, where=registers[row] > 0) for row in range(1, 400)]
-    assert np.concatenate(equal).mean() == pytest.approx(hyperminhash.expected_collisions(2000, np.array([2000]))[0], rel=0.1)
+    (expected,) = hyperminhash.expected_collisions(2000, np.array([2000]))
+    assert np.concatenate(equal).mean() == pytest.approx(expected, rel=0.1)
 
 
 def test_a_crowd_of_copies_takes_one_test():

@@ -10,7 +10,7 @@ from sigmaloom.llm import queries
 from sigmaloom.llm.packing import SequenceLimits, cut_pieces, fill_by_dot_product, pack
 from sigmaloom.llm.tokens import read_definition
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
-from tests.support import frame, tuples
+from tests.support import frame
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +74,8 @@ def test_instructions_keep_all_three_limits_and_all_their_ids(spark, definition,
 
 def test_copies_spread_over_pools_and_the_input_order_does_not_matter(spark):
     rows = [{"length": 10, "loss_tokens": None}] * 300 + [{"length": n, "loss_tokens": 1} for n in range(1, 100)]
-    examples, limits = frame(spark, rows, "length bigint, loss_tokens bigint"), SequenceLimits(tokens=10**6, segments=999)
+    examples = frame(spark, rows, "length bigint, loss_tokens bigint")
+    limits = SequenceLimits(tokens=10**6, segments=999)
     placed = pack(examples, limits, pool_size=50).collect()
     assert len(placed) == 399 and max(map(len, sequences_of(placed))) < 100
     assert Counter(pack(examples.repartition(7), limits, pool_size=50).collect()) == Counter(placed)

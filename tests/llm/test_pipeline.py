@@ -34,4 +34,5 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path, monkey
 def test_odd_and_empty_tables_pass_through_all_stages(spark, tmp_path, is_empty):
     corpus = odd_documents(spark).where(f"NOT {is_empty}")
     pieces = corpus_pipeline.run(spark, data_folder(spark, tmp_path, corpus, [(4, 1), (None, 0), (5, None)]))
-    assert {doc_id for (doc_id,) in tuples(pieces, "doc_id")} == (set() if is_empty else {4, 5, None, -(2**63), 2**63 - 1})
+    with_words = set() if is_empty else {4, 5, None, -(2**63), 2**63 - 1}
+    assert {doc_id for (doc_id,) in tuples(pieces, "doc_id")} == with_words

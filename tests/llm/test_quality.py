@@ -50,7 +50,8 @@ def test_the_descent_reaches_the_least_hinge_loss_on_a_grid():
 
 def test_held_out_documents_are_classified_well(spark, medium_dir):
     scored = queries.quality_scores(spark, medium_dir)
-    judged = tuples(scored.where("held_out").join(queries.read_labels(spark, medium_dir), "doc_id"), "quality", "predicted")
+    held_out = scored.where("held_out").join(queries.read_labels(spark, medium_dir), "doc_id")
+    judged = tuples(held_out, "quality", "predicted")
     assert scored.count() == queries.read_documents(spark, medium_dir).count()
     for label in (0, 1):
         assert np.mean([predicted == label for known, predicted in judged if known == label]) >= 0.9
@@ -74,7 +75,8 @@ def test_every_odd_row_gets_a_score(spark, model):
 @pytest.mark.parametrize(("known", "predicted"), [([], 1), ([(4, 1)], 1), ([(4, 0), (1, 0)], 0)])
 def test_with_fewer_than_two_classes_all_texts_are_alike(spark, known, predicted):
     odd = odd_documents(spark)
-    assert set(tuples(score_quality(odd, fit_quality(odd, labels(spark, "quality", known))), "predicted")) == {(predicted,)}
+    scored = score_quality(odd, fit_quality(odd, labels(spark, "quality", known)))
+    assert set(tuples(scored, "predicted")) == {(predicted,)}
 
 
 def test_the_sample_keeps_both_bounds_and_counts_copies_once(spark):

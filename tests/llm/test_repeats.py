@@ -49,7 +49,8 @@ def test_merged_transforms_give_the_order_and_common_prefixes_of_a_joint_sort(sh
         strings += [shard[number] for number in order]
     merged = bwt.merge(transforms, depth)
 
-    found = [strings[number][len(strings[number]) - length :][:depth] for number, length in zip(merged.strings, merged.lengths)]
+    owners = [strings[number] for number in merged.strings]
+    found = [text[len(text) - length :][:depth] for text, length in zip(owners, merged.lengths, strict=True)]
     expected = sorted(text[at : at + depth] for text in strings for at in range(len(text) + 1))
     assert [prefix for _, prefix in sorted(zip(merged.places, found))] == expected
     assert merged.common_prefixes.tolist() == [0, *(len(commonprefix(pair)) for pair in pairwise(expected)), 0]
