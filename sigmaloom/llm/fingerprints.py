@@ -5,6 +5,9 @@ hashes of that phrase set, and two fingerprints estimate the Jaccard similarity
 """
 
 import base64
+from bisect import bisect
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +17,33 @@ from pyspark.sql import functions as F
 from sigmaloom.llm.corpus import whole_text
 from sigmaloom.llm.hashing import span_hashes
 from sigmaloom.llm.ragged import Ragged
+from sigmaloom.operators.arrow import schema_with_fields, with_arrays
 
 SIGNATURE_SIZE = 128
 
+_ROWS_HASHED_TOGETHER = 16
+
 
 def fingerprint(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
     """The `size` least 32-bit phrase hashes of a whole text, in base64. A null or empty text gives ''."""
+    return version_fingerprints([text], size)[0]
+
+
+def version_fingerprints(versions: Sequence[Column | str], size: int = SIGNATURE_SIZE) -> Column:
+    """An array with the `fingerprint` of each version of a text. What they all begin with is parsed only once."""
+    parts_per_row = 1 + len(versions)
+
+    def of_block(rows: Sequence[list[str]]) -> Iterator[list[bytes]]:
+        hashes = _distinct_hashes([part for texts in rows for part in _shared_and_own_phrases(texts)])
+        for shared, *owns in batched(hashes, parts_per_row):
+            yield [base64.b64encode(_union(shared[:size], own[:size])[:size]) for own in owns]
 
-    @F.arrow_udf("string")
-    def phrase_fingerprint(texts: pa.Array) -> pa.Array:
-        signatures = (_signature(text.as_py(), size) for text in texts)
-        return pa.array([base64.b64encode(signature) for signature in signatures], pa.string())
+    @F.arrow_udf("array<string>")
+    def phrase_fingerprints(rows: pa.Array) -> pa.Array:
+        blocks = batched(rows.to_pylist(), _ROWS_HASHED_TOGETHER)
+        return pa.array([found for block in blocks for found in of_block(block)], pa.list_(pa.string()))
 
-    return phrase_fingerprint(F.make_valid_utf8(whole_text(text)))
+    return phrase_fingerprints(F.array(*(F.make_valid_utf8(whole_text(text)) for text in versions)))
 
 
 def likeness(first: Column | str, second: Column | str, size: int = SIGNATURE_SIZE) -> Column:
@@ -38,10 +55,9 @@ def likeness(first: Column | str, second: Column | str, size: int = SIGNATURE_SI
 
     @F.arrow_udf("double")
     def fingerprint_likeness(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        pairs = zip(firsts.to_pylist(), seconds.to_pylist(), strict=True)
-        return pa.array([_shared_among_least(one, other, size) for one, other in pairs], pa.float64())
+        return _likenesses(zip(firsts.to_pylist(), seconds.to_pylist(), strict=True), size)
 
-    return fingerprint_likeness(whole_text(first), whole_text(second))
+    return fingerprint_likeness(first, second)
 
 
 def with_fingerprints(documents: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
@@ -49,22 +65,61 @@ def with_fingerprints(documents: DataFrame, size: int = SIGNATURE_SIZE) -> DataF
     return documents.withColumn("fingerprint", fingerprint("text", size))
 
 
-def phrases(text: str) -> set[str]:
-    """The dictionary of a Lempel-Ziv parse. What is left at the end of the text is already in it."""
-    seen: set[str] = set()
+def with_likeness_to_next(rows: DataFrame, name: str, size: int = SIGNATURE_SIZE) -> DataFrame:
+    """Add the `likeness` of each `fingerprint` to that of the next row of its partition, without a shuffle.
+
+    This compares neighbours in any order that the rows were sorted in. A partition's last row gets null.
+    """
+    added, rows = pa.struct({name: pa.float64()}), rows.drop(name)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            both = batch if last is None else pa.concat_batches([last, batch])
+            yield with_arrays(both[:-1], [_likenesses(pairwise(both["fingerprint"].to_pylist()), size)], added)
+            last = both[-1:]
+        if last is not None:
+            yield with_arrays(last, [[None]], added)
+
+    return rows.mapInArrow(compare, schema_with_fields(rows, added))
+
+
+def parse(text: str, seen: set[str]) -> str:
+    """Add the phrases of `text` to those `seen` before it, and return the known phrase that is left at its end."""
     phrase = ""
     for character in text:
         phrase += character
         if phrase not in seen:
             seen.add(phrase)
             phrase = ""
-    return seen
+    return phrase
+
+
+def _shared_and_own_phrases(texts: Sequence[str]) -> Iterator[set[str]]:
+    """The phrases of the texts' common beginning, and then the further ones of each text."""
+    low, high = min(texts), max(texts)
+    common = bisect(range(len(low)), False, key=lambda last: not high.startswith(low[: last + 1]))
+    shared: set[str] = set()
+    common -= len(parse(low[:common], shared))
+    yield shared
+    for text in texts:
+        parse(text[common:], seen := shared.copy())
+        yield seen - shared
 
 
-def _signature(text: str, size: int) -> np.ndarray:
-    found = Ragged.of_binary(pa.array(list(phrases(text)), pa.large_binary()))
+def _distinct_hashes(phrase_sets: Sequence[set[str]]) -> Ragged:
+    found = Ragged.of_binary(pa.array(list(chain.from_iterable(phrase_sets)), pa.large_binary()))
     hashes = span_hashes(found.values, found.offsets[:-1], found.lengths).astype("<u4")
-    return Ragged.of_lengths(hashes, [len(hashes)]).distinct().values[:size]
+    return Ragged.of_lengths(hashes, [len(phrases) for phrases in phrase_sets]).distinct()
+
+
+def _union(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    pooled = np.sort(np.concatenate([first, second]))
+    return np.concatenate([pooled[:1], pooled[1:][pooled[1:] != pooled[:-1]]])
+
+
+def _likenesses(pairs: Iterable[tuple[str | None, str | None]], size: int) -> pa.Array:
+    return pa.array([_shared_among_least(one or "", other or "", size) for one, other in pairs], pa.float64())
 
 
 def _shared_among_least(first: str, second: str, size: int) -> float:

@@ -1,13 +1,29 @@
 import pytest
-
-from sigmaloom.llm.fingerprints import fingerprint, likeness, phrases, with_fingerprints
+from pyspark.sql import functions as F
+
+from sigmaloom.llm.fingerprints import (
+    fingerprint,
+    likeness,
+    parse,
+    version_fingerprints,
+    with_fingerprints,
+    with_likeness_to_next,
+)
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 
 
 def likenesses(spark, pairs, size):
     rows = frame(spark, [{"one": one, "other": other} for one, other in pairs], "one string, other string")
-    return [value for (value,) in tuples(rows.select(likeness(fingerprint("one", size), fingerprint("other", size), size)))]
+    apart = F.array(fingerprint("one", size), fingerprint("other", size))
+    found = tuples(rows.select(likeness(apart[0], apart[1], size), apart, version_fingerprints(["one", "other"], size)))
+    assert all(separately == together for _, separately, together in found)
+    return [value for value, *_ in found]
+
+
+def phrases(text):
+    parse(text, seen := set())
+    return seen
 
 
 def jaccard(one, other):
@@ -31,6 +47,12 @@ def test_large_phrase_sets_are_estimated_from_the_whole_text(spark):
     assert likenesses(spark, pairs, 1024) == pytest.approx([jaccard(*pair) for pair in pairs], abs=0.06)
 
 
+def test_neighbours_are_compared_across_batches(spark):
+    rows = with_fingerprints(documents(spark, ["ab", "ab", "ac", None, ""])).coalesce(1).sortWithinPartitions("doc_id")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert [row.near for row in with_likeness_to_next(rows, "near").collect()] == [1, 1 / 3, 0, 1, None]
+
+
 def test_every_odd_row_gets_the_fingerprint_of_its_text(spark):
     rows = with_fingerprints(odd_documents(spark)).collect()
     assert [row.doc_id for row in rows] == [row[0] for row in ODD_ROWS]
