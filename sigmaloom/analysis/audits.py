@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sigmaloom.functions.json_text import utf8_text, with_json_map
 from sigmaloom.functions.numbers import parse_decimal, parse_whole
 from sigmaloom.functions.times import day_key, parse_day, plant_time, seconds_between
+from sigmaloom.operators.skew import lookup
 from sigmaloom.schemas import DECIMAL_COLUMNS, LIMIT_COLUMNS, WHOLE_COLUMNS, WIRE_NAMES
 from sigmaloom.session import checkpoint
 from sigmaloom.sources.limit_files import file_day, with_limit_fields
@@ -55,7 +56,7 @@ def limit_file_history(writes: DataFrame) -> DataFrame:
     )
     history = Window.partitionBy("file_name").orderBy("written_utc")
     successors = entries.select(*_VERSION).distinct().withColumn("next_utc", F.lead("written_utc").over(history))
-    inherited = entries.join(successors.where("next_utc IS NOT NULL"), _VERSION).select(
+    inherited = lookup(entries, successors.where("next_utc IS NOT NULL"), _VERSION).select(
         "file_name", F.col("next_utc").alias("written_utc"), "product_id", F.col("now").alias("before")
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigmaloom.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
+from sigmaloom.operators.skew import lookup
 from sigmaloom.schemas import ID_COLUMNS
 from sigmaloom.session import checkpoint
 from sigmaloom.sources.csv_logs import RECORD, record_lines, with_values
@@ -42,7 +43,7 @@ def infer_column_types(
 
     counts = ("value_count", "text_count", "integer_count")
     overall = per_file.groupBy("column_name").agg(narrowest_type(*map(F.sum, counts)).alias("table_type"))
-    return per_file.join(overall, "column_name").select(
+    return lookup(per_file, overall, ["column_name"]).select(
         *file_keys,
         "column_name",
         "value_count",
