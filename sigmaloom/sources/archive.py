@@ -50,8 +50,9 @@ def read_appended_records(spark: SparkSession, path: str, after_batch: int) -> D
     """`datehour` and `line_text` of what `append_records` wrote for the batches after a given one."""
     if not Folder(spark, path).exists():
         return no_rows(spark, schemas.ARCHIVE_LINES)
-    stored = spark.read.schema("value string, datehour string, batch_id bigint").text(path, lineSep="\n")
-    return stored.where(F.col("batch_id") > after_batch).select("datehour", F.col("value").alias("line_text"))
+    stored = spark.read.schema("value string, datehour string, batch_id string").text(path, lineSep="\n")
+    newer = stored.where(F.col("batch_id").cast("long") > after_batch)
+    return newer.select("datehour", F.col("value").alias("line_text"))
 
 
 def read_archive(
