@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sigmaloom import schemas
 from sigmaloom.functions.times import hour_key
 from sigmaloom.sources.folder import Folder
-from sigmaloom.sources.tables import no_rows, replace_partitions
+from sigmaloom.sources.tables import no_rows, partition_folders, replace_partitions
 
 FIRST_HOUR = "0000/00/00/00"
 LAST_HOUR = "9999/99/99/99"
@@ -48,11 +48,10 @@ def append_records(records: DataFrame, path: str, batch_id: int) -> None:
 
 def read_appended_records(spark: SparkSession, path: str, after_batch: int) -> DataFrame:
     """`datehour` and `line_text` of what `append_records` wrote for the batches after a given one."""
-    if not Folder(spark, path).exists():
+    if not partition_folders(spark, path, "datehour"):
         return no_rows(spark, schemas.ARCHIVE_LINES)
-    stored = spark.read.schema("value string, datehour string, batch_id string").text(path, lineSep="\n")
-    newer = stored.where(F.col("batch_id").cast("long") > after_batch)
-    return newer.select("datehour", F.col("value").alias("line_text"))
+    stored = spark.read.schema("value string, datehour string, batch_id bigint").text(path, lineSep="\n")
+    return stored.where(F.col("batch_id") > after_batch).select("datehour", F.col("value").alias("line_text"))
 
 
 def read_archive(
