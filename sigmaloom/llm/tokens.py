@@ -1,12 +1,14 @@
 """Token ids from a `tokenizers` definition, for use inside tasks."""
 
 import os
-from itertools import batched, chain
+from collections.abc import Collection, Iterable, Iterator
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import AddedToken, Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from sigmaloom.llm.ragged import Ragged
 
@@ -15,16 +17,15 @@ TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 # Remembered words are forgotten when they and their ids fill this much memory.
 _MEMORY_BYTES = 48 * 2**20
 
-# Unicode non-characters, which keep apart the words that are encoded in one call.
-_SEPARATOR = "\ufdd0\ufdd1"
-_WORDS_PER_CALL = 64
+# The letters of the Latin, Greek and Cyrillic scripts.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
 
 # Made up to show whether a tokenizer treats a word alike wherever it stands.
 _PROBE = "It's 12.5 km, isn't it?\nNo:  two\n\n spaces \u00a0 \tand ÉTÉ e\u0301 (ΟΔΟΣ) 日本 語 x\r\n!\n- end. "
 
 
 def read_definition(name: str, folder: str | None = None) -> str:
-    """The JSON of a tokenizer file in `folder`, by default `$TOKENIZER_DIR`. Only the driver needs the file."""
+    """The JSON of a tokenizer file in `folder`, by default `$TOKENIZER_DIR`. Executors do not need the file."""
     return Path(folder or os.environ[TOKENIZER_DIR_VARIABLE], name).read_text(encoding="utf-8")
 
 
@@ -37,31 +38,24 @@ def id_type(definition: str, end_id: int) -> np.dtype:
 class Encoder:
     """Gives the ids of `Tokenizer.encode` without special tokens added, but encodes each distinct word only once.
 
-    That holds for tokenizers that start a new token wherever white space follows a word, as byte-level and word
-    BPE do. One that fails a probe of this is given whole texts instead.
+    That holds for tokenizers that start a new token wherever white space or punctuation follows a word, as
+    byte-level and word BPE do. One that fails a probe of this is given whole texts instead.
     """
 
     def __init__(self, definition: str) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._plain = Tokenizer.from_str(definition)
-        self._plain.no_truncation()
-        self._plain.no_padding()
-        self._separating = Tokenizer(self._plain.model)
-        self._separating.normalizer, self._separating.pre_tokenizer = self._plain.normalizer, self._plain.pre_tokenizer
-        self._separating.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._special = [_SEPARATOR[0], *(token.content for token in self._plain.get_added_tokens_decoder().values())]
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._ends_word = _byte_table(set(punctuation).difference(*(token.content for token in added)))
+        self._spelling = self._learn_spelling()
         self._forget()
-        expected = self._encode_each([_PROBE]).values
-        plain_specials = not any(
-            token.normalized or token.lstrip or token.rstrip or token.content.split() != [token.content]
-            for token in self._plain.get_added_tokens_decoder().values()
-        )
-        self.by_word = plain_specials and np.array_equal(self._encode_by_word(pa.array([_PROBE])).values, expected)
+        probe = _PROBE + "".join(f"a {token.content} b{token.content.upper()}." for token in added)
+        self.by_word = np.array_equal(self._encode_by_word(pa.array([probe])).values, self._ids_of(probe))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The uint32 ids of each text, which must not be null, followed by `end_id` if there is one."""
-        ids = self._encode_by_word(texts) if self.by_word else self._encode_each(texts.to_pylist())
+        ids = self._encode_by_word(texts) if self.by_word else _ragged(map(self._ids_of, texts.to_pylist()))
         if end_id is None:
             return ids
         return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
@@ -70,39 +64,63 @@ class Encoder:
         if self._words.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > _MEMORY_BYTES:
             self._forget()
         content = Ragged.of_binary(texts)
-        cuts, known = _word_cuts(content), len(self._words)
+        cuts, known = _word_cuts(content, self._ends_word), len(self._words)
         coded = pa.concat_arrays([self._words, Ragged(content.values, cuts).to_binary()]).dictionary_encode()
         self._words = coded.dictionary
-        new_words = self._words[known:].cast(pa.string()).to_numpy(zero_copy_only=False)
-        self._ids = Ragged.stack([self._ids, *map(self._encode_together, batched(new_words, _WORDS_PER_CALL))])
+        self._ids = Ragged.stack([self._ids, _ragged(self._encode_words(self._words[known:].cast(pa.string())))])
         by_word = self._ids.take(coded.indices.to_numpy()[known:])
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(cuts, content.offsets)])
 
-    def _encode_together(self, words: tuple[str, ...]) -> Ragged:
-        """One call for many words costs about half as much as a call for each."""
-        if any(special in "".join(words) for special in self._special):
-            return self._encode_each(list(words))
-        (encoding,) = self._separating.encode_batch_fast([_SEPARATOR.join([*words, ""])], add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        ends = np.flatnonzero(ids == ids[-1])
-        return Ragged(ids[ids != ids[-1]], np.append(0, ends - np.arange(len(ends))))
+    def _encode_words(self, words: pa.Array) -> Iterator[list[int]]:
+        """A word of plain letters goes straight to the tokenizer's model, which takes a third of the time."""
+        letters = "".join(map(chr, self._spelling)).strip()
+        plain = pc.match_substring_regex(words, f"^ ?[{letters}]+$" if letters else "^$")
+        tokenize = self._tokenizer.model.tokenize
+        for word, is_plain in zip(np.asarray(words), np.asarray(plain).tolist(), strict=True):
+            yield [token.id for token in tokenize(word.translate(self._spelling))] if is_plain else self._ids_of(word)
 
-    def _encode_each(self, texts: list[str]) -> Ragged:
-        ids = [self._plain.encode(text, add_special_tokens=False).ids for text in texts]
-        return Ragged.of_lengths(np.fromiter(chain.from_iterable(ids), np.uint32), [len(row) for row in ids])
+    def _learn_spelling(self) -> dict[int, str]:
+        """How a leading space, and each letter that keeps a word in one piece, reach the model."""
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelled(text: str) -> str | None:
+            pieces = splitter.pre_tokenize_str(normaliser.normalize_str(text) if normaliser else text)
+            return pieces[0][0] if len(pieces) == 1 else None
+
+        if not splitter or not (spaced := spelled(" a")):
+            return {}
+        inner = {ord(letter): spelled(f"a{letter}a") for letter in _LETTERS}
+        return {ord(" "): spaced[:-1]} | {letter: text[1:-1] for letter, text in inner.items() if text}
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
-        self._ids = Ragged.of_lengths(np.zeros(0, np.uint32), [])
+        self._ids = _ragged([])
+
+
+def _ragged(rows: Iterable[list[int]]) -> Ragged:
+    ids, offsets = [], [0]
+    for row in rows:
+        ids += row
+        offsets.append(len(ids))
+    return Ragged(np.array(ids, np.uint32), np.array(offsets))
+
+
+def _byte_table(characters: Collection[str]) -> np.ndarray:
+    return np.array([chr(byte) in characters for byte in range(256)])
 
 
-def _word_cuts(texts: Ragged) -> np.ndarray:
-    """Where texts start and end, and where a space or line feed follows what is certainly no white space."""
+def _word_cuts(texts: Ragged, ends_word: np.ndarray) -> np.ndarray:
+    """Where texts start and end, and where a word is certainly followed by a space, line feed or punctuation."""
     data = texts.values
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     # In UTF-8, all other white space has two bytes and begins with C2, or three and begins with E1 to E3.
     cut[2:-1] &= data[:-2] != 0xC2
     cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    marks = np.flatnonzero(ends_word.take(data[1:]))
+    cut[marks + 1] = _byte_table(ascii_letters)[data[marks]]
     cut[texts.offsets] = True
     return np.flatnonzero(cut)

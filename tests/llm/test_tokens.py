@@ -18,7 +18,7 @@ from sigmaloom.llm.tokens import Encoder, read_definition
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
 from tests.support import tuples
 
-AWKWARD = [*"ab1.'sé\u0301Σ製 \n\t\r\x0b\x1c\x85\xa0 \u3000\ufdd0\ufdd1", "  ", "'ll", "<|endoftext|>"]
+AWKWARD = [*"abİß€1.!|'sé\u0301Σ製 \n\t\r\x0b\x1c\x85\xa0 \u3000", "  ", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -103,10 +103,10 @@ def test_many_files_read_back_in_id_order_and_in_a_seeded_one(spark, tmp_path, d
 
 
 def test_the_file_of_a_failed_attempt_is_never_read(spark, tmp_path, definition, monkeypatch):
-    def failing_once(payload):
+    def failing_once(payload, frame=records.frame):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("the first attempt is made to fail")
-        return records.frame(payload)
+        return frame(payload)
 
     monkeypatch.setattr(records, "frame", failing_once)
     records.write_records(documents(spark, ["a", "b"]), str(tmp_path), definition, 0)
