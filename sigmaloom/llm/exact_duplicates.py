@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigmaloom.llm.corpus import ROW_KEY, SPACE, id_boundaries, join_measured, keep_rows, row_key, whole_text
@@ -70,7 +70,7 @@ class Snapshot:
 
 
 def find_copies(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFrame:
-    """For each row of a batch: its key, `text_sha256`, the `keep_id` that stands for its text, and whether it is `kept`.
+    """For each row of a batch: its key, `text_sha256`, the `keep_id` of its text, and whether it is `kept`.
 
     A text that a snapshot holds keeps the id it has there, in the first such snapshot. Otherwise the least id of
     the batch stays, and a null id only if the text has no other. Repeats of the row that stays are all marked kept.
@@ -79,7 +79,7 @@ def find_copies(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
     digests = marks.groupBy("digest").agg(F.count("*").alias("rows"))
     positives = [checkpoint(snapshot.screen(digests)) for snapshot in snapshots]
     doubtful = reduce(DataFrame.union, (rows.select("digest") for rows in [digests.where("rows > 1"), *positives]))
-    suspects = checkpoint(marks.join(doubtful, "digest", "left_semi").select(ROW_KEY).distinct())
+    suspects = checkpoint(lookup(marks, checkpoint(doubtful.distinct()), ["digest"]).select(ROW_KEY).distinct())
     new = marks.join(suspects, ROW_KEY, "left_anti").withColumns({"keep_id": _id_of(ROW_KEY), "kept": F.lit(True)})
 
     fetched = join_measured(batch.select(row_key(), "doc_id", "text"), suspects, ROW_KEY, "left_semi")
@@ -88,8 +88,7 @@ def find_copies(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
     for age, (snapshot, passed) in enumerate(zip(snapshots, positives, strict=True)):
         stored = join_measured(snapshot.buckets(), passed, ["bucket", "digest"], "left_semi")
         claims = claims.union(stored.select("digest", "text", _claim(age, F.col("keep_id"), F.lit(None))))
-    winners = checkpoint(claims.groupBy("digest", "text").agg(F.min("claim").alias("claim")))
-    judged = lookup(compared, winners, ["digest", "text"]).withColumns(
+    judged = _with_winning_claim(compared, claims).withColumns(
         {"keep_id": _id_of("claim"), "kept": F.col("claim.key").eqNullSafe(F.col(ROW_KEY))}
     )
     return new.drop("digest").unionByName(judged.select(ROW_KEY, "text_sha256", "keep_id", "kept"))
@@ -139,6 +138,14 @@ def _claim(age: int, doc_id: Column, key: Column) -> Column:
     return F.struct(*(column.alias(name) for name, column in fields.items())).alias("claim")
 
 
+def _with_winning_claim(rows: DataFrame, claims: DataFrame) -> DataFrame:
+    """Claims are grouped by their bytes. A text travels back to the rows only if its digest has several."""
+    winners = claims.groupBy("digest", "text").agg(F.min("claim").alias("claim"))
+    rival = F.when(F.count("*").over(Window.partitionBy("digest")) > 1, F.col("text"))
+    winners = checkpoint(winners.select("digest", "claim", rival.alias("rival")))
+    return lookup(rows, winners, ["digest"]).where("rival IS NULL OR rival = text")
+
+
 def _id_of(struct: str) -> Column:
     return F.col(f"{struct}.doc_id")
 
