@@ -7,7 +7,7 @@ from sigmaloom.functions.numbers import finite, zero_if_tiny
 from sigmaloom.operators.medians import exact_medians, histogram
 from sigmaloom.operators.moments import merge_summaries, summarise, with_sigma
 from sigmaloom.operators.prepare import null_non_finite, where_present
-from sigmaloom.operators.skew import fits_broadcast, lookup
+from sigmaloom.operators.skew import find_hot_groups, fits_broadcast, lookup
 from sigmaloom.session import checkpoint
 
 MACHINE_PRODUCT = ["machine_id", "product_id"]
@@ -110,10 +110,12 @@ def machine_gains(readings: DataFrame, iterations: int = 20) -> DataFrame:
         .agg(F.sum("thickness").alias("total"), F.count("*").alias("readings"))
     )
 
-    # The factors are as many as the keys. Beyond a broadcast, adaptive execution splits the pairs of a hot key.
-    hints = {
-        key: "broadcast" if fits_broadcast(pairs.groupBy(key).count()) else "shuffle_hash" for key in MACHINE_PRODUCT
-    }
+    def join_hint(key: str) -> str:
+        """Forty broadcasts are slower than shuffles, unless those would gather the pairs of a hot key."""
+        is_hot = find_hot_groups(pairs, [key]) is not None
+        return "broadcast" if is_hot and fits_broadcast(pairs.groupBy(key).count()) else "shuffle_hash"
+
+    hints = {key: join_hint(key) for key in MACHINE_PRODUCT}
 
     def refit(factors: DataFrame, given: str, wanted: str) -> DataFrame:
         factor = F.sum("total") / F.sum(F.col("readings") * F.col("factor"))

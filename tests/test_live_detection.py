@@ -12,11 +12,12 @@ from sigmaloom import prepare_readings, schemas
 from sigmaloom.functions.times import moment
 from sigmaloom.plans import live_sql
 from sigmaloom.plans.inputs import table
-from sigmaloom.sources.alert_files import read_alerts
+from sigmaloom.sources.alert_files import read_alerts, stream_alert_envelopes
 from sigmaloom.sources.limit_files import read_limit_history, write_limits
 from sigmaloom.sources.tables import BatchTable, stream_table
 from sigmaloom.streaming.detector import Detector, start_detector
 from sigmaloom.streaming.monitor import DailyCycle, Monitor
+from sigmaloom.streaming.notifier import Outbox, start_notifier
 from sigmaloom.streaming.runner import ONCE, Run
 from sigmaloom.streaming.sequencer import Backlog, Lateness, Sequencer
 from tests.support import (
@@ -190,6 +191,14 @@ def test_held_readings_are_judged_by_a_drain_without_new_input(plant):
     assert not list(plant.progress.glob("held/date_key=*"))
 
 
+def test_the_alerts_of_a_resent_reading_get_envelopes_of_their_own(spark, plant, tmp_path):
+    plant.publish(limits_row())
+    plant.detect([reading(1, 0, 52.0), reading(2, 0, 52.0), reading(3, 9, 50.0)])
+    envelopes = stream_alert_envelopes(spark, plant.alerts_dir)
+    start_notifier(envelopes, str(tmp_path / "outbox"), str(tmp_path / "notifying"), run=ONCE).awaitTermination()
+    assert len(set(tuples(Outbox(spark, str(tmp_path / "outbox")).messages.read(), "envelope_id"))) == 2
+
+
 def test_a_product_two_minutes_behind_loses_no_alert_to_batching(plant):
     plant.publish(limits_row(), limits_row(product_id="slow"))
     for number in (0, 2):

@@ -170,7 +170,7 @@ def test_series_that_share_a_task_do_not_affect_each_other(spark, either_path):
     assert_same_rows(counts, for_all(lambda values: [plain_trim(values, 20)[2:]]))
 
 
-def test_machine_gains_match_a_plain_loop(spark):
+def test_machine_gains_match_a_plain_loop(spark, either_path):
     generator = random.Random(2)
     made = [(f"M{generator.randrange(4)}", f"P{generator.randrange(6)}", generator.uniform(20, 90)) for _ in range(30)]
     gains = dict.fromkeys((machine for machine, _, _ in made), 1.0)
