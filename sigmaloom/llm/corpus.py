@@ -63,17 +63,6 @@ def id_boundaries(rows: DataFrame, ranges: int) -> list[int]:
     return sorted({drawn[(part * len(drawn) - 1) // ranges] for part in range(1, ranges)}) if drawn else []
 
 
-def id_range(boundaries: Sequence[int]) -> Column:
-    """How many of the ascending `boundaries` lie below `doc_id`, by binary search. A null id is in range 0."""
-    bounds = F.from_json(F.lit(str(list(boundaries))), "array<bigint>")
-    steps = F.lit([2**power for power in range(len(boundaries).bit_length(), -1, -1)])
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(bounds, below + step) < F.col("doc_id"), below + step).otherwise(below)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 def with_total_before(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], bucket: Column, order: Sequence[Column | str]
 ) -> DataFrame:
@@ -85,5 +74,6 @@ def with_total_before(
     totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_total"))
     earlier = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_bucket")) - F.col("_total")
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = bucketed.join(totals.select(*keys, "_bucket", earlier.alias("_earlier")), [*keys, "_bucket"])
+    # The window needs this shuffle anyway, and Spark would broadcast `rows` if it took them for few.
+    joined = bucketed.hint("merge").join(totals.select(*keys, "_bucket", earlier.alias("_earlier")), [*keys, "_bucket"])
     return joined.withColumn(name, F.col("_earlier") + F.sum(value).over(within) - value).drop("_bucket", "_earlier")

@@ -70,7 +70,7 @@ class Mix:
     def quotas(self) -> DataFrame:
         """How many `blocks` of each `source` each `shard` has."""
         counted = self.seats.groupBy("shard", "source_no").agg(F.count("*").alias("blocks"))
-        return counted.join(self.sources, "source_no").select("shard", "source", "blocks")
+        return join_measured(counted, self.sources, "source_no").select("shard", "source", "blocks")
 
     def takings(self) -> DataFrame:
         """Each input row with its `size`, its source's size and `target`, and the tokens `taken` from it."""
@@ -97,9 +97,10 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
     names = sources.select(F.struct("source").alias("name"), "source_no")
     numbered = join_measured(measured.select(ROW_KEY, "size", F.struct("source").alias("name")), names, "name")
     sizes = checkpoint(_in_seeded_order(numbered.drop("name"), "start", F.col("size"), [F.lit(recipe.seed), ROW_KEY]))
-    seats = apportion(sources, block, recipe)
-    chosen = _drawn_blocks(_passes(sizes, sources, recipe), block, recipe).join(seats, ["source_no", "turn"])
-    spans = _cut(_passes(sizes, sources, recipe), block).join(chosen, ["source_no", "block"]).drop("block", "turn")
+    seats, passes = apportion(sources, block, recipe), _passes(sizes, sources, recipe)
+    # Spark sizes the seats by the few sources they are made from, and would broadcast them without the hints.
+    chosen = _drawn_blocks(passes, block, recipe).join(seats.hint("merge"), ["source_no", "turn"])
+    spans = _cut(passes, block).join(chosen.hint("merge"), ["source_no", "block"]).drop("block", "turn")
     return Mix(sources, sizes, seats, spans, block)
 
 
