@@ -105,13 +105,14 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
 
 
 def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix as whole rows, unchanged: a document comes once for each block of the mix that holds its first word.
+    """The mix as whole rows, unchanged: a document comes once for each block of the mix that holds its middle word.
 
     So it may be missing, or come up to `max_epochs` times under the same id. Odd rows are as in `plan_mix`.
     """
     mix = plan_mix(documents, recipe)
     on = [ROW_KEY, "source_no"]
-    copies = mix.spans.where("skipped = 0").groupBy(*on).agg(F.count("*").alias("copies"))
+    middles = mix.spans.where("size div 2 BETWEEN skipped AND skipped + tokens - 1")
+    copies = middles.groupBy(*on).agg(F.count("*").alias("copies"))
     copies = copies.join(mix.sizes.groupBy(*on).agg(F.count("*").alias("rows")), on)
     key = F.struct(ROW_KEY, "source").alias(ROW_KEY)
     copies = checkpoint(join_measured(copies, mix.sources, "source_no").select(key, "copies", "rows"))

@@ -70,6 +70,17 @@ def test_the_query_meets_its_targets_without_python(spark, small_dir):
     assert not any(word in result._jdf.queryExecution().toString() for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_whole_documents_come_near_the_targets_too(spark, medium_dir):
+    whole = queries.read_documents(spark, medium_dir)
+    words = Counter()
+    for source, text in tuples(mix_documents(whole, queries.TRAINING_MIX), "source", "text"):
+        words[source] += len(text.encode().split())
+    targets = dict(tuples(plan_mix(whole, queries.TRAINING_MIX).sources, "source", "target"))
+    longest = max(len(text.encode().split()) for (text,) in tuples(whole, "text"))
+    assert words == pytest.approx(targets, abs=longest / 2)
+    assert words.total() == pytest.approx(sum(targets.values()), rel=0.02)
+
+
 def test_every_odd_row_is_a_document_of_its_own(spark):
     odd, twice = odd_documents(spark), Recipe((5, 2, 1), budget=3, max_epochs=2)
     sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text, *_ in ODD_ROWS]

@@ -3,8 +3,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from sigmaloom.operators.skew import MAX_BROADCAST_BYTES_SETTING
 from tests.llm.support import documents, labels, odd_documents, prose
-from tests.support import tuples
+from tests.support import settings, tuples
 
 
 def data_folder(spark, folder, corpus, known):
@@ -20,7 +21,9 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path, monkey
     corpus = documents(spark, clean + junk + copies)
     folder = data_folder(spark, tmp_path, corpus, [(number, int(number < 40)) for number in range(10, 50)])
     monkeypatch.setattr(corpus_pipeline, "scratch_folder", lambda *_: f"{folder}/stages")
-    pieces = corpus_pipeline.run(spark, folder)
+    # As on a large corpus, no table is small enough to broadcast.
+    with settings(spark, {MAX_BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pieces = corpus_pipeline.run(spark, folder)
 
     stages = [spark.read.parquet(f"{folder}/stages/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.schema == corpus.schema for stage in stages)
