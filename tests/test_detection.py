@@ -2,7 +2,8 @@ import math
 import re
 
 from sigmaloom import Chart, daily_limits, detect, prepare_readings, schemas
-from sigmaloom.operators.detection import chart_points, detect_with_fallback
+from sigmaloom.operators import series
+from sigmaloom.operators.detection import backtest, chart_points, detect_with_fallback
 from sigmaloom.plans.inputs import readings_and_limits
 from tests.support import frame, limits_row, reading, readings_of, tuples
 
@@ -95,3 +96,10 @@ def test_daily_limits_aggregate_before_they_fan_out(spark, small_dir, capsys):
     plan = capsys.readouterr().out
     assert plan.count("FileScan") == 1
     assert plan.index("Generate explode(sequence") < plan.rindex("HashAggregate")
+
+
+def test_a_backtest_sizes_its_series_without_scanning_the_readings_again(spark, small_dir, monkeypatch):
+    scanned = []
+    monkeypatch.setattr(series, "find_hot_groups", lambda rows, *_: scanned.append(rows.inputFiles()))
+    backtest(readings_and_limits(spark, small_dir)[0])
+    assert scanned == [[]]
