@@ -111,6 +111,7 @@ def _tile_links(members: DataFrame, payloads: DataFrame, make_test: Callable[[pa
         sources, targets = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"source": sources, "target": targets})
 
-    loaded = members.select("group", "tile", "node", "label").join(payloads, "node")
+    # Spark does not know how many tiles a member goes to, and might broadcast them all without the hint.
+    loaded = members.select("group", "tile", "node", "label").hint("merge").join(payloads, "node")
     loaded = loaded.repartition(shuffle_partitions(members.sparkSession), "group", "tile")
     return map_groups(loaded, ["group", "tile"], ["label"], link, StructType.fromDDL("source bigint, target bigint"))

@@ -60,7 +60,8 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     """For every row: `doc_id`, `n_shingles`, the least id it reaches by links as `component_id`, and `kept`.
 
     A text without words is linked with nothing. Neither is a row without an id: it stays, with a null component.
-    Rows that share an id are one document, which has the links of all their texts.
+    Any other row takes the component of the least id with the same set, and an id that stands for several sets
+    has the links of them all.
     """
     return _judge(documents, similarity).drop(ROW_KEY)
 
@@ -163,10 +164,9 @@ def _band_groups(distinct: DataFrame, similarity: Similarity) -> DataFrame:
 
     keyed = checkpoint(distinct.select("node", band_keys("sketch").alias("keys")))
     bands = keyed.select("node", F.explode("keys").alias("key"))
-    gathered = bands.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1")
-    shared = checkpoint(bands.join(gathered.select("key"), "key", "left_semi"))
-    groups = checkpoint(shared.groupBy("key").agg(F.bit_xor(F.xxhash64("node")).alias("group")))
-    return lookup(shared, groups, ["key"]).select("group", "node").distinct()
+    gathered = bands.groupBy("key").agg(F.count("*").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("group"))
+    shared = checkpoint(gathered.where("nodes > 1").drop("nodes"))
+    return lookup(bands, shared, ["key"]).select("group", "node").distinct()
 
 
 def _estimate_test(similarity: Similarity) -> Callable[[pa.Table], LinkTest]:
