@@ -5,13 +5,14 @@ windows have equal anchors, so suffixes with different anchors never need to mee
 whole corpus into many small ones, and loses nothing:
 
 1. Texts are cut into segments, the runs of windows with one anchor. An anchor seen once settles its window.
-2. Equal segments are counted instead of being copied, and the distinct ones are dealt into shards.
+2. Segments with equal bytes are counted instead of being copied, and one that occurs twice is repeated whole.
+   Wherever an anchor has any other, all its distinct segments are dealt into shards.
 3. Each shard is transformed on its own. The shards that hold the same anchors are then merged, and the
    intervals of the merged order whose common prefix is a whole window are the repeats.
 
 An anchor with more distinct segments than one merge should take, as at the edge of a passage that a third of the
 corpus quotes, is split by running the same steps on its segments with longer anchors. Hashes only route the work:
-the merge decides on the bytes themselves.
+the bytes themselves decide.
 """
 
 import math
@@ -26,6 +27,7 @@ from sigmaloom.llm import bwt
 from sigmaloom.llm.corpus import ROW_KEY, join_measured, row_key, whole_text
 from sigmaloom.llm.hashing import GOLDEN, eight_bytes_at, mix
 from sigmaloom.llm.ragged import Ragged, ranges
+from sigmaloom.operators.skew import lookup
 from sigmaloom.session import checkpoint, shuffle_partitions
 
 MERGE_BYTES = 2**20
@@ -88,20 +90,22 @@ def _repeated_windows(texts: DataFrame, window: int, slack: int, merge_bytes: in
     """For `texts` (`key`, `bytes`, `copies`), the runs of `count` windows from `first` on that occur twice."""
     segments = checkpoint(_shared_segments(texts, window, slack))
     distinct = checkpoint(segments.groupBy("anchor", "digest", "bytes").agg(F.sum("copies").alias("copies")))
-    loads = distinct.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("load"))
+    anchors = distinct.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("load"), F.min("copies").alias("fewest"))
+    undecided = checkpoint(anchors.where("fewest = 1").drop("fewest"))
     # An anchor that is a whole window has at most one distinct segment of each length.
     is_hot = (F.col("load") > merge_bytes) & F.lit(slack > 0)
-    load, hot_count = loads.agg(F.zeroifnull(F.sum(F.when(~is_hot, F.col("load")))), F.count_if(is_hot)).first()
-    buckets = max(math.ceil(load / merge_bytes), 1)
+    load, hot_count = undecided.agg(F.zeroifnull(F.sum(F.when(~is_hot, F.col("load")))), F.count_if(is_hot)).first()
+    buckets = max(math.ceil(load / merge_bytes), shuffle_partitions(texts.sparkSession))
 
+    found = _merged_runs(join_measured(distinct, undecided.where(~is_hot), "anchor", "left_semi"), window, buckets)
+    copied = distinct.where("copies > 1")
     if hot_count:
-        hot = checkpoint(loads.where(is_hot).select("anchor"))
-        crowded = join_measured(distinct, hot, "anchor", "left_semi").selectExpr("digest AS key", "bytes", "copies")
-        spread = checkpoint(crowded.repartition(shuffle_partitions(texts.sparkSession), "key"))
-        found = _merged_runs(join_measured(distinct, hot, "anchor", "left_anti"), window, buckets)
-        found = found.union(_repeated_windows(spread, window, slack // 20, merge_bytes))
-    else:
-        found = _merged_runs(distinct, window, buckets)
+        crowded = join_measured(distinct, undecided.where(is_hot), "anchor", "left_semi")
+        crowded = crowded.repartition(shuffle_partitions(texts.sparkSession), "digest")
+        crowded = checkpoint(crowded.selectExpr("digest AS key", "bytes", "copies"))
+        found = found.union(_repeated_windows(crowded, window, slack // 20, merge_bytes))
+        copied = join_measured(copied, undecided.where(is_hot), "anchor", "left_anti")
+    found = found.union(copied.select("digest", F.lit(0), F.length("bytes") - window + 1))
     located = segments.select("key", "first", "digest").join(found, "digest")
     return located.select("key", (F.col("first") + F.col("skipped")).alias("first"), "count")
 
@@ -117,8 +121,8 @@ def _shared_segments(texts: DataFrame, window: int, slack: int) -> DataFrame:
     anchored = checkpoint(texts.select("key", "copies", segments_of("bytes").alias("segments")))
     anchored = anchored.select("key", "copies", F.inline("segments"))
     seen = F.sum(F.col("copies") + F.col("recurs").cast("int"))
-    shared = anchored.groupBy("anchor").agg(seen.alias("seen")).where("seen > 1").select("anchor")
-    wanted = anchored.join(shared, "anchor", "left_semi").groupBy("key")
+    shared = checkpoint(anchored.groupBy("anchor").agg(seen.alias("seen")).where("seen > 1").select("anchor"))
+    wanted = lookup(anchored, shared, ["anchor"]).groupBy("key")
     wanted = checkpoint(wanted.agg(F.collect_set(F.struct("first", "count", "anchor")).alias("segments")))
     cut = join_measured(texts, wanted, "key").select("key", "bytes", "copies", F.inline(F.sort_array("segments")))
     cut = cut.withColumn("bytes", F.substring("bytes", F.col("first") + 1, F.col("count") + window - 1))
@@ -156,11 +160,10 @@ def _transform_shard(shard: pa.Table) -> pa.Table:
 
 
 def _repeated_runs(shards: pa.Table, window: int) -> pa.Table:
-    """Merge transforms. A window repeats if its interval has several rows, or a row that stands for several."""
+    """Merge transforms, and give the windows of the uncopied segments that lie in a repeated interval."""
     merged = bwt.merge(list(Ragged.of_binary(shards["symbols"])), window)
     digests, copies = shards["segments"].combine_chunks().flatten().flatten()
-    copied = (copies.to_numpy() > 1)[merged.strings] & (merged.lengths >= window)
-    rows = np.flatnonzero(merged.in_repeated_interval() | copied)
+    rows = np.flatnonzero(merged.in_repeated_interval() & (copies.to_numpy() == 1)[merged.strings])
     strings = merged.strings[rows].astype(np.int64)
     skipped = np.bincount(merged.strings)[strings] - 1 - merged.lengths[rows]
     windows = np.sort(strings << 32 | skipped)
