@@ -1,6 +1,7 @@
 """A quality classifier: a linear support vector machine on naive Bayes features (Wang and Manning, 2012)."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,7 +61,8 @@ def fit_quality(
         nothing = np.zeros(2**_FEATURE_BITS, np.float32)
         return QualityModel(nothing, nothing, float(good.any()) - float(not good.all()))
     ratios = log_count_ratios(features, good)
-    weights, bias = dual_coordinate_descent(features, _scaled(features, ratios), np.where(good, 1.0, -1.0), cost)
+    values = [row for block in features.blocks() for row in _scaled(block, ratios)]
+    weights, bias = dual_coordinate_descent(features, values, np.where(good, 1.0, -1.0), cost)
     return QualityModel(ratios, weights.astype(np.float32), bias)
 
 
@@ -92,15 +94,20 @@ def log_count_ratios(features: Ragged, good: np.ndarray, smoothing: float = 1.0)
 
     Both shares are smoothed by the same amount, so that a feature that was never seen is neutral.
     """
-    in_good = np.repeat(good, features.lengths)
-    floor = smoothing / min(good.sum(), (~good).sum())
-    good_share = np.bincount(features.values[in_good], minlength=2**_FEATURE_BITS) / good.sum()
-    other_share = np.bincount(features.values[~in_good], minlength=2**_FEATURE_BITS) / (~good).sum()
-    return np.log((good_share + floor) / (other_share + floor)).astype(np.float32)
+    counts, examples = np.zeros((2, 2**_FEATURE_BITS), np.float32), np.bincount(good).astype(np.float32)
+    for row, is_good in zip(features, good, strict=True):
+        counts[int(is_good), row] += 1
+    other_share, good_share = counts / examples[:, None] + smoothing / examples.min()
+    return np.log(good_share / other_share)
 
 
 def dual_coordinate_descent(
-    features: Ragged, values: Ragged, signs: np.ndarray, cost: float, tolerance: float = 0.05, max_passes: int = 500
+    features: Ragged,
+    values: Iterable[np.ndarray],
+    signs: np.ndarray,
+    cost: float,
+    tolerance: float = 0.05,
+    max_passes: int = 500,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise half their squared norm plus `cost` times the hinge loss.
 
@@ -109,7 +116,7 @@ def dual_coordinate_descent(
     """
     weights, bias = np.zeros(2**_FEATURE_BITS), 0.0
     examples = list(zip(features, values, signs.tolist(), strict=True))
-    curvatures = (values.holding(values.values**2).sums() + 1).tolist()
+    curvatures = [float(entries @ entries) + 1 for _, entries, _ in examples]
     duals = [0.0] * len(examples)
     active, order = list(range(len(examples))), np.random.default_rng(0)
     for _ in range(max_passes):

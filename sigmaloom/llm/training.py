@@ -54,8 +54,7 @@ def labelled_features(
     totals = examples.select("draw", entries.alias("entries"))
     totals = totals.withColumn("before", F.sum("entries").over(Window.orderBy("draw")) - F.col("entries"))
     last_draw = totals.where(F.col("before") < bound.entries).agg(F.max("draw")).first()[0]
-    sample = examples.where(F.col("draw") <= F.lit(last_draw)).toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("label", "ascending"), ("features", "ascending")])
+    sample = examples.where(F.col("draw") <= F.lit(last_draw)).orderBy("draw", "label", F.hash("features")).toArrow()
     return Ragged.of_binary(sample["features"], np.int32), sample["label"].to_numpy()
 
 
