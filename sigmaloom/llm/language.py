@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigmaloom.llm.corpus import join_measured, whole_text
@@ -133,11 +133,9 @@ def spherical_k_means(vectors: list[tuple[np.ndarray, np.ndarray]], count: int,
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """Up to `size` distinct texts of each language: those with the least hashes. Only they are shuffled."""
+    """Up to `size` distinct texts of each language: the least hash in each of `size` slots. Only they are shuffled."""
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    # Each task passes on no more than `size` draws of a language to this window.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = drawn.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= size)
+    chosen = drawn.groupBy("lang", F.pmod("draw", size)).agg(F.min("draw").alias("draw")).select("lang", "draw")
     return join_measured(drawn, checkpoint(chosen), ["lang", "draw"], "left_semi").select("lang", "text").distinct()
 
 
