@@ -209,7 +209,8 @@ def _exact_test(similarity: Similarity) -> Callable[[pa.Table], LinkTest]:
 
 def _loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes with too many shingles that no other of `sets` has. Pages that share only boilerplate end here."""
-    shingles = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    # No set is empty, but for a plain `explode` Spark would test that by making each set in a second Python worker.
+    shingles = sets.select("node", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
     owners = shingles.groupBy("shingle").agg(
         F.count("*").alias("sets"), F.min("node").alias("node"), F.min("size").alias("size")
     )

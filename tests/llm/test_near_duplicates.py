@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from sigmaloom.llm import hyperminhash, queries, queries_sql
+from sigmaloom.llm import hyperminhash, near_duplicates, queries, queries_sql
 from sigmaloom.llm.linking import spanning_links
 from sigmaloom.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from sigmaloom.llm.ragged import Ragged
@@ -95,6 +95,15 @@ def test_groups_far_larger_than_a_tile_lose_no_link(spark):
     assert sorted(found) == brute_force(texts, 0.85)
 
 
+def test_loners_are_found_with_one_python_step(spark, capsys):
+    corpus = documents(spark, [numbered_words(0, 100), numbered_words(1, 101), numbered_words(50, 150)])
+    sets = corpus.select(corpus.doc_id.alias("node"), near_duplicates._shingles(Similarity())("text").alias("shingles"))
+    loners = near_duplicates._loners(sets, Similarity())
+    loners.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert tuples(loners) == [(2,)]
+
+
 def test_odd_rows_stay_unless_they_repeat(spark):
     odd = odd_documents(spark)
     copies = documents(spark, [(9, ODD_ROWS[6][1] + " end"), (10, ODD_ROWS[7][1])])
