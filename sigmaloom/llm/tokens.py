@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Collection, Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 from string import ascii_letters, punctuation
 
@@ -43,9 +44,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = _load_tokenizer(definition)
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._ends_word = _byte_table(set(punctuation).difference(*(token.content for token in added)))
         self._spelling = self._learn_spelling()
@@ -100,6 +99,15 @@ class Encoder:
         self._ids = _ragged([])
 
 
+@lru_cache(maxsize=1)
+def _load_tokenizer(definition: str) -> Tokenizer:
+    """One tokenizer serves all tasks of a worker. Each new one would leave megabytes of cached words behind."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _ragged(rows: Iterable[list[int]]) -> Ragged:
     ids, offsets = [], [0]
     for row in rows:

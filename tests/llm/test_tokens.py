@@ -41,6 +41,11 @@ def read_back(path, index):
     return [(row.start, row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows]
 
 
+def test_the_encoders_of_one_worker_share_their_tokenizer(definition):
+    # Each task gets its own copy of the definition.
+    assert Encoder(definition)._tokenizer is Encoder(definition.encode().decode())._tokenizer
+
+
 @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join) | st.text(max_size=20), max_size=4))
 @settings(deadline=None, database=None, max_examples=500)
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
