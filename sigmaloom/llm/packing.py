@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sigmaloom.llm.corpus import whole_text
 from sigmaloom.llm.ragged import Ragged
-from sigmaloom.llm.tokens import Encoder
+from sigmaloom.llm.tokens import Encoder, share_tokenizer
 from sigmaloom.operators.arrow import schema_with_fields, with_arrays
 from sigmaloom.session import checkpoint, shuffle_partitions
 
@@ -52,11 +52,12 @@ def cut_pieces(
     whole, and its `ids` as little-endian uint32. Every row is a document, also if its id is null or repeats,
     and an empty one is a piece with just the end id.
     """
+    tokenizer = share_tokenizer(documents.sparkSession, definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition)
+            encoder = encoder or Encoder(tokenizer.value)
             ids, prompt_lengths = encoder.encode(batch["text"], end_id), np.zeros(batch.num_rows, np.int64)
             if prompt:
                 prompts = encoder.encode(batch["prompt"])

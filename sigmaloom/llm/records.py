@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from sigmaloom.llm.corpus import join_measured, whole_text
 from sigmaloom.llm.ragged import Ragged
-from sigmaloom.llm.tokens import Encoder, id_type
+from sigmaloom.llm.tokens import Encoder, id_type, share_tokenizer
 from sigmaloom.session import shuffle_partitions
 from sigmaloom.sources.folder import Folder
 
@@ -56,12 +56,14 @@ def write_records(documents: DataFrame, path: str, definition: str, end_id: int,
     an empty text has just the end id, null ids come first, and rows of one id are ordered by their text.
     """
     spark = documents.sparkSession
-    data, dtype = (Folder(spark, path) / "data").uri(), id_type(definition, end_id)
+    tokenizer = share_tokenizer(spark, definition)
+    data, dtype = (Folder(spark, path) / "data").uri(), id_type(tokenizer.value, end_id)
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        encoder, name = Encoder(definition), f"part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.rec"
+        encoder = Encoder(tokenizer.value)
+        name = f"part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.rec"
         system, folder = FileSystem.from_uri(data)
         system.create_dir(folder)
         offset = tokens = 0

@@ -2,13 +2,14 @@
 
 import os
 from collections.abc import Collection, Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from sigmaloom.llm.ragged import Ragged
@@ -30,9 +31,20 @@ def read_definition(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ[TOKENIZER_DIR_VARIABLE], name).read_text(encoding="utf-8")
 
 
-def id_type(definition: str, end_id: int) -> np.dtype:
+def share_tokenizer(spark: SparkSession, definition: str) -> Broadcast[Tokenizer]:
+    """Send the tokenizer, whose size is that of its vocabulary, to the workers. It neither truncates nor pads.
+
+    A worker loads it once for all tasks of a stage. One per task would leave megabytes of cached words behind.
+    """
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return spark.sparkContext.broadcast(tokenizer)
+
+
+def id_type(tokenizer: Tokenizer, end_id: int) -> np.dtype:
     """The narrowest little-endian type that holds every id."""
-    largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    largest = max(end_id, *tokenizer.get_vocab().values())
     return np.dtype("<u2" if largest < 2**16 else "<u4")
 
 
@@ -43,8 +55,8 @@ class Encoder:
     byte-level and word BPE do. One that fails a probe of this is given whole texts instead.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = _load_tokenizer(definition)
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._ends_word = _byte_table(set(punctuation).difference(*(token.content for token in added)))
         self._spelling = self._learn_spelling()
@@ -99,15 +111,6 @@ class Encoder:
         self._ids = _ragged([])
 
 
-@lru_cache(maxsize=1)
-def _load_tokenizer(definition: str) -> Tokenizer:
-    """One tokenizer serves all tasks of a worker. Each new one would leave megabytes of cached words behind."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def _ragged(rows: Iterable[list[int]]) -> Ragged:
     ids, offsets = [], [0]
     for row in rows:

@@ -1,6 +1,8 @@
 """Encoding, and the round trip through record files."""
 
+import os
 import struct
+import uuid
 import zlib
 from pathlib import Path
 
@@ -11,10 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from sigmaloom.llm import queries, records, tokens
-from sigmaloom.llm.tokens import Encoder, read_definition
+from sigmaloom.llm.tokens import Encoder, read_definition, share_tokenizer
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
 from tests.support import tuples
 
@@ -24,7 +27,7 @@ AWKWARD = [*"abİß€1.!|'sé\u0301Σ製 \n\t\r\x0b\x1c\x85\xa0 \u3000", "  ",
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     definition = read_definition(request.param)
-    return Encoder(definition), Tokenizer.from_str(definition)
+    return Encoder(Tokenizer.from_str(definition)), Tokenizer.from_str(definition)
 
 
 @pytest.fixture(scope="module")
@@ -41,9 +44,24 @@ def read_back(path, index):
     return [(row.start, row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows]
 
 
-def test_the_encoders_of_one_worker_share_their_tokenizer(definition):
-    # Each task gets its own copy of the definition.
-    assert Encoder(definition)._tokenizer is Encoder(definition.encode().decode())._tokenizer
+def test_the_tasks_of_one_worker_share_their_tokenizer(spark, definition):
+    tokenizer = share_tokenizer(spark, definition)
+
+    @F.udf("worker int, mark string")
+    def loaded():
+        return os.getpid(), vars(tokenizer.value).setdefault("mark", uuid.uuid4().hex)
+
+    tasks = 16 * spark.sparkContext.defaultParallelism
+    loads = set(tuples(spark.range(tasks, numPartitions=tasks).select(loaded().alias("load")).select("load.*")))
+    assert len(loads) == len(dict(loads)) < tasks
+
+
+def test_a_shared_tokenizer_neither_truncates_nor_pads(spark, definition):
+    tokenizer, text = Tokenizer.from_str(definition), prose(1, 20)
+    whole = plain_ids(tokenizer, text)
+    tokenizer.enable_truncation(3)
+    tokenizer.enable_padding(length=500)
+    assert plain_ids(share_tokenizer(spark, tokenizer.to_str()).value, text) == whole
 
 
 @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join) | st.text(max_size=20), max_size=4))
@@ -63,7 +81,7 @@ def test_forgetting_words_changes_nothing(encoders, monkeypatch):
 
 
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
-    encoder = Encoder(Tokenizer(models.WordLevel({"?": 0, "two words": 1}, "?")).to_str())
+    encoder = Encoder(Tokenizer(models.WordLevel({"?": 0, "two words": 1}, "?")))
     assert not encoder.by_word
     assert encoder.encode(pa.array(["two words"])).values.tolist() == [1]
 
