@@ -5,7 +5,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -20,12 +20,15 @@ DEFAULT_MIN_BLOCK_ROWS = 50_000
 # Two such blocks fit a task's memory, however few shuffle partitions the session has.
 MAX_BLOCK_ROWS = 2_500_000
 
-# Session setting for the largest lookup table, by measured size, that is sent to every executor.
+# Session setting for the largest lookup table, by its size in memory, that is sent to every executor.
 MAX_BROADCAST_BYTES_SETTING = "spark.sigmaloom.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 
 _FIELD_BYTES = 8
 
+# What a row costs in a join's hash table besides its fields. For a table of bare keys this is nearly all.
+_ENTRY_BYTES = 96
+
 
 @dataclass(frozen=True)
 class HotGroups:
@@ -103,9 +106,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table now, texts at their full length, against `MAX_BROADCAST_BYTES_SETTING`."""
+    """Measure the table now, as a hash table with texts at their full length, against `broadcast_limit`."""
     texts = (table[field.name].cast("string") for field in table.schema if not isinstance(field.dataType, NumericType))
     row_bytes = F.octet_length(F.concat_ws("", F.lit(""), *texts)) + _FIELD_BYTES * len(table.columns)
-    (size,) = table.agg(F.sum(row_bytes)).first()
-    allowed = table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
-    return (size or 0) <= int(allowed)
+    (size,) = table.agg(F.zeroifnull(F.sum(row_bytes + _ENTRY_BYTES))).first()
+    return size <= broadcast_limit(table.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes the session allows one broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))

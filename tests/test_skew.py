@@ -30,10 +30,15 @@ def test_a_group_is_hot_only_beyond_a_tasks_share_of_the_whole_table(spark, rows
 
 
 def test_a_few_long_texts_are_too_large_to_broadcast(spark):
-    with settings(spark, {MAX_BROADCAST_BYTES_SETTING: "1000"}):
+    with settings(spark, {MAX_BROADCAST_BYTES_SETTING: "12000"}):
         assert fits_broadcast(spark.range(100))
         assert fits_broadcast(spark.range(0))
-        assert not fits_broadcast(spark.range(2).select(F.lit("x" * 600).alias("text")))
+        assert not fits_broadcast(spark.range(2).select(F.lit("x" * 6000).alias("text")))
+
+
+def test_bare_keys_count_as_the_hash_table_they_become(spark):
+    # Their 61 MiB of values take 512 MiB in a broadcast join.
+    assert not fits_broadcast(spark.range(8_000_000).select(F.xxhash64("id").alias("key")))
 
 
 @pytest.mark.parametrize("values", [{}, NO_BROADCASTS], ids=["broadcast", "salted"])
