@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sigmaloom.llm.key_filter import KeyFilter
 from sigmaloom.operators.skew import fits_broadcast
 from sigmaloom.session import checkpoint, tuned
 
@@ -40,8 +41,20 @@ def row_key() -> Column:
 
 
 def join_measured(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join without moving `rows` if `table`, which is measured now, is small enough, and by a shuffle otherwise."""
-    return rows.join(F.broadcast(table) if fits_broadcast(table) else table, on, how)
+    """An inner, left, left_semi or left_anti join that moves as few `rows` as the size of `table` allows.
+
+    The table is measured now, and a small one is broadcast. Of a larger one a filter of the keys is, and only the
+    rows that pass it are shuffled. If even that would be too large, all rows are. Both sides may be read again.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    screen = KeyFilter.of(table.select(on))
+    if screen is None:
+        return rows.join(table, on, how)
+    joined = screen.passed(rows).join(table, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(screen.refused(rows), allowMissingColumns=True)
 
 
 def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
