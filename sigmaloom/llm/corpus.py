@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigmaloom.llm.key_filter import KeyFilter
-from sigmaloom.operators.skew import fits_broadcast
+from sigmaloom.operators.skew import fits_broadcast, lookup
 from sigmaloom.session import checkpoint, tuned
 
 # A word is a longest run of anything but these: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -57,6 +57,14 @@ def join_measured(rows: DataFrame, table: DataFrame, on: str | list[str], how: s
     return joined.unionByName(screen.refused(rows), allowMissingColumns=True)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """An inner `lookup`, for keys that may be hot, in which few rows find a partner. Hardly any other is shuffled."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on)
+    screen = KeyFilter.of(table.select(on))
+    return lookup(screen.passed(rows) if screen else rows, table, on)
+
+
 def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose verdict (`ROW_KEY`, `kept`) is to stay. Of rows equal in id and text, one stays."""
     counted = verdicts.groupBy(ROW_KEY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))

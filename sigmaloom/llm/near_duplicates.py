@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigmaloom.llm import hyperminhash
-from sigmaloom.llm.corpus import ROW_KEY, join_measured, keep_rows, row_key, whole_text
+from sigmaloom.llm.corpus import ROW_KEY, join_measured, keep_rows, row_key, sparse_lookup, whole_text
 from sigmaloom.llm.hashing import NOT_SPACE, find_runs, ngram_hashes
 from sigmaloom.llm.linking import LinkTest, link_groups
 from sigmaloom.llm.ragged import Ragged, ranges
@@ -166,7 +166,7 @@ def _band_groups(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     bands = keyed.select("node", F.explode("keys").alias("key"))
     gathered = bands.groupBy("key").agg(F.count("*").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("group"))
     shared = checkpoint(gathered.where("nodes > 1").drop("nodes"))
-    return lookup(bands, shared, ["key"]).select("group", "node").distinct()
+    return sparse_lookup(bands, shared, ["key"]).select("group", "node").distinct()
 
 
 def _estimate_test(similarity: Similarity) -> Callable[[pa.Table], LinkTest]:

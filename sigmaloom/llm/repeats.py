@@ -24,10 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigmaloom.llm import bwt
-from sigmaloom.llm.corpus import ROW_KEY, join_measured, row_key, whole_text
+from sigmaloom.llm.corpus import ROW_KEY, join_measured, row_key, sparse_lookup, whole_text
 from sigmaloom.llm.hashing import GOLDEN, eight_bytes_at, mix
 from sigmaloom.llm.ragged import Ragged, ranges
-from sigmaloom.operators.skew import lookup
 from sigmaloom.session import checkpoint, shuffle_partitions
 
 MERGE_BYTES = 2**20
@@ -122,7 +121,7 @@ def _shared_segments(texts: DataFrame, window: int, slack: int) -> DataFrame:
     anchored = anchored.select("key", "copies", F.inline("segments"))
     seen = F.sum(F.col("copies") + F.col("recurs").cast("int"))
     shared = checkpoint(anchored.groupBy("anchor").agg(seen.alias("seen")).where("seen > 1").select("anchor"))
-    wanted = lookup(anchored, shared, ["anchor"]).groupBy("key")
+    wanted = sparse_lookup(anchored, shared, ["anchor"]).groupBy("key")
     wanted = checkpoint(wanted.agg(F.collect_set(F.struct("first", "count", "anchor")).alias("segments")))
     cut = join_measured(texts, wanted, "key").select("key", "bytes", "copies", F.inline(F.sort_array("segments")))
     cut = cut.withColumn("bytes", F.substring("bytes", F.col("first") + 1, F.col("count") + window - 1))
