@@ -20,6 +20,8 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     assert_same_rows,
+    encoded,
+    envelope,
     forget_last_commit,
     frame,
     limits_row,
@@ -42,6 +44,20 @@ def progress(tmp_path):
     return str(tmp_path / "progress")
 
 
+@pytest.fixture
+def files_read(monkeypatch):
+    """How many files each lookup in a `MinuteLog` has opened."""
+    counts, look_up = [], MinuteLog.before
+
+    def watched(*arguments):
+        known = look_up(*arguments)
+        counts.append(len(known.inputFiles()))
+        return known
+
+    monkeypatch.setattr(MinuteLog, "before", watched)
+    return counts
+
+
 @pytest.fixture
 def run_in_pieces(spark, skewed_dir, tmp_path):
     """Starts a job anew for each third of the named tables, and makes it replay the second third."""
@@ -100,18 +116,10 @@ def test_limits_published_later_rate_a_machine_that_has_not_sent_since(spark, tm
     assert run(reading(2, 1, 50.0, machine_id="M2"), limits_row()) == {"M1": "above", "M2": "within"}
 
 
-def test_the_last_of_twenty_equal_batches_costs_what_the_second_does(spark, tmp_path, monkeypatch):
+def test_the_last_of_twenty_equal_batches_costs_what_the_second_does(spark, tmp_path, files_read):
     for batch in range(20):
         add_file(tmp_path / "source", [reading(n, 600 * n - 43_200, 50.0) for n in range(6 * batch, 6 * batch + 7)])
     readings = stream_table(spark, str(tmp_path / "source"), schemas.READINGS, files_per_batch=1)
-    files_read, look_up = [], MinuteLog.before
-
-    def watched(*arguments):
-        known = look_up(*arguments)
-        files_read.append(len(known.inputFiles()))
-        return known
-
-    monkeypatch.setattr(MinuteLog, "before", watched)
     jobs = {"clean": resends.start_resend_filter, "windows": live_tables.start_window_stats}
     for query in [job(readings, f"{tmp_path}/{name}", f"{tmp_path}/_{name}", run=ONCE) for name, job in jobs.items()]:
         query.awaitTermination()
@@ -124,6 +132,35 @@ def test_the_last_of_twenty_equal_batches_costs_what_the_second_does(spark, tmp_
     assert resends.read_first_arrivals(spark, f"{tmp_path}/clean").count() == 121
 
 
+def test_contexts_and_statuses_cost_no_more_after_twenty_batches(spark, tmp_path, output, files_read, monkeypatch):
+    for hour in range(20):
+        row = reading(hour, 3600 * hour - 43_170, 50.0, machine_id=f"M{hour}")
+        alert = encoded({"ProductId": "P1", "TargetTime": row["time_text"]})
+        add_file(tmp_path / "readings", [row, reading(100 + hour, 3600 * hour - 39_610, 50.0, machine_id=f"M{hour}")])
+        add_file(tmp_path / "alert_envelopes", [envelope(hour, 0, alert)], schemas.ALERT_ENVELOPES)
+    readings, envelopes = (stream_table(spark, f"{tmp_path}/{name}", kind, 1) for name, kind in _SCHEMAS.items())
+    limits = frame(spark, [limits_row()], schemas.LIMITS)
+    statuses_written, replace = [], live_tables.replace_partitions
+
+    def counted(rows, *arguments):
+        statuses_written.append(rows.count())
+        replace(rows, *arguments)
+
+    monkeypatch.setattr(live_tables, "replace_partitions", counted)
+    contexts = AlertContexts(spark, f"{tmp_path}/contexts")
+    for query in [
+        contexts.start(envelopes, readings, f"{tmp_path}/_contexts", ONCE),
+        live_tables.start_machine_status(readings, lambda days: limits, output, f"{output}_", buckets=4096, run=ONCE),
+    ]:
+        query.awaitTermination()
+
+    # A batch looks up earlier alerts, and then earlier readings.
+    assert len(files_read) == 40 and files_read[38:] == files_read[2:4] == [0, 1]
+    assert statuses_written[19] == statuses_written[1] == 1
+    assert sorted(tuples(contexts.contexts(), "reading_count")) == [(1,)] + [(2,)] * 19
+    assert live_tables.read_machine_status(spark, output).count() == 20
+
+
 def test_silences_are_neither_lost_nor_repeated(spark, skewed_dir, run_in_pieces, output, progress):
     run_in_pieces(lambda readings: SilenceMonitor(spark, output).start(readings, progress, ONCE), "readings")
     assert_matches_sql(SilenceMonitor(spark, output).silences(), live_sql.STREAM_SILENT_MACHINES, skewed_dir)
