@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigmaloom.functions.numbers import finite
@@ -21,7 +21,7 @@ from sigmaloom.functions.times import (
 )
 from sigmaloom.operators.medians import exact_medians, histogram
 from sigmaloom.operators.prepare import prepare_readings, where_present
-from sigmaloom.operators.series import Series, running_max
+from sigmaloom.operators.series import Series, WindowFactory, running_max
 from sigmaloom.sources.envelopes import decode_alerts, envelope_records
 
 OK = "ok"
@@ -67,20 +67,30 @@ def reconcile(logged: DataFrame, archived: DataFrame) -> DataFrame:
 
 
 def stuck_runs(readings: DataFrame, min_readings: int = 8) -> DataFrame:
-    """The runs of prepared readings in which a machine repeats exactly one thickness."""
-    usable = where_present(readings, "machine_id", "thickness")
+    """The runs of prepared readings in which a machine repeats exactly one thickness.
+
+    A sound gauge starts a run with nearly every reading, so a group per run would hold them all in memory.
+    Only the readings that end a stretch of `min_readings` within one run are grouped, each with its opening.
+    """
+    order, reach = ["event_time", "seq_no"], max(min_readings - 1, 0)
+    usable = where_present(readings, "machine_id", "thickness").select("machine_id", *order, "thickness")
+
+    def opening(window: WindowFactory) -> dict[str, Column]:
+        return {f"opening_{name}": F.lag(name, reach).over(window()) for name in ("run_no", *order, "thickness")}
+
     return (
-        Series.of(usable, ["machine_id"], ["event_time", "seq_no"])
+        Series.of(usable, ["machine_id"], order)
         .runs(lambda previous: F.col("thickness") == previous("thickness"))
-        .rows.groupBy("machine_id", "run_no")
+        .trailing(reach, opening)
+        .rows.where(F.col("opening_run_no") == F.col("run_no"))
+        .groupBy("machine_id", "run_no")
         .agg(
-            F.min_by("seq_no", "row_num").alias("first_seq_no"),
-            F.min("event_time").alias("started_at"),
+            F.min_by("opening_seq_no", "row_num").alias("first_seq_no"),
+            F.min("opening_event_time").alias("started_at"),
             F.max("event_time").alias("ended_at"),
-            F.min("thickness").alias("thickness"),
-            F.count("*").alias("reading_count"),
+            F.min("opening_thickness").alias("thickness"),
+            (F.count("*") + reach).alias("reading_count"),
         )
-        .where(F.col("reading_count") >= min_readings)
         .drop("run_no")
     )
 

@@ -1,9 +1,9 @@
 """Window functions over ordered series, any one of which may be far too large for a task.
 
 A plain window sorts each series in one task, and salting would destroy the order. `Series` therefore
-counts first. Series of ordinary size get plain windows, which share one shuffle and one sort. Hot series
-are range-partitioned, numbered from the sizes of those ranges, and then windowed in blocks of
-consecutive row numbers. Either way the result is that of one window over the whole series.
+counts first. Series of ordinary size get plain windows, which share one shuffle and one sort, in as many
+tasks as their rows need. Hot series are range-partitioned, numbered from the sizes of those ranges, and then
+windowed in blocks of consecutive row numbers. Either way the result is that of one window over the whole series.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sigmaloom.functions.numbers import whole_quotient
-from sigmaloom.operators.skew import HotGroups, find_hot_groups, join_bounded
+from sigmaloom.operators.skew import HotGroups, count_groups, find_hot_groups, join_bounded, spread_groups
 from sigmaloom.session import checkpoint
 
 # Gives the ordered window of a series, optionally cut up further by the columns passed to it.
@@ -70,10 +70,13 @@ class Series:
         Hot series are stored with all their columns, so select the needed ones first.
         Rows that tie in `order` stay in one task; end it with a unique column where ties can pile up.
         """
-        hot = find_hot_groups(rows, keys) if counts is None else find_hot_groups(counts, keys, "row_count")
-        if hot is None:
-            return cls(keys, order, rows).renumbered(order)
-        return cls(keys, order, hot.outside(rows), hot.inside(rows), hot).renumbered(order)
+        if counts is None:
+            row_count, hot = count_groups(rows, keys)
+        else:
+            (row_count,) = counts.agg(F.zeroifnull(F.sum("row_count"))).first()
+            hot = find_hot_groups(counts, keys, "row_count")
+        whole, split = (rows, None) if hot is None else (hot.outside(rows), hot.inside(rows))
+        return cls(keys, order, spread_groups(whole, keys, row_count), split, hot).renumbered(order)
 
     def renumbered(self, order: Sequence[Column | str], keep: Column | str = "true") -> Self:
         """Number the rows to `keep` in a new order. Ordinary series are sorted again but not shuffled."""

@@ -5,9 +5,10 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from sigmaloom.operators import skew
 from sigmaloom.operators.series import Series, running_max, running_min, running_sum
 from sigmaloom.operators.skew import find_hot_groups
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, settings, tuples
 
 SCHEMA = "key string, time int, id int, value int"
 
@@ -41,6 +42,21 @@ def test_small_tables_are_never_split(spark, rows):
     assert Series.of(frame(spark, rows, SCHEMA), ["key"], ["time", "id"]).split is None
 
 
+@pytest.mark.parametrize("summarised", [False, True])
+@pytest.mark.parametrize("row_count", [1000, 4000])
+def test_more_ordinary_series_get_more_tasks_in_the_same_shuffle(spark, monkeypatch, capsys, row_count, summarised):
+    monkeypatch.setattr(skew, "MAX_BLOCK_ROWS", 200)
+    table = spark.range(row_count).withColumn("key", F.floor(F.col("id") / 4))
+    counts = table.groupBy("key").agg(F.count("*").alias("row_count")) if summarised else None
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        numbered = Series.of(table, ["key"], ["id"], counts).rows.select("id", "row_num", F.spark_partition_id())
+        numbered.explain()
+        placed = tuples(numbered)
+    assert max(Counter(task for *_, task in placed).values()) <= 300
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same_rows([row[:2] for row in placed], [(number, number % 4 + 1) for number in range(row_count)])
+
+
 def test_no_task_gets_a_whole_hot_series(spark, rows, splitting):
     series = Series.of(frame(spark, rows, SCHEMA), ["key"], ["time", "id"])
     assert max(Counter(tuples(series.split.select(F.spark_partition_id()))).values()) < 100
