Stop rescanning each batch in stream_chart_series

Symptom: stream_chart_series read 36.4M rows to number 3.0M readings.
Evidence: The carried rows were derived again from the full snapshot for the day list, the hot-series count, the straggler join and the numbering: ten scans in the drain alone. The batch itself was counted four times.
Fix: The sequencer reduces each step once. It stores the late, waiting and last numbered rows as a small table, and takes days, series sizes and stragglers from one summary per series, kept in spark.checkpoint.dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1012 -> 939 s, shuffle 1.23 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 9.32 -> 5.75 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3251 -> 3023 s, shuffle 7.27 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 52.96 -> 33.56 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1137 -> 1001 s, shuffle 1.61 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 9.11 -> 5.70 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sigmaloom.functions.times import moment, seconds
 from sigmaloom.operators.detection import with_moving_average
 from sigmaloom.operators.series import Series, running_max, running_min
-from sigmaloom.session import cached
+from sigmaloom.session import cached, checkpoint
 from sigmaloom.settings import PLANT_UTC_OFFSET_HOURS, PRODUCT_CHART, Chart
 from sigmaloom.sources.folder import Folder
 from sigmaloom.sources.tables import BatchTable, Snapshots, append_batch, read_partitions
@@ -75,6 +75,7 @@ class Sequencer:
         self.chart = chart
         self.late = BatchTable(spark, f"{progress_dir}/late")
         self._snapshots = Snapshots(spark, f"{progress_dir}/series")
+        self._leftovers = Snapshots(spark, f"{progress_dir}/leftovers")
         self._closed_dir = f"{progress_dir}/closed"
 
     def start(self, readings: DataFrame, run: Run = CONTINUOUS) -> StreamingQuery:
@@ -104,29 +105,36 @@ class Sequencer:
 
     def carried_rows(self, step: int) -> DataFrame:
         """All that the next step is given: the waiting rows and the last numbered ones of open days."""
-        rows = self._on_time_rows(step)
-        tails = self._tails(rows.where(F.col("date_key") >= _first_open_day(self._clock_after(step))))
-        return rows.where(F.col("_number").isNull()).withColumn("_stage", F.lit(_WAITING)).unionByName(tails)
+        is_open = F.col("date_key") >= _first_open_day(self._clock_after(step))
+        return self._on_time_rows(step).where(F.col("_number").isNull() | is_open)
 
     def _advance(self, rows: DataFrame, previous: int | None, step: int) -> None:
-        unnumbered = F.col("_number").isNull()
-        days = rows.groupBy("date_key").agg(F.max("arrived_utc"), F.bool_or(unnumbered)).collect()
+        keys = self.chart.series_keys
+        summary = checkpoint(
+            rows.groupBy(*keys).agg(
+                F.count("*").alias("row_count"),
+                F.max("arrived_utc").alias("_arrival"),
+                F.bool_or(F.col("_number").isNull()).alias("_active"),
+            )
+        )
+        days = summary.groupBy("date_key").agg(F.max("_arrival"), F.bool_or("_active")).collect()
         old_clock = self._clock_after(previous)
         clock = max([old_clock, *(arrival for _, arrival, _ in days)])
         if reopened := [day for day, _, active in days if active and day < _first_open_day(old_clock)]:
             schema = f"{rows.schema.toNullable().toDDL()}, batch_id bigint"
             stored = read_partitions(rows.sparkSession, self._closed_dir, schema, "date_key", reopened)
             stored = stored.where(F.col("batch_id") < step).drop("batch_id")
-            needed = stored.join(rows.where(unnumbered), self.chart.series_keys, "left_semi")
+            needed = stored.join(summary.where("_active"), keys, "left_semi")
+            # These add at most a subgroup to a series, so the summary still tells which ones are hot.
             rows = rows.unionByName(self._tails(needed.distinct()))
+        series = Series.of(rows, keys, ["_stage", "arrived_utc", *self.chart.tiebreak], summary)
         notes = {"clock": clock.isoformat(), "closes": any(day < _first_open_day(clock) for day, _, _ in days)}
-        self._snapshots.save(step, self._number(rows, clock, is_last=step % 2 == 1), notes)
+        self._snapshots.save(step, self._number(series, clock, is_last=step % 2 == 1), notes)
 
-    def _number(self, rows: DataFrame, clock: datetime, is_last: bool) -> DataFrame:
+    def _number(self, series: Series, clock: datetime, is_last: bool) -> DataFrame:
         """Give late rows their reason in `_late`, and a `_number` to those that nothing on time can precede."""
         time, arrival, tiebreak = F.col(self.chart.time), F.col("arrived_utc"), self.chart.tiebreak
         is_new, trails = F.col("_stage") == _NEW, time < F.col("_newest") - seconds(self.lateness.disorder)
-        series = Series.of(rows, self.chart.series_keys, ["_stage", "arrived_utc", *tiebreak])
         series = series.running(_newest=running_max(time))
         order, reason = self.chart.order, F.when(is_new & trails, OUT_OF_ORDER)
         settled = F.lit(is_last) | (F.col("_stage") == _NUMBERED) | trails
@@ -145,18 +153,27 @@ class Sequencer:
         return charted.rows.withColumn("_number", number).drop("row_num", "_first", "_newest", "_closing")
 
     def _emit(self, step: int) -> None:
-        rows = self._snapshots.read(step)
         if self._snapshots.notes(step)["closes"]:
             closed = self._on_time_rows(step).where(F.col("date_key") < _first_open_day(self._clock_after(step)))
-            append_batch(self._tails(closed), self._closed_dir, "date_key", step)
+            append_batch(closed.where(F.col("_number").isNotNull()), self._closed_dir, "date_key", step)
         if step % 2 == 0:
-            late = rows.where(F.col("_late").isNotNull()).withColumnRenamed("_late", "reason")
-            self.late.write(step, late.drop("_stage", "_number", "moving_avg"))
-        fresh = F.col("_number").isNotNull() & (F.col("_stage") != _NUMBERED)
-        self.sink(rows.where(fresh).withColumnRenamed("_number", "row_num").drop("_stage", "_late"), step)
+            late = self._left_by(step).where(F.col("_late").isNotNull()).withColumnRenamed("_late", "reason")
+            self.late.write(step, late.drop("_stage", "_number"))
+        fresh = self._snapshots.read(step).where(F.col("_number").isNotNull() & (F.col("_stage") != _NUMBERED))
+        self.sink(fresh.withColumnRenamed("_number", "row_num").drop("_stage", "_late"), step)
+
+    def _left_by(self, step: int) -> DataFrame:
+        """A step's late, waiting and last numbered rows. They are stored on first use, which spares later scans."""
+        if self._leftovers.has(step):
+            return self._leftovers.read(step)
+        rows = self._snapshots.read(step).drop("moving_avg")
+        unnumbered = rows.where(F.col("_number").isNull()).withColumn("_stage", F.lit(_WAITING))
+        tails = self._tails(rows.drop("_late"))
+        return self._leftovers.save(step, unnumbered.unionByName(tails, allowMissingColumns=True))
 
     def _on_time_rows(self, step: int) -> DataFrame:
-        return self._snapshots.read(step).where(F.col("_late").isNull()).drop("_late", "moving_avg")
+        """A step's waiting and last numbered rows."""
+        return self._left_by(step).where(F.col("_late").isNull()).drop("_late")
 
     def _tails(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.chart.series_keys).orderBy(F.desc("_number"))

@@ -3,7 +3,8 @@
 import base64
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -38,6 +39,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """How many rows the scans of all jobs that `action` starts in this thread read together."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    return sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def reading(seq_no: int, second: float, thickness: float | None, **fields: Any) -> dict[str, Any]:
     """A reading timed `second` seconds after noon that arrives at once, unless `fields` say otherwise."""
     time = NOON + timedelta(seconds=second)
