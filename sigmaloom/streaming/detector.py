@@ -17,7 +17,7 @@ from sigmaloom.operators.detection import alerts_only, classify
 from sigmaloom.operators.prepare import prepare_readings
 from sigmaloom.operators.skew import lookup
 from sigmaloom.schemas import LIMIT_COLUMNS
-from sigmaloom.session import cached
+from sigmaloom.session import cached, checkpoint
 from sigmaloom.settings import PRODUCT_CHART, Chart
 from sigmaloom.sources.alert_files import to_alert_fields
 from sigmaloom.sources.folder import Folder
@@ -85,7 +85,7 @@ class Detector:
         self.sequencer = (
             Sequencer(spark, self._judge_step, progress_dir, lateness, chart)
             if lateness
-            else Backlog(spark, self._judge_step, progress_dir, chart)
+            else Backlog(spark, self._judge_backlog, progress_dir, chart)
         )
         self.unusable = BatchTable(spark, f"{progress_dir}/unusable")
         self._alerts = BatchTable(spark, alerts_dir, "json")
@@ -158,9 +158,14 @@ class Detector:
     def _held_on(self, day: str) -> BatchTable:
         return BatchTable(self.spark, (self._held / f"date_key={day}").path)
 
-    def _judge_step(self, points: DataFrame, step: int) -> None:
+    def _judge_backlog(self, points: DataFrame, step: int) -> None:
+        self._judge_step(points, step, self.sequencer.drained_series)
+
+    def _judge_step(self, points: DataFrame, step: int, series: DataFrame | None = None) -> None:
+        """`series`, a list of those that the points belong to, spares a pass over the points to find their days."""
+        dated = points if series is None else series
         with self._judging:
-            if not self._alerts.has(step) and (days := set(distinct_values(points, "date_key"))):
+            if not self._alerts.has(step) and (days := set(distinct_values(dated, "date_key"))):
                 # What an earlier try of this step held stays held, even if its limits have appeared since.
                 published = limit_versions(self.spark, self.limits_dir, days)
                 ready = {day for day in published if not self._held_on(day).has(step)}
@@ -197,7 +202,7 @@ def attach_limit_versions(points: DataFrame, history: DataFrame, chart: Chart =
 
     That is the latest version written by the reading's arrival, or else the earliest.
     """
-    limits = parse_limit_lines(history, chart, LIMIT_COLUMNS).where(F.col("date_key") == file_day())
+    limits = checkpoint(parse_limit_lines(history, chart, LIMIT_COLUMNS).where(F.col("date_key") == file_day()))
     arrival = F.col("arrived_utc")
     has_begun = F.col("is_first") | (arrival >= F.col("written_utc"))
     has_not_ended = F.col("replaced_utc").isNull() | (arrival < F.col("replaced_utc"))

@@ -190,11 +190,16 @@ class Sequencer:
 
 
 class Backlog:
-    """Stands in for a `Sequencer` where no reading may be late: batches are stored, and numbered by `drain`."""
+    """Stands in for a `Sequencer` where no reading may be late: batches are stored, and numbered by `drain`.
+
+    Attributes:
+        drained_series: One row for each series of which the latest drain hands readings to the sink.
+    """
 
     def __init__(self, spark: SparkSession, sink: PointSink, progress_dir: str, chart: Chart = PRODUCT_CHART) -> None:
         self.sink = sink
         self.chart = chart
+        self.drained_series: DataFrame | None = None
         self._batches = BatchTable(spark, f"{progress_dir}/backlog")
         self._drains = Folder(spark, f"{progress_dir}/drains")
 
@@ -209,9 +214,12 @@ class Backlog:
         (self._drains / str(step)).create()
         drains_before = sum(((F.col("batch_id") > drain).cast("int") for drain in earlier), F.lit(0))
         rows = self._batches.read().withColumn("_drain", drains_before).drop("batch_id")
-        series = Series.of(rows, self.chart.series_keys, ["_drain", *self.chart.order])
+        keys, is_new = self.chart.series_keys, F.col("_drain") == len(earlier)
+        summary = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("row_count"), F.max("_drain").alias("_drain")))
+        self.drained_series = summary.where(is_new).select(*keys)
+        series = Series.of(rows, keys, ["_drain", *self.chart.order], summary)
         points = with_moving_average(series, self.chart).rows
-        self.sink(points.where(F.col("_drain") == len(earlier)).drop("_drain"), step)
+        self.sink(points.where(is_new).drop("_drain"), step)
 
 
 def _first_open_day(clock: datetime) -> str:

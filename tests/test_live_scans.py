@@ -3,11 +3,13 @@
 from collections import Counter
 
 from sigmaloom import prepare_readings
+from sigmaloom.sources.limit_files import read_limit_history
 from sigmaloom.sources.tables import BatchTable
+from sigmaloom.streaming.detector import Detector, attach_limit_versions
 from sigmaloom.streaming.sequencer import Lateness, Sequencer
-from tests.support import frame, reading, readings_of, rows_read, tuples
+from tests.support import frame, limits_row, reading, readings_of, rows_read, tuples
 from tests.test_detection import DAY
-from tests.test_live_detection import Feed, after, arriving
+from tests.test_live_detection import Feed, Plant, after, arriving
 
 MANY = 2000
 
@@ -39,3 +41,38 @@ def test_an_empty_batch_carries_on_after_a_stop_just_behind_the_snapshot(spark,
         feed.add(arriving(1, 10, 20))
     assert feed.add([]) == []
     assert feed.drain() == [(20, 2)]
+
+
+def backlog_detector(plant, batch_id, rows):
+    """A detector for which nothing is late, newly started and given one batch."""
+    detector = Detector(plant.spark, plant.limits_dir, plant.alerts_dir, str(plant.progress), lateness=None)
+    detector.sequencer.add_batch(prepare_readings(frame(plant.spark, rows)), batch_id)
+    return detector
+
+
+def test_a_backlog_is_read_once_to_count_it_and_once_to_judge_it(spark, tmp_path):
+    plant = Plant(spark, tmp_path)
+    plant.publish(limits_row())
+    detector = backlog_detector(plant, 0, readings_of([52.0, *[50.0] * MANY]))
+    assert rows_read(spark, detector.drain) // MANY == 2
+    assert plant.alerts() == [(1,)]
+
+
+def test_limits_that_were_parsed_to_be_measured_are_not_read_again_for_the_join(spark, tmp_path):
+    plant = Plant(spark, tmp_path)
+    plant.publish(limits_row())
+    points = prepare_readings(frame(spark, readings_of([50.0])))
+    joined = attach_limit_versions(points, read_limit_history(spark, plant.limits_dir))
+    assert joined.inputFiles() == []
+    assert tuples(joined, "ucl_i_d") == [(51.5,)]
+
+
+def test_later_drains_of_a_backlog_judge_and_hold_only_their_own_odd_rows(spark, tmp_path):
+    plant = Plant(spark, tmp_path)
+    plant.publish(limits_row(), limits_row(), limits_row(product_id=None))
+    odd = [*[reading(1, 0, 52.0)] * 2, reading(2, 1, None), reading(3, 2, 99.0, product_id=None), reading(4, DAY, 99.0)]
+    for batch_id, rows in enumerate([odd, [], [reading(5, 3, 47.0)]]):
+        backlog_detector(plant, batch_id, rows).drain()
+    assert plant.alerts() == [(1,)] * 4 + [(5,)] * 2
+    assert sorted(path.name for path in (tmp_path / "alerts").iterdir()) == ["batch_id=0", "batch_id=2"]
+    assert tuples(spark.read.parquet(str(plant.progress / "held")), "seq_no") == [(4,)]
