Parse the archive once in stream_daily_cycle

Symptom: stream_daily_cycle read and parsed its whole JSON archive a second time for the report, a cost that grew with all history.
Evidence: On 0.6M records the report's scan read 113 MB in 102 tasks and was the third costliest stage, only to count readings that the nightly job had already parsed.
Fix: Each night stores the reading counts from the pass that it makes anyway. The report adds them up and parses only the lines that no night has counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 892 -> 859 s, shuffle 0.26 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.22 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3046 -> 2667 s, shuffle 3.10 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 33.60 -> 22.18 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 909 -> 857 s, shuffle 0.26 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.22 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -1,6 +1,7 @@
 """The whole live path as one job, and the daily loop that also learns its own limits."""
 
 from datetime import timedelta
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +14,20 @@ from sigmaloom.operators.moments import merge_summaries, summarise, with_sigma
 from sigmaloom.operators.notifications import MessageSender
 from sigmaloom.operators.prepare import prepare_readings
 from sigmaloom.schemas import LIMIT_COLUMNS, LIMIT_NUMBERS
+from sigmaloom.session import checkpoint
 from sigmaloom.settings import PLANT_UTC_OFFSET_HOURS, PRODUCT_CHART, Chart
 from sigmaloom.sources.archive import append_records, read_appended_records
 from sigmaloom.sources.folder import Folder
 from sigmaloom.sources.limit_files import read_limits, write_limits
 from sigmaloom.sources.measurements import parse_lines
-from sigmaloom.sources.tables import append_batch, partition_folders, read_partitions, read_table
+from sigmaloom.sources.tables import BatchTable, append_batch, partition_folders, read_partitions, read_table
 from sigmaloom.streaming.detector import BatchHandler, Detector
 from sigmaloom.streaming.notifier import read_alert_messages, start_alert_notifier
 from sigmaloom.streaming.runner import CONTINUOUS, ONCE, Relay, Run
 from sigmaloom.streaming.sequencer import DEFAULT_LATENESS, Lateness
 
+_READING_COUNTS = "date_key string, product_id string, reading_count bigint, batch_id bigint"
+
 
 class Monitor:
     """Raw records in, messages out: a `Detector`, and a notifier that follows its alert folder.
@@ -86,6 +90,7 @@ class DailyCycle:
         self.archive_dir, self.limits_dir = f"{output_dir}/archive", f"{output_dir}/limits"
         self.monitor = Monitor(spark, self.limits_dir, output_dir, sender, chart=chart)
         self._summaries_dir = f"{output_dir}/progress/summaries"
+        self._counts = BatchTable(spark, f"{output_dir}/progress/counts")
         self._nights = Folder(spark, f"{output_dir}/progress/nights")
 
     def start(self, records: DataFrame, run: Run = CONTINUOUS) -> Relay:
@@ -94,7 +99,7 @@ class DailyCycle:
     def report(self) -> DataFrame:
         """Per day and product: its readings, the late ones among them, its limits and its messages."""
         late_dir = self.monitor.detector.sequencer.late.folder.path
-        rows = self._archived_readings().select("date_key", "product_id", "datehour")
+        rows = self._reading_counts()
         for part in (
             read_table(self.spark, late_dir, "date_key string, product_id string, reason string"),
             read_limits(self.spark, self.limits_dir, numbers=[*LIMIT_COLUMNS, "value_count"]),
@@ -102,13 +107,21 @@ class DailyCycle:
         ):
             rows = rows.unionByName(part, allowMissingColumns=True)
         return rows.groupBy("date_key", "product_id").agg(
-            F.count("datehour").alias("reading_count"),
+            F.zeroifnull(F.sum("reading_count")).alias("reading_count"),
             F.count("reason").alias("late_count"),
             F.zeroifnull(F.max("value_count")).cast("long").alias("baseline_count"),
             *(F.max(name).alias(name) for name in LIMIT_COLUMNS),
             *alert_counts(),
         )
 
+    def _reading_counts(self) -> DataFrame:
+        """Counts that add up to all archived readings. Only the lines that no night has counted are parsed."""
+        night_batches = sorted(int(name.partition("_")[2]) for name in self._nights.names())
+        last_counted = max(takewhile(self._counts.has, night_batches), default=-1)
+        counted = read_table(self.spark, self._counts.folder.path, _READING_COUNTS)
+        rest = self._archived_readings(last_counted).select("date_key", "product_id", F.lit(1).alias("reading_count"))
+        return counted.where(F.col("batch_id") <= last_counted).drop("batch_id").unionByName(rest)
+
     def _add_batch(self, records: DataFrame, batch_id: int) -> None:
         append_records(records, self.archive_dir, batch_id)
         if last_arrival := records.agg(F.max("arrived_utc")).first()[0]:
@@ -121,8 +134,13 @@ class DailyCycle:
         if today <= last_night:
             return
         arrival_day = day_key(plant_time(hour_start(F.col("datehour")))).alias("arrival_day")
-        groups = [*self.chart.keys, days_served(self.chart), arrival_day]
-        parts = for_each_day_served(summarise(self._archived_readings(int(last_batch)), groups, self.chart.value))
+        keys, value = self.chart.series_keys, F.col(self.chart.value)
+        # Readings without a value get summaries of their own, which are counted but enter no baseline.
+        readings = self._archived_readings(int(last_batch)).withColumn("_value", F.zeroifnull(value))
+        groups = [*keys, days_served(self.chart), arrival_day, value.isNotNull().alias("has_value")]
+        summaries = checkpoint(summarise(readings, groups, "_value"))
+        self._counts.write(batch_id, summaries.select(*keys, F.col("value_count").alias("reading_count")))
+        parts = for_each_day_served(summaries.where("has_value").drop("has_value", "date_key"))
         append_batch(parts.where("arrival_day < date_key"), self._summaries_dir, "date_key", batch_id)
 
         served = partition_folders(self.spark, self._summaries_dir, "date_key")
@@ -133,6 +151,6 @@ class DailyCycle:
         write_limits(limits.select(*self.chart.series_keys, *LIMIT_NUMBERS, "value_count"), self.limits_dir, midnight)
         (self._nights / f"{today}_{batch_id}").create()
 
-    def _archived_readings(self, after_batch: int = -1) -> DataFrame:
+    def _archived_readings(self, after_batch: int) -> DataFrame:
         lines = read_appended_records(self.spark, self.archive_dir, after_batch)
         return prepare_readings(parse_lines(lines, ["time_text", *self.chart.keys, self.chart.value]), self.chart.keys)

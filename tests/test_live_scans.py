@@ -1,13 +1,16 @@
 """The live jobs do not read again what they have already worked through. All readings are made up for the tests."""
 
+import shutil
 from collections import Counter
 
-from sigmaloom import prepare_readings
+from sigmaloom import prepare_readings, schemas
 from sigmaloom.sources.limit_files import read_limit_history
-from sigmaloom.sources.tables import BatchTable
+from sigmaloom.sources.tables import BatchTable, stream_table
 from sigmaloom.streaming.detector import Detector, attach_limit_versions
+from sigmaloom.streaming.monitor import DailyCycle
+from sigmaloom.streaming.runner import ONCE
 from sigmaloom.streaming.sequencer import Lateness, Sequencer
-from tests.support import frame, limits_row, reading, readings_of, rows_read, tuples
+from tests.support import add_file, frame, limits_row, reading, readings_of, rows_read, stream_record, tuples
 from tests.test_detection import DAY
 from tests.test_live_detection import Feed, Plant, after, arriving
 
@@ -76,3 +79,41 @@ def test_later_drains_of_a_backlog_judge_and_hold_only_their_own_odd_rows(spark,
     assert plant.alerts() == [(1,)] * 4 + [(5,)] * 2
     assert sorted(path.name for path in (tmp_path / "alerts").iterdir()) == ["batch_id=0", "batch_id=2"]
     assert tuples(spark.read.parquet(str(plant.progress / "held")), "seq_no") == [(4,)]
+
+
+def run_cycle(spark, folder, rows):
+    """Start the daily cycle anew, with one more file of records."""
+    add_file(folder / "source", list(map(stream_record, rows)), schemas.STREAM_RECORDS)
+    cycle = DailyCycle(spark, str(folder))
+    cycle.start(stream_table(spark, str(folder / "source"), schemas.STREAM_RECORDS), ONCE).wait()
+    return cycle
+
+
+def reported(cycle):
+    return sorted(tuples(cycle.report(), "date_key", "product_id", "reading_count", "baseline_count", "ucl_d"))
+
+
+def test_the_report_does_not_read_the_lines_that_a_night_has_read(spark, tmp_path):
+    cycle = run_cycle(spark, tmp_path, readings_of([50.0] * MANY))
+    assert 0 < rows_read(spark, lambda: reported(cycle)) < MANY / 2
+    assert reported(cycle) == [("2024-03-01", "P1", MANY, 0, None)]
+
+
+def test_the_report_counts_odd_rows_before_and_after_the_last_night_even_without_its_counts(spark, tmp_path):
+    def odd_rows(first, second):
+        copies = [reading(first, second, 50.0)] * 2
+        without_value = [reading(first + 1, second, None), reading(first + 2, second, None, product_id="P2")]
+        unusable = [reading(first + 3, second, 1.0, product_id=None), reading(first + 4, second, 1.0, time_text=None)]
+        return copies + without_value + unusable
+
+    for rows in ([], odd_rows(10, 0), odd_rows(20, DAY), odd_rows(30, DAY + 1)):
+        cycle = run_cycle(spark, tmp_path, rows)
+    expected = [
+        ("2024-03-01", "P1", 3, 0, None),
+        ("2024-03-01", "P2", 1, 0, None),
+        ("2024-03-02", "P1", 6, 2, 50.0),
+        ("2024-03-02", "P2", 2, 0, None),
+    ]
+    assert reported(cycle) == expected
+    shutil.rmtree(tmp_path / "progress" / "counts" / "batch_id=1", ignore_errors=True)
+    assert reported(cycle) == expected
